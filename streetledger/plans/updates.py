@@ -1,0 +1,94 @@
+"""Keeping up with weekly deliveries of changed requests.
+
+A delivery is small, but it touches requests of any age, so merging it in place would rewrite the whole
+current-state table every week. It is appended instead, and readers pick each request's latest row.
+``fold`` makes that choice permanent, once for any number of deliveries.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streetledger import schemas
+from streetledger.operators.joins import broadcast_if_small, join_nulls_equal
+from streetledger.operators.processing import open_days, process
+from streetledger.operators.versions import as_first_delivery, latest_versions
+from streetledger.plans import upkeep
+from streetledger.sources import tables
+from streetledger.sources.scratch import materialize
+from streetledger.sources.warehouse import Layout, Table, Warehouse, months_of
+
+CURRENT = Layout("requests_current", schemas.UPDATES)
+
+# Requests compete for a processed row only with requests that agree in these columns.
+ISSUE = ["latitude", "longitude", "created_day", "sr_type"]
+
+
+def start_current(warehouse: Warehouse, raw: DataFrame) -> Table:
+    """Start the current-state table from the loaded batch, unless it has been started."""
+    current = warehouse[CURRENT]
+    return current if current.exists() else current.replace(latest_versions(as_first_delivery(raw)))
+
+
+def read_current(warehouse: Warehouse) -> DataFrame:
+    """Each request's current row, whether or not the last deliveries have been folded in."""
+    current = warehouse[CURRENT]
+    return latest_versions(current.read()) if current.note("unfolded") else current.read()
+
+
+def fold(warehouse: Warehouse) -> Table:
+    """Rewrite the current-state table with one row per request, if anything was appended to it."""
+    current = warehouse[CURRENT]
+    if not current.note("unfolded"):
+        return current
+    return current.replace(read_current(warehouse), deliveries=current.note("deliveries"))
+
+
+def apply_deliveries(warehouse: Warehouse, updates: DataFrame) -> list[str]:
+    """Apply each delivery not yet applied, oldest first and all or nothing. Returns their times."""
+    current = warehouse[CURRENT]
+    applied = current.note("deliveries", [])
+    offered = updates.select("fetched_at").distinct().select(F.col("fetched_at").cast("string")).collect()
+    pending = sorted({row[0] for row in offered} - set(applied))
+    for fetched_at in pending:
+        delivery = updates.where(F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz"))
+        applied = [*applied, fetched_at]
+        current.append(latest_versions(delivery), deliveries=applied, unfolded=True)
+    return pending
+
+
+def start_processed(warehouse: Warehouse, raw: DataFrame, categories: DataFrame, run_date: date) -> Table:
+    """Build the processed table from the batch's current rows, ready for ``merge_into_processed``."""
+    start_current(warehouse, raw)
+    return upkeep.replace_tail(warehouse, process(read_current(warehouse), categories, run_date))
+
+
+def _with_created_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("created_day", F.col("created_date").cast("date"))
+
+
+def merge_into_processed(warehouse: Warehouse, updates: DataFrame, categories: DataFrame, run_date: date) -> Table:
+    """Bring the processed table up to date by processing again only the issues that updates touch.
+
+    A changed request leaves one issue and joins the same or another. Both are decided anew among all
+    their current requests, so the next best takes the place of one that went. The current-state table
+    is updated last: a job that stopped before that finds the same issues when it is repeated.
+    """
+    current, processed = fold(warehouse), warehouse[tables.PROCESSED]
+    known = current.read()
+    changed = updates.select("sr_number").distinct()
+    before = materialize(known.join(changed, "sr_number", "left_semi"))
+    after = materialize(latest_versions(before.unionByName(updates)))
+    issues = materialize(_with_created_day(before.unionByName(after)).select(ISSUE).distinct())
+
+    def matching_issues(rows: DataFrame, how: str) -> DataFrame:
+        return join_nulls_equal(_with_created_day(rows), broadcast_if_small(issues), ISSUE, how).drop("created_day")
+
+    rivals = matching_issues(known, "left_semi").join(changed, "sr_number", "left_anti")
+    decided = process(rivals.unionByName(after), categories, run_date)
+    months = months_of(issues, "created_day") | upkeep.months_with_stale_ages(processed, run_date)
+    untouched = matching_issues(processed.read(months), "left_anti").withColumn("open_days", open_days(run_date))
+    processed.replace_months(months, untouched.unionByName(decided))
+    current.append(after, deliveries=current.note("deliveries", []), unfolded=True)
+    return processed
