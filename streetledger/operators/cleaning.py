@@ -87,7 +87,8 @@ def clean_calendar(raw: DataFrame, categories: DataFrame) -> DataFrame:
 def stage(raw: DataFrame, categories: DataFrame) -> DataFrame:
     """Live rules: cleaned requests that have an area, once per catalogue row of their type."""
     in_areas = _apply_live_rules(raw).where(F.col("area_number").isNotNull())
-    return in_areas.join(broadcast_if_small(categories), "sr_type").select(*STAGED)
+    by_day = in_areas.withColumns({name: F.col(name).cast("date") for name in ("created_date", "closed_date")})
+    return by_day.join(broadcast_if_small(categories), "sr_type").select(*STAGED)
 
 
 def stage_calendar(raw: DataFrame, categories: DataFrame) -> DataFrame:

@@ -156,7 +156,7 @@ class Table:
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in layout.schema.items()))
         if layout.order:
             # The hash lets a range end in the middle of a very busy day.
-            return rows.repartitionByRange(*layout.order, F.xxhash64("*"))
+            return rows.repartitionByRange(*layout.order, F.xxhash64(*rows.columns))
         if layout.month_of:
             return rows.withColumn(_MONTH, month_start(layout.month_of)).hint("rebalance", _MONTH)
         return rows

@@ -2,12 +2,16 @@
 
 They lie in the ``sql`` folder of each query's package and read the input tables under their names. They
 are written for clarity and not for size, and the tests compare each query with its statement.
+
+``{{other}}`` in a file stands for the text of another file, and ``{{other(column)}}`` for that text with
+the column in place of ``$1``.
 """
 
 import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_INCLUDE = re.compile(r"\{\{(?P<name>\w+)(?:\((?P<column>\w+)\))?\}\}")
 
 
 def has_specification(name: str) -> bool:
@@ -16,5 +20,9 @@ def has_specification(name: str) -> bool:
 
 
 def specification(name: str) -> str:
-    """The statement with this name. ``{{other}}`` in a file stands for that other statement."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: specification(match[1]), _FILES[name].read_text("utf-8"))
+    """The statement with this name, with everything that it includes filled in."""
+
+    def included(match: re.Match) -> str:
+        return specification(match["name"]).replace("$1", match["column"] or "")
+
+    return _INCLUDE.sub(included, _FILES[name].read_text("utf-8"))
