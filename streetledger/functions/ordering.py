@@ -15,6 +15,14 @@ def nulls_last(names: Iterable[str]) -> list[Column]:
     return [term for name in names for term in (F.isnull(name), F.col(name))]
 
 
+def hash_first(*keys: str) -> list[Column]:
+    """Grouping keys led by their ``key_hash``. The groups are the same, but Spark sorts them much faster.
+
+    Its sort looks at the first eight bytes of the first key, in which request numbers are all alike.
+    """
+    return [F.xxhash64(*keys).alias("key_hash"), *map(F.col, keys)]
+
+
 def name_with_most(name: Column, amount: Column) -> Column:
     """Aggregate: the non-null name with the greatest amount, ties going to the least name."""
     return F.min(F.when(name.isNotNull(), F.struct(-amount, name.alias("name"))))["name"]

@@ -31,4 +31,5 @@ def title_case_letters(text: Column) -> Column:
 
 def normal_address(text: Column) -> Column:
     """An address in upper case with single inner blanks; null if nothing else is left."""
-    return F.nullif(F.upper(F.trim(F.regexp_replace(text, "  +", " "))), F.lit(""))
+    single_spaced = F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text)
+    return F.when(F.trim(text) != "", F.upper(F.trim(single_spaced)))

@@ -5,12 +5,13 @@ the smallest cell around it, so dense data draws fine borders and outvotes wrong
 data falls back on larger cells.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions.geo import MAP_CELL, map_cell
 from streetledger.functions.ordering import name_with_most
-from streetledger.operators.joins import broadcast_if_small, salt
+from streetledger.operators.joins import broadcast_if_small
+from streetledger.operators.skew import join_spread
 from streetledger.sources.scratch import materialize
 
 # The smallest cells are about 50 metres across.
@@ -27,33 +28,34 @@ def _at_every_zoom(cells: DataFrame) -> DataFrame:
     return cells.withColumn("zoom", F.explode(F.lit(_ZOOMS))).withColumns(zoomed)
 
 
+def _leader() -> Column:
+    return name_with_most(F.col("community_area"), F.col("votes"))
+
+
+def _winners(votes: DataFrame) -> DataFrame:
+    """Per cell of every size: the area with the most votes, and whether it lacks a majority."""
+    tallies = _at_every_zoom(votes).groupBy(*_ZOOMED_CELL, "community_area").agg(F.sum("votes").alias("votes"))
+    is_disputed = 2 * F.max("votes") <= F.sum("votes")
+    return tallies.groupBy(_ZOOMED_CELL).agg(_leader().alias("winner"), is_disputed.alias("is_disputed"))
+
+
 def predict_areas(training: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``predicted_area`` to requests with coordinates; there are no rows without training data.
 
-    Both sides are reduced to map cells first, and requests rejoin their cell under a salt.
+    Both sides are reduced to map cells first, and the requests then rejoin their cell.
     """
-    votes = materialize(
-        training.withColumns(map_cell(_CELLS_PER_DEGREE)).groupBy(*MAP_CELL, "community_area").agg(F.count("*").alias("votes"))
-    )
-    leader = name_with_most(F.col("community_area"), F.col("votes"))
-    winners = (
-        _at_every_zoom(votes)
-        .groupBy(*_ZOOMED_CELL, "community_area")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy(_ZOOMED_CELL)
-        .agg(leader.alias("winner"), (2 * F.max("votes") <= F.sum("votes")).alias("is_disputed"))
-    )
-    most_common = votes.groupBy("community_area").agg(F.sum("votes").alias("votes")).agg(leader).scalar()
-    placed = requests.withColumns({**map_cell(_CELLS_PER_DEGREE), "salt": salt("sr_number")})
-    cells = placed.groupBy(MAP_CELL).agg(F.collect_set("salt").alias("salts"))
+    in_cell = map_cell(_CELLS_PER_DEGREE)
+    voters = training.withColumns(in_cell).groupBy(*MAP_CELL, "community_area")
+    votes = materialize(voters.agg(F.count("*").alias("votes")))
+    most_common = votes.groupBy("community_area").agg(F.sum("votes").alias("votes")).agg(_leader()).scalar()
+    placed = requests.withColumns(in_cell)
     best = F.min(F.when(F.isnotnull("winner"), F.struct("is_disputed", "zoom", "winner")))["winner"]
-    predictions = (
-        _at_every_zoom(cells)
-        .join(broadcast_if_small(materialize(winners)), _ZOOMED_CELL, "left")
+    predictions = materialize(
+        _at_every_zoom(placed.select(MAP_CELL).distinct())
+        .join(broadcast_if_small(materialize(_winners(votes))), _ZOOMED_CELL, "left")
         .groupBy(MAP_CELL)
-        .agg(best.alias("winner"), F.first("salts").alias("salts"))
-        .select(*MAP_CELL, F.explode("salts").alias("salt"), "winner")
-        .withColumn("predicted_area", F.coalesce("winner", most_common))
+        .agg(best.alias("winner"))
+        .select(*MAP_CELL, F.coalesce("winner", most_common).alias("predicted_area"))
+        .dropna(subset="predicted_area")
     )
-    predicted = placed.join(predictions.dropna(subset="predicted_area"), [*MAP_CELL, "salt"])
-    return predicted.select(*requests.columns, "predicted_area")
+    return join_spread(placed, predictions, MAP_CELL, by="sr_number").select(*requests.columns, "predicted_area")

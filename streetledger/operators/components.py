@@ -2,8 +2,8 @@
 
 Each pass sorts the edges by node, and every task merges the nodes that the edges in one bounded chunk
 connect. What is left are the edges between merged nodes, which the next pass contracts in turn. A
-chunk holds whole neighbourhoods and picks its survivors by hash, so even a long chain shrinks by a
-constant factor per pass; where neighbours sort close together, one or two passes are enough.
+chunk holds whole neighbourhoods and picks its survivors at random, so even a long chain shrinks by a
+constant factor per pass.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetledger.operators.joins import broadcast_if_small
 from streetledger.sources.scratch import materialize
 
-CHUNK_EDGES = 1_000_000
+CHUNK_EDGES = 2_000_000
 
 Batches = Iterator[pd.DataFrame]
 
@@ -24,6 +25,7 @@ def _contraction(chunk_edges: int, seed: int) -> Callable[[Batches], Batches]:
     """The function that tasks run. It is self-contained, so executors need not have this package."""
 
     def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Union-find on arrays: hook the greater root of each edge to the lesser until all agree."""
         parent = np.arange(size)
         while len(left):
             np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
@@ -35,11 +37,11 @@ def _contraction(chunk_edges: int, seed: int) -> Callable[[Batches], Batches]:
 
     def contract(edges: pd.DataFrame) -> pd.DataFrame:
         codes, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
-        by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False))
+        by_hash = np.argsort(pd.util.hash_array(nodes + seed))
         sources, targets = np.split(np.argsort(by_hash)[codes], 2)
         nodes = nodes[by_hash]
-        is_guest = np.bincount(sources, minlength=len(nodes)) == 0
-        return pd.DataFrame({"node": nodes, "is_guest": is_guest, "root": nodes[roots(len(nodes), sources, targets)]})
+        is_home = np.bincount(sources, minlength=len(nodes)) > 0
+        return pd.DataFrame({"node": nodes, "is_home": is_home, "root": nodes[roots(len(nodes), sources, targets)]})
 
     def contract_chunks(batches: Batches) -> Batches:
         chunk: list[pd.DataFrame] = []
@@ -57,28 +59,26 @@ def _contraction(chunk_edges: int, seed: int) -> Callable[[Batches], Batches]:
 def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace each ``component`` by the label that it has as a node, if it has one."""
     renamed = labels.select(F.col("node").alias("component"), F.col("component").alias("label"))
-    joined = rows.join(renamed, "component", "left")
+    joined = rows.join(broadcast_if_small(renamed), "component", "left")
     return joined.withColumn("component", F.coalesce("label", "component")).select(rows.columns)
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES, seed: int = 0) -> DataFrame:
-    """``node`` and ``component`` for every end of an edge between the text columns ``source`` and ``target``.
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+    """``node`` and ``component`` for every end of an edge between the bigint columns ``source`` and ``target``.
 
     A component is named after one of its nodes; which one is not defined.
     """
     both_ways = edges.select("source", "target").union(edges.select("target", "source"))
-    in_order = both_ways.orderBy("source", "target")
-    stars = materialize(
-        in_order.mapInPandas(_contraction(chunk_edges, seed), "node string, is_guest boolean, root string")
+    contracted = both_ways.orderBy("source", "target").mapInPandas(
+        _contraction(CHUNK_EDGES, seed), "node bigint, is_home boolean, root bigint"
     )
+    stars = materialize(contracted)
     # A node follows the root from the chunk that holds its own edges, and ties its other roots to that.
-    labels = stars.groupBy("node").agg(F.min(F.struct("is_guest", "root"))["root"].alias("component"))
-    ties = stars.join(labels, "node").where(F.col("root") != F.col("component"))
+    labels = materialize(stars.where("is_home").groupBy("node").agg(F.min("root").alias("component")))
+    ties = stars.join(broadcast_if_small(labels), "node").where(F.col("root") != F.col("component"))
     ends = F.least("root", "component").alias("source"), F.greatest("root", "component").alias("target")
     remaining = materialize(ties.select(*ends).distinct())
-    if remaining.isEmpty():
-        return labels
-    return _relabel(labels, connected_components(remaining, chunk_edges, seed + 1))
+    return labels if remaining.isEmpty() else _relabel(labels, connected_components(remaining, seed + 1))
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:

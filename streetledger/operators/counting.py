@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetledger.functions.ordering import hash_first
+
 
 def distinct_requests(name: str = "request_count") -> Column:
     """Aggregate: the exact number of distinct request numbers."""
@@ -66,7 +68,7 @@ def request_stats_by_levels(facts: DataFrame, columns: Sequence[str], levels: Se
     group at once. Only the rest are repeated for every level.
     """
     cells = facts.groupBy(*columns, "sr_number").agg(_longest_completion(), F.count("*").alias("rows"))
-    is_spread = F.count("*").over(Window.partitionBy(F.xxhash64("sr_number"), "sr_number")) > 1
+    is_spread = F.count("*").over(Window.partitionBy(hash_first("sr_number"))) > 1
     pooled = (
         cells.withColumn("sr_number", F.when(is_spread, F.col("sr_number")))
         .groupBy(*columns, "sr_number")

@@ -18,21 +18,24 @@ from pyspark.sql import functions as F
 
 from streetledger.functions.dates import MICROS_PER_HOUR, epoch_micros
 from streetledger.functions.geo import METRES_PER_DEGREE_EAST, METRES_PER_DEGREE_NORTH, PLACE, squared_metres
-from streetledger.operators.components import connected_components
-from streetledger.operators.joins import salt, with_group_values
+from streetledger.functions.ordering import hash_first
+from streetledger.operators.components import with_component
+from streetledger.operators.skew import join_spread, with_group_values
 from streetledger.sources.scratch import materialize
 
 _METRES_PER_DEGREE = dict(zip(PLACE, (METRES_PER_DEGREE_NORTH, METRES_PER_DEGREE_EAST)))
 
 # In link distances: the side of a cell, whose diagonal must stay below 1, and of a block of cells.
 _CELL_SIDE = 0.7
-_BLOCK_SIDE = 8
+_BLOCK_SIDE = 6
 
-# An undecided box is split into this many parts along each axis.
+# An undecided box is split into this many parts along each axis, or into its points if they are fewer.
 _SPLITS = 4
 
-_GRID = ["grid_latitude", "grid_longitude", "slot", "sr_type"]
-_PAIR = ["source", "target"]
+# The columns that tell a request's box. ``parent`` is the box that was split to give it, or -1 for a cell.
+_HOME = ["parent", "sr_type", "slot", "grid_latitude", "grid_longitude"]
+_BOUNDS = [f"{corner}_{axis}" for corner in ("low", "high") for axis in PLACE]
+_CELL_PAIR = ["source", "target"]
 
 
 @dataclass(frozen=True)
@@ -43,101 +46,104 @@ class Reach:
     hours: int = 24
 
 
-def _box() -> Column:
-    """Aggregate: the bounds of some requests, and the time and place of their earliest and latest."""
-    sighting = F.struct("moment", *PLACE)
-    return F.struct(
-        F.struct(*(F.min(axis).alias(axis) for axis in PLACE)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in PLACE)).alias("high"),
-        F.min(sighting).alias("earliest"),
-        F.max(sighting).alias("latest"),
-    ).alias("box")
-
-
-def _judge(pairs: DataFrame, reach: Reach) -> DataFrame:
-    """Keep the pairs of boxes that may be linked, with whether that ``is_proven``.
-
-    Box ``b`` lies in the time slot of box ``a`` or in the next, so no two of their requests are nearer
-    to being in time than the latest of ``a`` and the earliest of ``b``.
-    """
-    a, b = F.col("a"), F.col("b")
-    gaps = (F.greatest(a.low[axis] - b.high[axis], b.low[axis] - a.high[axis], F.lit(0.0)) for axis in PLACE)
-    steps = (a.latest[axis] - b.earliest[axis] for axis in PLACE)
-    is_in_time = b.earliest.moment - a.latest.moment <= reach.hours * MICROS_PER_HOUR
-    possible = pairs.where(is_in_time & (squared_metres(*gaps) <= reach.metres**2))
-    return possible.select(*_PAIR, "part_a", "part_b", (squared_metres(*steps) <= reach.metres**2).alias("is_proven"))
-
-
-def _on_grid(requests: DataFrame, reach: Reach) -> DataFrame:
+def _in_cells(requests: DataFrame, reach: Reach) -> DataFrame:
     side, slot_micros = reach.metres * _CELL_SIDE, reach.hours * MICROS_PER_HOUR
-    moment = F.col("moment")
-    return requests.withColumn("moment", epoch_micros(F.col("created_date"))).withColumns(
+    moment = epoch_micros(F.col("created_date"))
+    return requests.select("sr_number", "sr_type", "created_date", *PLACE).withColumns(
         {
-            **{f"grid_{axis}": F.rint(F.col(axis) * (scale / side)) for axis, scale in _METRES_PER_DEGREE.items()},
+            "id": F.monotonically_increasing_id(),
+            "parent": F.lit(-1),
             "slot": ((moment - F.pmod(moment, slot_micros)) / slot_micros).cast("bigint"),
-            "salt": salt("sr_number"),
+            **{f"grid_{axis}": F.rint(F.col(axis) * (scale / side)) for axis, scale in _METRES_PER_DEGREE.items()},
         }
     )
 
 
+def _boxes(members: DataFrame) -> DataFrame:
+    """One row per box, with its bounds and the time and place of its earliest and latest request."""
+    sighting = F.struct("created_date", *PLACE)
+    boxes = members.groupBy(hash_first(*_HOME)).agg(
+        F.min("id").alias("box"),
+        F.count("*").alias("size"),
+        F.min("sr_number").alias("least_request"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in PLACE),
+        *(F.max(axis).alias(f"high_{axis}") for axis in PLACE),
+        F.min(sighting).alias("earliest"),
+        F.max(sighting).alias("latest"),
+    )
+    return materialize(boxes.drop("key_hash"))
+
+
 def _neighbouring_cells(cells: DataFrame, reach: Reach) -> DataFrame:
-    """Each pair of cells that could be linked, once. A block has room for only so many cells."""
+    """Each pair ``a``, ``b`` of cells that could be linked, once. A block has room for only so many cells."""
 
     def block(axis: str, corner: str, margin: float = 0.0) -> Column:
-        position = F.col(f"box.{corner}.{axis}") * (_METRES_PER_DEGREE[axis] / reach.metres)
+        position = F.col(f"{corner}_{axis}") * (_METRES_PER_DEGREE[axis] / reach.metres)
         return F.floor((position + margin) / _BLOCK_SIDE)
 
-    homes = cells.select(
-        *(block(axis, "low").alias(f"block_{axis}") for axis in PLACE),
-        "sr_type",
-        F.col("slot").alias("slot_b"),
-        F.col("part").alias("part_b"),
-        F.col("box").alias("b"),
-    )
-    visits = cells.withColumn("slot_b", F.explode(F.array("slot", F.col("slot") + 1)))
+    homes = cells.withColumns({"block_slot": F.col("slot"), **{f"block_{axis}": block(axis, "low") for axis in PLACE}})
+    visits = cells.withColumn("block_slot", F.explode(F.array("slot", F.col("slot") + 1)))
     for axis in PLACE:
         # The low corner of a box within reach lies in this range; 0.01 is slack for rounding.
         within_reach = F.sequence(block(axis, "low", -1.01 - _CELL_SIDE), block(axis, "high", 1.01))
         visits = visits.withColumn(f"block_{axis}", F.explode(within_reach))
-    visits = visits.withColumnsRenamed({"part": "part_a", "box": "a"})
-    pairs = visits.join(homes, ["block_latitude", "block_longitude", "slot_b", "sr_type"])
-    once = pairs.where((F.col("slot") < F.col("slot_b")) | (F.col("part_a") < F.col("part_b")))
-    return once.withColumns({"source": F.col("part_a"), "target": F.col("part_b")})
+    name = F.xxhash64("sr_type", "block_slot", "block_latitude", "block_longitude")
+    pairs = visits.withColumn("block", name).alias("a").join(homes.withColumn("block", name).alias("b"), "block")
+    slots_later = F.col("b.slot") - F.col("a.slot")
+    is_in_order = (slots_later == 1) | ((slots_later == 0) & (F.col("a.box") < F.col("b.box")))
+    once = pairs.where(is_in_order & (F.col("a.sr_type") == F.col("b.sr_type")))
+    return once.withColumns({"source": F.col("a.box"), "target": F.col("b.box")})
+
+
+def _judge(pairs: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
+    """The cells that pairs of boxes prove to be linked, and the pairs that leave it open.
+
+    Box ``b`` lies in the time slot of box ``a`` or in the next, so no two of their requests are nearer
+    to being in time than the latest of ``a`` and the earliest of ``b``.
+    """
+
+    def gap(axis: str) -> Column:
+        a_low, a_high, b_low, b_high = (F.col(f"{box}.{corner}_{axis}") for box in "ab" for corner in ("low", "high"))
+        return F.greatest(a_low - b_high, b_low - a_high, F.lit(0.0))
 
+    latest, earliest = F.col("a.latest"), F.col("b.earliest")
+    is_in_time = earliest.created_date - latest.created_date <= F.make_dt_interval(hours=F.lit(reach.hours))
+    is_possible = is_in_time & (squared_metres(*map(gap, PLACE)) <= reach.metres**2)
+    is_proven = squared_metres(*(latest[axis] - earliest[axis] for axis in PLACE)) <= reach.metres**2
+    both = F.array(*(F.struct(*(f"{box}.{name}" for name in ("box", "size", *_HOME, *_BOUNDS))) for box in "ab"))
+    judged = materialize(pairs.where(is_possible).select(*_CELL_PAIR, F.when(~is_proven, both).alias("in_doubt")))
+    return judged.where(F.isnull("in_doubt")).select(_CELL_PAIR), judged.where(F.isnotnull("in_doubt"))
 
-def _split(members: DataFrame) -> DataFrame:
-    """Move each request from its ``box`` to the part of it in which it lies."""
+
+def _split(members: DataFrame, undecided: DataFrame) -> DataFrame:
+    """The members of the boxes in doubt, each moved to the part of its box in which it lies."""
 
     def stripe(axis: str) -> Column:
-        low, high = F.col(f"box.low.{axis}"), F.col(f"box.high.{axis}")
-        return F.least(F.floor(F.try_divide(F.col(axis) - low, high - low) * _SPLITS), F.lit(_SPLITS - 1))
+        low, high = F.col(f"low_{axis}"), F.col(f"high_{axis}")
+        number = F.least(F.floor(F.try_divide(F.col(axis) - low, high - low) * _SPLITS), F.lit(_SPLITS - 1))
+        return F.when(F.col("size") > _SPLITS**2, number).otherwise(F.col(axis))
 
-    part = F.concat_ws("/", "part", *map(stripe, PLACE))
-    return members.select(F.col("part").alias("parent"), part.alias("part"), "moment", *PLACE, "salt")
+    in_doubt = materialize(undecided.select(F.inline("in_doubt")).distinct())
+    new_home = {"parent": F.col("box"), **{f"grid_{axis}": stripe(axis) for axis in PLACE}}
+    return materialize(join_spread(members, in_doubt, _HOME, by="id").withColumns(new_home).select(members.columns))
 
 
-def _members(requests: DataFrame, boxes: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join requests to their box under a salt, so that a crowded box is spread over many tasks."""
-    return requests.join(boxes.withColumn("salt", F.explode("salts")).drop("salts"), [*keys, "salt"], how)
+def _pairs_of_parts(undecided: DataFrame, parts: DataFrame) -> DataFrame:
+    first, second = (F.col("in_doubt")[index]["box"] for index in (0, 1))
+    with_first = undecided.join(parts.alias("a"), F.col("a.parent") == first)
+    return with_first.join(parts.alias("b"), F.col("b.parent") == second)
 
 
-def _links(requests: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
+def _links(members: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
     """The pairs of cells between which some two requests are linked."""
-    links = []
-    members, boxes, keys, pairs = requests, cells, _GRID, _neighbouring_cells(cells, reach)
-    while True:
-        judged = materialize(_judge(pairs, reach))
-        links.append(judged.where("is_proven").select(_PAIR))
-        undecided = judged.where(~F.col("is_proven")).join(links[-1], _PAIR, "left_anti")
-        if undecided.isEmpty():
-            return reduce(DataFrame.union, links)
-        in_doubt = boxes.join(undecided.select(F.explode(F.array("part_a", "part_b")).alias("part")), "part", "left_semi")
-        members, keys = materialize(_split(_members(members, in_doubt, keys))), ["parent", "part"]
-        boxes = members.groupBy(keys).agg(_box(), F.collect_set("salt").alias("salts"))
-        pairs = undecided.withColumnsRenamed({"part_a": "parent_a", "part_b": "parent_b"})
-        for end in "ab":
-            parts = boxes.select("parent", "part", "box").toDF(f"parent_{end}", f"part_{end}", end)
-            pairs = pairs.join(parts, f"parent_{end}")
+    proven, undecided = _judge(_neighbouring_cells(cells, reach), reach)
+    links = [proven]
+    while not undecided.isEmpty():
+        members = _split(members, undecided)
+        proven, still_open = _judge(_pairs_of_parts(undecided, _boxes(members)), reach)
+        undecided = still_open.join(proven, _CELL_PAIR, "left_anti")
+        links.append(proven)
+    return reduce(DataFrame.union, links)
 
 
 def link_incidents(requests: DataFrame, reach: Reach = Reach()) -> DataFrame:
@@ -145,31 +151,16 @@ def link_incidents(requests: DataFrame, reach: Reach = Reach()) -> DataFrame:
 
     ``requests`` has one row per ``sr_number``, each with a type, a creation time and both coordinates.
     """
-    placed = materialize(_on_grid(requests.select("sr_number", "sr_type", "created_date", *PLACE), reach))
-    cells = materialize(
-        placed.groupBy(_GRID).agg(
-            F.min("sr_number").alias("part"),
-            F.count("*").alias("size"),
-            F.min("created_date").alias("start"),
-            _box(),
-            F.collect_set("salt").alias("salts"),
-        )
-    )
-    components = connected_components(_links(placed, cells, reach)).withColumnRenamed("node", "part")
-    labelled = cells.drop("box").join(components, "part", "left")
-    # Most requests are alone, and need not be joined to an incident at all.
-    shared = labelled.where(F.isnotnull("component") | (F.col("size") > 1))
+    members = materialize(_in_cells(requests, reach))
+    cells = _boxes(members)
+    figures = cells.select(*_HOME, "box", "size", "least_request", F.col("earliest.created_date").alias("start"))
     incidents = with_group_values(
-        materialize(shared.withColumn("component", F.coalesce("component", "part"))),
+        materialize(with_component(figures, "box", _links(members, cells, reach))),
         "component",
-        "part",
-        F.min("part").alias("incident_id"),
+        "box",
+        F.min("least_request").alias("incident_id"),
         F.sum("size").alias("incident_size"),
         F.min("start").alias("incident_start"),
     )
-    return _members(placed, incidents, _GRID, "left").select(
-        "sr_number",
-        F.coalesce("incident_id", "sr_number").alias("incident_id"),
-        F.coalesce("incident_size", F.lit(1)).alias("incident_size"),
-        F.coalesce("incident_start", "created_date").alias("incident_start"),
-    )
+    labelled = join_spread(members, incidents, _HOME, by="id")
+    return labelled.select("sr_number", "incident_id", "incident_size", "incident_start")

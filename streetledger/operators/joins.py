@@ -1,22 +1,25 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins with lookup tables, which are broadcast only after a check of their size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 2**20
-SALTS = 1024
+BROADCAST_LIMIT_BYTES = 10 * 2**20
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a lookup for broadcast if its files are small, which spares the large side a shuffle.
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the files behind a lookup are small enough for a broadcast. An unknown size counts as large."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a small lookup for broadcast, which spares the large side a shuffle.
 
-    A lookup of greater or unknown size is left to Spark's adaptive planning, which shuffles both sides
-    and splits skewed partitions.
+    A larger one is left to Spark's adaptive planning, which shuffles both sides and splits skewed partitions.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= limit_bytes else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,19 +39,3 @@ def with_side(rows: DataFrame, population: DataFrame, how: str = "left", area: s
     """Add the ``side`` of each row's area. An inner join drops the rows that have none."""
     sides = population.select(F.col("area_number").alias(area), "side")
     return rows.join(broadcast_if_small(sides), area, how)
-
-
-def salt(*columns: str) -> Column:
-    """A repeatable number that spreads the rows of one key evenly over ``SALTS`` values."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
-
-
-def with_group_values(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group, as a window would, without giving a group to one task.
-
-    The aggregates are joined back on the key and a salt. A group's row is repeated only for the salts
-    that occur in it, so small groups cost nothing extra.
-    """
-    salted = rows.withColumn("salt", salt(spread_by))
-    groups = salted.groupBy(key).agg(*aggregates, F.collect_set("salt").alias("salt"))
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")

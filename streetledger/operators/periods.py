@@ -10,24 +10,17 @@ from pyspark.sql import functions as F
 from streetledger.functions.dates import hour_index
 from streetledger.functions.ordering import nulls_last
 from streetledger.operators.cleaning import is_open_or_completed
+from streetledger.operators.skew import busy_keys
 from streetledger.schemas import OPEN
 
-# A request with more rows than this is cut into hours.
-BUSY_REQUEST_ROWS = 100_000
-
-# Only the busiest are cut. Each of the rest holds at most a ten-thousandth of the rows.
-BUSY_REQUESTS = 10_000
-
 TRACKED = ["status", "sr_type", "community_area"]
 
 
-def _busy_requests(observations: DataFrame, busy_rows: int) -> list[str]:
-    sizes = observations.groupBy("sr_number").count().where(F.col("count") > busy_rows)
-    return [row.sr_number for row in sizes.orderBy(F.desc("count")).take(BUSY_REQUESTS)]
-
-
-def _periods_within(states: DataFrame, scope: list[str]) -> DataFrame:
-    in_order = Window.partitionBy(F.xxhash64(*scope), *scope).orderBy("valid_from")
+def _periods_within(observations: DataFrame, scope: list[str]) -> DataFrame:
+    in_order = Window.partitionBy("key_hash", *scope).orderBy("valid_from", "state")
+    hashed = observations.withColumn("key_hash", F.xxhash64(*scope))
+    is_first_at_its_time = ~F.col("valid_from").eqNullSafe(F.lag("valid_from").over(in_order))
+    states = hashed.withColumn("counts", is_first_at_its_time).where("counts")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     compared = states.withColumns(
         {
@@ -41,8 +34,9 @@ def _periods_within(states: DataFrame, scope: list[str]) -> DataFrame:
     )
 
 
-def _periods_by_hour(states: DataFrame) -> DataFrame:
+def _periods_by_hour(observations: DataFrame) -> DataFrame:
     scope = ["sr_number", "hour"]
+    states = observations.groupBy("valid_from", "sr_number").agg(F.min("state").alias("state"))
     pieces = _periods_within(states.withColumn("hour", hour_index(F.col("valid_from"))), scope)
     hours = pieces.groupBy(scope).agg(
         F.min_by(F.struct("state", "valid_from", "valid_to"), "valid_from").alias("opening"),
@@ -73,7 +67,7 @@ def _periods_by_hour(states: DataFrame) -> DataFrame:
     )
 
 
-def state_periods(observations: DataFrame, busy_rows: int = BUSY_REQUEST_ROWS) -> DataFrame:
+def state_periods(observations: DataFrame) -> DataFrame:
     """One row per change of a request's ``state``, by ``last_modified_date`` and never by arrival.
 
     Of several states at one time the least counts. ``version_no`` numbers a request's periods,
@@ -82,19 +76,15 @@ def state_periods(observations: DataFrame, busy_rows: int = BUSY_REQUEST_ROWS) -
     """
     timed = observations.withColumnRenamed("last_modified_date", "valid_from").dropna(subset="valid_from")
     columns = ["sr_number", "version_no", "state", "valid_from", "valid_to", "previously_seen"]
-
-    def states(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("valid_from", "sr_number").agg(F.min("state").alias("state"))
-
-    busy = _busy_requests(timed, busy_rows)
-    is_busy = F.col("sr_number").isin(busy)
-    periods = _periods_within(states(timed.where(~is_busy)), ["sr_number"]).select(columns)
-    return periods.union(_periods_by_hour(states(timed.where(is_busy))).select(columns)) if busy else periods
+    busy = [row.key_hash for row in busy_keys(timed, ["sr_number"]).collect()]
+    is_busy = F.xxhash64("sr_number").isin(busy)
+    periods = _periods_within(timed.where(~is_busy), ["sr_number"]).select(columns)
+    return periods.union(_periods_by_hour(timed.where(is_busy)).select(columns)) if busy else periods
 
 
-def version_history(versions: DataFrame, busy_rows: int = BUSY_REQUEST_ROWS) -> DataFrame:
+def version_history(versions: DataFrame) -> DataFrame:
     """The periods of each request's status, type and area. They neither overlap nor leave gaps."""
-    periods = state_periods(versions.withColumn("state", F.struct(nulls_last(TRACKED))), busy_rows)
+    periods = state_periods(versions.withColumn("state", F.struct(nulls_last(TRACKED))))
     return periods.select(
         "sr_number",
         "version_no",
@@ -105,13 +95,13 @@ def version_history(versions: DataFrame, busy_rows: int = BUSY_REQUEST_ROWS) ->
     )
 
 
-def reopenings(versions: DataFrame, busy_rows: int = BUSY_REQUEST_ROWS) -> DataFrame:
+def reopenings(versions: DataFrame) -> DataFrame:
     """Each return from 'Completed' to 'Open', with the completions before and after it.
 
     If rows of one time disagree, the request counts as completed then.
     """
     observed = versions.where(is_open_or_completed()).withColumn("state", F.col("status") == OPEN)
-    reopened = state_periods(observed, busy_rows).where(F.col("state") & (F.col("version_no") > 1))
+    reopened = state_periods(observed).where(F.col("state") & (F.col("version_no") > 1))
     return reopened.select(
         "sr_number",
         F.col("valid_from").alias("reopened_at"),

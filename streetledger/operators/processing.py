@@ -33,13 +33,18 @@ def open_days(run_date: date) -> Column:
     return F.when(F.col("status") == OPEN, F.datediff(F.lit(run_date), "created_date").cast("bigint"))
 
 
-def _groups(staged: DataFrame) -> GroupedData:
+def competing(staged: DataFrame) -> GroupedData:
+    """Staged rows, grouped by the processed row for which they compete."""
     return staged.withColumn("status", derived_status(F.col("completion_days"))).groupBy(GROUP)
 
 
+def slowest_first(*further: Column | str) -> Column:
+    """A struct that is least for the request that took longest, ties going to the least number."""
+    return F.struct(-F.col("completion_days"), "sr_number", *further)
+
+
 def _slowest_request() -> Column:
-    tie_breaks = nulls_last(["area_number", "street_address"])
-    return F.min(F.struct(-F.col("completion_days"), "sr_number", *tie_breaks, "completion_days"))
+    return F.min(slowest_first(*nulls_last(["area_number", "street_address"]), "completion_days"))
 
 
 def _first_known(name: str) -> Column:
@@ -58,7 +63,7 @@ def collapse(staged: DataFrame, run_date: date) -> DataFrame:
     Ties go to the least request number, area and address. Processed rows are valid input too, so
     stored results can be collapsed together with new staged rows.
     """
-    kept = _groups(staged).agg(_slowest_request().alias("kept")).select(*GROUP, "kept.*")
+    kept = competing(staged).agg(_slowest_request().alias("kept")).select(*GROUP, "kept.*")
     return _with_derived_dates(kept, run_date)
 
 
@@ -66,7 +71,7 @@ def collapse_calendar(staged: DataFrame, run_date: date) -> DataFrame:
     """Like ``collapse``, but an open request borrows a missing address or area from its repeats."""
     borrowed = ["street_address", "area_number"]
     known = F.struct(*(_first_known(name).alias(name) for name in borrowed)).alias("known")
-    kept = _groups(staged).agg(_slowest_request().alias("kept"), known).select(*GROUP, "kept.*", "known")
+    kept = competing(staged).agg(_slowest_request().alias("kept"), known).select(*GROUP, "kept.*", "known")
     filled = kept.withColumns({name: F.coalesce(f"known.{name}", name) for name in borrowed})
     return _with_derived_dates(filled, run_date)
 

@@ -4,22 +4,30 @@ The source's pages come in no order and overlap, and later deliveries bring a re
 request number can stand on many rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetledger.functions.ordering import nulls_last
+from streetledger.functions.dates import midnight
+from streetledger.functions.ordering import hash_first, nulls_last
 from streetledger.schemas import RAW
 
+# A later value in the first of these columns, and then in the second, makes a newer version.
+_RECENCY = ["last_modified_date", "fetched_at"]
 
-def _by_request() -> list[Column]:
-    """Request numbers all start alike, so sorting by their hash first is much faster."""
-    return [F.xxhash64("sr_number"), F.col("sr_number")]
 
+def _recency_and_rest(columns: Collection[str]) -> tuple[list[str], list[str]]:
+    recency = [name for name in _RECENCY if name in columns]
+    return recency, [name for name in columns if name not in ("sr_number", *recency)]
 
-def _tie_breaks(columns: Sequence[str]) -> list[str]:
-    return [name for name in columns if name not in ("sr_number", "last_modified_date", "fetched_at")]
+
+def newest_first(columns: Collection[str]) -> Column:
+    """A struct of the columns besides ``sr_number`` that is least for the row that ``latest_versions`` picks."""
+    recency, rest = _recency_and_rest(columns)
+    ages = (term for name in recency for term in (F.isnull(name), midnight(date.max) - F.col(name), F.col(name)))
+    return F.struct(*ages, *nulls_last(rest))
 
 
 def as_first_delivery(raw: DataFrame) -> DataFrame:
@@ -38,20 +46,19 @@ def latest_versions(requests: DataFrame, through: str | None = None) -> DataFram
     """
     if through:
         requests = requests.drop(*list(RAW)[list(RAW).index(through) + 1 :])
-    columns = requests.columns
-    newest = [F.desc_nulls_last(name) for name in ("last_modified_date", "fetched_at") if name in columns]
-    order = Window.partitionBy(_by_request()).orderBy(*newest, *map(F.asc_nulls_last, _tie_breaks(columns)))
+    recency, rest = _recency_and_rest(requests.columns)
+    of_request = Window.partitionBy(hash_first("sr_number"))
+    order = of_request.orderBy(*map(F.desc_nulls_last, recency), *map(F.asc_nulls_last, rest))
     return requests.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == 1).drop("rank")
 
 
 def latest_versions_with_counts(raw: DataFrame) -> DataFrame:
     """The rows of ``latest_versions``, with each request's number of rows and of distinct rows."""
-    modified = F.col("last_modified_date")
-    age = F.lit("9999-12-31").cast("timestamp_ntz") - modified
-    latest = F.min(F.struct(modified.isNull(), age, modified, *nulls_last(_tie_breaks(list(RAW)))))
     versions = raw.groupBy(*RAW).agg(F.count("*").alias("copies"))
-    requests = versions.groupBy(_by_request()).agg(
-        latest.alias("latest"), F.sum("copies").alias("row_count"), F.count("*").alias("version_count")
+    requests = versions.groupBy(hash_first("sr_number")).agg(
+        F.min(newest_first(RAW)).alias("latest"),
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("version_count"),
     )
     counts = ["row_count", "version_count"]
     return requests.select("sr_number", "latest.*", *counts).select(*RAW, *counts)

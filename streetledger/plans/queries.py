@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streetledger.defaults import LAST_DELIVERY_DATE, NEW_YEAR_RUN_DATE, RUN_DATE, START_DATE
 from streetledger.operators import cleaning, dimensions, periods, processing
-from streetledger.plans import full_refresh, loading, publishing, updates, upkeep, weekly
+from streetledger.plans import current_state, full_refresh, incremental, loading, publishing, upkeep, weekly
 from streetledger.sources import csv_lines, tables
 from streetledger.sources.inputs import Inputs
 from streetledger.sources.warehouse import Warehouse
@@ -174,18 +174,19 @@ def recategorize_history(spark: SparkSession, data_dir: str, output_dir: str | N
 def upsert_request_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the weekly deliveries into the table of each request's current state."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    updates.start_current(warehouse, inputs.raw)
-    updates.apply_deliveries(warehouse, inputs.updates)
-    return updates.fold(warehouse).read()
+    current_state.start(warehouse, inputs.raw)
+    current_state.apply_deliveries(warehouse, inputs.updates)
+    return current_state.fold(warehouse).read()
 
 
 def merge_updates_into_processed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LAST_DELIVERY_DATE
 ) -> DataFrame:
-    """Build the processed table from the batch, then update it from the changed requests alone."""
+    """Build the processed table from the batch once, then update it from the changed requests alone."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    updates.start_processed(warehouse, inputs.raw, inputs.categories, run_date)
-    return updates.merge_into_processed(warehouse, inputs.updates, inputs.categories, run_date).read()
+    if not incremental.is_started(warehouse):
+        incremental.start(warehouse, inputs.raw, inputs.categories, run_date)
+    return incremental.merge_updates(warehouse, inputs.updates, inputs.categories, run_date).read()
 
 
 def build_request_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def restore(warehouse: Warehouse) -> Table:
     if not backup.exists():
         raise FileNotFoundError(f"{warehouse.path} has no backup to restore")
     changed = backup.months_changed_in(processed)
-    return processed.replace_months(changed, backup.read(changed))
+    return processed.copy_months(changed, backup.read(changed))
 
 
 def replace_tail(warehouse: Warehouse, recent: DataFrame, change: str | None = None) -> Table:
@@ -62,7 +62,7 @@ def refresh_open_days(warehouse: Warehouse, run_date: date) -> Table:
     stale = months_with_stale_ages(processed, run_date)
     if not stale:
         return processed
-    return processed.replace_months(stale, processed.read(stale).withColumn("open_days", open_days(run_date)))
+    return processed.copy_months(stale, processed.read(stale).withColumn("open_days", open_days(run_date)))
 
 
 def expire(warehouse: Warehouse, run_date: date, full_years: int = 2) -> Table:
@@ -74,7 +74,7 @@ def expire(warehouse: Warehouse, run_date: date, full_years: int = 2) -> Table:
     last_month = run_date.replace(day=1)
     not_wholly_inside = {month for month in processed.months() if not start <= month < last_month}
     rest = processed.read({last_month}).where(F.col("created_date") <= run_date)
-    return processed.replace_months(not_wholly_inside, rest, change=change)
+    return processed.copy_months(not_wholly_inside, rest, change=change)
 
 
 def recategorize(warehouse: Warehouse, categories: DataFrame) -> Table:

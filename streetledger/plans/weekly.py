@@ -7,6 +7,7 @@ one. Every step can also be repeated safely, and the processed table changes onl
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
@@ -43,7 +44,8 @@ class WeeklyRun:
         if last_date > self.run_date:
             raise ValueError(f"The run of {last_date} has superseded that of {self.run_date}.")
         is_resumed = last_date == self.run_date and not progress["complete"]
-        return [name for name in self.steps if not (is_resumed and name in progress["finished"])]
+        finished = progress["finished"] if is_resumed else []
+        return list(dropwhile(lambda name: name in finished, self.steps))
 
     def run(self, until: str | None = None) -> Table:
         """Do the pending steps, or those up to and including ``until``. Returns the processed table."""

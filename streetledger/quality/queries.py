@@ -73,9 +73,7 @@ def count_rows_per_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure where the live rules and the calendar rules process one batch differently."""
     inputs = Inputs(spark, data_dir)
-    batch, categories = inputs.raw, inputs.categories
-    live = processing.process(batch, categories, RUN_DATE)
-    return rules.compare_rule_sets(live, processing.process_calendar(batch, categories, RUN_DATE))
+    return rules.compare_rule_sets(inputs.raw, inputs.categories)
 
 
 def audit_derived_status_and_closing(spark: SparkSession, data_dir: str) -> DataFrame:

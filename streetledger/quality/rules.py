@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from streetledger.functions.dates import elapsed_seconds, month_start, seconds_to_days
 from streetledger.functions.geo import has_any_coordinate
 from streetledger.operators import processing
-from streetledger.operators.cleaning import EXCLUDED_TYPE, is_open_or_completed, passes_live_filters
+from streetledger.operators.cleaning import (
+    EXCLUDED_TYPE,
+    is_open_or_completed,
+    passes_live_filters,
+    stage,
+    stage_calendar,
+)
 from streetledger.operators.counting import distinct_requests, tally_requests
 from streetledger.operators.history import first_day, is_before
 from streetledger.operators.joins import broadcast_if_small, with_flag
@@ -67,20 +73,23 @@ def rows_per_stage(raw: DataFrame, categories: DataFrame, history: DataFrame, ru
     return tallies.toDF("stage_no", "stage_name", "row_count", "request_count")
 
 
-def compare_rule_sets(live: DataFrame, older: DataFrame) -> DataFrame:
-    """Per type and month: processed rows that only one rule set gives, and matched rows that differ."""
-    compared = ["sr_number", "closed_date"]
-    live_rows, older_rows = (
-        rows.select(F.struct(processing.GROUP).alias("group"), F.struct(compared).alias(name))
-        for name, rows in (("live", live), ("older", older))
-    )
+def compare_rule_sets(raw: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per type and month: processed rows that only one rule set gives, and matched rows that differ.
+
+    Both rule sets pick their request for a processed row in the same aggregate, so nothing is joined.
+    """
+    closing = processing.derived_closing_day(F.col("created_date"), F.col("completion_days"))
+    contender = processing.slowest_first("closed_date")
+    live = stage(raw, categories).withColumn("closed_date", closing).withColumn("live", contender)
+    older = stage_calendar(raw, categories).withColumn("older", contender)
+    both = processing.competing(live.unionByName(older, allowMissingColumns=True))
+    pairs = both.agg(F.min("live").alias("live"), F.min("older").alias("older"))
     is_matched = F.isnotnull("live") & F.isnotnull("older")
 
     def differing(name: str) -> Column:
         return F.count_if(is_matched & ~F.col(f"live.{name}").eqNullSafe(F.col(f"older.{name}")))
 
-    pairs = live_rows.join(older_rows, "group", "full")
-    return pairs.groupBy("group.sr_type", month_start("group.created_date").alias("month_start")).agg(
+    return pairs.groupBy("sr_type", month_start("created_date").alias("month_start")).agg(
         F.count_if(F.isnull("older")).alias("live_only"),
         F.count_if(F.isnull("live")).alias("older_only"),
         F.count_if(is_matched).alias("matched"),

@@ -1,6 +1,6 @@
 """Where requests come from: map cells, hot-spot regions and addresses."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.functions.geo import MAP_CELL, has_both_coordinates, map_cell
@@ -8,7 +8,7 @@ from streetledger.functions.ordering import name_with_most
 from streetledger.functions.text import normal_address
 from streetledger.operators.components import with_component
 from streetledger.operators.counting import counts_within, distinct_requests
-from streetledger.operators.joins import with_group_values
+from streetledger.operators.skew import with_group_values
 from streetledger.sources.scratch import materialize
 
 # Half of a cell's eight neighbours. The other half find the cell by the same steps.
@@ -29,21 +29,24 @@ def density_grid(facts: DataFrame) -> DataFrame:
     )
 
 
-def _cell_name(north: int = 0, east: int = 0) -> Column:
-    return F.concat_ws(":", F.try_add("cell_y", F.lit(north)), F.try_add("cell_x", F.lit(east)))
+def _touching(cells: DataFrame) -> DataFrame:
+    """Each pair of cells that share an edge or a corner, once."""
+    beside = (
+        F.struct(*(F.try_add(axis, F.lit(offset)).alias(axis) for axis, offset in zip(MAP_CELL, step)))
+        for step in _NEIGHBOUR_STEPS
+    )
+    neighbours = cells.select(F.col("cell").alias("source"), F.inline(F.array(*beside)))
+    return neighbours.join(cells.select(*MAP_CELL, F.col("cell").alias("target")), MAP_CELL)
 
 
 def hotspot_regions(facts: DataFrame, times_mean: int = 2) -> DataFrame:
     """The cells with a multiple of the mean cell's requests, joined into regions where they touch."""
-    cells = materialize(_on_map(facts).groupBy(MAP_CELL).agg(distinct_requests()))
-    busy_from = F.ceil((F.sum("request_count") * times_mean).cast("decimal(19,0)") / F.count("*"))
-    busy = cells.where(F.col("request_count") >= cells.agg(busy_from).scalar()).withColumn("cell", _cell_name())
-    neighbours = F.explode(F.array(*(_cell_name(*step) for step in _NEIGHBOUR_STEPS)))
-    touching = busy.select(F.col("cell").alias("source"), neighbours.alias("target")).join(
-        busy.select(F.col("cell").alias("target")), "target", "left_semi"
-    )
+    counts = _on_map(facts).groupBy(MAP_CELL).agg(distinct_requests())
+    cells = materialize(counts.withColumn("cell", F.monotonically_increasing_id()))
+    cell_count, requests = cells.agg(F.count("*"), F.zeroifnull(F.sum("request_count"))).first()
+    busy = cells.where(F.col("request_count").cast("decimal(19,0)") * cell_count >= requests * times_mean)
     regions = with_group_values(
-        with_component(busy, "cell", touching),
+        materialize(with_component(busy, "cell", _touching(busy))),
         "component",
         "cell",
         F.min(F.struct(F.col("cell_y").alias("region_y"), F.col("cell_x").alias("region_x"))).alias("region"),
@@ -55,12 +58,16 @@ def hotspot_regions(facts: DataFrame, times_mean: int = 2) -> DataFrame:
 
 def busiest_addresses(facts: DataFrame, how_many: int) -> DataFrame:
     """The addresses with the most requests in each area, whatever their case and spacing."""
-    addressed = facts.withColumn("address", normal_address(F.col("street_address")))
-    addresses = addressed.dropna(subset=["area_number", "address"]).groupBy("area_number", "address").agg(
-        distinct_requests(),
-        F.count_distinct("sr_type").alias("type_count"),
-        F.min("created_date").alias("first_day"),
-        F.max("created_date").alias("last_day"),
+    place = ["area_number", "address"]
+    addressed = facts.withColumn("address", normal_address(F.col("street_address"))).dropna(subset=place)
+    # Two distinct counts in one aggregate would have Spark shuffle every row three times instead of two.
+    values = addressed.groupingSets([[*place, "sr_number"], [*place, "sr_type"]], *place, "sr_number", "sr_type")
+    spans = values.agg(F.min("created_date").alias("first_day"), F.max("created_date").alias("last_day"))
+    addresses = spans.groupBy(place).agg(
+        F.count("sr_number").alias("request_count"),
+        F.count("sr_type").alias("type_count"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
     )
     rank = F.row_number().over(Window.partitionBy("area_number").orderBy(F.desc("request_count"), "address"))
     ranked = addresses.select("area_number", rank.alias("address_rank"), *addresses.columns[1:])

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.functions.geo import PLACE, has_both_coordinates
-from streetledger.operators.joins import salt
+from streetledger.functions.ordering import hash_first
+from streetledger.operators.skew import Salting
 from streetledger.sources.scratch import materialize
 
 SOON_DAYS = 30
@@ -16,32 +17,32 @@ _BLOCK_DAYS = 32
 def recurring_requests(facts: DataFrame, within_days: int = SOON_DAYS) -> DataFrame:
     """Requests made soon after the same type was completed at the same place, with that earlier fix.
 
-    Cases are never paired. Each place and type gets a timeline of the days on which it had fixes or new
-    cases; a day looks back to the last fix, and its cases join it under a salt.
+    Cases are never paired. They are put on one timeline with the fixes, of which a place and type has at
+    most one a day, and look back to the last. A busy place gets many timelines, each with all its fixes.
     """
     site = [*PLACE, "sr_type"]
     cases = materialize(
         facts.where(has_both_coordinates())
         .groupBy(*site, "sr_number")
         .agg(F.min("created_date").alias("day"), F.max("closed_date").alias("closed_date"))
-        .withColumn("salt", salt("sr_number"))
     )
     fixes = (
         cases.where(F.col("closed_date") >= F.col("day"))
-        .groupBy(*site, F.col("closed_date").alias("day"))
+        .groupBy(hash_first(*site, "closed_date"))
         .agg(F.min("sr_number").alias("previous_request"))
+        .withColumnRenamed("closed_date", "day")
         .select(*site, "day", F.struct("previous_request", F.col("day").alias("previous_closed")).alias("fix"))
     )
-    timeline = cases.select(*site, "day", "salt").distinct().unionByName(fixes, allowMissingColumns=True)
+    salting = Salting(cases, site)
+    timelines = salting.spread(cases, by="sr_number").unionByName(salting.repeat(fixes), allowMissingColumns=True)
     # A day's cases come before its fix, so they see only the fixes of earlier days.
-    so_far = Window.partitionBy(site).orderBy("day", F.isnotnull("fix")).rowsBetween(Window.unboundedPreceding, 0)
-    preceded = (
-        timeline.withColumn("last_fix", F.last("fix", ignorenulls=True).over(so_far))
+    in_order = Window.partitionBy("salt", *site).orderBy("day", F.isnotnull("fix"))
+    last_fix = F.last("fix", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        timelines.withColumn("last_fix", last_fix)
         .withColumn("gap_days", F.datediff("day", "last_fix.previous_closed"))
         .where(F.col("gap_days").between(1, within_days))
-    )
-    return cases.join(preceded, [*site, "day", "salt"]).select(
-        "sr_number", "sr_type", *PLACE, F.col("day").alias("created_date"), "last_fix.*", "gap_days"
+        .select("sr_number", "sr_type", *PLACE, F.col("day").alias("created_date"), "last_fix.*", "gap_days")
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetledger.sources.files import Folder
 
+_PREFIX = "streetledger-"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -21,7 +23,12 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts until the application ends."""
     shared = Folder(spark, _shared_folder(spark))
-    return f"{shared.path}/{shared.new_temporary_subfolder('streetledger-')}"
+    return f"{shared.path}/{shared.new_temporary_subfolder(_PREFIX)}"
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,15 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and outlives lost executors. As Parquet, the result also has a true size for
     the choice of joins, and each reader scans only the columns that it needs.
     """
-    path = f"{scratch_path(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several actions use them; lost parts are recomputed."""
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream that never ends leaves nothing behind."""
+    shared = Folder(rows.sparkSession, _shared_folder(rows.sparkSession))
+    name = shared.new_subfolder(_PREFIX)
     try:
-        yield rows.persist()
+        yield _stored(rows, f"{shared.path}/{name}")
     finally:
-        rows.unpersist()
+        shared.discard(name)

@@ -126,6 +126,11 @@ class Table:
         before = self.version()
         return self._write(before, before.folders_outside(months), self._arrange(rows), notes)
 
+    def copy_months(self, months: Collection[date], rows: DataFrame, **notes: Any) -> "Table":
+        """``replace_months`` without a shuffle, for rows that come one by one from a table stored like this."""
+        before = self.version()
+        return self._write(before, before.folders_outside(months), rows, notes)
+
     def months_changed_in(self, source: "Table") -> set[date]:
         """The months of a source that were rewritten since this table last followed it."""
         followed = self.note("followed")
@@ -135,10 +140,10 @@ class Table:
 
     def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame] | None = None) -> "Table":
         """Catch up with a monthly source by deriving the changed months anew, or else copying them."""
-        before, followed = self.version(), source.version().folders
-        changed = self.months_changed_in(source)
-        rows = self._arrange(derive(source.read(changed))) if derive else source.read(changed)
-        return self._write(before, before.folders_outside(changed), rows, {"followed": followed})
+        followed, changed = source.version().folders, self.months_changed_in(source)
+        if derive:
+            return self.replace_months(changed, derive(source.read(changed)), followed=followed)
+        return self.copy_months(changed, source.read(changed), followed=followed)
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self._folder.path}/{folder}" for folder in folders]

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streetledger.functions.dates import month_start
 from streetledger.operators.bursts import LONGEST_GAP, SITE, report_runs
+from streetledger.operators.joins import broadcast_if_small
 from streetledger.schemas import RAW, pick
-from streetledger.sources.scratch import cached
+from streetledger.sources.scratch import materialized
 from streetledger.sources.warehouse import Layout, Table, Warehouse
 from streetledger.streaming.running import append_once, start_stream
 
@@ -41,7 +42,7 @@ def _affected_stretches(new_reports: DataFrame, stored_runs: DataFrame) -> DataF
 def _within(rows: DataFrame, moment: str, stretches: DataFrame, how: str) -> DataFrame:
     same_site: list[Column] = [F.col(f"row.{name}") == F.col(f"stretch.{name}") for name in SITE]
     is_inside = F.col(moment).between(F.col("since"), F.col("until"))
-    return rows.alias("row").join(stretches.alias("stretch"), [*same_site, is_inside], how)
+    return rows.alias("row").join(broadcast_if_small(stretches).alias("stretch"), [*same_site, is_inside], how)
 
 
 def _months_covered(stretches: DataFrame) -> set[date]:
@@ -53,7 +54,7 @@ def _update_runs(runs: Table, reports: Table, batch_id: int) -> None:
     if not runs.exists():
         runs.replace(report_runs(reports.read()), batch_id=batch_id)
     elif runs.note("batch_id") != batch_id:
-        with cached(_affected_stretches(reports.read_added(), runs.read())) as stretches:
+        with materialized(_affected_stretches(reports.read_added(), runs.read())) as stretches:
             months = _months_covered(stretches)
             rebuilt = report_runs(_within(reports.read(months), "created_date", stretches, "left_semi"))
             unaffected = _within(runs.read(months), "first_created", stretches, "left_anti")
@@ -73,4 +74,5 @@ def watch_for_bursts(
         _update_runs(warehouse[RUNS], append_once(warehouse[REPORTS], batch, batch_id), batch_id)
         warehouse[BURSTS].follow(warehouse[RUNS], lambda runs: runs.where(F.col("request_count") >= min_requests))
 
-    return start_stream(raw.select(*REPORTS.schema).dropna(subset=SITE), warehouse, "report_bursts", store_batch, interval)
+    located = raw.select(*REPORTS.schema).dropna(subset=SITE)
+    return start_stream(located, warehouse, "report_bursts", store_batch, interval)

@@ -12,7 +12,7 @@ from streetledger.operators.joins import join_nulls_equal
 from streetledger.operators.processing import collapse
 from streetledger.sources import tables
 from streetledger.sources.pages import page_requests, unreadable_pages
-from streetledger.sources.scratch import cached
+from streetledger.sources.scratch import materialized
 from streetledger.sources.warehouse import Layout, Warehouse, months_of
 from streetledger.streaming.running import append_once, start_stream
 
@@ -33,7 +33,7 @@ def ingest_pages(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         append_once(warehouse[LIVE_REJECTED_PAGES], unreadable_pages(batch), batch_id)
-        with cached(page_requests(batch, start_date).distinct()) as records:
+        with materialized(page_requests(batch, start_date).distinct()) as records:
             unseen = join_nulls_equal(records, raw.read(months_of(records)), records.columns, "left_anti")
             append_once(raw, unseen, batch_id)
 

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streetledger.operators.cleaning import is_open_or_completed
 from streetledger.operators.periods import reopenings
-from streetledger.schemas import COMPLETED, OPEN, RAW, pick
-from streetledger.sources.scratch import cached
+from streetledger.operators.skew import join_spread
+from streetledger.schemas import RAW, pick
+from streetledger.sources.scratch import materialized
 from streetledger.sources.warehouse import Layout, Warehouse
 from streetledger.streaming.running import STARTING_STATE, append_once, start_stream
 
@@ -27,14 +28,6 @@ def _statuses(versions: DataFrame) -> DataFrame:
     return versions.where(is_open_or_completed() & F.isnotnull("last_modified_date")).select(*STATUSES.schema)
 
 
-def _open_after_completed(statuses: DataFrame) -> DataFrame:
-    """The statuses of the few requests that can have a reopening, found without ordering any."""
-    modified, status = F.col("last_modified_date"), F.col("status")
-    may_reopen = F.min(F.when(status == COMPLETED, modified)) < F.max(F.when(status == OPEN, modified))
-    candidates = statuses.groupBy("sr_number").agg(may_reopen.alias("may_reopen")).where("may_reopen")
-    return statuses.join(candidates, "sr_number", "left_semi")
-
-
 def watch_for_reopenings(
     warehouse: Warehouse, raw: DataFrame, updates: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -45,15 +38,14 @@ def watch_for_reopenings(
     """
     statuses, stored = warehouse[STATUSES], warehouse[REOPENINGS]
 
-    def store(unaffected: DataFrame, affected_statuses: DataFrame) -> None:
-        with cached(_open_after_completed(affected_statuses)) as candidates:
-            stored.replace(unaffected.union(reopenings(candidates)))
-
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = append_once(statuses, batch, batch_id).read_added().select("sr_number").distinct()
-        unaffected = stored.read().join(changed, "sr_number", "left_anti")
-        store(unaffected, statuses.read().join(changed, "sr_number", "left_semi"))
+        arrived = append_once(statuses, batch, batch_id).read_added()
+        with materialized(arrived.select("sr_number").distinct()) as changed:
+            unaffected = join_spread(stored.read(), changed, ["sr_number"], by="reopened_at", how="left_anti")
+            affected = join_spread(statuses.read(), changed, ["sr_number"], by="last_modified_date", how="left_semi")
+            with materialized(affected) as versions:
+                stored.replace(unaffected.union(reopenings(versions)))
 
     if not stored.exists():
-        store(stored.read(), append_once(statuses, _statuses(raw), STARTING_STATE).read())
+        stored.replace(reopenings(append_once(statuses, _statuses(raw), STARTING_STATE).read()))
     return start_stream(_statuses(updates), warehouse, "reopenings", store_batch, interval)

@@ -8,20 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streetledger.operators.joins import join_nulls_equal
-from streetledger.operators.versions import as_first_delivery, latest_versions
+from streetledger.functions.ordering import hash_first
+from streetledger.operators.joins import broadcast_if_small, join_nulls_equal
+from streetledger.operators.versions import as_first_delivery, latest_versions, newest_first
 from streetledger.schemas import RAW, UPDATES, pick
-from streetledger.sources.warehouse import Layout, Table, Warehouse, months_of
+from streetledger.sources.warehouse import Layout, Warehouse
 from streetledger.streaming.running import STARTING_STATE, add_counts_once, append_once, start_stream
 
 _CELL = pick(RAW, "owner_department", "status")
 
 # The board's columns, and all that come before them when versions are compared.
-_VERSION = pick(
-    UPDATES, "sr_number", "sr_type", "sr_short_code", *_CELL, "origin", "created_date", "last_modified_date", "fetched_at"
-)
+_VERSION = pick(UPDATES, *list(RAW)[: list(RAW).index("closed_date")], "fetched_at")
 
-MOVES = Layout("status_moves", {**_VERSION, "request_count": "int"}, month_of="created_date")
+MOVES = Layout("status_moves", {**_VERSION, "request_count": "int"})
 TALLIES = Layout("status_tallies", {**_CELL, "created_day": "date", "request_count": "bigint"})
 BOARD = Layout("status_board", {**_CELL, "request_count": "bigint", "oldest_created": "timestamp_ntz"})
 
@@ -32,19 +31,26 @@ def _with_created_day(moves: DataFrame) -> DataFrame:
 
 def _moves(earlier_moves: DataFrame, arrived: DataFrame) -> DataFrame:
     """The moves that new versions cause; none for those that are outdated or repeated."""
-    ever_current = earlier_moves.where(F.col("request_count") > 0).select(*_VERSION)
-    held = latest_versions(ever_current.join(arrived.select("sr_number").distinct(), "sr_number", "left_semi"))
-    entering = latest_versions(held.union(arrived)).withColumn("step", F.lit(1))
-    net = entering.union(held.withColumn("step", F.lit(-1))).groupBy(*_VERSION).agg(F.sum("step").alias("request_count"))
-    return net.where(F.col("request_count") != 0)
+    numbers = broadcast_if_small(arrived.select("sr_number").distinct())
+    ever_current = earlier_moves.where(F.col("request_count") > 0).join(numbers, "sr_number", "left_semi")
+    version = newest_first(_VERSION)
+    requests = (
+        ever_current.unionByName(arrived, allowMissingColumns=True)
+        .groupBy(hash_first("sr_number"))
+        .agg(F.min(F.when(F.isnotnull("request_count"), version)).alias("before"), F.min(version).alias("after"))
+        .where(~F.col("before").eqNullSafe(F.col("after")))
+    )
+    steps = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after")).alias("request_count", "version")
+    return requests.select("sr_number", steps).dropna().select("sr_number", "version.*", "request_count")
 
 
-def _board(tallies: DataFrame, moves: Table) -> DataFrame:
-    """The tallies give each cell's oldest day, so only that day's moves are searched for the exact time."""
-    cells = tallies.groupBy(*_CELL).agg(F.sum("request_count").alias("total"), F.min("created_day").alias("created_day"))
-    of_oldest_months = _with_created_day(moves.read(months_of(cells, "created_day")))
+def _board(tallies: DataFrame, moves: DataFrame) -> DataFrame:
+    """The tallies give each cell's oldest day, so only that day's moves are added up for the exact time."""
+    cells = tallies.groupBy(*_CELL).agg(
+        F.sum("request_count").alias("total"), F.min("created_day").alias("created_day")
+    )
     return (
-        join_nulls_equal(of_oldest_months, cells, [*_CELL, "created_day"])
+        join_nulls_equal(_with_created_day(moves), broadcast_if_small(cells), [*_CELL, "created_day"])
         .groupBy(*_CELL, "total", "created_date")
         .agg(F.sum("request_count").alias("present"))
         .where(F.col("present") > 0)
@@ -62,7 +68,7 @@ def keep_status_board(
     def store_moves(new_moves: DataFrame, batch_id: int) -> None:
         append_once(moves, new_moves, batch_id)
         add_counts_once(tallies, _with_created_day(moves.read_added()), batch_id)
-        board.replace(_board(tallies.read(), moves))
+        board.replace(_board(tallies.read(), moves.read()))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         store_moves(_moves(moves.read(), batch), batch_id)
