@@ -71,7 +71,8 @@ def _settle(points: DataFrame, sites: list[Site], depots: int) -> list[Site]:
     while True:
         served = _assign(points, sites).groupBy("depot_no").agg(*map(_mean, PLACE)).collect()
         means = {sites[number - 1]: (north, east) for number, north, east in served}
-        if not means or (len(means) == depots and all(_metres_between(*move) <= SETTLED_METRES for move in means.items())):
+        is_settled = all(_metres_between(site, mean) <= SETTLED_METRES for site, mean in means.items())
+        if not means or (is_settled and len(means) == depots):
             return sites
         sites = sorted(means.values())
         if len(sites) < depots:
@@ -86,7 +87,8 @@ def place_depots(facts: DataFrame, depots: int, city: CityBox = CityBox()) -> Da
     in_city = facts.where(F.col("latitude").between(*city.latitude) & F.col("longitude").between(*city.longitude))
     points = materialize(in_city.select(*PLACE, "sr_number").distinct().select(PLACE))
     sites = _settle(points, _rough_sites(points, depots), depots)
-    coordinates = (F.element_at(F.lit(list(axis)), F.col("depot_no")).alias(name) for name, axis in zip(PLACE, zip(*sites)))
+    axes = dict(zip(PLACE, map(list, zip(*sites))))
+    coordinates = (F.element_at(F.lit(degrees), F.col("depot_no")).alias(axis) for axis, degrees in axes.items())
     served = _assign(points, sites).groupBy("depot_no")
     figures = served.agg(F.count("*").alias("request_count"), F.avg(F.sqrt("squared")).alias("mean_metres"))
     return figures.select("depot_no", *coordinates, "request_count", "mean_metres")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from streetledger.functions.dates import midnight
 from streetledger.models.features import FEATURES
 from streetledger.operators.cleaning import is_open_or_completed
-from streetledger.sources.files import Folder
 from streetledger.sources.scratch import materialize
 from streetledger.sources.warehouse import Warehouse
 
 DEADLINE = timedelta(days=14)
+MODEL_NAME = "overdue_model"
 
 # Each type is fitted as if it had this many further requests with the city's overall rate.
 _PRIOR_REQUESTS = 2.0
@@ -48,10 +48,6 @@ def _weighted_outcomes(training: DataFrame) -> DataFrame:
     )
 
 
-def _model_folder(warehouse: Warehouse) -> Folder:
-    return Folder(warehouse.spark, f"{warehouse.path}/overdue_model")
-
-
 @dataclass(frozen=True)
 class OverdueModel:
     """A fitted Spark ML model. A value that was not seen in training has no effect."""
@@ -68,19 +64,15 @@ class OverdueModel:
     @classmethod
     def load(cls, warehouse: Warehouse) -> "OverdueModel":
         """The model that was last saved in a warehouse."""
-        folder = _model_folder(warehouse)
-        number, record = folder.last_record()
-        if not number:
-            raise FileNotFoundError(f"{warehouse.path} has no overdue model")
-        return cls(PipelineModel.load(f"{folder.path}/{record['model']}"))
+        stored = warehouse.snapshots(MODEL_NAME)
+        paths = stored.paths(stored.current().parts)
+        if not paths:
+            raise FileNotFoundError(f"{warehouse.path} has no {MODEL_NAME}")
+        return cls(PipelineModel.load(f"{paths[0]}/stages"))
 
     def save(self, warehouse: Warehouse) -> None:
         """Store the model. It takes the place of the last one once it is whole."""
-        folder = _model_folder(warehouse)
-        number, _ = folder.last_record()
-        name = f"{folder.new_subfolder('model-')}/stages"
-        self.stages.save(f"{folder.path}/{name}")
-        folder.add_record(number + 1, {"model": name})
+        warehouse.snapshots(MODEL_NAME).publish(lambda path: self.stages.save(f"{path}/stages"))
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add ``risk``, the probability of being overdue."""

@@ -2,7 +2,8 @@
 
 A slice is judged relative to the next larger one: an area to its side, a side to the city, and a type in
 the whole city to all types. Seasons, growth and incomplete months thus cancel out, and a storm is
-reported where it struck and not again for every part of that place.
+reported where it struck and not again for every part of that place. A slice must also have moved by
+itself, or a storm in one side would be reported as a lull in all others.
 
 A month of a side or area is compared with its other months, and a month of a type in the whole city
 with the same month a year earlier. A year is compared with the same months of the year before.
@@ -26,8 +27,10 @@ FOLLOW_UP_DAYS = 90
 # Speed is judged only with at least this many requests in both the period and its baseline.
 MIN_TIMED = 8
 
+# What is added up per slice: its requests, those old enough to be timed, and of their log waits the sum,
+# the excess over the mean of their types, and the variance to be expected of their types.
 _SUMS = ["requests", "timed", "log_wait", "excess", "variance"]
-_BASELINE = ["requests", "exposure", "timed", "excess"]
+_BASELINE = ["months", "requests", "exposure", "timed", "log_wait", "excess"]
 
 
 def _sums(names: list[str]) -> list[Column]:
@@ -49,7 +52,8 @@ def _finest_cells(facts: DataFrame) -> DataFrame:
         F.sum(F.col("wait") ** 2).alias("squares"),
     )
     of_type, timed = Window.partitionBy("sr_type"), F.col("timed")
-    mean, mean_square = (F.try_divide(F.sum(name).over(of_type), F.sum(timed).over(of_type)) for name in ("log_wait", "squares"))
+    mean = F.try_divide(F.sum("log_wait").over(of_type), F.sum(timed).over(of_type))
+    mean_square = F.try_divide(F.sum("squares").over(of_type), F.sum(timed).over(of_type))
     return cells.withColumns({"excess": F.col("log_wait") - timed * mean, "variance": timed * (mean_square - mean**2)})
 
 
@@ -73,33 +77,35 @@ def _monthly_slices(facts: DataFrame, population: DataFrame) -> DataFrame:
     )
     children = slices.where(F.isnotnull("sr_type") | F.isnotnull("side"))
     series = fill_gaps(children, SLICE, "month", period_range(slices, "month"), F.expr("INTERVAL 1 MONTH"))
-    related = series.withColumn("parent", parent).join(parents, "parent", "left").fillna(0, [*_SUMS, *parents.columns[1:]])
-    return related.withColumn("excess", F.col("excess") - F.col("timed") * F.col("parent_excess"))
+    return (
+        series.withColumn("parent", parent)
+        .join(parents, "parent", "left")
+        .fillna(0, [*_SUMS, "exposure", "parent_excess"])
+        .withColumns({"months": F.lit(1), "excess": F.col("excess") - F.col("timed") * F.col("parent_excess")})
+    )
 
 
 def _comparisons(slices: DataFrame) -> DataFrame:
     """Each slice's months and years, with the sums of the period and those of its baseline."""
     series, is_local = Window.partitionBy(SLICE), F.isnotnull("side")
-    baselines = slices.withColumns(
-        {
-            "others": F.struct(*((F.sum(n).over(series) - F.col(n)).alias(f"base_{n}") for n in _BASELINE)),
-            "earlier": F.lag(F.struct(*(F.col(n).alias(f"base_{n}") for n in _BASELINE)), 12).over(series.orderBy("month")),
-        }
-    )
+    own = F.struct(*(F.col(name).alias(f"base_{name}") for name in _BASELINE))
+    others = F.struct(*((F.sum(name).over(series) - F.col(name)).alias(f"base_{name}") for name in _BASELINE))
+    baselines = slices.withColumns({"others": others, "earlier": F.lag(own, 12).over(series.orderBy("month"))})
 
     def period(name: str, baseline: Column) -> Column:
-        return F.struct(F.lit(name).alias("period"), F.trunc("month", name).alias("period_start"), baseline.alias("base"))
+        start = F.trunc("month", name)
+        return F.struct(F.lit(name).alias("period"), start.alias("period_start"), baseline.alias("base"))
 
     earlier = F.col("earlier")
     periods = F.array(period("month", F.when(is_local, F.col("others")).otherwise(earlier)), period("year", earlier))
     comparable = baselines.select("*", F.inline(periods)).where(F.isnotnull("base")).select("*", "base.*")
-    sums = _sums([*_SUMS, "exposure", *(f"base_{name}" for name in _BASELINE)])
+    sums = _sums([*_SUMS, "months", "exposure", *(f"base_{name}" for name in _BASELINE)])
     return comparable.groupBy(*SLICE, "period", "period_start").agg(*sums)
 
 
-def _finding(metric: str, observed: Column, expected: Column, score: Column) -> Column:
-    figures = {"observed": observed, "expected": expected, "score": score}
-    return F.struct(F.lit(metric).alias("metric"), *(value.cast("double").alias(name) for name, value in figures.items()))
+def _finding(metric: str, **figures: Column) -> Column:
+    doubles = (value.cast("double").alias(name) for name, value in figures.items())
+    return F.struct(F.lit(metric).alias("metric"), *doubles)
 
 
 def _volume_test() -> Column:
@@ -111,9 +117,14 @@ def _volume_test() -> Column:
         return F.when(count > 0, 2 * count * F.log(count / expectation)).otherwise(0)
 
     score = F.signum(requests - due) * F.sqrt(F.abs(deviance(requests, due) + deviance(base, requests + base - due)))
-    expected = base / F.col("base_exposure") * F.col("exposure")
-    is_testable = (F.least("exposure", "base_exposure") > 0) & (requests + base > 0)
-    return F.when(is_testable, _finding("requests", requests, expected, score))
+    finding = _finding(
+        "requests",
+        observed=requests,
+        usual=base / F.col("base_months") * F.col("months"),
+        expected=base / F.col("base_exposure") * F.col("exposure"),
+        score=score,
+    )
+    return F.when((F.least("exposure", "base_exposure") > 0) & (requests + base > 0), finding)
 
 
 def _speed_test() -> Column:
@@ -122,15 +133,23 @@ def _speed_test() -> Column:
     shift = F.col("excess") / timed - F.col("base_excess") / base
     error = F.sqrt(F.col("variance") / timed * (1 / timed + 1 / base))
     log_wait = F.col("log_wait") / timed
-    finding = _finding("wait_days", F.expm1(log_wait), F.expm1(F.greatest(log_wait - shift, F.lit(0))), shift / error)
+    finding = _finding(
+        "wait_days",
+        observed=F.expm1(log_wait),
+        usual=F.expm1(F.col("base_log_wait") / base),
+        expected=F.expm1(F.greatest(log_wait - shift, F.lit(0))),
+        score=shift / error,
+    )
     return F.when((F.least(timed, base) >= MIN_TIMED) & (F.col("variance") > 1e-9 * timed), finding)
 
 
 def find_surprises(facts: DataFrame, population: DataFrame, min_factor: float = 1.25) -> DataFrame:
     """The periods in which a slice's requests or typical wait were far from what was to be expected.
 
-    ``score`` is in standard deviations. Among n tests, chance alone rarely exceeds sqrt(2 ln n), so a
-    finding must. It must also be off by ``min_factor``, since with enough data any trifle is significant.
+    ``usual`` is the figure of the baseline, and ``expected`` that figure moved along with the parent's.
+    ``score`` is the distance from the latter in standard deviations. Among n tests, chance alone rarely
+    exceeds sqrt(2 ln n), so a finding must. It must also be off from both figures by ``min_factor``, since
+    with enough data any trifle is significant.
     """
     comparisons = _comparisons(_monthly_slices(facts, population))
     tests = materialize(
@@ -143,6 +162,8 @@ def find_surprises(facts: DataFrame, population: DataFrame, min_factor: float =
         ).dropna(subset="score")
     )
     beyond_chance = tests.agg(F.greatest(F.sqrt(2 * F.log(F.count("*"))), F.lit(3.0))).scalar()
-    is_large = F.greatest("observed", "expected") >= min_factor * F.least("observed", "expected")
-    findings = tests.where((F.abs("score") > beyond_chance) & is_large)
+    observed, score = F.col("observed"), F.col("score")
+    is_rise = (score > beyond_chance) & (observed >= min_factor * F.greatest("usual", "expected"))
+    is_fall = (score < -beyond_chance) & (observed * min_factor <= F.least("usual", "expected"))
+    findings = tests.where(is_rise | is_fall)
     return findings.withColumn("factor", F.try_divide("observed", "expected")).orderBy(F.abs("score").desc())

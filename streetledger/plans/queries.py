@@ -191,8 +191,7 @@ def merge_updates_into_processed(
 
 def build_request_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record from when to when each request's status, type and area held."""
-    inputs = Inputs(spark, data_dir)
-    versions = periods.version_history(inputs.raw.unionByName(inputs.updates.drop("fetched_at")))
+    versions = periods.version_history(Inputs(spark, data_dir).versions)
     return Warehouse(spark, output_dir)[tables.VERSIONS].replace(versions).read()
 
 

@@ -25,7 +25,7 @@ Steps = dict[str, Callable[[], Table]]
 
 def latest_run_date(now: datetime | None = None) -> date:
     """The day of the last run that was due. A run fetches everything anew, so it covers missed weeks."""
-    shifted = (now or datetime.now(timezone.utc)) - timedelta(hours=RUN_HOUR)
+    shifted = (now or datetime.now()).astimezone(timezone.utc) - timedelta(hours=RUN_HOUR)
     return shifted.date() - timedelta(days=shifted.isoweekday() % 7)
 
 

@@ -9,27 +9,36 @@ from streetledger.sources.csv_lines import split_lines
 from streetledger.sources.pages import with_records
 from streetledger.sources.scratch import materialize
 
+_PAGE = ["extract_id", "page_offset"]
 
-def audit_extracts(pages: DataFrame) -> DataFrame:
-    """Per paging session: its failed attempts, what it returned, and whether any page is missing.
 
-    Of several readable answers for one offset, that of the last attempt counts. A session is complete
-    if it starts at offset 0, every page with records has a successor, and an empty page ends it.
-    """
+def _offsets(pages: DataFrame) -> DataFrame:
+    """Per session and offset: its attempts, and the ``page`` and ``size`` of the last readable answer."""
     is_good = F.col("records").isNotNull()
     answer = F.struct("attempt", "page_id", "page_limit", F.col("records.sr_number").alias("numbers"))
-    offsets = materialize(
-        with_records(pages, ["sr_number"])
-        .groupBy("extract_id", "page_offset")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(F.isnull("body")).alias("timeouts"),
-            F.count_if(F.isnotnull("body") & ~is_good).alias("unreadable"),
-            F.max(F.when(is_good, answer)).alias("page"),
-        )
-        .withColumn("size", F.array_size("page.numbers"))
+    offsets = with_records(pages, ["sr_number"]).groupBy(_PAGE).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.isnull("body")).alias("timeouts"),
+        F.count_if(F.isnotnull("body") & ~is_good).alias("unreadable"),
+        F.max("attempt").alias("last_attempt"),
+        F.max(F.when(is_good, answer)).alias("page"),
     )
-    size = F.col("size")
+    return materialize(offsets.withColumn("size", F.array_size("page.numbers")))
+
+
+def _successors(offsets: DataFrame) -> DataFrame:
+    """The pages that must exist because the page before them had records."""
+    following = F.try_add("page_offset", "page.page_limit").alias("page_offset")
+    return offsets.where(F.col("size") > 0).select("extract_id", following)
+
+
+def audit_extracts(pages: DataFrame) -> DataFrame:
+    """Per paging session: its failed attempts, what it returned, and whether any page is missing.
+
+    A session is complete if it starts at offset 0, every page with records has a successor, and an empty
+    page ends it.
+    """
+    offsets, size = _offsets(pages), F.col("size")
     totals = offsets.groupBy("extract_id").agg(
         *(F.sum(name).alias(name) for name in ("attempts", "timeouts", "unreadable")),
         F.count(size).alias("page_count"),
@@ -38,8 +47,7 @@ def audit_extracts(pages: DataFrame) -> DataFrame:
     )
     numbers = offsets.select("extract_id", F.explode("page.numbers").alias("sr_number"))
     requests = numbers.groupBy("extract_id").agg(F.count_distinct("sr_number").alias("request_count"))
-    successors = offsets.where(size > 0).withColumn("page_offset", F.try_add("page_offset", "page.page_limit"))
-    lost = successors.join(offsets.where(size.isNotNull()), ["extract_id", "page_offset"], "left_anti")
+    lost = _successors(offsets).join(offsets.where(size.isNotNull()), _PAGE, "left_anti")
     gaps = lost.groupBy("extract_id").agg(F.count("*").alias("gaps"))
     return (
         totals.join(requests, "extract_id", "left")
@@ -50,6 +58,22 @@ def audit_extracts(pages: DataFrame) -> DataFrame:
     )
 
 
+def missing_pages(pages: DataFrame, max_attempts: int) -> DataFrame:
+    """The pages that were asked for or must exist but have no readable answer, and why.
+
+    ``wait_seconds`` is the pause before the next attempt. It doubles with each failure, and is null once
+    the attempts are used up and a person has to look.
+    """
+    offsets = _offsets(pages)
+    asked_or_first = offsets.select("extract_id", F.explode(F.array("page_offset", F.lit(0))).alias("page_offset"))
+    needed = asked_or_first.union(_successors(offsets)).distinct()
+    missing = needed.join(offsets, _PAGE, "left").where(F.isnull("size")).fillna(0, "last_attempt")
+    last = F.col("last_attempt")
+    reason = F.when(F.col("unreadable") > 0, "unreadable").when(F.col("timeouts") > 0, "timeout")
+    wait = F.when(last < max_attempts, F.pow(2, last - 1).cast("int"))
+    return missing.select(*_PAGE, reason.otherwise("never_landed").alias("reason"), last, wait.alias("wait_seconds"))
+
+
 def detect_column_types(lines: DataFrame, required_percent: int = 95) -> DataFrame:
     """Per position of the request files: how many values look like each type, and the type they suggest."""
     value = F.col("value")

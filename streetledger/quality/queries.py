@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetledger.defaults import RUN_DATE
 from streetledger.operators import cleaning, history, processing, versions
-from streetledger.quality import landing, processed, raw, repeats, rules
+from streetledger.quality import catalogue, deliveries, landing, processed, raw, repeats, rules
+from streetledger.schemas import CATEGORIES
+from streetledger.sources import csv_lines
 from streetledger.sources.inputs import Inputs
 
 
@@ -30,6 +32,17 @@ def audit_page_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.audit_extracts(Inputs(spark, data_dir).pages)
 
 
+def plan_page_refetches(spark: SparkSession, data_dir: str, max_attempts: int = 5) -> DataFrame:
+    """List the pages that the extracts still lack, and how long to wait before asking for each again."""
+    return landing.missing_pages(Inputs(spark, data_dir).pages, max_attempts)
+
+
+def audit_update_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of each delivery of changes is new, newer, sent again or outdated."""
+    inputs = Inputs(spark, data_dir)
+    return deliveries.audit_deliveries(inputs.raw, inputs.updates)
+
+
 def detect_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the types of the landed CSV columns from all their values, to show schema drift."""
     return landing.detect_column_types(Inputs(spark, data_dir).request_lines)
@@ -49,13 +62,20 @@ def validate_raw_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_uncatalogued_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the request types that the catalogue lacks, with the type that was likely meant."""
     inputs = Inputs(spark, data_dir)
-    return raw.uncatalogued_types(inputs.raw, inputs.categories)
+    return catalogue.uncatalogued_types(inputs.raw, inputs.categories)
 
 
 def measure_category_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far types with several categories inflate row counts."""
     inputs = Inputs(spark, data_dir)
-    return raw.category_fanout(inputs.raw, inputs.categories)
+    return catalogue.category_fanout(inputs.raw, inputs.categories)
+
+
+def preview_catalogue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the revised category file would add, drop and move, before it is loaded."""
+    inputs = Inputs(spark, data_dir)
+    revised = csv_lines.accepted(csv_lines.check_category_lines(inputs.lookup_lines)).select(*CATEGORIES)
+    return catalogue.revision_impact(inputs.categories, revised, inputs.history_if_any, inputs.raw)
 
 
 def audit_removal_rules(spark: SparkSession, data_dir: str) -> DataFrame:

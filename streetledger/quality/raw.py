@@ -1,11 +1,9 @@
-"""Checks of the raw batch: its columns, contradictions within rows, and its fit to the catalogue."""
+"""Checks of the raw batch: its columns, and contradictions within its rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetledger.operators.counting import distinct_requests
-from streetledger.operators.history import of_unlisted_types
-from streetledger.operators.joins import broadcast_if_small, with_flag
+from streetledger.operators.joins import with_flag
 from streetledger.schemas import CANCELED, CLOSED, COMPLETED, OPEN, RAW
 
 # The types that hold any raw value without loss. Comparing them is cheaper than comparing text.
@@ -53,32 +51,3 @@ def validate_requests(raw: DataFrame, areas: DataFrame) -> DataFrame:
     broken = F.explode(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
     findings = flagged.select("sr_number", broken.alias("rule_name")).dropna(subset="rule_name")
     return findings.groupBy("sr_number", "rule_name").agg(F.count("*").alias("row_count"))
-
-
-def uncatalogued_types(raw: DataFrame, categories: DataFrame) -> DataFrame:
-    """The types that staging drops for not being listed, each with a listed type spelled nearly alike."""
-    spelling = F.lower(F.trim("sr_type"))
-    unlisted = of_unlisted_types(raw, categories).groupBy("sr_type").agg(
-        F.count("*").alias("row_count"),
-        distinct_requests(),
-        F.min("created_date").cast("date").alias("first_day"),
-        F.max("created_date").cast("date").alias("last_day"),
-    )
-    listed = categories.groupBy(spelling.alias("spelling")).agg(F.min("sr_type").alias("near_match"))
-    return unlisted.withColumn("spelling", spelling).join(listed, "spelling", "left").drop("spelling")
-
-
-def category_fanout(raw: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per listed type: how many rows the category join makes of each unique request."""
-    listed = categories.dropna(subset="sr_type").groupBy("sr_type").agg(
-        F.count("*").alias("catalogue_rows"),
-        F.count_distinct(F.struct("sr_category", "sr_subcategory")).alias("pair_count"),
-    )
-    of_listed = raw.join(broadcast_if_small(categories), "sr_type", "left_semi")
-    requested = of_listed.groupBy("sr_type").agg(F.count("*").alias("raw_rows"), distinct_requests())
-    return (
-        listed.join(requested, "sr_type", "left")
-        .fillna(0)
-        .withColumn("joined_rows", F.col("raw_rows") * F.col("catalogue_rows"))
-        .withColumn("inflation", F.try_divide("joined_rows", "request_count"))
-    )

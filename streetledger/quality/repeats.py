@@ -52,11 +52,9 @@ def closure_speed_of_repeats(raw: DataFrame) -> DataFrame:
         "quick": F.zeroifnull(F.col("is_quick").cast("int")),
         "days": F.zeroifnull("days"),
     }
-    issues = (
-        _reports(latest_versions(raw))
-        .withColumns(amounts)
-        .groupBy(ISSUE)
-        .agg(F.min(F.struct("created_date", "sr_number", *amounts)).alias("first"), *(F.sum(n).alias(n) for n in amounts))
+    issues = _reports(latest_versions(raw)).withColumns(amounts).groupBy(ISSUE).agg(
+        F.min(F.struct("created_date", "sr_number", *amounts)).alias("first"),
+        *(F.sum(name).alias(name) for name in amounts),
     )
 
     def part(is_repeat: bool) -> Column:

@@ -99,6 +99,41 @@ def months_behind_change(facts: DataFrame, base_year: int, next_year: int) -> Da
     )
 
 
+def mix_and_speed_effects(facts: DataFrame, base_year: int, next_year: int) -> DataFrame:
+    """Split the change in the city's mean completion time between two years among the types.
+
+    A type adds to it by becoming more common and by becoming slower, each weighted by the two years' mean
+    of the other (Kitagawa, 1955). All effects add up to the change, with a request counting once per type.
+    """
+    two_years = _by_year(_completed(facts).where(in_year(base_year) | in_year(next_year)))
+    years = {"base": base_year, "next": next_year}
+    types = request_stats(two_years, "sr_type", "year_number").groupBy("sr_type").agg(
+        *(
+            F.max(F.when(F.col("year_number") == year, F.col(figure))).alias(f"{label}_{figure}")
+            for label, year in years.items()
+            for figure in ("request_count", "avg_days")
+        )
+    )
+    types = materialize(types)
+
+    def share(count: str) -> Column:
+        return F.zeroifnull(count) / types.agg(F.sum(count)).scalar()
+
+    shares = types.select(
+        "sr_type",
+        *(share(f"{label}_request_count").alias(f"{label}_share") for label in years),
+        *(f"{label}_avg_days" for label in years),
+    )
+    # A type that is absent from one year changes the mix only.
+    before, after = F.coalesce("base_avg_days", "next_avg_days"), F.coalesce("next_avg_days", "base_avg_days")
+    return shares.withColumns(
+        {
+            "mix_effect_days": (F.col("next_share") - F.col("base_share")) * (before + after) / 2,
+            "speed_effect_days": (F.col("next_share") + F.col("base_share")) * (after - before) / 2,
+        }
+    )
+
+
 def percentiles(facts: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles of completion time per type and year.
 

@@ -1,6 +1,6 @@
 """Fast estimates from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions.dates import month_start
@@ -45,11 +45,13 @@ def unique_requests(sketches: DataFrame) -> DataFrame:
     """Estimated distinct requests at each of the ``GRAINS``. A sketch given twice changes nothing."""
     finest = GRAINS["month_side_category"]
     months = sketches.withColumn("month_start", month_start("created_date")).groupBy(finest)
-    groups = [
-        F.struct(F.lit(grain).alias("grain"), *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in finest))
-        for grain, kept in GRAINS.items()
-    ]
-    at_grains = months.agg(F.hll_union_agg("sketch").alias("sketch")).select("sketch", F.inline(F.array(groups)))
+
+    def group_at(grain: str) -> Column:
+        keys = (F.when(F.lit(name in GRAINS[grain]), F.col(name)).alias(name) for name in finest)
+        return F.struct(F.lit(grain).alias("grain"), *keys)
+
+    groups = F.inline(F.array(*map(group_at, GRAINS)))
+    at_grains = months.agg(F.hll_union_agg("sketch").alias("sketch")).select("sketch", groups)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return at_grains.groupBy("grain", *finest).agg(estimate.alias("request_estimate"))
 

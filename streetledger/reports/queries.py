@@ -130,6 +130,13 @@ def explain_completion_change(
     return completion.months_behind_change(Inputs(spark, data_dir).history, base_year, next_year)
 
 
+def split_completion_change(
+    spark: SparkSession, data_dir: str, base_year: int = 2023, next_year: int = 2024
+) -> DataFrame:
+    """Tell whether the city's completion time changed because types got slower or slow types got commoner."""
+    return completion.mix_and_speed_effects(Inputs(spark, data_dir).history, base_year, next_year)
+
+
 def completion_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact typical and worst-case completion times of each type and year."""
     return completion.percentiles(Inputs(spark, data_dir).history)
@@ -168,6 +175,11 @@ def department_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.department_workload(Inputs(spark, data_dir).raw)
 
 
+def trace_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the types that intake mistakes for others, from requests that were refiled later."""
+    return staffing.type_changes(Inputs(spark, data_dir).versions)
+
+
 def request_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin requests into map cells with their volume, leading type and completion time."""
     return places.density_grid(Inputs(spark, data_dir).history)

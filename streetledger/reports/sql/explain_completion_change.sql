@@ -6,7 +6,8 @@ requests AS (
 ),
 base AS (SELECT sr_type, avg(d) AS base_avg_days FROM requests WHERE year(created) = 2023 GROUP BY ALL),
 months AS (
-    SELECT sr_type, date_trunc('month', created)::DATE AS month_start, count(*) AS completed_count, sum(d) AS actual_days
+    SELECT
+        sr_type, date_trunc('month', created)::DATE AS month_start, count(*) AS completed_count, sum(d) AS actual_days
     FROM requests
     WHERE year(created) = 2024
     GROUP BY ALL

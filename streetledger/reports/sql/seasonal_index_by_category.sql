@@ -1,5 +1,7 @@
 WITH
-months AS (SELECT month(calendar_date)::INT AS month_number, count(*) AS day_count FROM ({{history_days}}) GROUP BY ALL),
+months AS (
+    SELECT month(calendar_date)::INT AS month_number, count(*) AS day_count FROM ({{history_days}}) GROUP BY ALL
+),
 grid AS (SELECT * FROM (SELECT DISTINCT sr_category FROM request_history), months),
 counts AS (
     SELECT g.*, count(DISTINCT sr_number) AS request_count

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.functions.dates import elapsed_days, month_start, weekday_name
+from streetledger.functions.ordering import hash_first
 from streetledger.operators.counting import distinct_requests
-from streetledger.operators.versions import latest_versions
+from streetledger.operators.versions import latest_versions, newest_first
 from streetledger.schemas import CANCELED, COMPLETED, OPEN
 
 
@@ -31,3 +32,18 @@ def department_workload(raw: DataFrame) -> DataFrame:
         F.count_if(status.isNull() | ~status.isin(named)).alias("other_count"),
         F.avg(F.when((status == COMPLETED) & (closed >= created), elapsed_days(created, closed))).alias("avg_days"),
     )
+
+
+def type_changes(versions: DataFrame) -> DataFrame:
+    """Per first and different latest type: the requests that moved, and their share of the first type's.
+
+    Versions without a type or time are ignored, and of several at one time the least type counts.
+    """
+    typed = ["last_modified_date", "sr_type"]
+    requests = versions.dropna(subset=typed).groupBy(hash_first("sr_number")).agg(
+        F.min(F.struct(typed))["sr_type"].alias("first_type"),
+        F.min(newest_first(typed))["sr_type"].alias("latest_type"),
+    )
+    moves = requests.groupBy("first_type", "latest_type").agg(F.count("*").alias("request_count"))
+    share = F.col("request_count") / F.sum("request_count").over(Window.partitionBy("first_type"))
+    return moves.withColumn("first_type_share", share).where(F.col("first_type") != F.col("latest_type"))

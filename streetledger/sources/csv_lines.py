@@ -8,7 +8,7 @@ fault. Headers and empty lines are skipped.
 import csv
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions.parsing import read_value
@@ -17,33 +17,26 @@ from streetledger.schemas import AREAS, CATEGORIES, LINES, RAW, Schema, ddl
 CATEGORY_FILE = "categories.csv"
 AREA_FILE = "areas.csv"
 
+# Spark's CSV parser fails the whole job on a line with a few more fields than this.
+_MOST_FIELDS = 20_000
+_QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the text files under a path.
 
-    Large files are read in parallel blocks. A first pass counts each block's lines, which gives the
-    number at which the next block starts.
-    """
-    block = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
-        *(F.col("_metadata")[name].alias(name) for name in [*block, "file_name"]),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    sizes = lines.groupBy(block).agg(F.count("*").alias("size"), F.min("position").alias("first_position"))
-    earlier = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("size")
-    shifts = sizes.select(*block, (earlier + 1 - F.col("first_position")).alias("shift"))
-    return lines.join(shifts, block).withColumn("line_no", F.col("position") + F.col("shift")).select(*LINES)
+def _is_safe_to_parse(line: Column) -> Column:
+    separators = F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(","))
+    return (F.octet_length(line) < _MOST_FIELDS) | (separators < _MOST_FIELDS)
 
 
 def split_lines(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add one text column per name, null for an empty field, and whether the field count ``fits``."""
     schema = ddl(dict.fromkeys([*names, "unsplit"], "string"))
-    fields = F.from_csv("line", schema, {"escape": '"', "columnNameOfCorruptRecord": "unsplit"})
-    data = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    line = F.col("line")
+    is_safe = _is_safe_to_parse(line)
+    fields = F.from_csv(F.when(is_safe, line), schema, {"escape": '"', "columnNameOfCorruptRecord": "unsplit"})
+    data = lines.where((F.col("line_no") != 1) & (line != ""))
     # A generator keeps later filters from being pushed down as further parses of the same line.
     split = data.select(*LINES, F.inline(F.array(fields)))
-    return split.withColumn("fits", F.col("unsplit").isNull()).drop("unsplit")
+    return split.withColumn("fits", is_safe & F.isnull("unsplit")).drop("unsplit")
 
 
 def _first_at_fault(faults: Mapping[str, Column]) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from streetledger import schemas
-from streetledger.sources import tables
+from streetledger.sources import landed, tables
 from streetledger.sources.files import Folder
 from streetledger.sources.warehouse import Layout, Warehouse
 
@@ -14,24 +14,40 @@ PAGES = Layout("request_pages", schemas.PAGES)
 REQUEST_LINES = Layout("request_csv_lines", schemas.LINES)
 LOOKUP_LINES = Layout("lookup_csv_lines", schemas.LINES)
 
+# The inputs that can also be given as the landed files themselves, with their subfolder and reader.
+_LANDED = {
+    PAGES.name: ("landed/pages", landed.read_pages),
+    REQUEST_LINES.name: ("landed/requests", landed.read_lines),
+    LOOKUP_LINES.name: ("landed/lookups", landed.read_lines),
+}
+
 # A stream works off a backlog in batches of at most this many bytes of files per core.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input as ``<name>.parquet`` or as a warehouse table of that name."""
+    """A folder that holds each input as ``<name>.parquet``, ``<name>.csv`` or landed files, or a warehouse."""
 
     spark: SparkSession
     folder: str
 
-    def read(self, layout: Layout) -> DataFrame:
-        """A whole table, under its declared schema."""
-        stored = Warehouse(self.spark, self.folder)[layout]
-        if stored.exists():
-            return stored.read()
+    def read(self, layout: Layout, required: bool = True) -> DataFrame:
+        """A whole table under its declared schema. One that is absent and not required is empty."""
+        folder, name = Folder(self.spark, self.folder), layout.name
         reader = self.spark.read.schema(schemas.ddl(layout.schema))
-        return reader.parquet(f"{self.folder}/{layout.name}.parquet")
+        if folder.has(f"{name}.parquet"):
+            return reader.parquet(f"{folder.path}/{name}.parquet")
+        if folder.has(f"{name}.csv"):
+            strict = reader.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+            return strict.csv(f"{folder.path}/{name}.csv")
+        subfolder, read_files = _LANDED.get(name, (None, None))
+        if subfolder and folder.has(subfolder):
+            return read_files(self.spark, f"{folder.path}/{subfolder}")
+        stored = Warehouse(self.spark, self.folder)[layout]
+        if required and not stored.exists():
+            raise FileNotFoundError(f"{folder.path} has no table {name}")
+        return stored.read()
 
     def stream(self, layout: Layout) -> DataFrame:
         """The files of ``<name>.parquet`` as a stream: those there now and those that land later."""
@@ -51,6 +67,11 @@ class Inputs:
         """Later versions of requests, with the delivery that brought them."""
         return self.read(UPDATES)
 
+    @property
+    def versions(self) -> DataFrame:
+        """Every known version of every request: the batch and all deliveries."""
+        return self.raw.unionByName(self.updates.drop("fetched_at"))
+
     @property
     def history(self) -> DataFrame:
         """The processed table."""
@@ -59,9 +80,7 @@ class Inputs:
     @property
     def history_if_any(self) -> DataFrame:
         """The processed table, or no rows before the first run has made it."""
-        if Folder(self.spark, self.folder).has(f"{tables.PROCESSED.name}.parquet"):
-            return self.history
-        return Warehouse(self.spark, self.folder)[tables.PROCESSED].read()
+        return self.read(tables.PROCESSED, required=False)
 
     @property
     def categories(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +30,19 @@ def with_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     ``records`` is null unless the body is one complete JSON array of objects. Spark's reader also
     takes a lone object for an array and ignores whatever follows the first value. Reading the body as
-    the first of exactly two elements turns both cases into errors.
+    the first of exactly two elements, the second being a mark that no body holds, exposes both cases.
     """
     body = F.col("body")
     if set(fields) & set(PLACE):
         body = _keep_coordinates_as_written(body)
-    framed = F.concat(F.lit('{"parts":['), body, F.lit(",null]}"))
+    mark = uuid4().hex
+    framed = F.concat(F.lit('{"parts":['), body, F.lit(f',[{{"{fields[0]}":"{mark}"}}]]}}'))
     schema = f"parts array<array<struct<{ddl(dict.fromkeys(fields, 'string'))}>>>, damaged string"
     # A generator keeps later filters from being pushed down as further parses of the same body.
     parsed = pages.select("*", F.inline(F.array(F.from_json(framed, schema, _STRICT_JSON))))
-    records = F.get("parts", 0)
-    is_whole = F.col("damaged").isNull() & (F.array_size("parts") == 2) & F.forall(records, F.isnotnull)
+    records, second = F.get("parts", 0), F.get("parts", 1)
+    is_one_value = (F.array_size("parts") == 2) & (F.get(second, 0)[fields[0]] == mark)
+    is_whole = F.isnull("damaged") & is_one_value & F.forall(records, F.isnotnull)
     return parsed.select(*pages.columns, F.when(is_whole, records).alias("records"))
 
 

@@ -1,9 +1,6 @@
 """Stored tables that change all or nothing.
 
-Spark's overwrite mode deletes before it writes, so a failure loses the table and a job can't replace
-what it reads. Here every write goes to a new folder, and a small record that lists the table's
-folders is added afterwards. Large tables have a folder per month, so a change rewrites only the
-months that it touches. A table takes one writer at a time.
+Large tables are partitioned by month, so a change rewrites only the months that it touches.
 """
 
 from collections.abc import Callable, Collection, Iterable
@@ -18,8 +15,8 @@ from streetledger.functions.dates import month_start
 from streetledger.schemas import Schema, ddl
 from streetledger.sources.files import Folder
 from streetledger.sources.scratch import scratch_path
+from streetledger.sources.snapshots import Snapshots
 
-_DATA_PREFIX = "data-"
 _MONTH = "month"
 
 
@@ -35,27 +32,8 @@ class Layout:
     options: dict[str, str] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
-class Version:
-    """A state of a table: the folders kept from before, those added, and what the writer noted."""
-
-    number: int
-    kept: list[str] = field(default_factory=list)
-    added: list[str] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def folders(self) -> list[str]:
-        """All folders that hold the table's rows."""
-        return self.kept + self.added
-
-    def folders_outside(self, months: Collection[date]) -> list[str]:
-        """The folders of a monthly table that belong to none of the months."""
-        return [folder for folder in self.folders if _month(folder) not in months]
-
-
-def _month(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def _month(part: str) -> date:
+    return date.fromisoformat(part.rpartition("=")[2])
 
 
 def months_of(rows: DataFrame, column: str = "created_date") -> set[date]:
@@ -73,83 +51,67 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
-        self._folder = Folder(spark, path)
-        self._retired: Collection[str] = ()
-
-    def version(self) -> Version:
-        """The current version; number 0 if the table was never written."""
-        number, record = self._folder.last_record()
-        return Version(number, **record)
+        self._snapshots = Snapshots(spark, path)
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return self.version().number > 0
+        return self._snapshots.current().number > 0
 
     def note(self, name: str, default: Any = None) -> Any:
         """What the last writer noted under a name."""
-        return self.version().notes.get(name, default)
+        return self._snapshots.current().notes.get(name, default)
 
     def months(self) -> set[date]:
         """The first days of the months that hold rows."""
-        return {_month(folder) for folder in self.version().folders}
+        return set(map(_month, self._parts()))
 
     def paths(self) -> list[str]:
-        """The folders of the current version, for readers other than this library."""
-        return self._paths(self.version().folders)
-
-    def unused_paths(self) -> list[str]:
-        """Folders left by earlier runs that the table no longer needs. They are never removed here."""
-        writes = [name for name in self._folder.names_in("") if name.startswith(_DATA_PREFIX)]
-        stored = {folder for write in writes for folder in self._folders_of(write)}
-        return self._paths(sorted(stored - set(self.version().folders)))
+        """The folders that hold the table now, for readers other than this library."""
+        return self._snapshots.paths(self._parts())
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The table's rows, or those of some months without touching the files of the others."""
-        folders = self.version().folders
-        return self._scan(folder for folder in folders if months is None or _month(folder) in months)
+        return self._scan(part for part in self._parts() if months is None or _month(part) in months)
 
     def read_added(self) -> DataFrame:
         """The rows that the last write added."""
-        return self._scan(self.version().added)
+        return self._scan(self._snapshots.current().added)
 
     def replace(self, rows: DataFrame, **notes: Any) -> "Table":
         """Make the rows the whole content of the table."""
-        return self._write(self.version(), [], self._arrange(rows), notes)
+        return self._write(self._arrange(rows), lambda part: False, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> "Table":
         """Add rows to the table."""
-        before = self.version()
-        return self._write(before, before.folders, self._arrange(rows), notes)
+        return self._write(self._arrange(rows), lambda part: True, notes)
 
     def replace_months(self, months: Collection[date], rows: DataFrame, **notes: Any) -> "Table":
         """Drop the given months and add the rows. The files of all other months stay as they are."""
-        before = self.version()
-        return self._write(before, before.folders_outside(months), self._arrange(rows), notes)
+        return self.copy_months(months, self._arrange(rows), **notes)
 
     def copy_months(self, months: Collection[date], rows: DataFrame, **notes: Any) -> "Table":
-        """``replace_months`` without a shuffle, for rows that come one by one from a table stored like this."""
-        before = self.version()
-        return self._write(before, before.folders_outside(months), rows, notes)
+        """``replace_months`` without a shuffle, for rows that come straight from a table stored like this."""
+        return self._write(rows, lambda part: _month(part) not in months, notes)
 
     def months_changed_in(self, source: "Table") -> set[date]:
         """The months of a source that were rewritten since this table last followed it."""
         followed = self.note("followed")
         if followed is None:
             return self.months() | source.months()
-        return {_month(folder) for folder in set(followed) ^ set(source.version().folders)}
+        return set(map(_month, set(followed) ^ set(source._parts())))
 
     def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame] | None = None) -> "Table":
         """Catch up with a monthly source by deriving the changed months anew, or else copying them."""
-        followed, changed = source.version().folders, self.months_changed_in(source)
+        followed, changed = source._parts(), self.months_changed_in(source)
         if derive:
             return self.replace_months(changed, derive(source.read(changed)), followed=followed)
         return self.copy_months(changed, source.read(changed), followed=followed)
 
-    def _paths(self, folders: Iterable[str]) -> list[str]:
-        return [f"{self._folder.path}/{folder}" for folder in folders]
+    def _parts(self) -> list[str]:
+        return self._snapshots.current().parts
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        layout, paths = self.layout, self._paths(folders)
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        layout, paths = self.layout, self._snapshots.paths(parts)
         if not paths:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in layout.schema.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
@@ -166,31 +128,17 @@ class Table:
             return rows.withColumn(_MONTH, month_start(layout.month_of)).hint("rebalance", _MONTH)
         return rows
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.layout.month_of:
-            return [write]
-        return [f"{write}/{name}" for name in self._folder.names_in(write) if name.startswith(_MONTH)]
-
-    def _write(self, before: Version, kept: list[str], rows: DataFrame, notes: dict[str, Any]) -> "Table":
+    def _write(self, rows: DataFrame, keep: Callable[[str], bool], notes: dict[str, Any]) -> "Table":
         layout = self.layout
         split = [_MONTH] if layout.month_of else []
-        if split and _MONTH not in rows.columns:
+        if split:
             rows = rows.withColumn(_MONTH, month_start(layout.month_of))
         if layout.order:
             rows = rows.sortWithinPartitions(*split, *layout.order)
-        write = self._folder.new_subfolder(_DATA_PREFIX)
-        rows.write.save(*self._paths([write]), layout.file_format, "append", split, **layout.options)
-        record = {"kept": kept, "added": self._folders_of(write), "notes": notes}
-        self._folder.add_record(before.number + 1, record)
-        self._retire(set(before.folders) - set(kept))
+        writer = rows.write.format(layout.file_format).mode("append").partitionBy(split).options(**layout.options)
+        self._snapshots.publish(writer.save, keep, partitioned=bool(split), notes=notes)
         return self
 
-    def _retire(self, folders: Collection[str]) -> None:
-        """Remove this run's own superseded files one write late, which lets running readers finish."""
-        for folder in self._retired:
-            self._folder.discard(folder)
-        self._retired = folders
-
 
 class Warehouse:
     """A folder of tables. Without a path, it is a scratch folder that ends with the application."""
@@ -205,3 +153,12 @@ class Warehouse:
         if table is None or table.layout != layout:
             table = self._tables[layout.name] = Table(self.spark, f"{self.path}/{layout.name}", layout)
         return table
+
+    def snapshots(self, name: str) -> Snapshots:
+        """The folder of a table or a stored model, whatever its content."""
+        return Snapshots(self.spark, f"{self.path}/{name}")
+
+    def unused_paths(self) -> list[str]:
+        """The folders that earlier runs superseded or left unfinished. Ask while no job is running."""
+        names = Folder(self.spark, self.path).names_in("")
+        return [path for name in names for path in self.snapshots(name).unused_paths()]

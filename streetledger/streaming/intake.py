@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streetledger.operators.cleaning import stage
 from streetledger.operators.joins import with_side
+from streetledger.sources.scratch import materialized
 from streetledger.sources.warehouse import Layout, Warehouse
 from streetledger.streaming.running import add_counts_once, start_stream
 
@@ -38,6 +39,9 @@ def count_daily_intake(
     )
 
     def store_batch(new_requests: DataFrame, batch_id: int) -> None:
-        add_counts_once(warehouse[DAILY_INTAKE], new_requests.withColumn("request_count", F.lit(1)), batch_id)
+        counts = new_requests.groupBy("created_day", "side", "sr_category").agg(F.count("*").alias("request_count"))
+        # Spark commits its state only if the batch is computed, so it must be even when it was already added.
+        with materialized(counts) as computed:
+            add_counts_once(warehouse[DAILY_INTAKE], computed, batch_id)
 
     return start_stream(first_arrivals(requests), warehouse, "daily_intake", store_batch, interval)

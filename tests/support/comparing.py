@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,13 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[Sequence]:
     def exact_values_first(row: Sequence) -> tuple[str, list[float]]:
         exact = [value for value in row if not isinstance(value, float)]

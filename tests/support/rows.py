@@ -106,7 +106,9 @@ def land(folder: Path, **tables: Iterable[Record]) -> str:
     for name, records in tables.items():
         files = folder / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(TABLE_SCHEMAS[name], records), files / f"{uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(arrow_table(TABLE_SCHEMAS[name], records), files / ".landing")
+        (files / ".landing").rename(files / f"{uuid4().hex}.parquet")
     return str(folder)
 
 
