@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 WORD_BREAKS = r'[](){}/|\<>!?@"^#$&~_,.:;*%+-'
 
 
-def _capitalise_pieces(text: Column, boundary: str) -> Column:
+def _capitalise_words(text: Column, separators: str) -> Column:
+    """Cut text after each run of ``separators``, the inside of a character class, and capitalise each piece."""
+
     def capitalise(piece: Column) -> Column:
         return F.concat(F.upper(F.left(piece, F.lit(1))), F.lower(F.substr(piece, F.lit(2))))
 
-    return F.array_join(F.transform(F.split(text, boundary), capitalise), "")
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*|[{separators}]+"), 0)
+    return F.array_join(F.transform(pieces, capitalise), "")
 
 
 def title_case_words(text: Column) -> Column:
@@ -21,12 +24,12 @@ def title_case_words(text: Column) -> Column:
 
     Spark's own ``initcap`` starts a word only after a blank.
     """
-    return _capitalise_pieces(text, rf"(?<=[\p{{IsWhite_Space}}{re.escape(WORD_BREAKS)}])")
+    return _capitalise_words(text, r"\p{IsWhite_Space}" + re.escape(WORD_BREAKS))
 
 
 def title_case_letters(text: Column) -> Column:
     """Capitals after anything that is not a letter: ``O'HARA-63RD`` gives ``O'Hara-63Rd``."""
-    return _capitalise_pieces(text, r"(?=\p{L})(?<=\P{L})")
+    return _capitalise_words(text, r"\P{L}")
 
 
 def normal_address(text: Column) -> Column:

@@ -1,12 +1,13 @@
 """Searching every slice by type, place and period for surprising changes in volume or speed.
 
 A slice is judged relative to the next larger one: an area to its side, a side to the city, and a type in
-the whole city to all types. Seasons, growth and incomplete months thus cancel out, and a storm is
-reported where it struck and not again for every part of that place. A slice must also have moved by
-itself, or a storm in one side would be reported as a lull in all others.
+the whole city to all types. Seasons and growth thus cancel out, and a storm is reported where it struck
+and not again for every part of that place. A slice must also have moved by itself, or a storm in one side
+would be reported as a lull in all others.
 
 A month of a side or area is compared with its other months, and a month of a type in the whole city
-with the same month a year earlier. A year is compared with the same months of the year before.
+with the same month a year earlier. A year is compared with the same months of the year before. The last
+month is left out until it has ended.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,7 +41,8 @@ def _sums(names: list[str]) -> list[Column]:
 def _finest_cells(facts: DataFrame) -> DataFrame:
     """Per type, area and month: requests, and their log waits measured against those of the type."""
     last_day = facts.agg(F.max("created_date")).scalar()
-    requests = facts.groupBy("sr_type", "area_number", "sr_number").agg(
+    in_ended_months = facts.where(F.last_day("created_date") <= last_day)
+    requests = in_ended_months.groupBy("sr_type", "area_number", "sr_number").agg(
         F.min("created_date").alias("created_date"), F.max("completion_days").alias("days")
     )
     wait = F.log1p(F.greatest(F.least("days", F.lit(FOLLOW_UP_DAYS)), F.lit(0)))
@@ -108,37 +110,44 @@ def _finding(metric: str, **figures: Column) -> Column:
     return F.struct(F.lit(metric).alias("metric"), *doubles)
 
 
+def _weaker(a: Column, b: Column) -> Column:
+    """The score that is nearer to zero, or zero if the two point in opposite directions."""
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), F.lit(0)))
+
+
 def _volume_test() -> Column:
-    """A likelihood-ratio test of whether requests split between period and baseline as the parent's do."""
+    """Likelihood-ratio tests of whether requests split between period and baseline like months and parent do."""
     requests, base = F.col("requests"), F.col("base_requests")
-    due = (requests + base) * F.col("exposure") / (F.col("exposure") + F.col("base_exposure"))
 
     def deviance(count: Column, expectation: Column) -> Column:
         return F.when(count > 0, 2 * count * F.log(count / expectation)).otherwise(0)
 
-    score = F.signum(requests - due) * F.sqrt(F.abs(deviance(requests, due) + deviance(base, requests + base - due)))
+    def score(weight: str) -> Column:
+        due = (requests + base) * F.col(weight) / (F.col(weight) + F.col(f"base_{weight}"))
+        return F.signum(requests - due) * F.sqrt(F.abs(deviance(requests, due) + deviance(base, requests + base - due)))
+
     finding = _finding(
         "requests",
         observed=requests,
         usual=base / F.col("base_months") * F.col("months"),
         expected=base / F.col("base_exposure") * F.col("exposure"),
-        score=score,
+        score=_weaker(score("months"), score("exposure")),
     )
     return F.when((F.least("exposure", "base_exposure") > 0) & (requests + base > 0), finding)
 
 
 def _speed_test() -> Column:
-    """A two-sample z-test of log waits. The figures are typical waits in days."""
+    """Two-sample z-tests of log waits, as they are and relative to the parent. Figures are typical days."""
     timed, base = F.col("timed"), F.col("base_timed")
+    log_wait, base_log_wait = F.col("log_wait") / timed, F.col("base_log_wait") / base
     shift = F.col("excess") / timed - F.col("base_excess") / base
     error = F.sqrt(F.col("variance") / timed * (1 / timed + 1 / base))
-    log_wait = F.col("log_wait") / timed
     finding = _finding(
         "wait_days",
         observed=F.expm1(log_wait),
-        usual=F.expm1(F.col("base_log_wait") / base),
+        usual=F.expm1(base_log_wait),
         expected=F.expm1(F.greatest(log_wait - shift, F.lit(0))),
-        score=shift / error,
+        score=_weaker(log_wait - base_log_wait, shift) / error,
     )
     return F.when((F.least(timed, base) >= MIN_TIMED) & (F.col("variance") > 1e-9 * timed), finding)
 
@@ -147,7 +156,7 @@ def find_surprises(facts: DataFrame, population: DataFrame, min_factor: float =
     """The periods in which a slice's requests or typical wait were far from what was to be expected.
 
     ``usual`` is the figure of the baseline, and ``expected`` that figure moved along with the parent's.
-    ``score`` is the distance from the latter in standard deviations. Among n tests, chance alone rarely
+    ``score`` is the distance from the nearer in standard deviations. Among n tests, chance alone rarely
     exceeds sqrt(2 ln n), so a finding must. It must also be off from both figures by ``min_factor``, since
     with enough data any trifle is significant.
     """

@@ -108,6 +108,15 @@ def weekly_refresh(
     return run.run().read()
 
 
+def weekly_refresh_from_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Do the weekly run for a batch that landed as CSV files, or go on with one that was stopped."""
+    inputs = Inputs(spark, data_dir)
+    run = weekly.from_csv(_with_history(inputs, output_dir), inputs.request_lines, inputs.categories, run_date)
+    return run.run().read()
+
+
 def resume_weekly_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

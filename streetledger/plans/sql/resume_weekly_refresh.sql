@@ -1,4 +1,3 @@
-WITH requests_raw AS ({{load_request_csv}})
 SELECT 'backup' AS table_name, * FROM request_history
 UNION ALL
-SELECT 'processed', * FROM ({{replace_history_tail}})
+SELECT 'processed', * FROM ({{weekly_refresh_from_csv}})

@@ -19,6 +19,9 @@ from streetledger.sources.snapshots import Snapshots
 
 _MONTH = "month"
 
+# A month of an unsorted table is written in this many lanes, which Spark splits or merges by their size.
+_LANES_PER_MONTH = 4
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -121,11 +124,13 @@ class Table:
         """Spread rows over the writing tasks so that files are few, even in size and in order."""
         layout = self.layout
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in layout.schema.items()))
+        # The hash splits a busy day or month. It leaves out doubles, as a sum can differ when a task is retried.
+        scatter = F.xxhash64(*(name for name, kind in layout.schema.items() if kind != "double"))
         if layout.order:
-            # The hash lets a range end in the middle of a very busy day.
-            return rows.repartitionByRange(*layout.order, F.xxhash64(*rows.columns))
+            return rows.repartitionByRange(*layout.order, scatter)
         if layout.month_of:
-            return rows.withColumn(_MONTH, month_start(layout.month_of)).hint("rebalance", _MONTH)
+            lane = F.hash(month_start(layout.month_of), F.pmod(scatter, F.lit(_LANES_PER_MONTH)))
+            return rows.withColumn("lane", lane).hint("rebalance", "lane").drop("lane")
         return rows
 
     def _write(self, rows: DataFrame, keep: Callable[[str], bool], notes: dict[str, Any]) -> "Table":

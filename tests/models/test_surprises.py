@@ -38,10 +38,19 @@ def test_seasons_and_growth_are_no_surprise(ordinary, surprises):
 def test_a_storm_is_found_in_the_side_that_it_struck_and_in_no_other_place_or_type(ordinary, surprises):
     storm = [fact(f"storm{n}", sr_type="a", area_number=3 + n % 2, created_date="2023-03-02") for n in range(120)]
     found = surprises(ordinary + storm)
-    assert found[0] == ("a", "West", None, "month", date(2023, 3, 1), "requests")
+    leading = {metric: finding for *finding, metric in reversed(found)}
+    assert leading["requests"] == ["a", "West", None, "month", date(2023, 3, 1)]
+    # None of the storm's requests was ever completed.
+    assert leading["wait_days"] == [None, "West", None, "month", date(2023, 3, 1)]
     assert all(kind in ("a", None) and side in ("West", None) and area is None for kind, side, area, *_ in found)
 
 
+def test_the_first_days_of_a_month_are_no_lull_against_a_storm_a_year_earlier(ordinary, surprises):
+    storm = [fact(f"storm{n}", sr_type="a", area_number=1 + n % 6, created_date="2024-01-20") for n in range(600)]
+    new_year = [fact(f"new{n}", sr_type="abcd"[n % 4], created_date="2025-01-02") for n in range(40)]
+    assert all(start.year < 2025 for *_, start, _ in surprises(ordinary + storm + new_year))
+
+
 def test_a_type_that_became_slow_everywhere_leads_the_findings(ordinary, surprises):
     for row in ordinary:
         if row["sr_type"] == "b" and row["created_date"].year == 2024:
