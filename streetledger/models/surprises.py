@@ -2,7 +2,7 @@
 
 A slice is judged relative to the next larger one: an area to its side, a side to the city, and a type in
 the whole city to all types. Seasons and growth thus cancel out, and a storm is reported where it struck
-and not again for every part of that place. A slice must also have moved by itself, or a storm in one side
+and not again for every part of that place. A slice must also have moved by itself, or a surge of one type
 would be reported as a lull in all others.
 
 A month of a side or area is compared with its other months, and a month of a type in the whole city
@@ -152,6 +152,15 @@ def _speed_test() -> Column:
     return F.when((F.least(timed, base) >= MIN_TIMED) & (F.col("variance") > 1e-9 * timed), finding)
 
 
+def _without_mirror_images(findings: DataFrame) -> DataFrame:
+    """Places share their parent's total, so among siblings only the direction of the strongest is real."""
+    is_place, score = F.isnotnull("side"), F.col("score")
+    parent_side = F.when(F.isnotnull("area_number"), F.col("side"))
+    siblings = Window.partitionBy("metric", "period", "period_start", "sr_type", is_place, parent_side)
+    leaning = F.max(score).over(siblings) + F.min(score).over(siblings)
+    return findings.withColumn("is_real", ~is_place | (leaning * score >= 0)).where("is_real").drop("is_real")
+
+
 def find_surprises(facts: DataFrame, population: DataFrame, min_factor: float = 1.25) -> DataFrame:
     """The periods in which a slice's requests or typical wait were far from what was to be expected.
 
@@ -174,5 +183,5 @@ def find_surprises(facts: DataFrame, population: DataFrame, min_factor: float =
     observed, score = F.col("observed"), F.col("score")
     is_rise = (score > beyond_chance) & (observed >= min_factor * F.greatest("usual", "expected"))
     is_fall = (score < -beyond_chance) & (observed * min_factor <= F.least("usual", "expected"))
-    findings = tests.where(is_rise | is_fall)
+    findings = _without_mirror_images(tests.where(is_rise | is_fall))
     return findings.withColumn("factor", F.try_divide("observed", "expected")).orderBy(F.abs("score").desc())
