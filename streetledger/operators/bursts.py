@@ -2,37 +2,51 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.functions.dates import hour_index
+from streetledger.functions.ordering import hash_first
 
 SITE = ["latitude", "longitude", "sr_type"]
 LONGEST_GAP = timedelta(hours=1)
 
 
-def report_runs(reports: DataFrame) -> DataFrame:
-    """Per site and run: ``first_created``, ``last_created`` and the distinct ``request_count``.
+def _span() -> list[Column]:
+    return [F.min("first_created").alias("first_created"), F.max("last_created").alias("last_created")]
 
-    The reports of one clock hour always belong to the same run. So hours are put in order instead of
-    reports, and the busiest site has no more of these than the calendar. A request counts in the first
-    hour of a run in which it appears.
-    """
-    span = [F.min("first_created").alias("first_created"), F.max("last_created").alias("last_created")]
+
+def _hours(reports: DataFrame) -> DataFrame:
+    """Per site and clock hour: its ``requests``, told apart by the hour in which they were ``seen_before``."""
     created = F.col("created_date")
     timed = reports.withColumns({"hour": hour_index(created), "first_created": created, "last_created": created})
-    seen_before = F.lag("hour").over(Window.partitionBy(*SITE, "sr_number").orderBy("hour"))
-    hours = (
+    seen_before = F.lag("hour").over(Window.partitionBy(hash_first(*SITE, "sr_number")).orderBy("hour"))
+    return (
         timed.groupBy(*SITE, "sr_number", "hour")
-        .agg(*span)
+        .agg(*_span())
         .withColumn("seen_before", seen_before)
         .groupBy(*SITE, "hour", "seen_before")
-        .agg(*span, F.count("*").alias("requests"))
+        .agg(*_span(), F.count("*").alias("requests"))
     )
-    in_order = Window.partitionBy(SITE).orderBy("hour")
+
+
+def report_runs(reports: DataFrame) -> DataFrame:
+    """Per site and run: ``first_created``, ``last_created`` and the distinct ``request_count``.
+
+    The reports of one clock hour always belong to the same run. So hours are put in order instead of
+    reports, and the busiest site has no more of these than the calendar. A request counts in the first
+    hour of a run in which it appears.
+    """
+    # One shuffle by the site's hash serves both the windows and the final aggregate.
+    hours = _hours(reports).withColumn("site_hash", F.xxhash64(*SITE)).repartition("site_hash")
+    in_order = Window.partitionBy("site_hash", *SITE).orderBy("hour")
     last_report = F.max("last_created").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     starts_run = last_report.isNull() | (F.col("first_created") - last_report > LONGEST_GAP)
-    numbered = hours.withColumn("run", F.when(starts_run, F.col("hour"))).withColumn("run", F.max("run").over(in_order))
     is_new_in_run = F.isnull("seen_before") | (F.col("seen_before") < F.col("run"))
-    runs = numbered.groupBy(*SITE, "run")
-    return runs.agg(*span, F.sum(F.when(is_new_in_run, F.col("requests"))).alias("request_count")).drop("run")
+    return (
+        hours.withColumn("run", F.when(starts_run, F.col("hour")))
+        .withColumn("run", F.max("run").over(in_order))
+        .groupBy("site_hash", *SITE, "run")
+        .agg(*_span(), F.sum(F.when(is_new_in_run, F.col("requests"))).alias("request_count"))
+        .drop("site_hash", "run")
+    )

@@ -8,12 +8,11 @@ that have changed since, which take precedence.
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from streetledger import schemas
+from streetledger.operators.issues import issues_of, outside_issues, within_issues
 from streetledger.operators.joins import broadcast_if_small
 from streetledger.operators.processing import open_days, process
-from streetledger.operators.skew import join_spread
 from streetledger.operators.versions import as_first_delivery, latest_versions
 from streetledger.plans import upkeep
 from streetledger.sources import tables
@@ -37,15 +36,6 @@ def is_started(warehouse: Warehouse) -> bool:
     return warehouse[CHANGED_REQUESTS].exists()
 
 
-def _with_issue(rows: DataFrame) -> DataFrame:
-    """Add a hash that rival requests share. Issues with the same hash are merely decided anew together."""
-    return rows.withColumn("issue", F.xxhash64("latitude", "longitude", F.col("created_date").cast("date"), "sr_type"))
-
-
-def _by_issue(rows: DataFrame, issues: DataFrame, how: str) -> DataFrame:
-    return join_spread(_with_issue(rows), issues.select("issue"), ["issue"], by="sr_number", how=how).drop("issue")
-
-
 def _by_number(requests: DataFrame, others: DataFrame, how: str) -> DataFrame:
     return requests.join(broadcast_if_small(others.select("sr_number")), "sr_number", how)
 
@@ -64,12 +54,12 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame, categories: DataFram
     before = materialize(_by_number(known, numbers, "left_semi"))
     after = materialize(latest_versions(before.unionByName(updates)))
     touched = before.union(after)
-    issues = materialize(_with_issue(touched).select("issue").distinct())
+    issues = materialize(issues_of(touched))
 
-    rivals = _by_number(_by_issue(known, issues, "left_semi"), numbers, "left_anti")
+    rivals = _by_number(within_issues(known, issues), numbers, "left_anti")
     decided = process(rivals.unionByName(after), categories, run_date)
     months = months_of(touched) | upkeep.months_with_stale_ages(processed, run_date)
-    untouched = _by_issue(processed.read(months), issues, "left_anti").withColumn("open_days", open_days(run_date))
+    untouched = outside_issues(processed.read(months), issues).withColumn("open_days", open_days(run_date))
     processed.replace_months(months, untouched.unionByName(decided))
     changed.replace(_by_number(changed_earlier, numbers, "left_anti").union(after))
     return processed

@@ -74,12 +74,16 @@ class Table:
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The table's rows, or those of some months without touching the files of the others."""
-        return self._scan(part for part in self._parts() if months is None or _month(part) in months)
+        return self._scan(self._parts(), months)
 
     def read_added(self) -> DataFrame:
         """The rows that the last write added."""
         return self._scan(self._snapshots.current().added)
 
+    def read_kept(self, months: Collection[date] | None = None) -> DataFrame:
+        """Like ``read``, but without the rows that the last write added."""
+        return self._scan(self._snapshots.current().kept, months)
+
     def replace(self, rows: DataFrame, **notes: Any) -> "Table":
         """Make the rows the whole content of the table."""
         return self._write(self._arrange(rows), lambda part: False, notes)
@@ -113,8 +117,9 @@ class Table:
     def _parts(self) -> list[str]:
         return self._snapshots.current().parts
 
-    def _scan(self, parts: Iterable[str]) -> DataFrame:
-        layout, paths = self.layout, self._snapshots.paths(parts)
+    def _scan(self, parts: Iterable[str], months: Collection[date] | None = None) -> DataFrame:
+        layout = self.layout
+        paths = self._snapshots.paths(part for part in parts if months is None or _month(part) in months)
         if not paths:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in layout.schema.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)

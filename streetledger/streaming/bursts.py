@@ -29,14 +29,20 @@ RUNS = Layout(
 BURSTS = replace(RUNS, name="report_bursts")
 
 
+def _runs_worth_storing(reports: DataFrame) -> DataFrame:
+    """All runs but lone reports. These are the great majority, and the stored reports show them as well."""
+    return report_runs(reports).where((F.col("request_count") > 1) | (F.col("first_created") < F.col("last_created")))
+
+
 def _affected_stretches(new_reports: DataFrame, stored_runs: DataFrame) -> DataFrame:
-    """Per site with new reports: from ``since`` to ``until``, these and all stored runs they may join."""
-    new = new_reports.groupBy(SITE).agg(F.min("created_date").alias("since"), F.max("created_date").alias("until"))
-    is_near = (F.col("last_created") >= F.col("since") - LONGEST_GAP) & (
-        F.col("first_created") <= F.col("until") + LONGEST_GAP
+    """Per site with new reports: from ``since`` to ``until``, these and everything that they may join."""
+    new = new_reports.groupBy(SITE).agg(
+        (F.min("created_date") - LONGEST_GAP).alias("since"), (F.max("created_date") + LONGEST_GAP).alias("until")
     )
-    joined = new.join(stored_runs, SITE).where(is_near).select(*SITE, "first_created", "last_created")
-    return new.union(joined).groupBy(SITE).agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    overlaps = (F.col("last_created") >= F.col("since")) & (F.col("first_created") <= F.col("until"))
+    joined = stored_runs.join(broadcast_if_small(new), SITE).where(overlaps)
+    both = new.union(joined.select(*SITE, "first_created", "last_created"))
+    return both.groupBy(SITE).agg(F.min("since").alias("since"), F.max("until").alias("until"))
 
 
 def _within(rows: DataFrame, moment: str, stretches: DataFrame, how: str) -> DataFrame:
@@ -52,11 +58,11 @@ def _months_covered(stretches: DataFrame) -> set[date]:
 
 def _update_runs(runs: Table, reports: Table, batch_id: int) -> None:
     if not runs.exists():
-        runs.replace(report_runs(reports.read()), batch_id=batch_id)
+        runs.replace(_runs_worth_storing(reports.read()), batch_id=batch_id)
     elif runs.note("batch_id") != batch_id:
         with materialized(_affected_stretches(reports.read_added(), runs.read())) as stretches:
             months = _months_covered(stretches)
-            rebuilt = report_runs(_within(reports.read(months), "created_date", stretches, "left_semi"))
+            rebuilt = _runs_worth_storing(_within(reports.read(months), "created_date", stretches, "left_semi"))
             unaffected = _within(runs.read(months), "first_created", stretches, "left_anti")
             runs.replace_months(months, unaffected.unionByName(rebuilt), batch_id=batch_id)
 

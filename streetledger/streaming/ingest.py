@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streetledger import schemas
 from streetledger.operators.cleaning import stage
-from streetledger.operators.joins import join_nulls_equal
-from streetledger.operators.processing import collapse
+from streetledger.operators.issues import issues_of, outside_issues, within_issues
+from streetledger.operators.joins import join_nulls_equal, of_same_requests
+from streetledger.operators.processing import collapse, open_days
 from streetledger.sources import tables
 from streetledger.sources.pages import page_requests, unreadable_pages
 from streetledger.sources.scratch import materialized
@@ -26,16 +27,15 @@ def ingest_pages(
 ) -> StreamingQuery:
     """Append the records of arriving pages to the raw table, each once however often it is fetched.
 
-    A batch is compared with the stored rows of its own months only. The table is thus its own memory,
-    where a stateful ``dropDuplicates`` would keep a second copy of every row.
+    A batch is compared only with the stored rows of its own months and requests.
     """
     raw = warehouse[LIVE_RAW]
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         append_once(warehouse[LIVE_REJECTED_PAGES], unreadable_pages(batch), batch_id)
         with materialized(page_requests(batch, start_date).distinct()) as records:
-            unseen = join_nulls_equal(records, raw.read(months_of(records)), records.columns, "left_anti")
-            append_once(raw, unseen, batch_id)
+            stored = of_same_requests(raw.read(months_of(records)), records)
+            append_once(raw, join_nulls_equal(records, stored, records.columns, "left_anti"), batch_id)
 
     return start_stream(pages, warehouse, "ingest_pages", store_batch, interval)
 
@@ -46,13 +46,18 @@ def process_requests(
     """Keep each group's best request so far, rewriting only the months that a batch has rows for.
 
     The best of the stored row and the new rows is the best of all rows ever seen, so order and repeats
-    don't matter.
+    don't matter. The other rows of these months are copied without a shuffle.
     """
     processed = warehouse[LIVE_PROCESSED]
 
     def store_batch(staged: DataFrame, batch_id: int) -> None:
+        if not processed.exists():
+            processed.replace(collapse(staged, run_date))
+            return
         months = months_of(staged)
-        contenders = processed.read(months).select(staged.columns).union(staged)
-        processed.replace_months(months, collapse(contenders, run_date), batch_id=batch_id)
+        stored = processed.read(months).withColumn("open_days", open_days(run_date))
+        with materialized(issues_of(staged)) as issues:
+            contenders = within_issues(stored, issues).select(staged.columns).union(staged)
+            processed.copy_months(months, outside_issues(stored, issues).union(collapse(contenders, run_date)))
 
     return start_stream(stage(raw, categories), warehouse, "process_requests", store_batch, interval)

@@ -5,43 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streetledger.operators.cleaning import stage
+from streetledger.operators.counting import distinct_requests
 from streetledger.operators.joins import with_side
-from streetledger.sources.scratch import materialized
 from streetledger.sources.warehouse import Layout, Warehouse
-from streetledger.streaming.running import add_counts_once, start_stream
+from streetledger.streaming.running import add_distinct_counts_once, append_once, start_stream
 
-DAILY_INTAKE = Layout(
-    "daily_intake",
-    {"created_day": "date", "side": "string", "sr_category": "string", "request_count": "bigint"},
-)
+_SERIES = {"side": "string", "sr_category": "string"}
 
+ARRIVALS = Layout("intake_arrivals", {"created_date": "date", **_SERIES, "sr_number": "string"}, "created_date")
+DAILY_INTAKE = Layout("daily_intake", {"created_day": "date", **_SERIES, "request_count": "bigint"})
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first appears.
 
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregate combines them before the
-    shuffle. A row is new as long as it has been seen at a single batch time.
-    """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(stream.columns).agg(is_new.alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+def _daily_counts(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(F.col("created_date").alias("created_day"), *_SERIES).agg(distinct_requests())
 
 
 def count_daily_intake(
     warehouse: Warehouse, raw: DataFrame, categories: DataFrame, population: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the exact number of distinct requests per creation day, side and category.
+    """Keep the exact number of distinct requests per creation day, side and category."""
 
-    Spark's state store remembers which requests were counted, so a batch costs only its own rows.
-    """
-    requests = with_side(stage(raw, categories), population).select(
-        F.col("created_date").alias("created_day"), "side", "sr_category", "sr_number"
-    )
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        arrivals = append_once(warehouse[ARRIVALS], batch, batch_id)
+        add_distinct_counts_once(warehouse[DAILY_INTAKE], _daily_counts, arrivals, batch_id)
 
-    def store_batch(new_requests: DataFrame, batch_id: int) -> None:
-        counts = new_requests.groupBy("created_day", "side", "sr_category").agg(F.count("*").alias("request_count"))
-        # Spark commits its state only if the batch is computed, so it must be even when it was already added.
-        with materialized(counts) as computed:
-            add_counts_once(warehouse[DAILY_INTAKE], computed, batch_id)
-
-    return start_stream(first_arrivals(requests), warehouse, "daily_intake", store_batch, interval)
+    return start_stream(with_side(stage(raw, categories), population), warehouse, "daily_intake", store_batch, interval)

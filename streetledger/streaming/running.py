@@ -1,42 +1,22 @@
 """What all streams share: how they start, and how a batch takes effect exactly once.
 
-No stream has a watermark, because no row is too late. A stream's checkpoint lies in the warehouse
-beside its tables; the two belong together and are kept or dropped as one.
+No row is too late, so there is no watermark and nothing could ever leave Spark's state store. A stream
+keeps its memory in tables instead, and a batch shuffles only the stored rows that it has a bearing on.
+The checkpoint lies in the warehouse beside these tables; they belong together and are kept or dropped as one.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streetledger.sources.warehouse import Table, Warehouse
+from streetledger.operators.joins import of_same_requests
+from streetledger.sources.warehouse import Table, Warehouse, months_of
 
 # The batch id under which a stream stores the state that it starts from.
 STARTING_STATE = -1
 
-_STATE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that grows with the data must not live on the heap. A stream copies its settings at the start."""
-    before = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
-    try:
-        for name, value in _STATE_ON_DISK.items():
-            spark.conf.set(name, before[name] or value)
-        yield
-    finally:
-        for name in _STATE_ON_DISK:
-            if before[name] is None:
-                spark.conf.unset(name)
-
 
 def start_stream(
     rows: DataFrame,
@@ -51,9 +31,8 @@ def start_stream(
     that has landed. After a crash, Spark hands ``store_batch`` the last batch again under the same id.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession):
-        return writer.start(checkpointLocation=f"{warehouse.path}/checkpoints/{name}")
+    writer = rows.writeStream.foreachBatch(store_batch).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{warehouse.path}/checkpoints/{name}")
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> Table:
@@ -69,3 +48,18 @@ def add_counts_once(table: Table, changes: DataFrame, batch_id: int) -> Table:
     both = table.read().unionByName(changes.select(*table.layout.schema))
     totals = both.groupBy(keys).agg(F.sum("request_count").alias("request_count"))
     return table.replace(totals.where(F.col("request_count") != 0), batch_id=batch_id)
+
+
+def add_distinct_counts_once(
+    table: Table, count: Callable[[DataFrame], DataFrame], arrivals: Table, batch_id: int
+) -> Table:
+    """Update counts of distinct requests for the batch that was just appended to ``arrivals``.
+
+    The batch's requests are counted with and without its rows, and the difference is added. No group of
+    ``count`` may span more than a day of creation times.
+    """
+    new, day = arrivals.read_added(), F.col("created_date").cast("date")
+    months = months_of(new.withColumn("nearby", F.explode(F.array(day - 1, day + 1))), "nearby")
+    earlier = of_same_requests(arrivals.read_kept(months), new)
+    counted_already = count(earlier).withColumn("request_count", -F.col("request_count"))
+    return add_counts_once(table, count(earlier.unionByName(new)).union(counted_already), batch_id)

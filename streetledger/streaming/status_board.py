@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streetledger.functions.ordering import hash_first
-from streetledger.operators.joins import broadcast_if_small, join_nulls_equal
+from streetledger.operators.joins import broadcast_if_small, join_nulls_equal, of_same_requests
 from streetledger.operators.versions import as_first_delivery, latest_versions, newest_first
 from streetledger.schemas import RAW, UPDATES, pick
 from streetledger.sources.warehouse import Layout, Warehouse
@@ -31,8 +31,7 @@ def _with_created_day(moves: DataFrame) -> DataFrame:
 
 def _moves(earlier_moves: DataFrame, arrived: DataFrame) -> DataFrame:
     """The moves that new versions cause; none for those that are outdated or repeated."""
-    numbers = broadcast_if_small(arrived.select("sr_number").distinct())
-    ever_current = earlier_moves.where(F.col("request_count") > 0).join(numbers, "sr_number", "left_semi")
+    ever_current = of_same_requests(earlier_moves.where(F.col("request_count") > 0), arrived)
     version = newest_first(_VERSION)
     requests = (
         ever_current.unionByName(arrived, allowMissingColumns=True)

@@ -1,17 +1,17 @@
 """Alerts for a type that runs far above its usual daily rate in a side."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetledger.functions.ordering import hash_first
 from streetledger.operators.counting import distinct_requests
 from streetledger.operators.dimensions import creation_span
 from streetledger.operators.joins import broadcast_if_small, with_side
 from streetledger.sources.warehouse import Layout, Warehouse
-from streetledger.streaming.running import append_once, start_stream
+from streetledger.streaming.running import add_distinct_counts_once, append_once, start_stream
 
 _SERIES = {"side": "string", "sr_type": "string"}
 
@@ -19,10 +19,8 @@ USUAL_RATES = Layout("usual_rates", {**_SERIES, "past_requests": "bigint", "past
 ARRIVALS = Layout(
     "surge_arrivals", {**_SERIES, "sr_number": "string", "created_date": "timestamp_ntz"}, month_of="created_date"
 )
-ALERTS = Layout(
-    "surge_alerts",
-    {**_SERIES, "window_start": "timestamp_ntz", "request_count": "bigint", "usual_per_day": "double"},
-)
+WINDOWS = Layout("surge_windows", {**_SERIES, "window_start": "timestamp_ntz", "request_count": "bigint"})
+ALERTS = Layout("surge_alerts", {**WINDOWS.schema, "usual_per_day": "double"})
 
 
 @dataclass(frozen=True)
@@ -40,13 +38,28 @@ def usual_rates(history: DataFrame, population: DataFrame) -> DataFrame:
     return counts.withColumn("past_days", days)
 
 
-def surges(arrivals: DataFrame, rates: DataFrame, threshold: Threshold) -> DataFrame:
-    """The windows of 24 hours, starting every six, in which a side and type passes the threshold."""
+def window_counts(arrivals: DataFrame) -> DataFrame:
+    """Distinct requests per side, type and window of 24 hours, of which one starts every six.
+
+    A request counts at its first six-hour step in a window. So counts are repeated for the four windows
+    that hold a step, and requests are not.
+    """
+    steps = arrivals.select(*_SERIES, "sr_number", F.window("created_date", "6 hours").start.alias("step")).distinct()
+    step_before = F.lag("step").over(Window.partitionBy(hash_first(*_SERIES, "sr_number")).orderBy("step"))
+    counts = steps.withColumn("step_before", step_before).groupBy(*_SERIES, "step", "step_before").count()
+    return (
+        counts.withColumn("window_start", F.window("step", "24 hours", "6 hours").start)
+        .where(F.isnull("step_before") | (F.col("step_before") < F.col("window_start")))
+        .groupBy(*_SERIES, "window_start")
+        .agg(F.sum("count").alias("request_count"))
+    )
+
+
+def surges(windows: DataFrame, rates: DataFrame, threshold: Threshold) -> DataFrame:
+    """The windows in which a side and type passes the threshold."""
     requests = F.col("request_count")
-    windows = arrivals.groupBy(*_SERIES, F.window("created_date", "24 hours", "6 hours").start.alias("window_start"))
     return (
-        windows.agg(distinct_requests())
-        .join(broadcast_if_small(rates), list(_SERIES))
+        windows.join(broadcast_if_small(rates), list(_SERIES))
         .where(requests >= threshold.min_requests)
         .where(requests * F.col("past_days") >= F.col("past_requests") * threshold.times_usual)
         .withColumn("usual_per_day", F.col("past_requests") / F.col("past_days"))
@@ -62,24 +75,18 @@ def watch_for_surges(
     threshold: Threshold = Threshold(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each alert once, with its latest count. A batch recounts only the windows around its own days.
+    """Keep each alert once, with its latest count.
 
     The usual rates are fixed when the stream first starts, so all windows are judged alike.
     """
-    rates, arrivals, alerts = warehouse[USUAL_RATES], warehouse[ARRIVALS], warehouse[ALERTS]
+    rates = warehouse[USUAL_RATES]
     if not rates.exists():
         rates.replace(usual_rates(history, population))
-    created_day, one_day = F.col("created_date").cast("date"), timedelta(days=1)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        added = append_once(arrivals, batch, batch_id).read_added()
-        days = {row[0] for row in added.select(created_day).distinct().collect()}
-        start_days = days | {day - one_day for day in days}
-        covered_days = start_days | {day + one_day for day in days}
-        nearby = arrivals.read({day.replace(day=1) for day in covered_days}).where(created_day.isin(covered_days))
-        is_recounted = F.col("window_start").cast("date").isin(start_days)
-        recounted = surges(nearby, rates.read(), threshold).where(is_recounted)
-        alerts.replace(alerts.read().where(~is_recounted).union(recounted))
+        arrivals = append_once(warehouse[ARRIVALS], batch, batch_id)
+        windows = add_distinct_counts_once(warehouse[WINDOWS], window_counts, arrivals, batch_id)
+        warehouse[ALERTS].replace(surges(windows.read(), rates.read(), threshold))
 
     located = with_side(raw, population, "inner", area="community_area").select(*ARRIVALS.schema)
     return start_stream(located, warehouse, "surge_alerts", store_batch, interval)
