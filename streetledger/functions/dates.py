@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 
+_EPOCH = date(1970, 1, 1)
+
 # In the source's numbering, which is also Spark's: Sunday is 1.
 WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
@@ -39,8 +41,13 @@ def seconds_to_days(seconds: Column) -> Column:
 
 
 def epoch_micros(moment: Column) -> Column:
-    """Microseconds from the start of 1970 to a timestamp."""
-    return ((moment - midnight(date(1970, 1, 1))).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    """Microseconds from the start of 1970 to a timestamp. These are far cheaper to subtract than timestamps."""
+    return ((moment - midnight(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return midnight(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
 
 
 def hour_index(moment: Column) -> Column:

@@ -16,6 +16,11 @@ TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:
 _SHAPES = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL, "timestamp_ntz": TIMESTAMP}
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value behind a generator, where later filters can't be pushed down as further copies of it."""
+    return F.explode(F.array(value))
+
+
 def read_value(text: Column, kind: str) -> Column:
     """Text as a value of the given Spark type; null if it is empty, malformed or out of range."""
     if kind == "string":

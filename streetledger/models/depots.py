@@ -44,8 +44,9 @@ def _rough_sites(points: DataFrame, depots: int) -> list[Site]:
     grid = materialize(cells.agg(array_to_vector(position).alias("features"), F.count("*").alias("weight")))
     if depots == 1 or grid.isEmpty():
         return [(0.0, 0.0)]
-    model = KMeans(k=depots, weightCol="weight", tol=SETTLED_METRES * 2 / 3, maxIter=200, seed=1).fit(grid)
-    centres = (centre.tolist() for centre in model.clusterCenters())
+    # The default solver fails when it finds fewer centres than were asked for.
+    k_means = KMeans(k=depots, weightCol="weight", solver="row", tol=SETTLED_METRES * 2 / 3, maxIter=200, seed=1)
+    centres = (centre.tolist() for centre in k_means.fit(grid).clusterCenters())
     return sorted((north / METRES_PER_DEGREE_NORTH, east / METRES_PER_DEGREE_EAST) for north, east in centres)
 
 

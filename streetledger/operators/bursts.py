@@ -40,8 +40,9 @@ def report_runs(reports: DataFrame) -> DataFrame:
     # One shuffle by the site's hash serves both the windows and the final aggregate.
     hours = _hours(reports).withColumn("site_hash", F.xxhash64(*SITE)).repartition("site_hash")
     in_order = Window.partitionBy("site_hash", *SITE).orderBy("hour")
-    last_report = F.max("last_created").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    starts_run = last_report.isNull() | (F.col("first_created") - last_report > LONGEST_GAP)
+    first_of_hour = F.min("first_created").over(in_order.rangeBetween(0, 0))
+    last_before = F.max("last_created").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    starts_run = last_before.isNull() | (first_of_hour - last_before > LONGEST_GAP)
     is_new_in_run = F.isnull("seen_before") | (F.col("seen_before") < F.col("run"))
     return (
         hours.withColumn("run", F.when(starts_run, F.col("hour")))

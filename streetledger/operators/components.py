@@ -2,8 +2,8 @@
 
 Each pass sorts the edges by node, and every task merges the nodes that the edges in one bounded chunk
 connect. What is left are the edges between merged nodes, which the next pass contracts in turn. A
-chunk holds whole neighbourhoods and picks its survivors at random, so even a long chain shrinks by a
-constant factor per pass.
+chunk holds whole neighbourhoods, and all chunks pick their survivors by the same hash, so even a long
+chain shrinks by a constant factor per pass.
 """
 
 from collections.abc import Callable, Iterator

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetledger.functions.dates import MICROS_PER_HOUR, epoch_micros
+from streetledger.functions.dates import MICROS_PER_HOUR, epoch_micros, from_epoch_micros
 from streetledger.functions.geo import METRES_PER_DEGREE_EAST, METRES_PER_DEGREE_NORTH, PLACE, squared_metres
 from streetledger.functions.ordering import hash_first
 from streetledger.operators.components import with_component
@@ -27,7 +27,7 @@ _METRES_PER_DEGREE = dict(zip(PLACE, (METRES_PER_DEGREE_NORTH, METRES_PER_DEGREE
 
 # In link distances: the side of a cell, whose diagonal must stay below 1, and of a block of cells.
 _CELL_SIDE = 0.7
-_BLOCK_SIDE = 6
+_BLOCK_SIDE = 12
 
 # An undecided box is split into this many parts along each axis, or into its points if they are fewer.
 _SPLITS = 4
@@ -48,8 +48,9 @@ class Reach:
 
 def _in_cells(requests: DataFrame, reach: Reach) -> DataFrame:
     side, slot_micros = reach.metres * _CELL_SIDE, reach.hours * MICROS_PER_HOUR
-    moment = epoch_micros(F.col("created_date"))
-    return requests.select("sr_number", "sr_type", "created_date", *PLACE).withColumns(
+    moment = F.col("moment")
+    timed = requests.select("sr_number", "sr_type", epoch_micros(F.col("created_date")).alias("moment"), *PLACE)
+    return timed.withColumns(
         {
             "id": F.monotonically_increasing_id(),
             "parent": F.lit(-1),
@@ -61,7 +62,7 @@ def _in_cells(requests: DataFrame, reach: Reach) -> DataFrame:
 
 def _boxes(members: DataFrame) -> DataFrame:
     """One row per box, with its bounds and the time and place of its earliest and latest request."""
-    sighting = F.struct("created_date", *PLACE)
+    sighting = F.struct("moment", *PLACE)
     boxes = members.groupBy(hash_first(*_HOME)).agg(
         F.min("id").alias("box"),
         F.count("*").alias("size"),
@@ -91,7 +92,9 @@ def _neighbouring_cells(cells: DataFrame, reach: Reach) -> DataFrame:
     pairs = visits.withColumn("block", name).alias("a").join(homes.withColumn("block", name).alias("b"), "block")
     slots_later = F.col("b.slot") - F.col("a.slot")
     is_in_order = (slots_later == 1) | ((slots_later == 0) & (F.col("a.box") < F.col("b.box")))
-    once = pairs.where(is_in_order & (F.col("a.sr_type") == F.col("b.sr_type")))
+    # Blocks of two types can share a hash. An equality would become a second join key and slow the sort.
+    is_same_type = F.col("a.sr_type").between(F.col("b.sr_type"), F.col("b.sr_type"))
+    once = pairs.where(is_in_order & is_same_type)
     return once.withColumns({"source": F.col("a.box"), "target": F.col("b.box")})
 
 
@@ -107,7 +110,7 @@ def _judge(pairs: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
         return F.greatest(a_low - b_high, b_low - a_high, F.lit(0.0))
 
     latest, earliest = F.col("a.latest"), F.col("b.earliest")
-    is_in_time = earliest.created_date - latest.created_date <= F.make_dt_interval(hours=F.lit(reach.hours))
+    is_in_time = earliest.moment - latest.moment <= reach.hours * MICROS_PER_HOUR
     is_possible = is_in_time & (squared_metres(*map(gap, PLACE)) <= reach.metres**2)
     is_proven = squared_metres(*(latest[axis] - earliest[axis] for axis in PLACE)) <= reach.metres**2
     both = F.array(*(F.struct(*(f"{box}.{name}" for name in ("box", "size", *_HOME, *_BOUNDS))) for box in "ab"))
@@ -153,14 +156,14 @@ def link_incidents(requests: DataFrame, reach: Reach = Reach()) -> DataFrame:
     """
     members = materialize(_in_cells(requests, reach))
     cells = _boxes(members)
-    figures = cells.select(*_HOME, "box", "size", "least_request", F.col("earliest.created_date").alias("start"))
+    figures = cells.select(*_HOME, "box", "size", "least_request", "earliest.moment")
     incidents = with_group_values(
         materialize(with_component(figures, "box", _links(members, cells, reach))),
         "component",
         "box",
         F.min("least_request").alias("incident_id"),
         F.sum("size").alias("incident_size"),
-        F.min("start").alias("incident_start"),
+        from_epoch_micros(F.min("moment")).alias("incident_start"),
     )
     labelled = join_spread(members, incidents, _HOME, by="id")
     return labelled.select("sr_number", "incident_id", "incident_size", "incident_start")

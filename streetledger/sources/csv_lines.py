@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetledger.functions.parsing import read_value
+from streetledger.functions.parsing import computed_once, read_value
 from streetledger.schemas import AREAS, CATEGORIES, LINES, RAW, Schema, ddl
 
 CATEGORY_FILE = "categories.csv"
@@ -34,8 +34,7 @@ def split_lines(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     is_safe = _is_safe_to_parse(line)
     fields = F.from_csv(F.when(is_safe, line), schema, {"escape": '"', "columnNameOfCorruptRecord": "unsplit"})
     data = lines.where((F.col("line_no") != 1) & (line != ""))
-    # A generator keeps later filters from being pushed down as further parses of the same line.
-    split = data.select(*LINES, F.inline(F.array(fields)))
+    split = data.withColumn("fields", computed_once(fields)).select(*LINES, "fields.*")
     return split.withColumn("fits", is_safe & F.isnull("unsplit")).drop("unsplit")
 
 
@@ -44,7 +43,9 @@ def _first_at_fault(faults: Mapping[str, Column]) -> Column:
 
 
 def _check(fields: DataFrame, schema: Schema, required: Iterable[str] = ()) -> DataFrame:
-    values = {name: read_value(F.col(name), kind) for name, kind in schema.items() if kind != "string"}
+    typed = [name for name, kind in schema.items() if kind != "string"]
+    read = F.struct([read_value(F.col(name), schema[name]).alias(name) for name in typed])
+    values = {name: F.col(f"read.{name}") for name in typed}
     missing = _first_at_fault({name: F.isnull(name) for name in required})
     bad = _first_at_fault({name: F.isnotnull(name) & value.isNull() for name, value in values.items()})
     reason = (
@@ -53,7 +54,8 @@ def _check(fields: DataFrame, schema: Schema, required: Iterable[str] = ()) -> D
         .when(bad.isNotNull(), "bad_value")
     )
     column_name = F.when(F.col("fits"), F.coalesce(missing, bad))
-    return fields.withColumns({**values, "reason": reason, "column_name": column_name}).drop("fits")
+    verdict = {"reason": reason, "column_name": column_name}
+    return fields.withColumn("read", computed_once(read)).withColumns(values | verdict).drop("fits", "read")
 
 
 def check_request_lines(lines: DataFrame) -> DataFrame:

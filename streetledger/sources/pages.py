@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streetledger.functions.dates import midnight
 from streetledger.functions.geo import PLACE
-from streetledger.functions.parsing import read_value
+from streetledger.functions.parsing import computed_once, read_value
 from streetledger.schemas import RAW, ddl
 
 _STRICT_JSON = {
@@ -38,8 +38,7 @@ def with_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     mark = uuid4().hex
     framed = F.concat(F.lit('{"parts":['), body, F.lit(f',[{{"{fields[0]}":"{mark}"}}]]}}'))
     schema = f"parts array<array<struct<{ddl(dict.fromkeys(fields, 'string'))}>>>, damaged string"
-    # A generator keeps later filters from being pushed down as further parses of the same body.
-    parsed = pages.select("*", F.inline(F.array(F.from_json(framed, schema, _STRICT_JSON))))
+    parsed = pages.withColumn("frame", computed_once(F.from_json(framed, schema, _STRICT_JSON))).select("*", "frame.*")
     records, second = F.get("parts", 0), F.get("parts", 1)
     is_one_value = (F.array_size("parts") == 2) & (F.get(second, 0)[fields[0]] == mark)
     is_whole = F.isnull("damaged") & is_one_value & F.forall(records, F.isnotnull)

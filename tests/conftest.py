@@ -25,7 +25,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[4]", settings)
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

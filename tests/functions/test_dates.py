@@ -1,4 +1,4 @@
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from streetledger.functions import dates
@@ -16,6 +16,12 @@ def test_elapsed_seconds_are_cut_toward_zero_and_ignore_a_change_of_the_clocks(e
     assert evaluate(lambda end: dates.elapsed_seconds(start, end), "timestamp_ntz", expected) == expected
 
 
+def test_microseconds_since_1970_give_back_the_same_timestamp(evaluate):
+    moments = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2025, 3, 9, 2, 30, 0, 1), datetime.max]
+    there_and_back = evaluate(lambda at: dates.from_epoch_micros(dates.epoch_micros(at)), "timestamp_ntz", moments)
+    assert list(there_and_back.values()) == moments
+
+
 def test_hours_are_numbered_through_midnight_and_the_hour_that_clocks_skip(evaluate):
     moments = ["2025-03-08 23:59:59.9", "2025-03-09 00:00", "2025-03-09 01:30", "2025-03-09 02:30", "2025-03-09 03:00"]
     first, *rest = evaluate(dates.hour_index, "timestamp_ntz", moments).values()

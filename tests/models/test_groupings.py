@@ -41,6 +41,10 @@ def test_few_locations_each_get_their_own_depot_however_near_they_are(frame):
     assert_same_rows(depots.place_depots(facts, 12), expected)
 
 
+def test_a_single_location_gets_a_single_depot(frame):
+    assert_same_rows(depots.place_depots(frame(PROCESSED, fact()), 12), [(1, 44.7, -31.7, 1, 0.0)])
+
+
 def test_every_area_is_nearest_to_its_own_cluster_and_the_clusters_beat_the_sides(spark, data_dir):
     found = queries.cluster_areas_by_request_mix(spark, data_dir).toPandas().set_index("area_number").sort_index()
     counts = run_sql(
