@@ -49,17 +49,24 @@ _OPTION_FORMS: dict[Any, dict[str, Any]] = {
     float: {"type": float},
     Sequence[str]: {"nargs": "+"},
 }
+_HELP = {
+    "data_dir": "the folder of input tables",
+    "output_dir": "the warehouse to store tables in; without one, nothing is kept",
+    "warehouse": "the folder that was given to the jobs as --output-dir",
+    "table": "the name of a stored table, such as request_history",
+}
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     """A command's parameters after the session become arguments, and those with a default options."""
     signature = inspect.signature(command)
     for parameter in list(signature.parameters.values())[1:]:
+        text = _HELP.get(parameter.name, "default: %(default)s")
         if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name)
+            parser.add_argument(parameter.name, help=text)
         else:
             flag, form = f"--{parameter.name.replace('_', '-')}", _OPTION_FORMS.get(parameter.annotation, {})
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **form)
+            parser.add_argument(flag, default=parameter.default, help=text, **form)
     if signature.return_annotation is DataFrame:
         parser.add_argument("--save-to", help="write the whole result to this new folder; as CSV if it ends in .csv")
 
@@ -79,7 +86,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A table is shown by its first rows unless it is saved."""
     arguments = vars(_parser().parse_args(argv))
     command, target = arguments.pop("command"), arguments.pop("save_to", None)
-    result = command(get_session(), **arguments)
+    try:
+        result = command(get_session(), **arguments)
+    except FileNotFoundError as error:
+        raise SystemExit(f"streetledger: {error}") from error
     if not isinstance(result, DataFrame):
         print(*result, sep="\n", end="\n" if result else "")
     elif target is None:

@@ -152,6 +152,16 @@ def _speed_test() -> Column:
     return F.when((F.least(timed, base) >= MIN_TIMED) & (F.col("variance") > 1e-9 * timed), finding)
 
 
+def _beyond_chance(tests: DataFrame) -> DataFrame:
+    """Among n tests, chance alone hardly ever exceeds sqrt(2 ln 10n).
+
+    Each kind of test is counted apart, so the many tiny slices don't raise the bar for the few large ones.
+    """
+    by_kind = tests.withColumn("kind", F.struct("metric", "period", *map(F.isnull, SLICE)))
+    bars = by_kind.groupBy("kind").agg(F.sqrt(2 * F.log(10 * F.count("*"))).alias("bar"))
+    return by_kind.join(bars, "kind").where(F.abs("score") > F.col("bar")).select(tests.columns)
+
+
 def _without_mirror_images(findings: DataFrame) -> DataFrame:
     """Places share their parent's total, so among siblings only the direction of the strongest is real."""
     is_place, score = F.isnotnull("side"), F.col("score")
@@ -165,9 +175,8 @@ def find_surprises(facts: DataFrame, population: DataFrame, min_factor: float =
     """The periods in which a slice's requests or typical wait were far from what was to be expected.
 
     ``usual`` is the figure of the baseline, and ``expected`` that figure moved along with the parent's.
-    ``score`` is the distance from the nearer in standard deviations. Among n tests, chance alone rarely
-    exceeds sqrt(2 ln n), so a finding must. It must also be off from both figures by ``min_factor``, since
-    with enough data any trifle is significant.
+    ``score`` is the distance from the nearer in standard deviations. A finding is beyond chance, and also
+    off from both figures by ``min_factor``, since with enough data any trifle is significant.
     """
     comparisons = _comparisons(_monthly_slices(facts, population))
     tests = materialize(
@@ -179,9 +188,7 @@ def find_surprises(facts: DataFrame, population: DataFrame, min_factor: float =
             F.inline(F.array(_volume_test(), _speed_test())),
         ).dropna(subset="score")
     )
-    beyond_chance = tests.agg(F.greatest(F.sqrt(2 * F.log(F.count("*"))), F.lit(3.0))).scalar()
-    observed, score = F.col("observed"), F.col("score")
-    is_rise = (score > beyond_chance) & (observed >= min_factor * F.greatest("usual", "expected"))
-    is_fall = (score < -beyond_chance) & (observed * min_factor <= F.least("usual", "expected"))
-    findings = _without_mirror_images(tests.where(is_rise | is_fall))
+    is_rise = F.col("observed") >= min_factor * F.greatest("usual", "expected")
+    is_fall = F.col("observed") * min_factor <= F.least("usual", "expected")
+    findings = _without_mirror_images(_beyond_chance(tests).where(is_rise | is_fall))
     return findings.withColumn("factor", F.try_divide("observed", "expected")).orderBy(F.abs("score").desc())

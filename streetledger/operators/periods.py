@@ -15,8 +15,11 @@ from streetledger.schemas import OPEN
 
 TRACKED = ["status", "sr_type", "community_area"]
 
+_HOUR = ["sr_number", "hour"]
+
 
 def _periods_within(observations: DataFrame, scope: list[str]) -> DataFrame:
+    """The periods inside each scope, as if nothing came before or after it. All windows share one sort."""
     in_order = Window.partitionBy("key_hash", *scope).orderBy("valid_from", "state")
     hashed = observations.withColumn("key_hash", F.xxhash64(*scope))
     is_first_at_its_time = ~F.col("valid_from").eqNullSafe(F.lag("valid_from").over(in_order))
@@ -34,11 +37,13 @@ def _periods_within(observations: DataFrame, scope: list[str]) -> DataFrame:
     )
 
 
-def _periods_by_hour(observations: DataFrame) -> DataFrame:
-    scope = ["sr_number", "hour"]
-    states = observations.groupBy("valid_from", "sr_number").agg(F.min("state").alias("state"))
-    pieces = _periods_within(states.withColumn("hour", hour_index(F.col("valid_from"))), scope)
-    hours = pieces.groupBy(scope).agg(
+def _carried_across_hours(pieces: DataFrame) -> DataFrame:
+    """What each hour of a request must know of the others.
+
+    That is whether its first period merely ``continues`` the one before, the ``shift`` of its period
+    numbers, the last observation before it and the first change after it.
+    """
+    hours = pieces.groupBy(_HOUR).agg(
         F.min_by(F.struct("state", "valid_from", "valid_to"), "valid_from").alias("opening"),
         F.max_by(F.struct("state", "last_seen"), "valid_from").alias("closing"),
         F.count("*").alias("pieces"),
@@ -48,16 +53,20 @@ def _periods_by_hour(observations: DataFrame) -> DataFrame:
     continues = F.col("continues")
     first_change = F.when(continues, F.col("opening.valid_to")).otherwise(F.col("opening.valid_from"))
     changes_so_far = F.sum(F.col("pieces") - continues.cast("int")).over(forward)
-    carried = hours.withColumn(
-        "continues", F.col("opening.state").eqNullSafe(F.lag("closing.state").over(forward))
-    ).select(
-        *scope,
+    is_unchanged = F.col("opening.state").eqNullSafe(F.lag("closing.state").over(forward))
+    return hours.withColumn("continues", is_unchanged).select(
+        *_HOUR,
         continues,
         (changes_so_far - F.col("pieces")).alias("shift"),
         F.lag("closing.last_seen").over(forward).alias("seen_in_earlier_hour"),
         F.min(first_change).over(later).alias("change_in_later_hour"),
     )
-    changes = pieces.join(carried, scope).where(~continues | (F.col("version_no") > 1))
+
+
+def _periods_by_hour(observations: DataFrame) -> DataFrame:
+    states = observations.groupBy("valid_from", "sr_number").agg(F.min("state").alias("state"))
+    pieces = _periods_within(states.withColumn("hour", hour_index(F.col("valid_from"))), _HOUR)
+    changes = pieces.join(_carried_across_hours(pieces), _HOUR).where(~F.col("continues") | (F.col("version_no") > 1))
     return changes.withColumns(
         {
             "version_no": (F.col("version_no") + F.col("shift")).cast("int"),

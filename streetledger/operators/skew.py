@@ -20,6 +20,12 @@ MOST_SALTS = 4_096
 MOST_BUSY_KEYS = 10_000
 
 
+def over_all_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out before costly work on each, if they come from too few files to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if len(rows.inputFiles()) < cores else rows
+
+
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``key_hash`` and ``count`` of the busiest keys. Keys that share a hash are merely busy together."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()

@@ -22,7 +22,10 @@ def start(warehouse: Warehouse, raw: DataFrame) -> Table:
 
 
 def apply_deliveries(warehouse: Warehouse, updates: DataFrame) -> list[str]:
-    """Apply each delivery not yet applied, oldest first and all or nothing. Returns their times."""
+    """Apply each delivery not yet applied, oldest first and all or nothing. Returns their times.
+
+    A delivery is known by its ``fetched_at``, so it must have landed whole.
+    """
     current = warehouse[CURRENT]
     applied = current.note("deliveries", [])
     offered = updates.select("fetched_at").distinct().select(F.col("fetched_at").cast("string")).collect()

@@ -13,9 +13,9 @@ from streetledger.sources.warehouse import Table, Warehouse, months_of
 
 
 def adopt_history(warehouse: Warehouse, rows: DataFrame) -> Table:
-    """Start the processed table from existing history, unless the warehouse already has one."""
+    """Start the processed table from existing history, if there is any and the warehouse has no table yet."""
     processed = warehouse[tables.PROCESSED]
-    return processed if processed.exists() else processed.replace(rows)
+    return processed if processed.exists() or rows.isEmpty() else processed.replace(rows)
 
 
 def back_up(warehouse: Warehouse, before_change: str | None = None) -> Table:

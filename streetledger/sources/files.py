@@ -11,6 +11,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer added a record since this one last looked."""
 
 
+def _record_name(number: int) -> str:
+    return f"log/{number:08d}.json"
+
+
 class Folder:
     """A folder on the cluster's file system. It need not exist yet."""
 
@@ -19,6 +23,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
+        self._records_seen = 0
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -54,10 +59,12 @@ class Folder:
 
     def last_record(self) -> tuple[int, dict[str, Any]]:
         """The number and content of the folder's newest record; ``(0, {})`` if it has none."""
-        number = len(self._entries("log"))
+        if self.has(_record_name(self._records_seen + 1)):
+            self._records_seen = len(self._entries("log"))
+        number = self._records_seen
         if not number:
             return 0, {}
-        stream = self._files.open(self._locate(f"log/{number:08d}.json"))
+        stream = self._files.open(self._locate(_record_name(number)))
         try:
             return number, json.loads(stream.readAllBytes())
         finally:
@@ -73,7 +80,8 @@ class Folder:
             stream.close()
         if number == 1:
             self._files.mkdirs(self._locate("log"))
-        target = self._locate(f"log/{number:08d}.json")
+        target = self._locate(_record_name(number))
         if self._files.exists(target) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
             raise ConcurrentWriteError(f"{self.path} was changed by another writer")
+        self._records_seen = number

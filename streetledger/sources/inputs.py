@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from streetledger import schemas
+from streetledger.operators.skew import over_all_cores
 from streetledger.sources import landed, tables
 from streetledger.sources.files import Folder
 from streetledger.sources.warehouse import Layout, Warehouse
@@ -100,12 +101,12 @@ class Inputs:
     @property
     def pages(self) -> DataFrame:
         """The landed answers of the paged source, one row per attempt."""
-        return self.read(PAGES)
+        return over_all_cores(self.read(PAGES), "page_id")
 
     @property
     def request_lines(self) -> DataFrame:
         """The lines of the landed request CSV files."""
-        return self.read(REQUEST_LINES)
+        return over_all_cores(self.read(REQUEST_LINES), "file_name", "line_no")
 
     @property
     def lookup_lines(self) -> DataFrame:

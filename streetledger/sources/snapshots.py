@@ -30,6 +30,11 @@ class Snapshot:
         """All subfolders that are in force."""
         return self.kept + self.added
 
+    @property
+    def writes(self) -> int:
+        """How many writes these come from."""
+        return len({part.partition("/")[0] for part in self.parts})
+
 
 class Snapshots:
     """The successive states of one folder."""

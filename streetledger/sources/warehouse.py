@@ -100,6 +100,11 @@ class Table:
         """``replace_months`` without a shuffle, for rows that come straight from a table stored like this."""
         return self._write(rows, lambda part: _month(part) not in months, notes)
 
+    def compact(self, most_writes: int) -> "Table":
+        """Rewrite the table into few large files if its rows are scattered over too many writes."""
+        current = self._snapshots.current()
+        return self.replace(self.read(), **current.notes) if current.writes > most_writes else self
+
     def months_changed_in(self, source: "Table") -> set[date]:
         """The months of a source that were rewritten since this table last followed it."""
         followed = self.note("followed")

@@ -3,13 +3,13 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streetledger.functions.dates import month_start
 from streetledger.operators.bursts import LONGEST_GAP, SITE, report_runs
-from streetledger.operators.joins import broadcast_if_small
+from streetledger.operators.skew import join_spread
 from streetledger.schemas import RAW, pick
 from streetledger.sources.scratch import materialized
 from streetledger.sources.warehouse import Layout, Table, Warehouse
@@ -40,15 +40,15 @@ def _affected_stretches(new_reports: DataFrame, stored_runs: DataFrame) -> DataF
         (F.min("created_date") - LONGEST_GAP).alias("since"), (F.max("created_date") + LONGEST_GAP).alias("until")
     )
     overlaps = (F.col("last_created") >= F.col("since")) & (F.col("first_created") <= F.col("until"))
-    joined = stored_runs.join(broadcast_if_small(new), SITE).where(overlaps)
+    joined = join_spread(stored_runs, new, SITE, by="first_created").where(overlaps)
     both = new.union(joined.select(*SITE, "first_created", "last_created"))
     return both.groupBy(SITE).agg(F.min("since").alias("since"), F.max("until").alias("until"))
 
 
-def _within(rows: DataFrame, moment: str, stretches: DataFrame, how: str) -> DataFrame:
-    same_site: list[Column] = [F.col(f"row.{name}") == F.col(f"stretch.{name}") for name in SITE]
-    is_inside = F.col(moment).between(F.col("since"), F.col("until"))
-    return rows.alias("row").join(broadcast_if_small(stretches).alias("stretch"), [*same_site, is_inside], how)
+def _with_is_affected(rows: DataFrame, moment: str, stretches: DataFrame) -> DataFrame:
+    is_affected = F.col(moment).between(F.col("since"), F.col("until")).eqNullSafe(True)
+    joined = join_spread(rows, stretches, SITE, by=moment, how="left")
+    return joined.select(*rows.columns, is_affected.alias("is_affected"))
 
 
 def _months_covered(stretches: DataFrame) -> set[date]:
@@ -62,15 +62,16 @@ def _update_runs(runs: Table, reports: Table, batch_id: int) -> None:
     elif runs.note("batch_id") != batch_id:
         with materialized(_affected_stretches(reports.read_added(), runs.read())) as stretches:
             months = _months_covered(stretches)
-            rebuilt = _runs_worth_storing(_within(reports.read(months), "created_date", stretches, "left_semi"))
-            unaffected = _within(runs.read(months), "first_created", stretches, "left_anti")
-            runs.replace_months(months, unaffected.unionByName(rebuilt), batch_id=batch_id)
+            affected = _with_is_affected(reports.read(months), "created_date", stretches).where("is_affected")
+            kept = _with_is_affected(runs.read(months), "first_created", stretches).where("NOT is_affected")
+            rebuilt = kept.drop("is_affected").unionByName(_runs_worth_storing(affected))
+            runs.replace_months(months, rebuilt, batch_id=batch_id)
 
 
 def watch_for_bursts(
     warehouse: Warehouse, raw: DataFrame, min_requests: int = 3, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the runs of reports that have enough distinct requests, including runs still going on.
+    """Keep the runs of reports that have ``min_requests`` (two or more) requests, even if still going on.
 
     Smaller runs are stored too, since a late report can extend one or join two. A batch rebuilds only
     the stretch of time around its own reports at each site.

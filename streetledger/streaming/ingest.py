@@ -11,6 +11,7 @@ from streetledger.operators.cleaning import stage
 from streetledger.operators.issues import issues_of, outside_issues, within_issues
 from streetledger.operators.joins import join_nulls_equal, of_same_requests
 from streetledger.operators.processing import collapse, open_days
+from streetledger.operators.skew import over_all_cores
 from streetledger.sources import tables
 from streetledger.sources.pages import page_requests, unreadable_pages
 from streetledger.sources.scratch import materialized
@@ -32,6 +33,7 @@ def ingest_pages(
     raw = warehouse[LIVE_RAW]
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = over_all_cores(batch, "page_id")
         append_once(warehouse[LIVE_REJECTED_PAGES], unreadable_pages(batch), batch_id)
         with materialized(page_requests(batch, start_date).distinct()) as records:
             stored = of_same_requests(raw.read(months_of(records)), records)

@@ -17,6 +17,9 @@ from streetledger.sources.warehouse import Table, Warehouse, months_of
 # The batch id under which a stream stores the state that it starts from.
 STARTING_STATE = -1
 
+# A table is compacted after this many batches have each added their files to it.
+MOST_APPENDS = 200
+
 
 def start_stream(
     rows: DataFrame,
@@ -37,7 +40,9 @@ def start_stream(
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> Table:
     """Append a batch's rows, unless an earlier attempt at the same batch already has."""
-    return table if table.note("batch_id") == batch_id else table.append(rows, batch_id=batch_id)
+    if table.note("batch_id") == batch_id:
+        return table
+    return table.compact(MOST_APPENDS).append(rows, batch_id=batch_id)
 
 
 def add_counts_once(table: Table, changes: DataFrame, batch_id: int) -> Table:

@@ -28,6 +28,12 @@ def numbers(table) -> list[str]:
     return [row.sr_number for row in table.read().orderBy("created_date").collect()]
 
 
+def test_history_is_adopted_once_and_not_shut_out_by_a_run_that_found_none(warehouse, facts):
+    for offered in (facts(), facts(first="2024-01-01"), facts(second="2024-01-02")):
+        processed = upkeep.adopt_history(warehouse, offered)
+    assert numbers(processed) == ["first"]
+
+
 def test_a_batch_replaces_everything_from_its_first_day_and_rewrites_no_earlier_month(warehouse, history, facts):
     early_months = warehouse[tables.PROCESSED].paths()[:2]
     processed = upkeep.replace_tail(warehouse, facts(new="2025-02-10"))

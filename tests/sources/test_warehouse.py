@@ -63,6 +63,13 @@ def test_rows_are_stored_in_order_across_files_and_a_busy_day_is_split(warehouse
     assert max(map(len, files)) < 300
 
 
+def test_compaction_waits_for_enough_writes_and_keeps_rows_and_notes(warehouse, notes):
+    table = warehouse[LAYOUT].append(notes(a=JANUARY, b=MARCH)).append(notes(c=JANUARY), batch_id=7)
+    assert len(table.compact(most_writes=2).paths()) == 3
+    assert len(table.compact(most_writes=1).paths()) == 2
+    assert (texts(table.read()), table.note("batch_id")) == (["a", "b", "c"], 7)
+
+
 def test_a_follower_derives_only_the_months_that_changed(warehouse, notes):
     source, derived = warehouse[LAYOUT], warehouse[Layout("derived", LAYOUT.schema, month_of="day")]
     offered = []

@@ -5,7 +5,7 @@ import pytest
 
 from streetledger.sources.inputs import Inputs
 from streetledger.sources.tables import RAW
-from streetledger.streaming import bursts, ingest, queries
+from streetledger.streaming import bursts, ingest, queries, running
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_as_specified, assert_same_rows
 from tests.support.rows import land, land_all, page, request
@@ -33,7 +33,10 @@ def feed(spark, tmp_path, warehouse):
 
 
 @pytest.mark.parametrize("stream", STREAMED_TABLE)
-def test_arrival_order_batch_boundaries_and_crashes_change_nothing(spark, tmp_path, warehouse, despite_crashes, stream):
+def test_arrival_order_batch_boundaries_compaction_and_crashes_change_nothing(
+    spark, tmp_path, warehouse, despite_crashes, monkeypatch, stream
+):
+    monkeypatch.setattr(running, "MOST_APPENDS", 1)
     tables, name = awkward_tables(seed=3), STREAMED_TABLE[stream]
     rows = tables[name]
     Random(0).shuffle(rows)
@@ -59,14 +62,14 @@ def test_unreadable_pages_are_quarantined_once(feed, warehouse):
 def test_a_running_stream_joins_two_runs_over_the_end_of_a_month_when_a_report_comes_late(spark, tmp_path, warehouse):
     first, between, last = datetime(2025, 3, 31, 23), datetime(2025, 4, 1), datetime(2025, 4, 1, 1)
     data_dir = land(tmp_path, requests_raw=[request("SR1", created_date=first), request("SR2", created_date=last)])
-    running = bursts.watch_for_bursts(warehouse, Inputs(spark, data_dir).stream(RAW), interval="100 milliseconds")
+    watching = bursts.watch_for_bursts(warehouse, Inputs(spark, data_dir).stream(RAW), interval="100 milliseconds")
     try:
-        running.processAllAvailable()
+        watching.processAllAvailable()
         assert warehouse[bursts.BURSTS].read().isEmpty()
         land(tmp_path, requests_raw=[request("SR3", created_date=between)])
-        running.processAllAvailable()
+        watching.processAllAvailable()
     finally:
-        running.stop()
+        watching.stop()
     found = warehouse[bursts.BURSTS].read().select("first_created", "last_created", "request_count")
     assert_same_rows(found, [(first, last, 3)])
 

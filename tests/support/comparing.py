@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -32,9 +30,7 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().simpleString()
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[Sequence]:

@@ -33,6 +33,11 @@ def test_options_reach_the_query_and_the_result_is_saved(run, tmp_path):
     assert saved.fetchall() == [("8-30", 10)]
 
 
+def test_a_missing_table_ends_with_a_plain_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="has no table requests_raw"):
+        run("department_workload", tmp_path)
+
+
 def test_latest_stands_for_a_past_sunday():
     assert cli.day("latest").isoweekday() == 7
     assert cli.day("2025-11-02") == date(2025, 11, 2)
