@@ -98,7 +98,7 @@ def _neighbouring_cells(cells: DataFrame, reach: Reach) -> DataFrame:
     return once.withColumns({"source": F.col("a.box"), "target": F.col("b.box")})
 
 
-def _judge(pairs: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
+def _compare(pairs: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
     """The cells that pairs of boxes prove to be linked, and the pairs that leave it open.
 
     Box ``b`` lies in the time slot of box ``a`` or in the next, so no two of their requests are nearer
@@ -139,11 +139,11 @@ def _pairs_of_parts(undecided: DataFrame, parts: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
     """The pairs of cells between which some two requests are linked."""
-    proven, undecided = _judge(_neighbouring_cells(cells, reach), reach)
+    proven, undecided = _compare(_neighbouring_cells(cells, reach), reach)
     links = [proven]
     while not undecided.isEmpty():
         members = _split(members, undecided)
-        proven, still_open = _judge(_pairs_of_parts(undecided, _boxes(members)), reach)
+        proven, still_open = _compare(_pairs_of_parts(undecided, _boxes(members)), reach)
         undecided = still_open.join(proven, _CELL_PAIR, "left_anti")
         links.append(proven)
     return reduce(DataFrame.union, links)

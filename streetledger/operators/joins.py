@@ -29,12 +29,6 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def of_same_requests(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose request number also occurs among the others, a missing number included."""
-    numbers = broadcast_if_small(others.select("sr_number").distinct())
-    return join_nulls_equal(rows, numbers, ["sr_number"], "left_semi")
-
-
 def with_flag(rows: DataFrame, lookup: DataFrame, name: str) -> DataFrame:
     """Add whether the lookup has a row that is equal in all of its columns, a null matching a null."""
     marked = broadcast_if_small(lookup.distinct().withColumn(name, F.lit(True)))

@@ -43,7 +43,7 @@ class Salting:
         self._keys = keys
         self._busy = F.broadcast(busy_keys(rows, keys).select("key_hash", salts.alias("salts")))
 
-    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+    def spread(self, rows: DataFrame, by: Column | str) -> DataFrame:
         """Give each row one ``salt`` of its key, picked by the column ``by`` and so the same on a retry."""
         return self._salted(rows, F.pmod(F.xxhash64(by), "salts"))
 
@@ -57,7 +57,9 @@ class Salting:
         return numbered.select(*rows.columns, F.col("salt").bitwiseXOR(F.col("key_hash")).alias("salt"))
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str, how: str = "inner") -> DataFrame:
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Column | str, how: str = "inner"
+) -> DataFrame:
     """Join rows to a lookup with one row per key: by broadcast if that is small, or else under a salt."""
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -65,6 +67,16 @@ def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str
     return salting.spread(rows, by).join(salting.repeat(lookup), ["salt", *keys], how).drop("salt")
 
 
+def of_same_requests(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Narrow rows down to those whose request number, or lack of one, also occurs among the others.
+
+    Numbers are matched by their hash, so a few further requests may pass, each with all its rows.
+    """
+    request = F.xxhash64("sr_number").alias("request")
+    wanted, whole_row = others.select(request).distinct(), F.struct(rows.columns)
+    return join_spread(rows.select("*", request), wanted, ["request"], whole_row, "left_semi").drop("request")
+
+
 def with_group_values(rows: DataFrame, key: str, by: str, *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without giving a group to one task."""
     return join_spread(rows, rows.groupBy(key).agg(*aggregates), [key], by)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.functions.ordering import hash_first
-from streetledger.operators.joins import of_same_requests
+from streetledger.operators.skew import of_same_requests
 from streetledger.operators.versions import as_first_delivery
 
 
@@ -13,7 +13,8 @@ def audit_deliveries(raw: DataFrame, updates: DataFrame) -> DataFrame:
 
     A request is judged by its last modification in the delivery, a missing one counting as oldest.
     """
-    versions = as_first_delivery(of_same_requests(raw, updates)).unionByName(updates)
+    loaded = as_first_delivery(of_same_requests(raw.select("sr_number", "last_modified_date"), updates))
+    versions = loaded.union(updates.select(loaded.columns))
     # Inside a struct, a null time compares as less than any other instead of as unknown.
     requests = versions.groupBy("sr_number", "fetched_at").agg(
         F.count("*").alias("rows"), F.struct(F.max("last_modified_date")).alias("modified")

@@ -20,7 +20,7 @@ from streetledger.sources.snapshots import Snapshots
 _MONTH = "month"
 
 # A month of an unsorted table is written in this many lanes, which Spark splits or merges by their size.
-_LANES_PER_MONTH = 4
+_LANES_PER_MONTH = 16
 
 
 @dataclass(frozen=True)

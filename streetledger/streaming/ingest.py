@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from streetledger import schemas
 from streetledger.operators.cleaning import stage
 from streetledger.operators.issues import issues_of, outside_issues, within_issues
-from streetledger.operators.joins import join_nulls_equal, of_same_requests
+from streetledger.operators.joins import join_nulls_equal
 from streetledger.operators.processing import collapse, open_days
-from streetledger.operators.skew import over_all_cores
+from streetledger.operators.skew import of_same_requests, over_all_cores
 from streetledger.sources import tables
 from streetledger.sources.pages import page_requests, unreadable_pages
 from streetledger.sources.scratch import materialized

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streetledger.operators.joins import of_same_requests
+from streetledger.operators.skew import of_same_requests
 from streetledger.sources.warehouse import Table, Warehouse, months_of
 
 # The batch id under which a stream stores the state that it starts from.

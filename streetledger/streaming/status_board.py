@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streetledger.functions.ordering import hash_first
-from streetledger.operators.joins import broadcast_if_small, join_nulls_equal, of_same_requests
+from streetledger.operators.joins import broadcast_if_small, join_nulls_equal
+from streetledger.operators.skew import of_same_requests
 from streetledger.operators.versions import as_first_delivery, latest_versions, newest_first
 from streetledger.schemas import RAW, UPDATES, pick
 from streetledger.sources.warehouse import Layout, Warehouse

@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetledger.operators import joins, skew
+from streetledger.schemas import RAW
 from tests.support.comparing import assert_same_rows, physical_plan
+from tests.support.rows import request
 
 
 @pytest.fixture
@@ -30,6 +32,14 @@ def test_a_salted_join_equals_a_plain_one(spark, lopsided, as_if_large, how):
     assert_same_rows(skew.join_spread(lopsided, lookup, ["key"], "id", how), lopsided.join(lookup, "key", how))
 
 
+def test_rows_are_narrowed_to_the_same_requests_including_the_unnumbered(frame, as_if_large):
+    def numbered(*numbers):
+        return frame(RAW, *(request(number, created_hour=hour) for hour, number in enumerate(numbers)))
+
+    narrowed = skew.of_same_requests(numbered(*"aaaaaaa", None, "b"), numbered("a", "a", None, "c"))
+    assert_same_rows(narrowed, numbered(*"aaaaaaa", None))
+
+
 @pytest.mark.parametrize(("lookup_rows", "is_broadcast"), [(1_000, True), (100_000_000, False)])
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, lookup_rows, is_broadcast):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -9,6 +9,7 @@ from tests.support.comparing import assert_as_specified
 @pytest.mark.parametrize(
     "name",
     [
+        "audit_update_deliveries",
         "build_request_version_history",
         "find_recurring_requests",
         "grow_hotspot_regions",
