@@ -34,7 +34,7 @@ def report_runs(reports: DataFrame) -> DataFrame:
     """Per site and run: ``first_created``, ``last_created`` and the distinct ``request_count``.
 
     The reports of one clock hour always belong to the same run. So hours are put in order instead of
-    reports, and the busiest site has no more of these than the calendar. A request counts in the first
+    reports, and the calendar bounds the work at even the busiest site. A request counts in the first
     hour of a run in which it appears.
     """
     # One shuffle by the site's hash serves both the windows and the final aggregate.

@@ -81,6 +81,11 @@ def process(raw: DataFrame, categories: DataFrame, run_date: date) -> DataFrame:
     return collapse(stage(raw, categories), run_date)
 
 
+def process_without_addresses(raw: DataFrame, categories: DataFrame, run_date: date) -> DataFrame:
+    """``process`` without reading or shuffling the widest column. As the last tie-break, it affects no other."""
+    return process(raw.withColumn("street_address", F.lit(None).cast("string")), categories, run_date)
+
+
 def process_calendar(raw: DataFrame, categories: DataFrame, run_date: date) -> DataFrame:
     """The processed rows of a raw batch under the calendar rules."""
     return collapse_calendar(stage_calendar(raw, categories), run_date)

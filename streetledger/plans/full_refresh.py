@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from streetledger import schemas
 from streetledger.operators import dimensions, processing
+from streetledger.plans import upkeep
 from streetledger.sources import tables
 from streetledger.sources.warehouse import Table, Warehouse
 
@@ -28,6 +29,9 @@ def refresh_areas(warehouse: Warehouse, areas: DataFrame, population: DataFrame)
 
 
 def refresh_requests(warehouse: Warehouse, raw: DataFrame, categories: DataFrame, run_date: date) -> Table:
-    """Replace the date table and the whole processed table."""
+    """Replace the date table and the whole processed table, backing that up if there is one."""
+    processed, change = warehouse[tables.PROCESSED], f"full refresh {run_date}"
+    if processed.exists():
+        upkeep.back_up(warehouse, change)
     refresh_dates(warehouse, raw)
-    return warehouse[tables.PROCESSED].replace(processing.process_calendar(raw, categories, run_date))
+    return processed.replace(processing.process_calendar(raw, categories, run_date), change=change)

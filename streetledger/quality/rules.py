@@ -61,7 +61,7 @@ def rows_per_stage(raw: DataFrame, categories: DataFrame, history: DataFrame, ru
         "cleaned": F.when(is_cleaned, one),
         "staged": F.when(is_cleaned & F.isnotnull("community_area"), F.col("listings")),
     }
-    recent = processing.process(raw, categories, run_date)
+    recent = processing.process_without_addresses(raw, categories, run_date)
     kept = history.where(is_before(first_day(recent)))
     weights = (
         _row_weights(raw.join(broadcast_if_small(listings), "sr_type", "left"), early_stages)

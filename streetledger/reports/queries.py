@@ -9,7 +9,7 @@ from streetledger.defaults import HISTORY_DATE, RUN_DATE
 from streetledger.operators.cleaning import is_located_report
 from streetledger.operators.history import with_new_tail
 from streetledger.operators.incidents import Reach, link_incidents
-from streetledger.operators.processing import process
+from streetledger.operators.processing import process_without_addresses
 from streetledger.operators.versions import latest_versions
 from streetledger.reports import backlog, completion, estimates, places, recurrence, staffing, trends, volume
 from streetledger.sources.inputs import Inputs
@@ -21,7 +21,7 @@ TREE_TYPES = ("Fallen Branch Pickup", "Hazardous Tree Report")
 def side_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per side, on history brought up to date with the raw batch."""
     inputs = Inputs(spark, data_dir)
-    facts = with_new_tail(inputs.history_if_any, process(inputs.raw, inputs.categories, RUN_DATE))
+    facts = with_new_tail(inputs.history_if_any, process_without_addresses(inputs.raw, inputs.categories, RUN_DATE))
     return volume.side_scorecard(facts, inputs.population)
 
 

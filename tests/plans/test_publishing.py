@@ -28,6 +28,8 @@ def test_the_summary_keeps_earlier_months_untouched_and_drops_emptied_ones(wareh
         assert_same_rows(counts, [(date(2025, 1, 1), 1), (date(2025, 2, 1), 2)])
 
 
-def test_a_full_refresh_also_writes_its_date_table(spark, warehouse, awkward_dir):
+def test_a_full_refresh_also_writes_its_date_table_and_can_be_undone(spark, warehouse, frame, awkward_dir):
+    upkeep.adopt_history(warehouse, frame(PROCESSED, fact()))
     queries.full_refresh_requests(spark, awkward_dir, warehouse.path)
     assert_as_specified(warehouse[tables.DATE_DIMENSION].read(), "full_refresh_date_dimension", awkward_dir)
+    assert_same_rows(upkeep.restore(warehouse).read(), frame(PROCESSED, fact()))
