@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from inspect import isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,16 @@ from streetledger.streaming import queries as streaming
 Query = Callable[..., DataFrame]
 
 
-def named_queries() -> dict[str, Query]:
-    """Every public function of a ``queries`` module. Each takes a session and a folder of input tables."""
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that some modules define."""
     return {
         name: member
-        for module in (plans, quality, reports, streaming, models)
+        for module in modules
         for name, member in vars(module).items()
         if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query on service requests. Each takes a session and a folder of input tables."""
+    return queries_of(plans, quality, reports, streaming, models)

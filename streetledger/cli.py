@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Any
 
@@ -71,25 +71,25 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
         parser.add_argument("--save-to", help="write the whole result to this new folder; as CSV if it ends in .csv")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="streetledger", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*named_queries().values(), show_last_changes, restore_backup, list_table_paths, list_unused_paths):
+def _parser(program: str, commands: Iterable[Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in commands:
         description = inspect.getdoc(command)
-        subparser = commands.add_parser(command.__name__, help=description.splitlines()[0], description=description)
+        subparser = choices.add_parser(command.__name__, help=description.splitlines()[0], description=description)
         subparser.set_defaults(command=command)
         _add_arguments(subparser, command)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A table is shown by its first rows unless it is saved."""
-    arguments = vars(_parser().parse_args(argv))
+def run(program: str, commands: Iterable[Callable], argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name. A table is shown by its first rows unless it is saved."""
+    arguments = vars(_parser(program, commands).parse_args(argv))
     command, target = arguments.pop("command"), arguments.pop("save_to", None)
     try:
         result = command(get_session(), **arguments)
     except FileNotFoundError as error:
-        raise SystemExit(f"streetledger: {error}") from error
+        raise SystemExit(f"{program}: {error}") from error
     if not isinstance(result, DataFrame):
         print(*result, sep="\n", end="\n" if result else "")
     elif target is None:
@@ -98,3 +98,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.options(**LOSSLESS_CSV).csv(target)
     else:
         result.write.parquet(target)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one query or warehouse command."""
+    upkeep_commands = show_last_changes, restore_backup, list_table_paths, list_unused_paths
+    run("streetledger", (*named_queries().values(), *upkeep_commands), argv)

@@ -1,12 +1,12 @@
 """Connected components by repeated local contraction.
 
 Each pass sorts the edges by node, and every task merges the nodes that the edges in one bounded chunk
-connect. What is left are the edges between merged nodes, which the next pass contracts in turn. A
-chunk holds whole neighbourhoods, and all chunks pick their survivors by the same hash, so even a long
-chain shrinks by a constant factor per pass.
+connect. What is left are the edges between merged nodes, which the next pass contracts in turn, until they
+fit into one chunk. A chunk holds whole neighbourhoods, and all chunks pick their survivors by the same hash,
+so even a long chain shrinks by a constant factor per pass.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,46 +14,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.operators.joins import broadcast_if_small
-from streetledger.sources.scratch import materialize
+from streetledger.sources.scratch import Keep, materialize, workspace
 
 CHUNK_EDGES = 2_000_000
 
-Batches = Iterator[pd.DataFrame]
 
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the least node that the edges connect it with."""
+    parent = np.arange(size)
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        is_open = parent[left] != parent[right]
+        left, right = parent[left[is_open]], parent[right[is_open]]
+    return parent
 
-def _contraction(chunk_edges: int, seed: int) -> Callable[[Batches], Batches]:
-    """The function that tasks run. It is self-contained, so executors need not have this package."""
 
-    def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Union-find on arrays: hook the greater root of each edge to the lesser until all agree."""
-        parent = np.arange(size)
-        while len(left):
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(parent, grandparent := parent[parent]):
-                parent = grandparent
-            is_open = parent[left] != parent[right]
-            left, right = parent[left[is_open]], parent[right[is_open]]
-        return parent
+def _contract(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+    codes, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
+    by_hash = np.argsort(pd.util.hash_array(nodes + seed))
+    sources, targets = np.split(np.argsort(by_hash)[codes], 2)
+    nodes = nodes[by_hash]
+    is_home = np.bincount(sources, minlength=len(nodes)) > 0
+    roots = nodes[least_connected(len(nodes), sources, targets)]
+    return pd.DataFrame({"node": nodes, "is_home": is_home, "root": roots})
 
-    def contract(edges: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
-        by_hash = np.argsort(pd.util.hash_array(nodes + seed))
-        sources, targets = np.split(np.argsort(by_hash)[codes], 2)
-        nodes = nodes[by_hash]
-        is_home = np.bincount(sources, minlength=len(nodes)) > 0
-        return pd.DataFrame({"node": nodes, "is_home": is_home, "root": nodes[roots(len(nodes), sources, targets)]})
 
-    def contract_chunks(batches: Batches) -> Batches:
+def _stars(edges: DataFrame, chunk_edges: int, seed: int) -> DataFrame:
+    """Each chunk's nodes with their ``root`` there, and whether the chunk holds edges that start at them."""
+
+    def contract_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk: list[pd.DataFrame] = []
         for batch in batches:
             chunk.append(batch)
             if sum(map(len, chunk)) >= chunk_edges:
-                yield contract(pd.concat(chunk))
+                yield _contract(pd.concat(chunk), seed)
                 chunk = []
         if chunk:
-            yield contract(pd.concat(chunk))
+            yield _contract(pd.concat(chunk), seed)
 
-    return contract_chunks
+    return edges.mapInPandas(contract_chunks, "node bigint, is_home boolean, root bigint")
 
 
 def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -63,24 +64,29 @@ def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("label", "component")).select(rows.columns)
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
-    """``node`` and ``component`` for every end of an edge between the bigint columns ``source`` and ``target``.
-
-    A component is named after one of its nodes; which one is not defined.
-    """
-    both_ways = edges.select("source", "target").union(edges.select("target", "source"))
-    contracted = both_ways.orderBy("source", "target").mapInPandas(
-        _contraction(CHUNK_EDGES, seed), "node bigint, is_home boolean, root bigint"
-    )
-    stars = materialize(contracted)
+def _labels(edges: DataFrame, keep: Keep, seed: int = 0) -> DataFrame:
+    edges = keep(edges.select("source", "target"))
+    if edges.count() <= CHUNK_EDGES:
+        return _stars(edges.coalesce(1), CHUNK_EDGES, seed).select("node", F.col("root").alias("component"))
+    both_ways = edges.union(edges.select("target", "source"))
+    stars = keep(_stars(both_ways.orderBy("source", "target"), CHUNK_EDGES, seed))
     # A node follows the root from the chunk that holds its own edges, and ties its other roots to that.
-    labels = materialize(stars.where("is_home").groupBy("node").agg(F.min("root").alias("component")))
+    labels = keep(stars.where("is_home").groupBy("node").agg(F.min("root").alias("component")))
     ties = stars.join(broadcast_if_small(labels), "node").where(F.col("root") != F.col("component"))
     ends = F.least("root", "component").alias("source"), F.greatest("root", "component").alias("target")
-    remaining = materialize(ties.select(*ends).distinct())
-    return labels if remaining.isEmpty() else _relabel(labels, connected_components(remaining, seed + 1))
+    return _relabel(labels, keep(_labels(ties.select(*ends).distinct(), keep, seed + 1)))
+
+
+def connected_components(edges: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """``node`` and ``component`` for every end of an edge between the bigint columns ``source`` and ``target``.
+
+    A component is named after one of its nodes; which one is not defined. Only the result stays stored, by
+    way of ``keep``.
+    """
+    with workspace() as keep_meanwhile:
+        return keep(_labels(edges, keep_meanwhile))
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Add the ``component`` of each row's node. A node without edges is its own component."""
-    return _relabel(rows.withColumn("component", F.col(node)), connected_components(edges))
+    return _relabel(rows.withColumn("component", F.col(node)), connected_components(edges, keep))

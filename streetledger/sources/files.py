@@ -1,11 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
 import json
+import re
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_RECORD_FILE = re.compile(r"([0-9]{8})\.json")
+_WRITE_BYTES = 2**22
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer added a record since this one last looked."""
@@ -57,10 +61,23 @@ class Folder:
         if name.partition("/")[0] in self._made:
             self._files.delete(self._locate(name), True)
 
+    def write(self, name: str, content: bytes) -> None:
+        """Store a new file."""
+        stream = self._files.create(self._locate(name), False)
+        try:
+            for start in range(0, len(content), _WRITE_BYTES):
+                stream.write(content[start : start + _WRITE_BYTES])
+        finally:
+            stream.close()
+
     def last_record(self) -> tuple[int, dict[str, Any]]:
-        """The number and content of the folder's newest record; ``(0, {})`` if it has none."""
-        if self.has(_record_name(self._records_seen + 1)):
-            self._records_seen = len(self._entries("log"))
+        """The number and content of the folder's newest record; ``(0, {})`` if it has none.
+
+        Other files among the records are ignored.
+        """
+        if not self._records_seen or self.has(_record_name(self._records_seen + 1)):
+            records = filter(None, map(_RECORD_FILE.fullmatch, self.names_in("log")))
+            self._records_seen = max((int(record[1]) for record in records), default=0)
         number = self._records_seen
         if not number:
             return 0, {}
@@ -72,15 +89,11 @@ class Folder:
 
     def add_record(self, number: int, record: dict[str, Any]) -> None:
         """Store the next record. It appears whole, by a rename, or not at all."""
-        draft = self._locate(f"draft-{uuid4().hex}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
+        draft_name = f"draft-{uuid4().hex}.json"
+        self.write(draft_name, json.dumps(record).encode())
         if number == 1:
             self._files.mkdirs(self._locate("log"))
-        target = self._locate(_record_name(number))
+        draft, target = self._locate(draft_name), self._locate(_record_name(number))
         if self._files.exists(target) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
             raise ConcurrentWriteError(f"{self.path} was changed by another writer")

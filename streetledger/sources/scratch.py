@@ -1,8 +1,8 @@
 """Room for intermediate results, in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,8 @@ from streetledger.sources.files import Folder
 
 _PREFIX = "streetledger-"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -49,3 +51,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored(rows, f"{shared.path}/{name}")
     finally:
         shared.discard(name)
+
+
+@contextmanager
+def workspace() -> Iterator[Keep]:
+    """A ``materialize`` for the steps of one computation. All their tables are freed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
+
+
+def chain_stored(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps in turn, each to the stored result of the one before, which is freed once it has been used."""
+    *earlier, last = steps
+    with ExitStack() as previous:
+        for step in earlier:
+            with previous.pop_all():
+                rows = previous.enter_context(materialized(step(rows)))
+        return materialize(last(rows))
