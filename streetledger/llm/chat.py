@@ -13,19 +13,23 @@ from itertools import batched, compress, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from streetledger.llm.chat_template import format_turn, parse_turns, unescape
 from streetledger.llm.tokens import Encoder
+from streetledger.operators.skew import join_spread
+from streetledger.sources.scratch import materialize
 
 TOKENIZER = "byte_bpe_50k.json"
 TREE_TOKENS = 16_384
+PART_TURNS = 4_096
 LOSS_ROLE = "assistant"
 
 _BATCH_ROWS = 32
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
+_KEY = {"conv_id": pa.int64(), "part": pa.list_(pa.int64())}
 _NODE = pa.struct([*_INTERVAL, ("ancestors", pa.list_(pa.struct(_INTERVAL))), ("n_conversations", pa.int32())])
 _TREES = pa.schema(
     {
@@ -33,12 +37,12 @@ _TREES = pa.schema(
         "position_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "nodes": pa.list_(_NODE),
-        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "last_node": pa.int32()})),
+        "conversations": pa.list_(pa.struct({**_KEY, "last_node": pa.int32()})),
     }
 )
 _READ_BACK = pa.schema(
     {
-        "conv_id": pa.int64(),
+        **_KEY,
         "formatted": pa.string(),
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
         "loss_text": pa.string(),
@@ -63,8 +67,9 @@ class PrefixTree:
         self._path: list[_Step] = []
         self.columns: dict[str, list] = {name: [] for name in _TREES.names}
 
-    def add(self, conv_id: int | None, turns: list[Turn]) -> bool:
+    def add(self, conversation: dict) -> bool:
         """Take a conversation, unless it has another first turn or would overfill the tree. The first always fits."""
+        turns = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
         shared = sum(1 for _ in takewhile(lambda pair: pair[0].turn == pair[1], zip(self._path, turns)))
         if self._path and not shared:
             return False
@@ -77,7 +82,7 @@ class PrefixTree:
             self._descend(turn, ids, mask)
         for step in self._path:
             self.columns["nodes"][step.node]["n_conversations"] += 1
-        self.columns["conversations"].append({"conv_id": conv_id, "last_node": self._path[-1].node})
+        self.columns["conversations"].append(_key_of(conversation) | {"last_node": self._path[-1].node})
         return True
 
     def _encode(self, turn: Turn) -> tuple[list[int], list[bool]]:
@@ -99,6 +104,10 @@ class PrefixTree:
         self.columns["loss_mask"] += mask
 
 
+def _key_of(conversation: dict) -> dict:
+    return {name: conversation[name] for name in _KEY}
+
+
 def _visible(node: dict) -> list[dict]:
     """The intervals of a node's ancestors and itself, with touching ones joined."""
     *earlier, last = node["ancestors"] or [{"start": node["start"], "end": node["start"]}]
@@ -117,49 +126,64 @@ def _batches_of(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
     return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, _BATCH_ROWS))
 
 
-def gather_conversations(turns: DataFrame) -> DataFrame:
+def gather_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """One row per ``conv_id``, with the ``role`` and ``text`` of its ``turns`` in order.
 
     Every row is a turn, repeated ones too. A null role or text is empty. Null turn numbers come last, and equal
     ones are ordered by role and text. Rows without a ``conv_id`` make one conversation.
+
+    A conversation of more than ``part_turns`` turns, which no model could read at once, is spread over the tasks
+    and gives several rows of at most that many. Their ``part`` puts them in order; for all others it is null.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", F.struct(role, text).alias("content"))))
-    return turns.groupBy("conv_id").agg(in_order["content"].alias("turns"))
-
-
-def build_trees(turns: DataFrame, tokenizer: str = TOKENIZER, tree_tokens: int = TREE_TOKENS) -> DataFrame:
+    place = F.struct(F.isnull("turn"), "turn", F.struct(role, text).alias("content")).alias("place")
+    rows = turns.select(F.struct("conv_id").alias("conversation"), place)
+    overlong = materialize(rows.groupBy("conversation").count().where(F.col("count") > part_turns))
+    stretch = F.coalesce(F.expr(f"place.turn div {part_turns}"), F.lit(2**63 - 1))
+    marked = join_spread(rows, overlong, ["conversation"], by="place", how="left")
+    stretches = marked.withColumn("stretch", F.when(F.isnotnull("count"), stretch))
+    # Numbering a stretch's rows bounds a part even where turn numbers repeat.
+    number = F.row_number().over(Window.partitionBy("conversation", "stretch").orderBy("place")) - 1
+    part = F.when(F.isnotnull("stretch"), F.array("stretch", F.floor(number / part_turns)))
+    parts = stretches.withColumn("part", part).groupBy("conversation", "stretch", "part")
+    gathered = parts.agg(F.sort_array(F.collect_list("place"))["content"].alias("turns"))
+    return gathered.select("conversation.conv_id", "part", "turns")
+
+
+def build_trees(
+    turns: DataFrame, tokenizer: str = TOKENIZER, tree_tokens: int = TREE_TOKENS, part_turns: int = PART_TURNS
+) -> DataFrame:
     """One row per tree of the conversations that ``gather_conversations`` finds; none for an empty table.
 
     ``token_ids``, ``position_ids`` and ``loss_mask`` have an entry per token, and the mask covers the assistant's
     texts. ``nodes`` has each turn's ``start`` and ``end``, the intervals of its ``ancestors``, and the
-    ``n_conversations`` that share it, by which to weight its loss. ``conversations`` has each ``conv_id`` with its
-    ``last_node``.
+    ``n_conversations`` that share it, by which to weight its loss. ``conversations`` has each ``conv_id`` and
+    ``part`` with its ``last_node``.
 
     A tree holds at most ``tree_tokens`` tokens and as many conversations, and the next repeats the shared turns.
-    A conversation is never cut, so a longer one gets a tree of its own. Other columns are ignored.
+    A longer conversation is not truncated but gets a tree of its own. Other columns are ignored.
     """
     encoder = Encoder(tokenizer)
 
     def grow(conversations: Iterable[dict]) -> Iterator[dict]:
         tree = PrefixTree(encoder, tree_tokens)
         for conversation in conversations:
-            own_turns = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
-            while not tree.add(conversation["conv_id"], own_turns):
+            while not tree.add(conversation):
                 yield tree.columns
                 tree = PrefixTree(encoder, tree_tokens)
         if tree.columns["nodes"]:
             yield tree.columns
 
-    paths = gather_conversations(turns).withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-    depth_first = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
+    path = F.transform("turns", lambda turn: F.xxhash64(turn))
+    paths = gather_conversations(turns, part_turns).withColumn("path", path)
+    depth_first = paths.repartitionByRange("path", *_KEY).sortWithinPartitions("path", *_KEY).drop("path")
     return depth_first.mapInArrow(lambda rows: _batches_of(grow(_rows_of(rows)), _TREES), from_arrow_schema(_TREES))
 
 
 def read_trees(trees: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
     """Decode what the last token of each conversation may attend to; it takes a lossless tokenizer.
 
-    The result has ``conv_id``, the ``formatted`` text, its parsed ``turns``, and the unescaped ``loss_text``.
+    The result has ``conv_id``, ``part``, the ``formatted`` text, its parsed ``turns``, and the unescaped ``loss_text``.
     """
     encoder = Encoder(tokenizer)
 
@@ -173,7 +197,7 @@ def read_trees(trees: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
                 formatted = encoder.tokenizer.decode(ids, skip_special_tokens=False)
                 under_mask = encoder.tokenizer.decode(list(compress(ids, mask)), skip_special_tokens=False)
                 yield {
-                    "conv_id": conversation["conv_id"],
+                    **_key_of(conversation),
                     "formatted": formatted,
                     "turns": parse_turns(formatted),
                     "loss_text": unescape(under_mask),
