@@ -13,6 +13,7 @@ sample the same steps. Texts that agree on a band of samples are candidates, and
 """
 
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,9 @@ MAX_EDITS = 8
 
 SAMPLES = WALKS * SAMPLES_PER_WALK
 
-# The texts of a slice are walked side by side, one character of each at a time.
+# The texts of a slice are walked side by side, one character of each at a time. The last few finish faster alone.
 _SLICE_BYTES = 2**22
+_FEW_TEXTS = 3
 
 # Steps are counted in 16 bits, so the coins repeat after that many.
 _TAPE = 2**16
@@ -74,15 +76,23 @@ class EditEmbedding:
         symbols, starts = points.astype(np.uint16), offsets_of(lengths)
         stays, clocks = np.empty((len(points), WALKS), np.uint8), np.zeros((len(lengths), WALKS), np.uint16)
         of_characters, done = stays.view(f"V{WALKS}").ravel(), 0
-        for walking in range(len(lengths), 0, -1):
+        for walking in range(len(lengths), _FEW_TEXTS, -1):
             clock, places = clocks[:walking], starts[:walking]
             for place in range(done, lengths[walking - 1]):
                 stay = self._waits.take(self._shifts.take(symbols[place:].take(places), axis=0) + clock)
                 clock += stay
                 of_characters[place:].put(places, stay.view(of_characters.dtype))
             done = lengths[walking - 1]
+        for start, end, clock in zip(starts[:_FEW_TEXTS] + done, starts[1:], clocks.tolist()):
+            for walk in range(WALKS):
+                stays[start:end, walk] = self._walk_alone(self._shifts[symbols[start:end], walk], clock[walk])
         return stays
 
+    def _walk_alone(self, shifts: np.ndarray, clock: int) -> np.ndarray:
+        waits = self._waits.tobytes()
+        clocks = accumulate(memoryview(shifts), lambda now, shift: now + waits[(now + shift) % _TAPE], initial=clock)
+        return np.diff(np.fromiter(clocks, np.int64, len(shifts) + 1))
+
     def fingerprints(self, texts: list[bytes]) -> list[bytes]:
         """The samples of each text, one byte for each. The fingerprint of an empty text is all zero."""
         decoded = [text.decode(errors="replace") for text in texts]
