@@ -97,7 +97,9 @@ def place_crew_depots(spark: SparkSession, data_dir: str, how_many: int = 12) ->
     return depots.place_depots(Inputs(spark, data_dir).history, how_many)
 
 
-def discover_hidden_trends(spark: SparkSession, data_dir: str, min_factor: float = 1.25) -> DataFrame:
+def discover_hidden_trends(
+    spark: SparkSession, data_dir: str, min_factor: float = surprises.MIN_FACTOR, min_timed: float = surprises.MIN_TIMED
+) -> DataFrame:
     """Find the changes in volume or speed, by type, place and period, that deserve a closer look."""
     inputs = Inputs(spark, data_dir)
-    return surprises.find_surprises(inputs.history, inputs.population, min_factor)
+    return surprises.find_surprises(inputs.history, inputs.population, min_factor, min_timed)

@@ -5,32 +5,36 @@ the whole city to all types. Seasons and growth thus cancel out, and a storm is
 and not again for every part of that place. A slice must also have moved by itself, or a surge of one type
 would be reported as a lull in all others.
 
-A month of a side or area is compared with its other months, and a month of a type in the whole city
-with the same month a year earlier. A year is compared with the same months of the year before. The last
-month is left out until it has ended.
+The whole city has nothing above it. Its volume is judged against its usual growth, and its speed against the speed
+that its mix of types would have.
+
+A month of a side or area is compared with its other months, and a month of the whole city with the same month a
+year earlier. A year is compared with the same months of the year before. A month that has not ended is compared
+with the same days of those months.
 """
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.functions.dates import month_start
+from streetledger.models.waits import fair_log_waits
 from streetledger.operators.joins import with_side
 from streetledger.operators.series import fill_gaps, period_range
-from streetledger.sources.scratch import materialize
+from streetledger.sources.scratch import Keep, materialize, workspace
 
 # Null stands for all types, all sides or all areas.
 SLICE = ["sr_type", "side", "area_number"]
 
-# Speed is the wait within a request's first so many days, open or not. Younger requests don't count,
-# since only their quick completions are known and recent months would always look fast.
-FOLLOW_UP_DAYS = 90
-
-# Speed is judged only with at least this many requests in both the period and its baseline.
+MIN_FACTOR = 1.25
 MIN_TIMED = 8
 
-# What is added up per slice: its requests, those old enough to be timed, and of their log waits the sum,
-# the excess over the mean of their types, and the variance to be expected of their types.
-_SUMS = ["requests", "timed", "log_wait", "excess", "variance"]
+# What is added up per slice: its requests, those up to the day of the month on which history ends, their weight
+# as evidence of speed, and of their log waits the weighted sum, the excess over the mean of their types, and the
+# variance to be expected of their types.
+_SUMS = ["requests", "early_requests", "timed", "log_wait", "excess", "variance"]
 _BASELINE = ["months", "requests", "exposure", "timed", "log_wait", "excess"]
 
 
@@ -38,20 +42,20 @@ def _sums(names: list[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _finest_cells(facts: DataFrame) -> DataFrame:
+def _is_city() -> Column:
+    return F.isnull("sr_type") & F.isnull("side")
+
+
+def _finest_cells(facts: DataFrame, last_day: date, keep: Keep) -> DataFrame:
     """Per type, area and month: requests, and their log waits measured against those of the type."""
-    last_day = facts.agg(F.max("created_date")).scalar()
-    in_ended_months = facts.where(F.last_day("created_date") <= last_day)
-    requests = in_ended_months.groupBy("sr_type", "area_number", "sr_number").agg(
-        F.min("created_date").alias("created_date"), F.max("completion_days").alias("days")
-    )
-    wait = F.log1p(F.greatest(F.least("days", F.lit(FOLLOW_UP_DAYS)), F.lit(0)))
-    waits = requests.withColumn("wait", F.when(F.datediff(last_day, "created_date") >= FOLLOW_UP_DAYS, wait))
+    requests, weight = F.col("requests"), F.col("requests") * F.col("weight")
+    waits = fair_log_waits(facts, last_day, keep)
     cells = waits.groupBy("sr_type", "area_number", month_start("created_date").alias("month")).agg(
-        F.count("*").alias("requests"),
-        F.count("wait").alias("timed"),
-        F.zeroifnull(F.sum("wait")).alias("log_wait"),
-        F.sum(F.col("wait") ** 2).alias("squares"),
+        F.sum(requests).alias("requests"),
+        F.sum(F.when(F.dayofmonth("created_date") <= last_day.day, requests)).alias("early_requests"),
+        F.sum(weight).alias("timed"),
+        F.sum(weight * F.col("log_wait")).alias("log_wait"),
+        F.sum(weight * F.col("square")).alias("squares"),
     )
     of_type, timed = Window.partitionBy("sr_type"), F.col("timed")
     mean = F.try_divide(F.sum("log_wait").over(of_type), F.sum(timed).over(of_type))
@@ -59,16 +63,17 @@ def _finest_cells(facts: DataFrame) -> DataFrame:
     return cells.withColumns({"excess": F.col("log_wait") - timed * mean, "variance": timed * (mean_square - mean**2)})
 
 
-def _monthly_slices(facts: DataFrame, population: DataFrame) -> DataFrame:
+def _monthly_slices(cells: DataFrame, population: DataFrame, keep: Keep) -> DataFrame:
     """Every slice in every month. ``exposure`` is its parent's volume, ``excess`` relative to its parent."""
     places = [[], ["side"], ["side", "area_number"]]
     levels = [["month", *types, *place] for types in ([], ["sr_type"]) for place in places]
-    totals = with_side(_finest_cells(facts), population).groupingSets(levels, "month", *SLICE)
+    totals = with_side(cells, population).groupingSets(levels, "month", *SLICE)
     is_place = (F.grouping("side") == 1) | F.isnotnull("side")
-    slices = materialize(totals.agg(is_place.alias("is_place"), *_sums(_SUMS)).where("is_place").drop("is_place"))
+    slices = keep(totals.agg(is_place.alias("is_place"), *_sums(_SUMS)).where("is_place").drop("is_place"))
     parents = slices.select(
         F.struct(*SLICE, "month").alias("parent"),
         F.col("requests").alias("exposure"),
+        F.col("early_requests").alias("early_exposure"),
         F.try_divide("excess", "timed").alias("parent_excess"),
     )
     parent = F.struct(
@@ -77,37 +82,76 @@ def _monthly_slices(facts: DataFrame, population: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("area_number"),
         "month",
     )
-    children = slices.where(F.isnotnull("sr_type") | F.isnotnull("side"))
-    series = fill_gaps(children, SLICE, "month", period_range(slices, "month"), F.expr("INTERVAL 1 MONTH"))
+    series = fill_gaps(slices, SLICE, "month", period_range(slices, "month"), F.expr("INTERVAL 1 MONTH"))
     return (
-        series.withColumn("parent", parent)
+        series.withColumn("parent", F.when(~_is_city(), parent))
         .join(parents, "parent", "left")
-        .fillna(0, [*_SUMS, "exposure", "parent_excess"])
+        .fillna(0, [*_SUMS, "exposure", "early_exposure", "parent_excess"])
         .withColumns({"months": F.lit(1), "excess": F.col("excess") - F.col("timed") * F.col("parent_excess")})
     )
 
 
+def _of_ended_months(name: str, pick: Callable[[Column], Column]) -> Column:
+    """A figure that ``pick`` takes from the months that have ended, cut to the days that this month has had."""
+    has_ended = F.col("has_ended")
+    early = f"early_{name}" if name in ("requests", "exposure") else name
+    whole, same_days = (pick(F.when(has_ended, F.col(figure))) for figure in (name, early))
+    return F.when(has_ended, whole).otherwise(same_days)
+
+
+def _with_city_trend(slices: DataFrame) -> DataFrame:
+    """Give the city an exposure that grows as its median month does from one year to the next."""
+    series = Window.partitionBy(SLICE)
+    earlier = _of_ended_months("requests", lambda figure: F.lag(figure, 12).over(series.orderBy("month")))
+    growth = F.coalesce(F.median(F.nullifzero("ratio")).over(series), F.lit(1))
+    years = F.row_number().over(series.orderBy("month")) / 12
+    trended = slices.withColumn("ratio", F.try_divide("requests", earlier)).withColumn("trend", growth**years)
+    # Days on which the whole city has no request are missing from the data, and so no baseline.
+    of_city = {"exposure": F.col("trend"), "early_exposure": F.col("trend") * F.signum("early_requests")}
+    return trended.withColumns({name: F.when(_is_city(), of_city[name]).otherwise(F.col(name)) for name in of_city})
+
+
+def _is_back_to_normal(total: str, weight: str, scale: Callable[[Column], Column] = F.positive) -> Column:
+    """Aggregate: whether a month is nearer to its slice's other months than its baseline is."""
+    own, base, others = (scale(F.try_divide(f"{of}{total}", f"{of}{weight}")) for of in ("", "base_", "others.base_"))
+    return F.bool_or((F.col("period") == "month") & (F.abs(own - others) < F.abs(base - others))).eqNullSafe(True)
+
+
 def _comparisons(slices: DataFrame) -> DataFrame:
     """Each slice's months and years, with the sums of the period and those of its baseline."""
-    series, is_local = Window.partitionBy(SLICE), F.isnotnull("side")
-    own = F.struct(*(F.col(name).alias(f"base_{name}") for name in _BASELINE))
-    others = F.struct(*((F.sum(name).over(series) - F.col(name)).alias(f"base_{name}") for name in _BASELINE))
-    baselines = slices.withColumns({"others": others, "earlier": F.lag(own, 12).over(series.orderBy("month"))})
-
-    def period(name: str, baseline: Column) -> Column:
-        start = F.trunc("month", name)
-        return F.struct(F.lit(name).alias("period"), start.alias("period_start"), baseline.alias("base"))
-
-    earlier = F.col("earlier")
-    periods = F.array(period("month", F.when(is_local, F.col("others")).otherwise(earlier)), period("year", earlier))
-    comparable = baselines.select("*", F.inline(periods)).where(F.isnotnull("base")).select("*", "base.*")
+    series = Window.partitionBy(SLICE)
+    picks = {
+        "others": lambda figure: F.sum(figure).over(series) - F.coalesce(figure, F.lit(0)),
+        "earlier": lambda figure: F.lag(figure, 12).over(series.orderBy("month")),
+        "later": lambda figure: F.lead(figure, 12).over(series.orderBy("month")),
+    }
+
+    def baseline(pick: Callable[[Column], Column]) -> Column:
+        return F.struct(*(_of_ended_months(name, pick).alias(f"base_{name}") for name in _BASELINE))
+
+    def period(name: str, base: Column) -> Column:
+        return F.struct(F.lit(name).alias("period"), F.trunc("month", name).alias("period_start"), base.alias("base"))
+
+    # In the first year, only the year after can show that a whole month of the city was unusual.
+    of_month = (
+        F.when(F.isnotnull("side"), F.col("others"))
+        .when(_is_city() & F.isnull("earlier.base_months"), F.col("later"))
+        .otherwise(F.col("earlier"))
+    )
+    periods = F.array(period("month", of_month), period("year", F.col("earlier")))
+    baselines = slices.withColumns({name: baseline(pick) for name, pick in picks.items()})
+    comparable = baselines.select("*", F.inline(periods)).select("*", "base.*").where(F.col("base_months") > 0)
     sums = _sums([*_SUMS, "months", "exposure", *(f"base_{name}" for name in _BASELINE)])
-    return comparable.groupBy(*SLICE, "period", "period_start").agg(*sums)
+    return comparable.groupBy(*SLICE, "period", "period_start").agg(
+        *sums,
+        _is_back_to_normal("requests", "months", F.log1p).alias("volume_is_back"),
+        _is_back_to_normal("log_wait", "timed").alias("speed_is_back"),
+    )
 
 
-def _finding(metric: str, **figures: Column) -> Column:
+def _finding(metric: str, is_back: str, **figures: Column) -> Column:
     doubles = (value.cast("double").alias(name) for name, value in figures.items())
-    return F.struct(F.lit(metric).alias("metric"), *doubles)
+    return F.struct(F.lit(metric).alias("metric"), F.col(is_back).alias("is_back"), *doubles)
 
 
 def _weaker(a: Column, b: Column) -> Column:
@@ -128,6 +172,7 @@ def _volume_test() -> Column:
 
     finding = _finding(
         "requests",
+        "volume_is_back",
         observed=requests,
         usual=base / F.col("base_months") * F.col("months"),
         expected=base / F.col("base_exposure") * F.col("exposure"),
@@ -136,7 +181,7 @@ def _volume_test() -> Column:
     return F.when((F.least("exposure", "base_exposure") > 0) & (requests + base > 0), finding)
 
 
-def _speed_test() -> Column:
+def _speed_test(min_timed: float) -> Column:
     """Two-sample z-tests of log waits, as they are and relative to the parent. Figures are typical days."""
     timed, base = F.col("timed"), F.col("base_timed")
     log_wait, base_log_wait = F.col("log_wait") / timed, F.col("base_log_wait") / base
@@ -144,12 +189,13 @@ def _speed_test() -> Column:
     error = F.sqrt(F.col("variance") / timed * (1 / timed + 1 / base))
     finding = _finding(
         "wait_days",
+        "speed_is_back",
         observed=F.expm1(log_wait),
         usual=F.expm1(base_log_wait),
         expected=F.expm1(F.greatest(log_wait - shift, F.lit(0))),
         score=_weaker(log_wait - base_log_wait, shift) / error,
     )
-    return F.when((F.least(timed, base) >= MIN_TIMED) & (F.col("variance") > 1e-9 * timed), finding)
+    return F.when((F.least(timed, base) >= max(min_timed, 1e-9)) & (F.col("variance") > 1e-9 * timed), finding)
 
 
 def _beyond_chance(tests: DataFrame) -> DataFrame:
@@ -162,33 +208,42 @@ def _beyond_chance(tests: DataFrame) -> DataFrame:
     return by_kind.join(bars, "kind").where(F.abs("score") > F.col("bar")).select(tests.columns)
 
 
-def _without_mirror_images(findings: DataFrame) -> DataFrame:
-    """Places share their parent's total, so among siblings only the direction of the strongest is real."""
+def _may_be_mirror() -> Column:
+    """Whether a finding may only reflect another.
+
+    Places share their parent's total, so the strongest finding among siblings pushes the others the other way. An
+    event in one side also moves the whole city. And a normal month stands out against an unusual one a year away.
+    """
     is_place, score = F.isnotnull("side"), F.col("score")
     parent_side = F.when(F.isnotnull("area_number"), F.col("side"))
     siblings = Window.partitionBy("metric", "period", "period_start", "sr_type", is_place, parent_side)
-    leaning = F.max(score).over(siblings) + F.min(score).over(siblings)
-    return findings.withColumn("is_real", ~is_place | (leaning * score >= 0)).where("is_real").drop("is_real")
+    opposes_sibling = is_place & ((F.max(score).over(siblings) + F.min(score).over(siblings)) * score < 0)
+    same_period = Window.partitionBy("metric", "period", "period_start")
+    of_a_side = F.max(F.when(is_place & F.isnull("sr_type") & F.isnull("area_number"), F.abs(score)).otherwise(0))
+    return opposes_sibling | (_is_city() & (2 * of_a_side.over(same_period) > F.abs(score))) | F.col("is_back")
 
 
-def find_surprises(facts: DataFrame, population: DataFrame, min_factor: float = 1.25) -> DataFrame:
+def find_surprises(
+    facts: DataFrame, population: DataFrame, min_factor: float = MIN_FACTOR, min_timed: float = MIN_TIMED
+) -> DataFrame:
     """The periods in which a slice's requests or typical wait were far from what was to be expected.
 
     ``usual`` is the figure of the baseline, and ``expected`` that figure moved along with the parent's.
     ``score`` is the distance from the nearer in standard deviations. A finding is beyond chance, and also
     off from both figures by ``min_factor``, since with enough data any trifle is significant.
+
+    The test of speed assumes a normal mean, so it is made only where period and baseline both have the weight of
+    ``min_timed`` requests. A finding that another may have caused is kept, and marked ``may_be_mirror``.
     """
-    comparisons = _comparisons(_monthly_slices(facts, population))
-    tests = materialize(
-        comparisons.select(
-            *SLICE,
-            "period",
-            "period_start",
-            F.col("requests").alias("request_count"),
-            F.inline(F.array(_volume_test(), _speed_test())),
-        ).dropna(subset="score")
-    )
+    last_day = facts.agg(F.max("created_date")).first()[0] or date.today()
+    with workspace() as keep:
+        slices = _monthly_slices(_finest_cells(facts, last_day, keep), population, keep)
+        comparisons = _comparisons(_with_city_trend(slices.withColumn("has_ended", F.last_day("month") <= last_day)))
+        both_tests = F.inline(F.array(_volume_test(), _speed_test(min_timed)))
+        columns = *SLICE, "period", "period_start", F.col("requests").alias("request_count"), both_tests
+        tests = materialize(comparisons.select(*columns).dropna(subset="score"))
     is_rise = F.col("observed") >= min_factor * F.greatest("usual", "expected")
     is_fall = F.col("observed") * min_factor <= F.least("usual", "expected")
-    findings = _without_mirror_images(_beyond_chance(tests).where(is_rise | is_fall))
-    return findings.withColumn("factor", F.try_divide("observed", "expected")).orderBy(F.abs("score").desc())
+    findings = _beyond_chance(tests).where(is_rise | is_fall)
+    rated = findings.withColumns({"factor": F.try_divide("observed", "expected"), "may_be_mirror": _may_be_mirror()})
+    return rated.drop("is_back").orderBy(F.abs("score").desc())

@@ -28,11 +28,22 @@ def ordinary() -> list[Record]:
 def surprises(frame):
     population = frame(POPULATION, *({"area_number": area, "side": side} for area, side in SIDES.items()))
     columns = ["sr_type", "side", "area_number", "period", "period_start", "metric"]
-    return lambda rows: tuples(find_surprises(frame(PROCESSED, *rows), population).select(columns))
+
+    def find(rows: list[Record], with_mirrors: bool = False) -> list[tuple]:
+        found = tuples(find_surprises(frame(PROCESSED, *rows), population).select(*columns, "may_be_mirror"))
+        return [finding[:-1] for finding in found if with_mirrors or not finding[-1]]
+
+    return find
+
+
+def scale_waits(rows: list[Record], factor: float, since: date, until: date = date.max, **columns) -> None:
+    for row in rows:
+        if since <= row["created_date"] < until and all(row[name] in values for name, values in columns.items()):
+            row["completion_days"] *= factor
 
 
 def test_seasons_and_growth_are_no_surprise(ordinary, surprises):
-    assert surprises(ordinary) == []
+    assert surprises(ordinary, with_mirrors=True) == []
 
 
 def test_a_storm_is_found_in_the_side_that_it_struck_and_in_no_other_place_or_type(ordinary, surprises):
@@ -56,3 +67,38 @@ def test_a_type_that_became_slow_everywhere_leads_the_findings(ordinary, surpris
         if row["sr_type"] == "b" and row["created_date"].year == 2024:
             row["completion_days"] *= 3
     assert surprises(ordinary)[0] == ("b", None, None, "year", date(2024, 1, 1), "wait_days")
+
+
+def test_changes_among_very_long_waits_and_in_opposite_directions_are_found(ordinary, surprises):
+    scale_waits(ordinary, 300, date(2023, 1, 1), date(2024, 1, 1), sr_type="b")
+    scale_waits(ordinary, 100, date(2024, 1, 1), sr_type="b")
+    june = date(2024, 6, 1)
+    scale_waits(ordinary, 1 / 20, june, date(2024, 7, 1), sr_type="a", area_number=(3, 4))
+    scale_waits(ordinary, 20, june, date(2024, 7, 1), sr_type="a", area_number=(1, 2))
+    assert set(surprises(ordinary, with_mirrors=True)) >= {
+        ("b", None, None, "year", date(2024, 1, 1), "wait_days"),
+        ("a", "West", None, "month", june, "wait_days"),
+        ("a", "East", None, "month", june, "wait_days"),
+    }
+
+
+def test_the_whole_city_and_the_unfinished_month_are_examined(ordinary, surprises):
+    scale_waits(ordinary, 5, date(2024, 1, 1))
+    busy = [row for row in ordinary if row["created_date"] in (date(2023, 3, 15), date(2024, 12, 15))]
+    tenfold = [row | {"sr_number": f"{row['sr_number']}-{copy}"} for row in busy for copy in range(9)]
+    assert set(surprises(ordinary + tenfold)) >= {
+        (None, None, None, "month", date(2023, 3, 1), "requests"),
+        (None, None, None, "month", date(2024, 12, 1), "requests"),
+        (None, None, None, "year", date(2024, 1, 1), "wait_days"),
+    }
+
+
+@pytest.mark.parametrize("slowdown", [1, 5])
+def test_young_requests_that_are_still_open_show_a_slowdown_and_nothing_else(ordinary, surprises, slowdown):
+    scale_waits(ordinary, 5, date.min)
+    scale_waits(ordinary, slowdown, date(2024, 10, 1), sr_type="b")
+    for row in ordinary:
+        if row["completion_days"] > (date(2024, 12, 15) - row["created_date"]).days:
+            row["completion_days"] = None
+    found = surprises(ordinary)
+    assert ("b", None, None, "month", date(2024, 10, 1), "wait_days") in found if slowdown > 1 else found == []
