@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetledger.catalog import named_queries
 from streetledger.plans import upkeep
-from streetledger.plans.weekly import latest_run_date
+from streetledger.plans.weekly import IncompleteExtractError, latest_run_date
 from streetledger.quality.processed import changes_since_backup
 from streetledger.session import get_session
 from streetledger.sources.tables import LOSSLESS_CSV
@@ -39,12 +39,16 @@ def list_unused_paths(spark: SparkSession, warehouse: str) -> list[str]:
 
 
 def day(text: str) -> date:
-    """A day written as 2025-11-02, or 'latest' for that of the last weekly run that was due."""
-    return latest_run_date() if text == "latest" else date.fromisoformat(text)
+    """A day written as 2025-11-02, 'today', or 'latest' for that of the last weekly run that was due."""
+    named = {"today": date.today, "latest": latest_run_date}
+    return named[text]() if text in named else date.fromisoformat(text)
 
 
+_DAY = {"type": day, "metavar": "DAY|today|latest"}
 _OPTION_FORMS: dict[Any, dict[str, Any]] = {
-    date: {"type": day, "metavar": "DAY|latest"},
+    date: _DAY,
+    date | None: _DAY | {"default": "today"},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     Sequence[str]: {"nargs": "+"},
@@ -54,11 +58,19 @@ _HELP = {
     "output_dir": "the warehouse to store tables in; without one, nothing is kept",
     "warehouse": "the folder that was given to the jobs as --output-dir",
     "table": "the name of a stored table, such as request_history",
+    "by_header": "find the columns of each request file by its header and not by position",
+    "require_complete": "stop before any table changes if an extract lacks a page",
+    "publish": "also bring the dashboard's tables up to date",
+    "fold": "rewrite the table with one row per request; otherwise deliveries are only appended",
+    "into_history": "also back up history and replace its tail with the result",
 }
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
-    """A command's parameters after the session become arguments, and those with a default options."""
+    """A command's parameters after the session become arguments, and those with a default options.
+
+    A command runs now, so its run date doesn't default to the fixed one of the function.
+    """
     signature = inspect.signature(command)
     for parameter in list(signature.parameters.values())[1:]:
         text = _HELP.get(parameter.name, "default: %(default)s")
@@ -66,7 +78,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(parameter.name, help=text)
         else:
             flag, form = f"--{parameter.name.replace('_', '-')}", _OPTION_FORMS.get(parameter.annotation, {})
-            parser.add_argument(flag, default=parameter.default, help=text, **form)
+            default = "latest" if parameter.name == "run_date" else parameter.default
+            parser.add_argument(flag, **{"default": default, "help": text} | form)
     if signature.return_annotation is DataFrame:
         parser.add_argument("--save-to", help="write the whole result to this new folder; as CSV if it ends in .csv")
 
@@ -88,7 +101,7 @@ def run(program: str, commands: Iterable[Callable], argv: Sequence[str] | None =
     command, target = arguments.pop("command"), arguments.pop("save_to", None)
     try:
         result = command(get_session(), **arguments)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, IncompleteExtractError) as error:
         raise SystemExit(f"{program}: {error}") from error
     if not isinstance(result, DataFrame):
         print(*result, sep="\n", end="\n" if result else "")

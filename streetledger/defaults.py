@@ -2,6 +2,9 @@
 
 from datetime import date
 
+# Runs are due on Sundays at this hour, in UTC.
+RUN_HOUR = 19
+
 # The weekly extract fetches every request created on or after this day.
 START_DATE = date(2025, 1, 1)
 

@@ -21,7 +21,7 @@ from streetledger.functions.geo import METRES_PER_DEGREE_EAST, METRES_PER_DEGREE
 from streetledger.functions.ordering import hash_first
 from streetledger.operators.components import with_component
 from streetledger.operators.skew import join_spread, with_group_values
-from streetledger.sources.scratch import materialize
+from streetledger.sources.scratch import Keep, materialize, workspace
 
 _METRES_PER_DEGREE = dict(zip(PLACE, (METRES_PER_DEGREE_NORTH, METRES_PER_DEGREE_EAST)))
 
@@ -72,7 +72,7 @@ def _boxes(members: DataFrame) -> DataFrame:
         F.min(sighting).alias("earliest"),
         F.max(sighting).alias("latest"),
     )
-    return materialize(boxes.drop("key_hash"))
+    return boxes.drop("key_hash")
 
 
 def _neighbouring_cells(cells: DataFrame, reach: Reach) -> DataFrame:
@@ -98,7 +98,7 @@ def _neighbouring_cells(cells: DataFrame, reach: Reach) -> DataFrame:
     return once.withColumns({"source": F.col("a.box"), "target": F.col("b.box")})
 
 
-def _compare(pairs: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
+def _compare(pairs: DataFrame, reach: Reach, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The cells that pairs of boxes prove to be linked, and the pairs that leave it open.
 
     Box ``b`` lies in the time slot of box ``a`` or in the next, so no two of their requests are nearer
@@ -114,11 +114,11 @@ def _compare(pairs: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
     is_possible = is_in_time & (squared_metres(*map(gap, PLACE)) <= reach.metres**2)
     is_proven = squared_metres(*(latest[axis] - earliest[axis] for axis in PLACE)) <= reach.metres**2
     both = F.array(*(F.struct(*(f"{box}.{name}" for name in ("box", "size", *_HOME, *_BOUNDS))) for box in "ab"))
-    judged = materialize(pairs.where(is_possible).select(*_CELL_PAIR, F.when(~is_proven, both).alias("in_doubt")))
+    judged = keep(pairs.where(is_possible).select(*_CELL_PAIR, F.when(~is_proven, both).alias("in_doubt")))
     return judged.where(F.isnull("in_doubt")).select(_CELL_PAIR), judged.where(F.isnotnull("in_doubt"))
 
 
-def _split(members: DataFrame, undecided: DataFrame) -> DataFrame:
+def _split(members: DataFrame, undecided: DataFrame, keep: Keep) -> DataFrame:
     """The members of the boxes in doubt, each moved to the part of its box in which it lies."""
 
     def stripe(axis: str) -> Column:
@@ -126,9 +126,9 @@ def _split(members: DataFrame, undecided: DataFrame) -> DataFrame:
         number = F.least(F.floor(F.try_divide(F.col(axis) - low, high - low) * _SPLITS), F.lit(_SPLITS - 1))
         return F.when(F.col("size") > _SPLITS**2, number).otherwise(F.col(axis))
 
-    in_doubt = materialize(undecided.select(F.inline("in_doubt")).distinct())
+    in_doubt = keep(undecided.select(F.inline("in_doubt")).distinct())
     new_home = {"parent": F.col("box"), **{f"grid_{axis}": stripe(axis) for axis in PLACE}}
-    return materialize(join_spread(members, in_doubt, _HOME, by="id").withColumns(new_home).select(members.columns))
+    return keep(join_spread(members, in_doubt, _HOME, by="id").withColumns(new_home).select(members.columns))
 
 
 def _pairs_of_parts(undecided: DataFrame, parts: DataFrame) -> DataFrame:
@@ -137,13 +137,13 @@ def _pairs_of_parts(undecided: DataFrame, parts: DataFrame) -> DataFrame:
     return with_first.join(parts.alias("b"), F.col("b.parent") == second)
 
 
-def _links(members: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
+def _links(members: DataFrame, cells: DataFrame, reach: Reach, keep: Keep) -> DataFrame:
     """The pairs of cells between which some two requests are linked."""
-    proven, undecided = _compare(_neighbouring_cells(cells, reach), reach)
+    proven, undecided = _compare(_neighbouring_cells(cells, reach), reach, keep)
     links = [proven]
     while not undecided.isEmpty():
-        members = _split(members, undecided)
-        proven, still_open = _compare(_pairs_of_parts(undecided, _boxes(members)), reach)
+        members = _split(members, undecided, keep)
+        proven, still_open = _compare(_pairs_of_parts(undecided, keep(_boxes(members))), reach, keep)
         undecided = still_open.join(proven, _CELL_PAIR, "left_anti")
         links.append(proven)
     return reduce(DataFrame.union, links)
@@ -154,16 +154,19 @@ def link_incidents(requests: DataFrame, reach: Reach = Reach()) -> DataFrame:
 
     ``requests`` has one row per ``sr_number``, each with a type, a creation time and both coordinates.
     """
-    members = materialize(_in_cells(requests, reach))
-    cells = _boxes(members)
-    figures = cells.select(*_HOME, "box", "size", "least_request", "earliest.moment")
-    incidents = with_group_values(
-        materialize(with_component(figures, "box", _links(members, cells, reach))),
-        "component",
-        "box",
-        F.min("least_request").alias("incident_id"),
-        F.sum("size").alias("incident_size"),
-        from_epoch_micros(F.min("moment")).alias("incident_start"),
-    )
-    labelled = join_spread(members, incidents, _HOME, by="id")
-    return labelled.select("sr_number", "incident_id", "incident_size", "incident_start")
+    with workspace() as keep:
+        members = keep(_in_cells(requests, reach))
+        cells = keep(_boxes(members))
+        figures = cells.select(*_HOME, "box", "size", "least_request", "earliest.moment")
+        with workspace() as keep_for_links:
+            linked = with_component(figures, "box", _links(members, cells, reach, keep_for_links), keep)
+        incidents = with_group_values(
+            keep(linked),
+            "component",
+            "box",
+            F.min("least_request").alias("incident_id"),
+            F.sum("size").alias("incident_size"),
+            from_epoch_micros(F.min("moment")).alias("incident_start"),
+        )
+        labelled = join_spread(members, incidents, _HOME, by="id")
+        return materialize(labelled.select("sr_number", "incident_id", "incident_size", "incident_start"))

@@ -23,8 +23,3 @@ def issues_of(rows: DataFrame) -> DataFrame:
 def within_issues(rows: DataFrame, issues: DataFrame) -> DataFrame:
     """The rows that belong to one of the issues."""
     return join_spread(_with_issue(rows), issues, ["issue"], by="sr_number", how="left_semi").drop("issue")
-
-
-def outside_issues(rows: DataFrame, issues: DataFrame) -> DataFrame:
-    """The rows that belong to none of the issues."""
-    return join_spread(_with_issue(rows), issues, ["issue"], by="sr_number", how="left_anti").drop("issue")

@@ -10,13 +10,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from streetledger.functions.dates import elapsed_seconds, seconds_to_days
 from streetledger.functions.ordering import nulls_last
 from streetledger.operators.cleaning import stage, stage_calendar
-from streetledger.schemas import COMPLETED, OPEN, PROCESSED
+from streetledger.schemas import AGELESS, COMPLETED, OPEN, PROCESSED
 
 # The columns that identify a processed row.
 GROUP = ["latitude", "longitude", "created_date", "sr_category", "sr_subcategory", "sr_type", "status"]
 
+# All requests of a type have the same categories, so these columns alone decide who competes with whom.
+CONTEST = ["latitude", "longitude", "created_date", "sr_type", "status"]
+
 
 def derived_status(completion: Column) -> Column:
     """'Open' without a completion and 'Completed' with one. The source's status often disagrees."""
@@ -33,6 +37,18 @@ def open_days(run_date: date) -> Column:
     return F.when(F.col("status") == OPEN, F.datediff(F.lit(run_date), "created_date").cast("bigint"))
 
 
+def with_open_days(rows: DataFrame, run_date: date) -> DataFrame:
+    """Processed rows, with the age of the open ones counted to the run date."""
+    return rows.withColumn("open_days", open_days(run_date)).select(*PROCESSED)
+
+
+def as_contenders(raw: DataFrame) -> DataFrame:
+    """Raw rows with the ``CONTEST`` columns and the ``completion_days`` that processing gives them."""
+    days = seconds_to_days(elapsed_seconds(F.col("created_date"), F.col("closed_date")))
+    day = F.col("created_date").cast("date")
+    return raw.withColumns({"completion_days": days, "created_date": day, "status": derived_status(days)})
+
+
 def competing(staged: DataFrame) -> GroupedData:
     """Staged rows, grouped by the processed row for which they compete."""
     return staged.withColumn("status", derived_status(F.col("completion_days"))).groupBy(GROUP)
@@ -52,19 +68,23 @@ def _first_known(name: str) -> Column:
     return F.min(F.when(F.isnull("completion_days") & F.isnotnull(name), F.struct("sr_number", name)))[name]
 
 
-def _with_derived_dates(kept: DataFrame, run_date: date) -> DataFrame:
+def _with_closing_day(kept: DataFrame) -> DataFrame:
     closing = derived_closing_day(F.col("created_date"), F.col("completion_days"))
-    return kept.withColumns({"closed_date": closing, "open_days": open_days(run_date)}).select(*PROCESSED)
+    return kept.withColumn("closed_date", closing).select(*AGELESS)
 
 
-def collapse(staged: DataFrame, run_date: date) -> DataFrame:
-    """Keep each group's slowest request, and derive its closing day and open time.
+def keep_slowest(staged: DataFrame) -> DataFrame:
+    """Keep each group's slowest request, and derive its closing day.
 
-    Ties go to the least request number, area and address. Processed rows are valid input too, so
-    stored results can be collapsed together with new staged rows.
+    Ties go to the least request number, area and address. Results are valid input too, so earlier ones can
+    compete with later ones.
     """
-    kept = competing(staged).agg(_slowest_request().alias("kept")).select(*GROUP, "kept.*")
-    return _with_derived_dates(kept, run_date)
+    return _with_closing_day(competing(staged).agg(_slowest_request().alias("kept")).select(*GROUP, "kept.*"))
+
+
+def collapse(staged: DataFrame, run_date: date) -> DataFrame:
+    """The rows of ``keep_slowest``, with their open time on the run date."""
+    return with_open_days(keep_slowest(staged), run_date)
 
 
 def collapse_calendar(staged: DataFrame, run_date: date) -> DataFrame:
@@ -73,7 +93,7 @@ def collapse_calendar(staged: DataFrame, run_date: date) -> DataFrame:
     known = F.struct(*(_first_known(name).alias(name) for name in borrowed)).alias("known")
     kept = competing(staged).agg(_slowest_request().alias("kept"), known).select(*GROUP, "kept.*", "known")
     filled = kept.withColumns({name: F.coalesce(f"known.{name}", name) for name in borrowed})
-    return _with_derived_dates(filled, run_date)
+    return with_open_days(_with_closing_day(filled), run_date)
 
 
 def process(raw: DataFrame, categories: DataFrame, run_date: date) -> DataFrame:

@@ -4,7 +4,7 @@ One fallback address holds a tenth of all requests, and a stuck feed can repeat
 Aggregates cope by combining rows before the shuffle. Joins and windows can't, so they salt such keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +19,14 @@ MOST_SALTS = 4_096
 # less than a ten-thousandth of the rows.
 MOST_BUSY_KEYS = 10_000
 
+# Up to this many keys are looked up by a filter that reaches the scan.
+MOST_LOOKUPS = 1_000
+
 
 def over_all_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows out before costly work on each, if they come from too few files to keep all cores busy."""
+    """Deal scanned rows out before costly work on each, if they come in too few splits to keep all cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,6 +70,19 @@ def join_spread(
     return salting.spread(rows, by).join(salting.repeat(lookup), ["salt", *keys], how).drop("salt")
 
 
+def among(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows rows down to those whose key occurs among the wanted rows.
+
+    Few keys become a filter, with which the scan of a table sorted by that key skips all pages without them.
+    """
+    keys = wanted.select(key).distinct()
+    few = [value for (value,) in keys.limit(MOST_LOOKUPS + 1).collect()]
+    if len(few) <= MOST_LOOKUPS:
+        is_wanted = F.col(key).isin(few)
+        return lambda rows: rows.where(is_wanted)
+    return lambda rows: join_spread(rows, keys, [key], F.struct(rows.columns), "left_semi")
+
+
 def of_same_requests(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Narrow rows down to those whose request number, or lack of one, also occurs among the others.
 

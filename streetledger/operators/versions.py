@@ -18,14 +18,15 @@ from streetledger.schemas import RAW
 _RECENCY = ["last_modified_date", "fetched_at"]
 
 
-def _recency_and_rest(columns: Collection[str]) -> tuple[list[str], list[str]]:
+def recency_and_rest(columns: Collection[str]) -> tuple[list[str], list[str]]:
+    """The columns by which a later version wins, and those that then break ties."""
     recency = [name for name in _RECENCY if name in columns]
     return recency, [name for name in columns if name not in ("sr_number", *recency)]
 
 
 def newest_first(columns: Collection[str]) -> Column:
     """A struct of the columns besides ``sr_number`` that is least for the row that ``latest_versions`` picks."""
-    recency, rest = _recency_and_rest(columns)
+    recency, rest = recency_and_rest(columns)
     ages = (term for name in recency for term in (F.isnull(name), midnight(date.max) - F.col(name), F.col(name)))
     return F.struct(*ages, *nulls_last(rest))
 
@@ -46,7 +47,7 @@ def latest_versions(requests: DataFrame, through: str | None = None) -> DataFram
     """
     if through:
         requests = requests.drop(*list(RAW)[list(RAW).index(through) + 1 :])
-    recency, rest = _recency_and_rest(requests.columns)
+    recency, rest = recency_and_rest(requests.columns)
     of_request = Window.partitionBy(hash_first("sr_number"))
     order = of_request.orderBy(*map(F.desc_nulls_last, recency), *map(F.asc_nulls_last, rest))
     return requests.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == 1).drop("rank")

@@ -5,36 +5,51 @@ table every week. It is merged on read instead: the delivery is appended, and re
 latest row. ``fold`` makes that choice permanent, once for any number of deliveries.
 """
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetledger import schemas
+from streetledger.operators.changes import content_digest, digest_of
 from streetledger.operators.versions import as_first_delivery, latest_versions
 from streetledger.sources.warehouse import Layout, Table, Warehouse
 
 CURRENT = Layout("requests_current", schemas.UPDATES)
 
 
-def start(warehouse: Warehouse, raw: DataFrame) -> Table:
-    """Start the table with the loaded batch as its first delivery, unless it has been started."""
-    current = warehouse[CURRENT]
-    return current if current.exists() else current.replace(as_first_delivery(raw), deliveries=[], unfolded=True)
+def pending_deliveries(updates: DataFrame, applied: Mapping[str, str]) -> dict[str, str]:
+    """The time and digest of each delivery that is new, or has gained rows since it was applied; oldest first."""
+    digests = updates.groupBy("fetched_at").agg(content_digest(updates))
+    offered = digests.withColumn("fetched_at", F.col("fetched_at").cast("string")).collect()
+    return {fetched_at: digest for fetched_at, digest in sorted(offered) if applied.get(fetched_at) != digest}
 
 
-def apply_deliveries(warehouse: Warehouse, updates: DataFrame) -> list[str]:
-    """Apply each delivery not yet applied, oldest first and all or nothing. Returns their times.
+def of_deliveries(updates: DataFrame, times: Collection[str]) -> DataFrame:
+    """The rows of some deliveries."""
+    return updates.where(F.col("fetched_at").isin([F.lit(time).cast("timestamp_ntz") for time in times]))
+
 
-    A delivery is known by its ``fetched_at``, so it must have landed whole.
+def start(warehouse: Warehouse, raw: DataFrame) -> Table:
+    """Start the table with the loaded batch as its first delivery, unless it was started from this very batch.
+
+    A batch is a full extract, so a new one supersedes the old one, and the deliveries are applied to it anew.
     """
+    current, batch = warehouse[CURRENT], digest_of(raw)
+    if current.note("batch") == batch:
+        return current
+    return current.replace(as_first_delivery(raw), batch=batch, deliveries={}, unfolded=True)
+
+
+def apply_deliveries(warehouse: Warehouse, updates: DataFrame) -> list[str]:
+    """Apply each of the ``pending_deliveries``, all or nothing. Returns their times."""
     current = warehouse[CURRENT]
-    applied = current.note("deliveries", [])
-    offered = updates.select("fetched_at").distinct().select(F.col("fetched_at").cast("string")).collect()
-    pending = sorted({row.fetched_at for row in offered} - set(applied))
-    for fetched_at in pending:
-        delivery = updates.where(F.col("fetched_at") == F.lit(fetched_at).cast("timestamp_ntz"))
-        applied = [*applied, fetched_at]
-        current.append(delivery, deliveries=applied, unfolded=True)
-    return pending
+    batch, applied = current.note("batch"), current.note("deliveries", {})
+    pending = pending_deliveries(updates, applied)
+    for fetched_at, digest in pending.items():
+        applied[fetched_at] = digest
+        current.append(of_deliveries(updates, [fetched_at]), batch=batch, deliveries=applied, unfolded=True)
+    return list(pending)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
@@ -48,4 +63,4 @@ def fold(warehouse: Warehouse) -> Table:
     current = warehouse[CURRENT]
     if not current.note("unfolded"):
         return current
-    return current.replace(read(warehouse), deliveries=current.note("deliveries"))
+    return current.replace(read(warehouse), batch=current.note("batch"), deliveries=current.note("deliveries"))

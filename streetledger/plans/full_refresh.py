@@ -30,8 +30,8 @@ def refresh_areas(warehouse: Warehouse, areas: DataFrame, population: DataFrame)
 
 def refresh_requests(warehouse: Warehouse, raw: DataFrame, categories: DataFrame, run_date: date) -> Table:
     """Replace the date table and the whole processed table, backing that up if there is one."""
-    processed, change = warehouse[tables.PROCESSED], f"full refresh {run_date}"
+    processed = warehouse[tables.PROCESSED]
     if processed.exists():
-        upkeep.back_up(warehouse, change)
+        upkeep.back_up(warehouse, f"full refresh {run_date}")
     refresh_dates(warehouse, raw)
-    return processed.replace(processing.process_calendar(raw, categories, run_date), change=change)
+    return processed.replace(processing.process_calendar(raw, categories, run_date))

@@ -1,65 +1,66 @@
-"""Bringing the processed table up to date from changed requests alone.
+"""Keeping the processed batch up to date from changed requests alone.
 
-Processing drops all but the best request of a group, and a change can bring a dropped one back. So the
-job keeps the requests behind the processed table: those of the batch, which are written once, and those
-that have changed since, which take precedence.
+Processing drops all but the best request of a group, and a change can bring a dropped one back. So the job
+keeps the current requests beside their processed rows. Both tables are written once for a batch. After that a
+merge appends only the rows that come and go, and a reader counts the open days.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from streetledger import schemas
-from streetledger.operators.issues import issues_of, outside_issues, within_issues
-from streetledger.operators.joins import broadcast_if_small
-from streetledger.operators.processing import open_days, process
+from streetledger.operators.changes import SIGN, changes_between, digest_of, insertions, net, signed
+from streetledger.operators.cleaning import stage
+from streetledger.operators.issues import issues_of, within_issues
+from streetledger.operators.processing import keep_slowest, with_open_days
+from streetledger.operators.skew import among
 from streetledger.operators.versions import as_first_delivery, latest_versions
-from streetledger.plans import upkeep
-from streetledger.sources import tables
-from streetledger.sources.scratch import materialize
-from streetledger.sources.warehouse import Layout, Table, Warehouse, months_of
+from streetledger.plans.current_state import of_deliveries, pending_deliveries
+from streetledger.sources.scratch import workspace
+from streetledger.sources.warehouse import Layout, Warehouse, months_of
 
-BATCH_REQUESTS = Layout("requests_of_batch", schemas.UPDATES)
-CHANGED_REQUESTS = Layout("requests_changed_since_batch", schemas.UPDATES)
+REQUESTS = Layout("merged_requests", signed(schemas.UPDATES), month_of="created_date", fold=net)
+PROCESSED = Layout("merged_processed", signed(schemas.AGELESS), month_of="created_date", fold=net)
 
+# The changes of more merges than this are compacted.
+_MOST_APPENDS = 8
 
-def start(warehouse: Warehouse, raw: DataFrame, categories: DataFrame, run_date: date) -> Table:
-    """Replace the tail of the processed table from the batch's current rows, and forget earlier updates."""
-    requests = warehouse[BATCH_REQUESTS].replace(latest_versions(as_first_delivery(raw))).read()
-    processed = upkeep.replace_tail(warehouse, process(requests, categories, run_date))
-    warehouse[CHANGED_REQUESTS].replace(requests.limit(0))
-    return processed
 
+def start(warehouse: Warehouse, raw: DataFrame, categories: DataFrame) -> None:
+    """Build both tables from the batch alone, unless they stem from this very batch and catalogue."""
+    requests, processed = warehouse[REQUESTS], warehouse[PROCESSED]
+    batch = f"{digest_of(raw)} {digest_of(categories)}"
+    if not batch == requests.note("batch") == processed.note("batch"):
+        requests.replace(insertions(latest_versions(as_first_delivery(raw))), batch=batch, deliveries={})
+        processed.replace(insertions(keep_slowest(stage(requests.read(), categories))), batch=batch)
 
-def is_started(warehouse: Warehouse) -> bool:
-    """Whether ``start`` has run to its end in this warehouse."""
-    return warehouse[CHANGED_REQUESTS].exists()
 
+def merge_updates(warehouse: Warehouse, updates: DataFrame, categories: DataFrame) -> None:
+    """Decide anew only the issues that pending deliveries touch, and publish the outcome in one step.
 
-def _by_number(requests: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    return requests.join(broadcast_if_small(others.select("sr_number")), "sr_number", how)
-
-
-def merge_updates(warehouse: Warehouse, updates: DataFrame, categories: DataFrame, run_date: date) -> Table:
-    """Process again only the issues that updates touch, and publish the outcome in one step.
-
-    A changed request leaves one issue and joins the same or another. Both are decided anew among all
-    their current requests, so the next best takes the place of one that went. The changed requests are
-    stored last: a job that stopped before that finds the same issues when it is repeated.
+    A changed request leaves one issue and joins the same or another. Both are decided among all their current
+    requests, so the next best takes the place of one that went. The requests are stored last: a job that stopped
+    before that finds the same issues when it is repeated.
     """
-    processed, changed = warehouse[tables.PROCESSED], warehouse[CHANGED_REQUESTS]
-    changed_earlier = changed.read()
-    known = _by_number(warehouse[BATCH_REQUESTS].read(), changed_earlier, "left_anti").union(changed_earlier)
-    numbers = materialize(updates.select("sr_number").distinct())
-    before = materialize(_by_number(known, numbers, "left_semi"))
-    after = materialize(latest_versions(before.unionByName(updates)))
-    touched = before.union(after)
-    issues = materialize(issues_of(touched))
+    requests, processed = warehouse[REQUESTS].compact(_MOST_APPENDS), warehouse[PROCESSED].compact(_MOST_APPENDS)
+    batch, applied = requests.note("batch"), requests.note("deliveries", {})
+    if not (pending := pending_deliveries(updates, applied)):
+        return
+    arrived = of_deliveries(updates, pending)
+    with workspace() as keep:
+        numbers = keep(arrived.select("sr_number").distinct())
+        before = keep(requests.read(narrow=among(numbers, "sr_number")).drop(SIGN))
+        touched = before.unionByName(arrived)
+        moves, issues = keep(changes_between(before, latest_versions(touched))), keep(issues_of(touched))
+        months, of_issues = months_of(touched), partial(within_issues, issues=issues)
+        rivals = net(requests.read(months, of_issues).unionByName(moves))
+        decided = keep_slowest(stage(rivals, categories))
+        processed.append(changes_between(processed.read(months, of_issues), decided), batch=batch)
+        requests.append(moves, batch=batch, deliveries=applied | pending)
+
 
-    rivals = _by_number(within_issues(known, issues), numbers, "left_anti")
-    decided = process(rivals.unionByName(after), categories, run_date)
-    months = months_of(touched) | upkeep.months_with_stale_ages(processed, run_date)
-    untouched = outside_issues(processed.read(months), issues).withColumn("open_days", open_days(run_date))
-    processed.replace_months(months, untouched.unionByName(decided))
-    changed.replace(_by_number(changed_earlier, numbers, "left_anti").union(after))
-    return processed
+def read(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """The processed rows after the last merge, with the open ones aged to the run date."""
+    return with_open_days(warehouse[PROCESSED].read(), run_date)

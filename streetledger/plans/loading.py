@@ -1,18 +1,26 @@
-"""Loading landed pages and CSV files. Each load replaces its table and sets bad input aside."""
+"""Loading landed pages and CSV files. Each load parses its input once, replaces its table and sets bad input aside."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from streetledger.sources import csv_lines, tables
-from streetledger.sources.pages import page_requests, unreadable_pages
+from streetledger.session import side_by_side
+from streetledger.sources import csv_lines, headers, tables
+from streetledger.sources.pages import page_requests, parse_pages, unreadable_pages
+from streetledger.sources.scratch import materialized
 from streetledger.sources.warehouse import Layout, Table, Warehouse
 
 
 def extract_batch(warehouse: Warehouse, pages: DataFrame, start_date: date) -> Table:
     """Write the requests of all readable pages as the CSV batch, and quarantine the other pages."""
-    warehouse[tables.REJECTED_PAGES].replace(unreadable_pages(pages))
-    return warehouse[tables.BATCH_CSV].replace(page_requests(pages, start_date))
+    with materialized(parse_pages(pages, start_date)) as parsed:
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse[tables.REJECTED_PAGES].replace(unreadable_pages(parsed)),
+            lambda: warehouse[tables.BATCH_CSV].replace(page_requests(parsed)),
+        )
+    return warehouse[tables.BATCH_CSV]
 
 
 def load_batch(warehouse: Warehouse) -> Table:
@@ -21,13 +29,25 @@ def load_batch(warehouse: Warehouse) -> Table:
 
 
 def _load(warehouse: Warehouse, checked: DataFrame, target: Layout, quarantine: Layout) -> Table:
-    warehouse[quarantine].replace(csv_lines.rejected(checked))
-    return warehouse[target].replace(csv_lines.accepted(checked))
-
-
-def load_requests(warehouse: Warehouse, lines: DataFrame) -> Table:
-    """Load the lines of landed request files into the raw table."""
-    return _load(warehouse, csv_lines.check_request_lines(lines), tables.RAW, tables.REJECTED_REQUEST_LINES)
+    with materialized(checked.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))) as parsed:
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse[quarantine].replace(csv_lines.rejected(parsed)),
+            lambda: warehouse[target].replace(csv_lines.accepted(parsed)),
+        )
+    return warehouse[target]
+
+
+def load_requests(
+    warehouse: Warehouse, lines: DataFrame, by_header: bool = False, target: Layout = tables.RAW
+) -> Table:
+    """Load the lines of landed request files, by position or by each file's header, which is then recorded."""
+    if by_header:
+        files = warehouse[tables.REQUEST_FILES].replace(headers.describe_files(lines))
+        checked = headers.check_lines_by_header(lines, files.read())
+    else:
+        checked = csv_lines.check_request_lines(lines)
+    return _load(warehouse, checked, target, tables.REJECTED_REQUEST_LINES)
 
 
 def load_categories(warehouse: Warehouse, lookup_lines: DataFrame) -> Table:

@@ -1,12 +1,19 @@
-"""What the dashboard reads: the star schema under display names, and the monthly summary."""
+"""What the dashboard reads: the star schema under display names, the category bridge and the monthly summary."""
+
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streetledger import schemas
 from streetledger.functions.dates import month_start
+from streetledger.functions.ordering import hash_first, nulls_last
 from streetledger.operators import dimensions
 from streetledger.operators.counting import request_stats
 from streetledger.operators.joins import with_side
+from streetledger.operators.skew import join_spread, with_group_values
+from streetledger.session import side_by_side
 from streetledger.sources import tables
 from streetledger.sources.warehouse import Layout, Table, Warehouse
 
@@ -48,6 +55,15 @@ STAR_FACTS = Layout("star_requests", _displayed(schemas.PROCESSED), month_of="Cr
 STAR_DATES = Layout("star_dates", _displayed(schemas.DATE_DIMENSION))
 STAR_AREAS = Layout("star_areas", _displayed(schemas.AREA_DIMENSION))
 
+_PAIR = schemas.pick(schemas.PROCESSED, "sr_category", "sr_subcategory")
+
+UNIQUE_REQUESTS = Layout(
+    "unique_requests", {name: kind for name, kind in schemas.PROCESSED.items() if name not in _PAIR}
+)
+CATEGORY_BRIDGE = Layout(
+    "category_bridge", {"sr_number": "string", **_PAIR, "pair_count": "bigint", "weight": "double"}
+)
+
 MONTHLY_SUMMARY = Layout(
     "monthly_summary",
     {
@@ -62,15 +78,57 @@ MONTHLY_SUMMARY = Layout(
 )
 
 
+def _publish(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> None:
+    warehouse[layout].replace(rows.withColumnsRenamed(DISPLAY_NAMES))
+
+
+def _publish_days(warehouse: Warehouse, *days: date | None) -> None:
+    """Publish the calendar that spans the days."""
+    known = list(filter(None, days))
+    ends = {"first_day": min(known, default=None), "last_day": max(known, default=None)}
+    span = warehouse.spark.range(1, numPartitions=1).withColumns({end: F.lit(ends[end]).cast("date") for end in ends})
+    _publish(warehouse, STAR_DATES, dimensions.calendar(span))
+
+
+def _switch_star(
+    warehouse: Warehouse, publish_facts: Callable[[], object], days: Sequence[date | None], areas: DataFrame
+) -> None:
+    """While the facts change, the calendar spans the old and the new days, so no fact is ever without its day."""
+    old_days = warehouse[STAR_DATES].read().agg(F.min("Date"), F.max("Date")).first()
+    side_by_side(
+        warehouse.spark,
+        lambda: _publish_days(warehouse, *old_days, *days),
+        lambda: _publish(warehouse, STAR_AREAS, areas),
+    )
+    publish_facts()
+    if any(old_days):
+        _publish_days(warehouse, *days)
+
+
 def publish_star(warehouse: Warehouse, facts: DataFrame, areas: DataFrame, population: DataFrame) -> None:
-    """Replace the published date, area and fact tables, in that order."""
-    published = [
-        (STAR_DATES, dimensions.calendar(dimensions.creation_span(facts))),
-        (STAR_AREAS, dimensions.area_dimension(areas, population)),
-        (STAR_FACTS, facts),
-    ]
-    for layout, rows in published:
-        warehouse[layout].replace(rows.withColumnsRenamed(DISPLAY_NAMES))
+    """Replace the published date, area and fact tables."""
+    days, area_rows = dimensions.creation_span(facts).first(), dimensions.area_dimension(areas, population)
+    _switch_star(warehouse, lambda: _publish(warehouse, STAR_FACTS, facts), days, area_rows)
+
+
+def update_star(warehouse: Warehouse) -> None:
+    """Republish the months of the processed table that have changed, and rebuild both dimensions.
+
+    The calendar reaches to the loaded batch's last day. An area that is listed twice goes by its least name.
+    """
+    processed = warehouse[tables.PROCESSED]
+    days = dimensions.creation_span(processed.read()).first()
+    if any(days):
+        days = *days, max(days.last_day, dimensions.creation_span(warehouse[tables.RAW].read()).first()[1] or date.min)
+    names = warehouse[tables.AREAS].read().groupBy("area_numbe").agg(F.min("community").alias("community"))
+    areas = dimensions.area_dimension(names, warehouse[tables.POPULATION].read())
+    _switch_star(warehouse, lambda: warehouse[STAR_FACTS].follow(processed), days, areas)
+
+
+def start_star(warehouse: Warehouse) -> None:
+    """Publish the processed table as it stands, unless facts have been published before."""
+    if not warehouse[STAR_FACTS].exists():
+        update_star(warehouse)
 
 
 def read_star(warehouse: Warehouse) -> DataFrame:
@@ -82,6 +140,30 @@ def read_star(warehouse: Warehouse) -> DataFrame:
     return dimensions.star_view(facts, dates, areas)
 
 
+def publish_bridge(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Replace the table of each request's slowest row, and the bridge that shares it out among its categories.
+
+    A request's weights add up to 1, so totals by category agree with totals of unique requests.
+    """
+    days = F.col("completion_days")
+    slowest = F.min(F.struct(days.isNull(), -days, *nulls_last(UNIQUE_REQUESTS.schema)))
+    requests = facts.groupBy(hash_first("sr_number")).agg(slowest.alias("slowest")).select("slowest.*")
+    pairs = facts.select("sr_number", *_PAIR).distinct()
+    counted = with_group_values(pairs, "sr_number", "sr_subcategory", F.count("*").alias("pair_count"))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse[UNIQUE_REQUESTS].replace(requests),
+        lambda: warehouse[CATEGORY_BRIDGE].replace(counted.withColumn("weight", 1 / F.col("pair_count"))),
+    )
+
+
+def read_bridge(warehouse: Warehouse) -> DataFrame:
+    """Each row of the published bridge, with its request."""
+    bridge, requests = warehouse[CATEGORY_BRIDGE].read(), warehouse[UNIQUE_REQUESTS].read()
+    joined = join_spread(bridge, requests, ["sr_number"], by="sr_subcategory")
+    return joined.select(*schemas.PROCESSED, "pair_count", "weight")
+
+
 def summarise_months(facts: DataFrame, population: DataFrame) -> DataFrame:
     """Requests and completion time per month, side and type."""
     by_month = with_side(facts, population).withColumn("month_start", month_start("created_date"))

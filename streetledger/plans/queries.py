@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streetledger.defaults import LAST_DELIVERY_DATE, NEW_YEAR_RUN_DATE, RUN_DATE, START_DATE
 from streetledger.operators import cleaning, dimensions, periods, processing
-from streetledger.plans import current_state, full_refresh, incremental, loading, publishing, upkeep, weekly
+from streetledger.plans import current_state, full_refresh, gate, incremental, loading, publishing, upkeep, weekly
 from streetledger.sources import csv_lines, tables
 from streetledger.sources.inputs import Inputs
 from streetledger.sources.warehouse import Warehouse
@@ -30,9 +30,17 @@ def extract_pages_to_csv(
     return loading.extract_batch(Warehouse(spark, output_dir), Inputs(spark, data_dir).pages, start_date).read()
 
 
-def load_request_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_request_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_header: bool = False
+) -> DataFrame:
     """Load the landed request files into the typed raw table, setting bad lines aside."""
-    return loading.load_requests(Warehouse(spark, output_dir), Inputs(spark, data_dir).request_lines).read()
+    return loading.load_requests(Warehouse(spark, output_dir), Inputs(spark, data_dir).request_lines, by_header).read()
+
+
+def ingest_files_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load request files with reordered, added or missing columns into one table that records each row's source."""
+    warehouse, lines = Warehouse(spark, output_dir), Inputs(spark, data_dir).request_lines
+    return loading.load_requests(warehouse, lines, by_header=True, target=tables.SOURCED_REQUESTS).read()
 
 
 def quarantine_csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,21 +108,45 @@ def weekly_refresh(
     output_dir: str | None = None,
     start_date: date = START_DATE,
     run_date: date = RUN_DATE,
+    require_complete: bool = False,
+    publish: bool = False,
 ) -> DataFrame:
     """Do the whole weekly run, from landed pages and lookup files to the updated processed table."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = _with_history(inputs, output_dir)
-    run = weekly.from_pages(warehouse, inputs.pages, inputs.lookup_lines, inputs.population, start_date, run_date)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    run = weekly.from_pages(warehouse, inputs, inputs.pages, start_date, run_date, require_complete, publish)
     return run.run().read()
 
 
 def weekly_refresh_from_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    by_header: bool = False,
+    publish: bool = False,
 ) -> DataFrame:
-    """Do the weekly run for a batch that landed as CSV files, or go on with one that was stopped."""
-    inputs = Inputs(spark, data_dir)
-    run = weekly.from_csv(_with_history(inputs, output_dir), inputs.request_lines, inputs.categories, run_date)
-    return run.run().read()
+    """Do the whole weekly run for a batch that landed as CSV files, or go on with one that was stopped."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    return weekly.from_csv(warehouse, inputs, run_date, by_header, publish).run().read()
+
+
+def refresh_dashboard_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = RUN_DATE
+) -> DataFrame:
+    """Go from landed CSV files to current dashboard tables, republishing only the months that change.
+
+    With None for a run date, open days count to today.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    weekly.from_csv(warehouse, Inputs(spark, data_dir), run_date or date.today(), publish=True).run()
+    return publishing.read_star(warehouse)
+
+
+def gate_weekly_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_date: date = START_DATE
+) -> DataFrame:
+    """Publish the landed weekly runs whose extracts are complete, stop the others, and keep a ledger of both."""
+    return gate.work_through_runs(Warehouse(spark, output_dir), Inputs(spark, data_dir), start_date).read()
 
 
 def resume_weekly_refresh(
@@ -125,13 +157,12 @@ def resume_weekly_refresh(
     The first stop is after staging. The second is at the worst moment, when the processed table has
     been replaced but that step is not yet recorded. Each restart knows only what is in storage.
     """
-    inputs = Inputs(spark, data_dir)
-    warehouse = _with_history(inputs, output_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
 
     def restart() -> weekly.WeeklyRun:
-        return weekly.from_csv(Warehouse(spark, warehouse.path), inputs.request_lines, inputs.categories, run_date)
+        return weekly.from_csv_and_catalogue(Warehouse(spark, warehouse.path), inputs, run_date)
 
-    restart().run(until="stage")
+    restart().run(until="back_up_and_stage")
     second_attempt = restart()
     second_attempt.run(until="process")
     second_attempt.steps["replace_tail"]()
@@ -180,22 +211,32 @@ def recategorize_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return upkeep.recategorize(warehouse, loading.load_categories(warehouse, inputs.lookup_lines).read()).read()
 
 
-def upsert_request_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_request_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fold: bool = True
+) -> DataFrame:
     """Merge the weekly deliveries into the table of each request's current state."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     current_state.start(warehouse, inputs.raw)
     current_state.apply_deliveries(warehouse, inputs.updates)
-    return current_state.fold(warehouse).read()
+    if fold:
+        current_state.fold(warehouse)
+    return current_state.read(warehouse)
 
 
 def merge_updates_into_processed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LAST_DELIVERY_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = LAST_DELIVERY_DATE,
+    into_history: bool = False,
 ) -> DataFrame:
-    """Build the processed table from the batch once, then update it from the changed requests alone."""
+    """Process the batch once, then update its processed rows from the changed requests alone."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    if not incremental.is_started(warehouse):
-        incremental.start(warehouse, inputs.raw, inputs.categories, run_date)
-    return incremental.merge_updates(warehouse, inputs.updates, inputs.categories, run_date).read()
+    incremental.start(warehouse, inputs.raw, inputs.categories)
+    incremental.merge_updates(warehouse, inputs.updates, inputs.categories)
+    if into_history:
+        weekly.merge_batch(_with_history(inputs, warehouse.path), incremental.read(warehouse, run_date), run_date)
+    return incremental.read(warehouse, run_date)
 
 
 def build_request_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -211,6 +252,13 @@ def publish_star_schema(spark: SparkSession, data_dir: str, output_dir: str | No
     return publishing.read_star(warehouse)
 
 
+def build_category_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split history into one fact per request and a weighted bridge to its categories, and return their join."""
+    warehouse = Warehouse(spark, output_dir)
+    publishing.publish_bridge(warehouse, Inputs(spark, data_dir).history)
+    return publishing.read_bridge(warehouse)
+
+
 def maintain_monthly_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.operators import history
+from streetledger.operators.changes import digest_of
 from streetledger.operators.processing import open_days
 from streetledger.schemas import CATEGORIES
 from streetledger.sources import tables
@@ -21,13 +22,13 @@ def adopt_history(warehouse: Warehouse, rows: DataFrame) -> Table:
 def back_up(warehouse: Warehouse, before_change: str | None = None) -> Table:
     """Copy the processed table to the backup. The older backup stands until the new one is whole.
 
-    A job names the change that it is about to make. If the table already carries that change, the job
-    is being repeated, and the backup from before its first attempt is kept.
+    A job names the change that it is about to make, and that name is stored with the backup's rows. If the
+    backup already carries it, the job is being repeated, and the backup from before its first attempt is kept.
     """
-    processed, backup = warehouse[tables.PROCESSED], warehouse[tables.BACKUP]
-    if before_change is not None and processed.note("change") == before_change:
+    backup = warehouse[tables.BACKUP]
+    if before_change is not None and backup.note("before_change") == before_change:
         return backup
-    return backup.follow(processed)
+    return backup.follow(warehouse[tables.PROCESSED], before_change=before_change)
 
 
 def restore(warehouse: Warehouse) -> Table:
@@ -39,27 +40,25 @@ def restore(warehouse: Warehouse) -> Table:
     return processed.copy_months(changed, backup.read(changed))
 
 
-def replace_tail(warehouse: Warehouse, recent: DataFrame, change: str | None = None) -> Table:
-    """Replace all history from the batch's first day on with the batch. An empty batch changes nothing."""
+def replace_tail(warehouse: Warehouse, recent: DataFrame, is_sorted: bool = False) -> Table:
+    """Replace all history from the batch's first day on with the batch. An empty batch changes nothing.
+
+    A batch that is read from a table in order of creation ``is_sorted``, and is copied without a shuffle.
+    """
     processed = warehouse[tables.PROCESSED]
     cutoff = history.first_day(recent)
     if cutoff is None:
         return processed
     first_month = cutoff.replace(day=1)
     tail = {month for month in processed.months() if month >= first_month}
-    earlier_that_month = processed.read({first_month}).where(history.is_before(cutoff))
-    return processed.replace_months(tail, earlier_that_month.unionByName(recent), change=change)
-
-
-def months_with_stale_ages(processed: Table, run_date: date) -> set[date]:
-    """The months in which some row's ``open_days`` is not what it should be on the run date."""
-    return months_of(processed.read().where(~F.col("open_days").eqNullSafe(open_days(run_date))))
+    rows = processed.read({first_month}).where(history.is_before(cutoff)).unionByName(recent)
+    return processed.copy_months(tail, rows) if is_sorted else processed.replace_months(tail, rows)
 
 
 def refresh_open_days(warehouse: Warehouse, run_date: date) -> Table:
     """Count the age of every open row up to the run date; the weekly run does so only for its batch."""
     processed = warehouse[tables.PROCESSED]
-    stale = months_with_stale_ages(processed, run_date)
+    stale = months_of(processed.read().where(~F.col("open_days").eqNullSafe(open_days(run_date))))
     if not stale:
         return processed
     return processed.copy_months(stale, processed.read(stale).withColumn("open_days", open_days(run_date)))
@@ -68,13 +67,12 @@ def refresh_open_days(warehouse: Warehouse, run_date: date) -> Table:
 def expire(warehouse: Warehouse, run_date: date, full_years: int = 2) -> Table:
     """Back up, then keep only the rows created in the last full years or this year up to the run date."""
     start = date(run_date.year - full_years, 1, 1)
-    change = f"keep {start} to {run_date}"
-    back_up(warehouse, change)
+    back_up(warehouse, f"keep {start} to {run_date}")
     processed = warehouse[tables.PROCESSED]
     last_month = run_date.replace(day=1)
     not_wholly_inside = {month for month in processed.months() if not start <= month < last_month}
     rest = processed.read({last_month}).where(F.col("created_date") <= run_date)
-    return processed.copy_months(not_wholly_inside, rest, change=change)
+    return processed.copy_months(not_wholly_inside, rest)
 
 
 def recategorize(warehouse: Warehouse, categories: DataFrame) -> Table:
@@ -82,10 +80,8 @@ def recategorize(warehouse: Warehouse, categories: DataFrame) -> Table:
 
     Rows of types that it no longer lists move to the delisted table, which keeps earlier such rows.
     """
-    fingerprint = categories.select(*CATEGORIES).distinct().agg(F.bit_xor(F.xxhash64("*"))).collect()[0][0]
-    change = f"catalogue {fingerprint}"
-    back_up(warehouse, change)
+    back_up(warehouse, f"catalogue {digest_of(categories.select(*CATEGORIES).distinct())}")
     processed, delisted = warehouse[tables.PROCESSED], warehouse[tables.DELISTED]
     rows = processed.read()
     delisted.replace(delisted.read().unionByName(history.of_unlisted_types(rows, categories)).distinct())
-    return processed.replace(history.recategorize(rows, categories), change=change)
+    return processed.replace(history.recategorize(rows, categories))

@@ -1,26 +1,33 @@
 """The weekly run: load what has landed, back up, stage, process and replace the tail of history.
 
 The run notes each finished step in the warehouse, so a stopped run goes on at the first unfinished
-one. Every step can also be repeated safely, and the processed table changes only in the last.
+one. Every step can also be repeated safely, and the processed table changes only after all that can fail on bad
+input. The independent jobs of a step run side by side.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
+from streetledger.defaults import RUN_HOUR
 from streetledger.operators import cleaning, dimensions, processing
-from streetledger.plans import loading, upkeep
+from streetledger.plans import loading, publishing, upkeep
+from streetledger.quality.landing import incomplete_extracts
+from streetledger.session import side_by_side
 from streetledger.sources import tables
 from streetledger.sources.files import Folder
+from streetledger.sources.inputs import Inputs
+from streetledger.sources.scratch import workspace
 from streetledger.sources.warehouse import Table, Warehouse
 
-# Runs are due on Sundays at this hour, in UTC.
-RUN_HOUR = 19
+Job = Callable[[], object]
 
-Steps = dict[str, Callable[[], Table]]
+
+class IncompleteExtractError(ValueError):
+    """Pages are missing, so replacing the tail of history would drop their requests."""
 
 
 def latest_run_date(now: datetime | None = None) -> date:
@@ -35,7 +42,7 @@ class WeeklyRun:
 
     warehouse: Warehouse
     run_date: date
-    steps: Steps
+    steps: dict[str, Job]
 
     def pending(self) -> list[str]:
         """The steps still to do. Once a run is complete, running it again starts from the first."""
@@ -81,9 +88,9 @@ def write_staged(warehouse: Warehouse) -> Table:
     return warehouse[tables.STAGED].replace(staged)
 
 
-def write_recent(warehouse: Warehouse, run_date: date) -> Table:
-    """Write the recent table from the staged one."""
-    return warehouse[tables.RECENT].replace(processing.collapse(warehouse[tables.STAGED].read(), run_date))
+def store_recent(warehouse: Warehouse, recent: DataFrame) -> Table:
+    """Write the recent table. This is the one sort of the batch, whose order history then takes over."""
+    return warehouse[tables.RECENT].replace(recent)
 
 
 def _change_name(run_date: date) -> str:
@@ -92,53 +99,102 @@ def _change_name(run_date: date) -> str:
 
 def merge_batch(warehouse: Warehouse, recent: DataFrame, run_date: date) -> Table:
     """The two steps of a run that concern history, on their own: back it up and replace its tail."""
-    upkeep.back_up(warehouse, _change_name(run_date))
-    return upkeep.replace_tail(warehouse, recent, _change_name(run_date))
+    side_by_side(
+        warehouse.spark,
+        lambda: upkeep.back_up(warehouse, _change_name(run_date)),
+        lambda: store_recent(warehouse, recent),
+    )
+    return _replace_tail(warehouse)
+
+
+def _replace_tail(warehouse: Warehouse) -> Table:
+    return upkeep.replace_tail(warehouse, warehouse[tables.RECENT].read(), is_sorted=True)
+
 
+def _refuse_incomplete(pages: DataFrame) -> None:
+    with workspace() as keep:
+        some = [row.extract_id for row in incomplete_extracts(pages, keep).orderBy("extract_id").take(10)]
+    if some:
+        raise IncompleteExtractError(f"Extracts lack pages, among them {some}.")
 
-def _weekly_run(warehouse: Warehouse, run_date: date | None, loads: Steps, side_tables: Steps) -> WeeklyRun:
-    run_date = run_date or latest_run_date()
-    change = _change_name(run_date)
+
+def _weekly_run(
+    warehouse: Warehouse,
+    inputs: Inputs,
+    run_date: date,
+    loads: Sequence[Job],
+    with_dimensions: bool = True,
+    publish: bool = False,
+) -> WeeklyRun:
+    def back_up() -> None:
+        upkeep.back_up(warehouse, _change_name(run_date))
+        if with_dimensions:
+            write_date_dimension(warehouse)
+
+    preparations = [back_up, lambda: write_staged(warehouse)]
+    if with_dimensions:
+        preparations.append(lambda: write_area_dimension(warehouse))
+    if publish:
+        preparations.append(lambda: publishing.start_star(warehouse))
+    spark = warehouse.spark
     steps = {
-        **loads,
-        "back_up": lambda: upkeep.back_up(warehouse, change),
-        **side_tables,
-        "stage": lambda: write_staged(warehouse),
-        "process": lambda: write_recent(warehouse, run_date),
-        "replace_tail": lambda: upkeep.replace_tail(warehouse, warehouse[tables.RECENT].read(), change),
+        "load": lambda: side_by_side(spark, *loads, lambda: upkeep.adopt_history(warehouse, inputs.history_if_any)),
+        "back_up_and_stage": lambda: side_by_side(spark, *preparations),
+        "process": lambda: store_recent(warehouse, processing.collapse(warehouse[tables.STAGED].read(), run_date)),
+        "replace_tail": lambda: _replace_tail(warehouse),
     }
+    if publish:
+        steps["publish"] = lambda: publishing.update_star(warehouse)
     return WeeklyRun(warehouse, run_date, steps)
 
 
+def _lookup_loads(warehouse: Warehouse, inputs: Inputs) -> list[Job]:
+    lines, population = inputs.lookup_lines, inputs.population
+    return [
+        lambda: loading.load_areas(warehouse, lines),
+        lambda: loading.load_categories(warehouse, lines),
+        lambda: warehouse[tables.POPULATION].replace(population),
+    ]
+
+
 def from_pages(
     warehouse: Warehouse,
+    inputs: Inputs,
     pages: DataFrame,
-    lookup_lines: DataFrame,
-    population: DataFrame,
     start_date: date,
     run_date: date | None = None,
+    require_complete: bool = False,
+    publish: bool = False,
 ) -> WeeklyRun:
-    """The whole run, from landed pages and the hand-kept files. The run date defaults to the latest."""
-    loads = {
-        "extract": lambda: loading.extract_batch(warehouse, pages, start_date),
-        "load_batch": lambda: loading.load_batch(warehouse),
-        "load_areas": lambda: loading.load_areas(warehouse, lookup_lines),
-        "load_categories": lambda: loading.load_categories(warehouse, lookup_lines),
-        "load_population": lambda: warehouse[tables.POPULATION].replace(population),
-    }
-    side_tables = {
-        "date_dimension": lambda: write_date_dimension(warehouse),
-        "area_dimension": lambda: write_area_dimension(warehouse),
-    }
-    return _weekly_run(warehouse, run_date, loads, side_tables)
+    """The whole run, from landed pages and the hand-kept files of the inputs. The run date defaults to the latest.
+
+    With ``require_complete``, an extract that lacks a page raises ``IncompleteExtractError`` before any table
+    changes. With ``publish``, the run also keeps the dashboard's tables current.
+    """
+    if require_complete:
+        _refuse_incomplete(pages)
+
+    def load_batch() -> None:
+        loading.extract_batch(warehouse, pages, start_date)
+        loading.load_batch(warehouse)
+
+    loads = [load_batch, *_lookup_loads(warehouse, inputs)]
+    return _weekly_run(warehouse, inputs, run_date or latest_run_date(), loads, publish=publish)
 
 
 def from_csv(
-    warehouse: Warehouse, request_lines: DataFrame, categories: DataFrame, run_date: date | None = None
+    warehouse: Warehouse, inputs: Inputs, run_date: date | None = None, by_header: bool = False, publish: bool = False
 ) -> WeeklyRun:
-    """The run for a batch that has already landed as CSV files. It leaves the dimensions alone."""
-    loads = {
-        "load_requests": lambda: loading.load_requests(warehouse, request_lines),
-        "store_categories": lambda: warehouse[tables.CATEGORIES].replace(categories),
-    }
-    return _weekly_run(warehouse, run_date, loads, side_tables={})
+    """Like ``from_pages``, for a batch that has landed as CSV files. These are read by position or ``by_header``."""
+    lookups = _lookup_loads(warehouse, inputs)
+    loads = [lambda: loading.load_requests(warehouse, inputs.request_lines, by_header), *lookups]
+    return _weekly_run(warehouse, inputs, run_date or latest_run_date(), loads, publish=publish)
+
+
+def from_csv_and_catalogue(warehouse: Warehouse, inputs: Inputs, run_date: date) -> WeeklyRun:
+    """The part of ``from_csv`` that concerns history, under the catalogue in force and without the dimensions."""
+    loads = [
+        lambda: loading.load_requests(warehouse, inputs.request_lines),
+        lambda: warehouse[tables.CATEGORIES].replace(inputs.categories),
+    ]
+    return _weekly_run(warehouse, inputs, run_date, loads, with_dimensions=False)

@@ -1,13 +1,13 @@
 """Checks of landed pages and CSV files, to run before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.functions.parsing import DECIMAL, INTEGER, read_value
 from streetledger.schemas import RAW
 from streetledger.sources.csv_lines import split_lines
 from streetledger.sources.pages import with_records
-from streetledger.sources.scratch import materialize
+from streetledger.sources.scratch import Keep, materialize
 
 _PAGE = ["extract_id", "page_offset"]
 
@@ -21,9 +21,10 @@ def _offsets(pages: DataFrame) -> DataFrame:
         F.count_if(F.isnull("body")).alias("timeouts"),
         F.count_if(F.isnotnull("body") & ~is_good).alias("unreadable"),
         F.max("attempt").alias("last_attempt"),
+        F.max("page_limit").alias("largest_limit"),
         F.max(F.when(is_good, answer)).alias("page"),
     )
-    return materialize(offsets.withColumn("size", F.array_size("page.numbers")))
+    return offsets.withColumn("size", F.array_size("page.numbers"))
 
 
 def _successors(offsets: DataFrame) -> DataFrame:
@@ -32,13 +33,13 @@ def _successors(offsets: DataFrame) -> DataFrame:
     return offsets.where(F.col("size") > 0).select("extract_id", following)
 
 
-def audit_extracts(pages: DataFrame) -> DataFrame:
+def audit_extracts(pages: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Per paging session: its failed attempts, what it returned, and whether any page is missing.
 
     A session is complete if it starts at offset 0, every page with records has a successor, and an empty
     page ends it.
     """
-    offsets, size = _offsets(pages), F.col("size")
+    offsets, size = keep(_offsets(pages)), F.col("size")
     totals = offsets.groupBy("extract_id").agg(
         *(F.sum(name).alias(name) for name in ("attempts", "timeouts", "unreadable")),
         F.count(size).alias("page_count"),
@@ -58,15 +59,36 @@ def audit_extracts(pages: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_extracts(pages: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """The ``extract_id`` of each session that ``audit_extracts`` finds incomplete."""
+    return audit_extracts(pages, keep).where(~F.col("is_complete").eqNullSafe(True)).select("extract_id")
+
+
+def _skipped(offsets: DataFrame) -> DataFrame:
+    """The pages that must exist because a later one was asked for. None follows an empty page."""
+    in_order = Window.partitionBy("extract_id").orderBy("page_offset")
+    limit = F.coalesce("page.page_limit", "largest_limit")
+    gaps = offsets.withColumns(
+        {
+            "start": F.lag(F.try_add("page_offset", limit), default=0).over(in_order),
+            "step": F.coalesce(F.lag(limit).over(in_order), limit),
+            "is_past_end": F.lag("size").over(in_order).eqNullSafe(0),
+        }
+    )
+    open_gaps = gaps.where("start < page_offset AND step > 0 AND NOT is_past_end")
+    within = F.explode(F.sequence("start", F.col("page_offset") - 1, "step"))
+    return open_gaps.select("extract_id", within.alias("page_offset"))
+
+
 def missing_pages(pages: DataFrame, max_attempts: int) -> DataFrame:
     """The pages that were asked for or must exist but have no readable answer, and why.
 
     ``wait_seconds`` is the pause before the next attempt. It doubles with each failure, and is null once
     the attempts are used up and a person has to look.
     """
-    offsets = _offsets(pages)
+    offsets = materialize(_offsets(pages))
     asked_or_first = offsets.select("extract_id", F.explode(F.array("page_offset", F.lit(0))).alias("page_offset"))
-    needed = asked_or_first.union(_successors(offsets)).distinct()
+    needed = asked_or_first.union(_successors(offsets)).union(_skipped(offsets)).distinct()
     missing = needed.join(offsets, _PAGE, "left").where(F.isnull("size")).fillna(0, "last_attempt")
     last = F.col("last_attempt")
     reason = F.when(F.col("unreadable") > 0, "unreadable").when(F.col("timeouts") > 0, "timeout")

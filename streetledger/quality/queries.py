@@ -1,10 +1,12 @@
 """The cleaned views of the batch and the audits, as named queries over the tables in ``data_dir``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from streetledger.defaults import RUN_DATE
+from streetledger.defaults import LAST_DELIVERY_DATE, RUN_DATE
 from streetledger.operators import cleaning, history, processing, versions
-from streetledger.quality import catalogue, deliveries, landing, processed, raw, repeats, rules
+from streetledger.quality import catalogue, deliveries, landing, processed, raw, repeats, revisions, rules
 from streetledger.schemas import CATEGORIES
 from streetledger.sources import csv_lines
 from streetledger.sources.inputs import Inputs
@@ -84,6 +86,20 @@ def audit_removal_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.removal_audit(inputs.raw, inputs.categories)
 
 
+def trace_request_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every raw request whether it is kept, which request stands for it, or which rule drops it."""
+    inputs = Inputs(spark, data_dir)
+    return rules.request_fates(inputs.raw, inputs.categories)
+
+
+def track_figure_revisions(
+    spark: SparkSession, data_dir: str, first_run: date = RUN_DATE, last_run: date = LAST_DELIVERY_DATE
+) -> DataFrame:
+    """Show how late closings and corrections restate each month's figures from one weekly run to the next."""
+    inputs = Inputs(spark, data_dir)
+    return revisions.figure_revisions(inputs.raw, inputs.updates, inputs.categories, first_run, last_run)
+
+
 def count_rows_per_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile a weekly run by the rows and requests at each of its stages."""
     inputs = Inputs(spark, data_dir)

@@ -19,17 +19,23 @@ from streetledger.operators.cleaning import (
 from streetledger.operators.counting import distinct_requests, tally_requests
 from streetledger.operators.history import first_day, is_before
 from streetledger.operators.joins import broadcast_if_small, with_flag
+from streetledger.operators.skew import join_spread
 
 
-def removal_audit(raw: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per staging rule, in one scan: the rows that it matches, and those that no earlier rule does."""
-    rules = {
+def _removal_rules() -> dict[str, Column]:
+    """The staging rules in order, over raw rows that tell whether their type ``is_listed``."""
+    return {
         "excluded_type": F.col("sr_type") == EXCLUDED_TYPE,
         "unlisted_type": F.isnull("sr_type") | ~F.col("is_listed"),
         "no_coordinates": ~has_any_coordinate(),
         "other_status": F.isnull("status") | ~is_open_or_completed(),
         "no_area": F.isnull("community_area"),
     }
+
+
+def removal_audit(raw: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per staging rule, in one scan: the rows that it matches, and those that no earlier rule does."""
+    rules = _removal_rules()
     first_rule = F.coalesce(*(F.when(applies, name) for name, applies in rules.items()))
     tests = {name: (applies, first_rule == name) for name, applies in rules.items()}
     tests["any"] = (first_rule.isNotNull(), first_rule.isNotNull())
@@ -47,6 +53,29 @@ def removal_audit(raw: DataFrame, categories: DataFrame) -> DataFrame:
     return flagged.agg(F.array(lines).alias("lines")).select(F.inline("lines"))
 
 
+def request_fates(raw: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per request: its ``fate``, and the request that it is ``kept_as``.
+
+    A request is ``kept`` if one of its rows wins its group, ``collapsed`` if one at least competes, and is
+    otherwise named after the furthest rule that one of its rows reaches.
+    """
+    rules = _removal_rules()
+    stop = F.coalesce(*(F.when(applies, number) for number, applies in enumerate(rules.values())))
+    rows = with_flag(raw, categories.select("sr_type"), "is_listed").withColumn("stop", stop)
+    # As a struct, a contest with a missing coordinate still equals itself in a join.
+    contest = F.struct(processing.CONTEST)
+    contenders = processing.as_contenders(rows.where(F.isnull("stop"))).withColumn("contest", contest)
+    winners = contenders.groupBy("contest").agg(F.min(processing.slowest_first())["sr_number"].alias("winner"))
+    judged = join_spread(contenders.select("contest", "sr_number").distinct(), winners, ["contest"], by="sr_number")
+    outcomes = judged.unionByName(rows.select("sr_number", "stop").dropna(subset="stop"), allowMissingColumns=True)
+    is_kept, least_winner = F.bool_or(F.col("winner") == F.col("sr_number")), F.min("winner")
+    fate = F.when(is_kept, "kept").when(least_winner.isNotNull(), "collapsed")
+    return outcomes.groupBy("sr_number").agg(
+        fate.otherwise(F.get(F.lit(list(rules)), F.max("stop"))).alias("fate"),
+        F.when(is_kept, F.col("sr_number")).otherwise(least_winner).alias("kept_as"),
+    )
+
+
 def _row_weights(rows: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(dict(weights)).select("sr_number", *weights)
 

@@ -4,8 +4,21 @@ good AS (
     SELECT * FROM answers WHERE records IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY extract_id, page_offset ORDER BY attempt DESC, page_id DESC) = 1
 ),
+asked AS (
+    SELECT
+        extract_id, page_offset, coalesce(max(good.page_limit), max(answers.page_limit)) AS step,
+        max(len(good.records)) AS size
+    FROM answers LEFT JOIN good USING (extract_id, page_offset)
+    GROUP BY extract_id, page_offset
+),
 needed AS (
-    SELECT extract_id, page_offset FROM answers
+    SELECT extract_id, unnest(range(0, min(page_offset), arg_min(step, page_offset))) AS page_offset
+    FROM asked GROUP BY extract_id
+    UNION
+    SELECT a.extract_id, unnest(range(a.page_offset, b.page_offset, a.step))
+    FROM asked AS a ASOF JOIN asked AS b ON a.extract_id = b.extract_id AND a.page_offset < b.page_offset
+    WHERE a.size IS DISTINCT FROM 0
+    UNION SELECT extract_id, page_offset FROM answers
     UNION SELECT extract_id, 0 FROM answers
     UNION SELECT extract_id, page_offset + page_limit FROM good WHERE len(records) > 0
 )

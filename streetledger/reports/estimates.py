@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from streetledger.functions.dates import month_start
 from streetledger.functions.text import normal_address
+from streetledger.operators.changes import digest_of
 from streetledger.operators.joins import with_side
 from streetledger.reports.completion import PERCENTILES
-from streetledger.sources.warehouse import Layout
+from streetledger.sources import tables
+from streetledger.sources.inputs import Inputs
+from streetledger.sources.warehouse import Layout, Table, Warehouse
 
 DAILY_SKETCHES = Layout(
     "daily_request_sketches",
     {"created_date": "date", "side": "string", "sr_category": "string", "sketch": "binary"},
+    month_of="created_date",
 )
 
 GRAINS = {
@@ -41,6 +45,29 @@ def daily_sketches(facts: DataFrame, population: DataFrame) -> DataFrame:
     return with_side(facts, population).groupBy("created_date", "side", "sr_category").agg(sketch.alias("sketch"))
 
 
+def update_sketches(warehouse: Warehouse, inputs: Inputs) -> Table:
+    """Bring the stored sketches up to date, reading only as much of history as has changed.
+
+    Of a history that is stored in the warehouse or the input folder, that is its rewritten months. A history in
+    plain files is read again when a file changes. Without any history, the stored sketches stand.
+    """
+    sketches, history = warehouse[DAILY_SKETCHES], inputs.history_if_any
+    homes = warehouse, Warehouse(inputs.spark, inputs.folder)
+    stored = next((home[tables.PROCESSED] for home in homes if home[tables.PROCESSED].exists()), None)
+    if not stored and not history.inputFiles() and sketches.exists():
+        return sketches
+    population = inputs.population
+    sides = digest_of(population)
+    has_new_sides = sketches.note("sides") != sides
+    if stored:
+        return sketches.follow(stored, lambda facts: daily_sketches(facts, population), has_new_sides, sides=sides)
+    listing = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
+    files = digest_of(inputs.history.select(*listing).distinct())
+    if has_new_sides or sketches.note("files") != files:
+        sketches.replace(daily_sketches(history, population), sides=sides, files=files)
+    return sketches
+
+
 def unique_requests(sketches: DataFrame) -> DataFrame:
     """Estimated distinct requests at each of the ``GRAINS``. A sketch given twice changes nothing."""
     finest = GRAINS["month_side_category"]

@@ -212,10 +212,9 @@ def link_nearby_reports(spark: SparkSession, data_dir: str, metres: float = 50.0
 
 
 def approx_unique_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store daily sketches, and estimate unique requests by month, side and category from them alone."""
-    inputs = Inputs(spark, data_dir)
-    sketches = estimates.daily_sketches(inputs.history, inputs.population)
-    return estimates.unique_requests(Warehouse(spark, output_dir)[estimates.DAILY_SKETCHES].replace(sketches).read())
+    """Estimate unique requests by month, side and category from stored daily sketches, renewing outdated ones."""
+    sketches = estimates.update_sketches(Warehouse(spark, output_dir), Inputs(spark, data_dir))
+    return estimates.unique_requests(sketches.read())
 
 
 def approx_completion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,9 @@ PROCESSED: Schema = {
     "longitude": "double",
 }
 
+# Processed rows that never go stale, because a reader counts their open days itself.
+AGELESS: Schema = {name: kind for name, kind in PROCESSED.items() if name != "open_days"}
+
 PAGES: Schema = {
     "page_id": "bigint",
     "extract_id": "bigint",
@@ -74,6 +77,8 @@ PAGES: Schema = {
     "body": "string",
 }
 
+WEEKLY_PAGES: Schema = {**PAGES, "run_date": "date"}
+
 LINES: Schema = {"file_name": "string", "line_no": "bigint", "line": "string"}
 
 CATEGORIES: Schema = {"sr_category": "string", "sr_subcategory": "string", "sr_type": "string"}

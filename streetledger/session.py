@@ -1,7 +1,9 @@
 """A Spark session tuned for these jobs. No result depends on these settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,3 +23,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """The running session or a new one. Under ``spark-submit``, leave ``master`` unset."""
     builder = SparkSession.builder.appName("streetledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent jobs at once, so that small ones fill idle cores. An error is raised when all have ended."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for outcome in outcomes:
+        outcome.result()

@@ -17,6 +17,8 @@ from streetledger.schemas import AREAS, CATEGORIES, LINES, RAW, Schema, ddl
 CATEGORY_FILE = "categories.csv"
 AREA_FILE = "areas.csv"
 
+REQUIRED_REQUEST_COLUMNS = ["sr_number", "created_date"]
+
 # Spark's CSV parser fails the whole job on a line with a few more fields than this.
 _MOST_FIELDS = 20_000
 _QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
@@ -42,7 +44,8 @@ def _first_at_fault(faults: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(fault, name) for name, fault in faults.items()), F.lit(None).cast("string"))
 
 
-def _check(fields: DataFrame, schema: Schema, required: Iterable[str] = ()) -> DataFrame:
+def check_fields(fields: DataFrame, schema: Schema, required: Iterable[str] = ()) -> DataFrame:
+    """Check split lines: their field count ``fits``, required fields are filled and typed ones are readable."""
     typed = [name for name, kind in schema.items() if kind != "string"]
     read = F.struct([read_value(F.col(name), schema[name]).alias(name) for name in typed])
     values = {name: F.col(f"read.{name}") for name in typed}
@@ -60,12 +63,12 @@ def _check(fields: DataFrame, schema: Schema, required: Iterable[str] = ()) -> D
 
 def check_request_lines(lines: DataFrame) -> DataFrame:
     """Check lines of 19 request fields, of which the number and the creation time must be filled."""
-    return _check(split_lines(lines, RAW), RAW, required=["sr_number", "created_date"])
+    return check_fields(split_lines(lines, RAW), RAW, REQUIRED_REQUEST_COLUMNS)
 
 
 def check_category_lines(lookup_lines: DataFrame) -> DataFrame:
     """Check the category file: three text fields by position, whatever its header says."""
-    return _check(split_lines(lookup_lines.where(F.col("file_name") == CATEGORY_FILE), CATEGORIES), CATEGORIES)
+    return check_fields(split_lines(lookup_lines.where(F.col("file_name") == CATEGORY_FILE), CATEGORIES), CATEGORIES)
 
 
 def check_area_lines(lookup_lines: DataFrame) -> DataFrame:
@@ -79,9 +82,9 @@ def check_area_lines(lookup_lines: DataFrame) -> DataFrame:
     positions = {header.index(name.upper()): name for name in AREAS if name.upper() in header}
     if len(positions) < len(AREAS):
         rejection = {"reason": F.lit("bad_header"), "column_name": F.lit(None).cast("string")}
-        return _check(split_lines(lines, AREAS), AREAS).withColumns(rejection)
+        return check_fields(split_lines(lines, AREAS), AREAS).withColumns(rejection)
     names = [positions.get(position, f"ignored_{position}") for position in range(len(header))]
-    return _check(split_lines(lines, names), AREAS, required=["area_numbe"])
+    return check_fields(split_lines(lines, names), AREAS, required=["area_numbe"])
 
 
 def accepted(checked: DataFrame) -> DataFrame:

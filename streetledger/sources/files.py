@@ -43,6 +43,10 @@ class Folder:
         """The names of the entries of a subfolder, in order; none if it is absent."""
         return sorted(entry.getPath().getName() for entry in self._entries(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def new_subfolder(self, prefix: str) -> str:
         """Make a subfolder under a name that nothing else has, and return that name."""
         name = f"{prefix}{uuid4().hex}"

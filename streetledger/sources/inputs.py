@@ -12,12 +12,15 @@ from streetledger.sources.warehouse import Layout, Warehouse
 
 UPDATES = Layout("request_updates", schemas.UPDATES)
 PAGES = Layout("request_pages", schemas.PAGES)
+WEEKLY_PAGES = Layout("weekly_pages", schemas.WEEKLY_PAGES)
 REQUEST_LINES = Layout("request_csv_lines", schemas.LINES)
 LOOKUP_LINES = Layout("lookup_csv_lines", schemas.LINES)
 
+_LANDED_PAGES = "landed/pages"
+
 # The inputs that can also be given as the landed files themselves, with their subfolder and reader.
 _LANDED = {
-    PAGES.name: ("landed/pages", landed.read_pages),
+    PAGES.name: (_LANDED_PAGES, landed.read_pages),
     REQUEST_LINES.name: ("landed/requests", landed.read_lines),
     LOOKUP_LINES.name: ("landed/lookups", landed.read_lines),
 }
@@ -51,12 +54,19 @@ class Inputs:
         return stored.read()
 
     def stream(self, layout: Layout) -> DataFrame:
-        """The files of ``<name>.parquet`` as a stream: those there now and those that land later."""
+        """The files of ``<name>.parquet``, or the landed pages, as a stream: those there now and those to come.
+
+        The folder may still be empty, but it must exist, so that a wrong path doesn't pass for a quiet source.
+        """
+        folder, name = Folder(self.spark, self.folder), layout.name
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(schemas.ddl(layout.schema))
-        # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-        pattern = f"{self.folder}/{{{layout.name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", "36500d").parquet(pattern)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        if folder.has(f"{name}.parquet"):
+            # A file stream refuses the path of a single file, but accepts a pattern that matches one.
+            return reader.schema(schemas.ddl(layout.schema)).parquet(f"{folder.path}/{{{name}.parquet}}")
+        if layout == PAGES and folder.has(_LANDED_PAGES):
+            return landed.as_pages(reader.text(f"{folder.path}/{_LANDED_PAGES}", wholetext=True))
+        raise FileNotFoundError(f"{folder.path} has no files of {name} to stream")
 
     @property
     def raw(self) -> DataFrame:
@@ -103,6 +113,11 @@ class Inputs:
         """The landed answers of the paged source, one row per attempt."""
         return over_all_cores(self.read(PAGES), "page_id")
 
+    @property
+    def weekly_pages(self) -> DataFrame:
+        """The landed answers of several weekly runs, each with its ``run_date``."""
+        return self.read(WEEKLY_PAGES)
+
     @property
     def request_lines(self) -> DataFrame:
         """The lines of the landed request CSV files."""

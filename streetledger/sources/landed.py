@@ -33,7 +33,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a path, each holding one answer of the paged source.
+    """The files under a path, each holding one answer of the paged source."""
+    return as_pages(spark.read.text(path, wholetext=True))
+
+
+def as_pages(files: DataFrame) -> DataFrame:
+    """Pages from a table or stream of whole text files.
 
     The loads take any file name. The audits need ``<extract>-<offset>-<limit>-<attempt>.json``.
     """
@@ -44,5 +49,4 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
         "fetched_at": file.file_modification_time,
         "body": F.col("value"),
     }
-    files = spark.read.text(path, wholetext=True)
     return files.select([columns[name].try_cast(kind).alias(name) for name, kind in PAGES.items()])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streetledger.functions.dates import midnight
 from streetledger.functions.geo import PLACE
 from streetledger.functions.parsing import computed_once, read_value
-from streetledger.schemas import RAW, ddl
+from streetledger.schemas import PAGES, RAW, ddl
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -45,17 +45,23 @@ def with_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return parsed.select(*pages.columns, F.when(is_whole, records).alias("records"))
 
 
-def page_requests(pages: DataFrame, start_date: date) -> DataFrame:
-    """The typed records of all readable pages that were created on or after the start date.
+def parse_pages(pages: DataFrame, start_date: date) -> DataFrame:
+    """Parse each body once, into one row per wanted record, or else one row with the ``rejected`` page.
 
-    Empty and unreadable values become null. A record that was fetched twice is returned twice.
+    A record is wanted if it was created on or after the start date. Empty and unreadable values become null.
     """
-    text = with_records(pages, list(RAW)).select(F.inline_outer("records"))
-    typed = text.select([read_value(F.col(name), kind).alias(name) for name, kind in RAW.items()])
-    return typed.where(F.col("created_date") >= midnight(start_date))
+    reason = F.when(F.isnull("body"), "timeout").otherwise("unreadable")
+    rejected = F.when(F.isnull("records"), F.struct(*PAGES, reason.alias("reason")))
+    text = with_records(pages, list(RAW)).withColumn("rejected", rejected).select("rejected", F.inline_outer("records"))
+    typed = text.withColumns({name: read_value(F.col(name), kind) for name, kind in RAW.items()})
+    return typed.where(F.isnotnull("rejected") | (F.col("created_date") >= midnight(start_date)))
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages that give no records because they timed out or are damaged, with that ``reason``."""
-    failed = with_records(pages, ["sr_number"]).where(F.col("records").isNull()).drop("records")
-    return failed.withColumn("reason", F.when(F.col("body").isNull(), "timeout").otherwise("unreadable"))
+def page_requests(parsed: DataFrame) -> DataFrame:
+    """The typed records of parsed pages. A record that was fetched twice is returned twice."""
+    return parsed.where(F.isnull("rejected")).select(*RAW)
+
+
+def unreadable_pages(parsed: DataFrame) -> DataFrame:
+    """The parsed pages that gave no records because they timed out or are damaged, with that ``reason``."""
+    return parsed.where(F.isnotnull("rejected")).select("rejected.*")

@@ -16,6 +16,11 @@ from streetledger.sources.files import Folder
 _PREFIX = "data-"
 
 
+def write_of(part: str) -> str:
+    """The name of the write that a part comes from."""
+    return part.partition("/")[0]
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A state of a folder: the parts kept from before, those added, and what the writer noted."""
@@ -31,9 +36,9 @@ class Snapshot:
         return self.kept + self.added
 
     @property
-    def writes(self) -> int:
-        """How many writes these come from."""
-        return len({part.partition("/")[0] for part in self.parts})
+    def writes(self) -> list[str]:
+        """The writes that these come from, oldest first."""
+        return list(dict.fromkeys(map(write_of, self.parts)))
 
 
 class Snapshots:
@@ -52,6 +57,10 @@ class Snapshots:
         """Where parts lie."""
         return [f"{self._folder.path}/{part}" for part in parts]
 
+    def size_of(self, write: str) -> int:
+        """The bytes that a write holds."""
+        return self._folder.size_of(write)
+
     def publish(
         self,
         write: Callable[[str], None],

@@ -29,6 +29,19 @@ CATEGORIES = Layout("sr_categories", schemas.CATEGORIES)
 AREAS = Layout("community_areas", schemas.AREAS)
 POPULATION = Layout("area_population", schemas.POPULATION)
 
+SOURCED_REQUESTS = Layout("requests_with_source", {"file_name": "string", "line_no": "bigint", **schemas.RAW})
+REQUEST_FILES = Layout(
+    "request_files",
+    {
+        "file_name": "string",
+        "field_count": "int",
+        "positions": "array<int>",
+        "missing_columns": "array<string>",
+        "added_columns": "array<string>",
+        "refusal": "string",
+    },
+)
+
 REJECTED_PAGES = Layout("rejected_pages", {**schemas.PAGES, "reason": "string"})
 REJECTED_REQUEST_LINES = Layout("rejected_request_lines", _REJECTED_LINES)
 REJECTED_CATEGORY_LINES = Layout("rejected_category_lines", _REJECTED_LINES)
@@ -53,4 +66,4 @@ VERSIONS = Layout(
 )
 
 DATE_DIMENSION = Layout("date_dimension", schemas.DATE_DIMENSION)
-AREA_DIMENSION = Layout("area_dimension", schemas.AREA_DIMENSION, order=("side", "area_number"))
+AREA_DIMENSION = Layout("area_dimension", schemas.AREA_DIMENSION, order=("side", "area_number"), is_small=True)

@@ -1,6 +1,7 @@
 """Stored tables that change all or nothing.
 
-Large tables are partitioned by month, so a change rewrites only the months that it touches.
+Large tables are partitioned by month, so a change rewrites only the months that it touches. A table that gets
+many small changes is not rewritten at all: they are appended, and folded in when it is read.
 """
 
 from collections.abc import Callable, Collection, Iterable
@@ -15,17 +16,27 @@ from streetledger.functions.dates import month_start
 from streetledger.schemas import Schema, ddl
 from streetledger.sources.files import Folder
 from streetledger.sources.scratch import scratch_path
-from streetledger.sources.snapshots import Snapshots
+from streetledger.sources.snapshots import Snapshots, write_of
 
 _MONTH = "month"
 
 # A month of an unsorted table is written in this many lanes, which Spark splits or merges by their size.
 _LANES_PER_MONTH = 16
 
+# A compaction never rewrites more than this, and always takes in writes below the small size.
+_MOST_COMPACTED_BYTES = 2**30
+_SMALL_WRITE_BYTES = 2**16
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored: split by the month of column ``month_of`` and sorted by ``order``."""
+    """How a table is stored: split by the month of column ``month_of`` and sorted by ``order``.
+
+    A table that ``is_small`` by its nature is one file. ``fold`` turns the rows of several writes into those that
+    a single write would hold.
+    """
 
     name: str
     schema: Schema
@@ -33,6 +44,8 @@ class Layout:
     order: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    is_small: bool = False
+    fold: Transform | None = None
 
 
 def _month(part: str) -> date:
@@ -72,18 +85,17 @@ class Table:
         """The folders that hold the table now, for readers other than this library."""
         return self._snapshots.paths(self._parts())
 
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The table's rows, or those of some months without touching the files of the others."""
-        return self._scan(self._parts(), months)
+    def read(self, months: Collection[date] | None = None, narrow: Transform | None = None) -> DataFrame:
+        """The table's rows, or those of some months without touching the files of the others.
+
+        ``narrow`` picks rows as they are scanned, so that only those are folded.
+        """
+        return self._folded(self._parts(), months, narrow)
 
     def read_added(self) -> DataFrame:
         """The rows that the last write added."""
         return self._scan(self._snapshots.current().added)
 
-    def read_kept(self, months: Collection[date] | None = None) -> DataFrame:
-        """Like ``read``, but without the rows that the last write added."""
-        return self._scan(self._snapshots.current().kept, months)
-
     def replace(self, rows: DataFrame, **notes: Any) -> "Table":
         """Make the rows the whole content of the table."""
         return self._write(self._arrange(rows), lambda part: False, notes)
@@ -101,9 +113,19 @@ class Table:
         return self._write(rows, lambda part: _month(part) not in months, notes)
 
     def compact(self, most_writes: int) -> "Table":
-        """Rewrite the table into few large files if its rows are scattered over too many writes."""
+        """Merge the latest writes into one, once more than so many of comparable size have piled up.
+
+        A row is thus rewritten only when its write at least doubles, and a large write stays as it is.
+        """
         current = self._snapshots.current()
-        return self.replace(self.read(), **current.notes) if current.writes > most_writes else self
+        latest = current.writes[-most_writes - 1 :]
+        if len(latest) <= most_writes:
+            return self
+        *smaller, largest = sorted(map(self._snapshots.size_of, latest))
+        if largest > max(sum(smaller), _SMALL_WRITE_BYTES) or largest + sum(smaller) > _MOST_COMPACTED_BYTES:
+            return self
+        merged = self._folded([part for part in current.parts if write_of(part) in latest])
+        return self._write(self._arrange(merged), lambda part: write_of(part) not in latest, current.notes)
 
     def months_changed_in(self, source: "Table") -> set[date]:
         """The months of a source that were rewritten since this table last followed it."""
@@ -112,16 +134,28 @@ class Table:
             return self.months() | source.months()
         return set(map(_month, set(followed) ^ set(source._parts())))
 
-    def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame] | None = None) -> "Table":
-        """Catch up with a monthly source by deriving the changed months anew, or else copying them."""
-        followed, changed = source._parts(), self.months_changed_in(source)
+    def follow(self, source: "Table", derive: Transform | None = None, anew: bool = False, **notes: Any) -> "Table":
+        """Catch up with a monthly source by deriving the changed months, or else copying their columns in order.
+
+        ``anew`` takes all months as changed.
+        """
+        notes["followed"] = source._parts()
+        changed = self.months() | source.months() if anew else self.months_changed_in(source)
         if derive:
-            return self.replace_months(changed, derive(source.read(changed)), followed=followed)
-        return self.copy_months(changed, source.read(changed), followed=followed)
+            return self.replace_months(changed, derive(source.read(changed)), **notes)
+        return self.copy_months(changed, source.read(changed).toDF(*self.layout.schema), **notes)
 
     def _parts(self) -> list[str]:
         return self._snapshots.current().parts
 
+    def _folded(
+        self, parts: list[str], months: Collection[date] | None = None, narrow: Transform | None = None
+    ) -> DataFrame:
+        rows, fold = self._scan(parts, months), self.layout.fold
+        rows = narrow(rows) if narrow else rows
+        rows = fold(rows) if fold and len(set(map(write_of, parts))) > 1 else rows
+        return rows.select(*self.layout.schema) if fold or narrow else rows
+
     def _scan(self, parts: Iterable[str], months: Collection[date] | None = None) -> DataFrame:
         layout = self.layout
         paths = self._snapshots.paths(part for part in parts if months is None or _month(part) in months)
@@ -136,6 +170,8 @@ class Table:
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in layout.schema.items()))
         # The hash splits a busy day or month. It leaves out doubles, as a sum can differ when a task is retried.
         scatter = F.xxhash64(*(name for name, kind in layout.schema.items() if kind != "double"))
+        if layout.is_small:
+            return rows.coalesce(1)
         if layout.order:
             return rows.repartitionByRange(*layout.order, scatter)
         if layout.month_of:

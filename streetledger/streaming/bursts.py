@@ -1,71 +1,62 @@
-"""Bursts: many people reporting the same issue at one place in quick succession."""
+"""Bursts: many people reporting the same issue at one place in quick succession.
 
-from dataclasses import replace
-from datetime import date
+A batch rebuilds only the runs that touch the days around its own reports at each site. Reports and runs are stored
+in the order of a hash of their site, under which a batch looks up those that it needs.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streetledger.functions.dates import month_start
 from streetledger.operators.bursts import LONGEST_GAP, SITE, report_runs
-from streetledger.operators.skew import join_spread
+from streetledger.operators.changes import SIGN, changes_between, insertions, net, signed
+from streetledger.operators.skew import among
 from streetledger.schemas import RAW, pick
-from streetledger.sources.scratch import materialized
-from streetledger.sources.warehouse import Layout, Table, Warehouse
-from streetledger.streaming.running import append_once, start_stream
-
-REPORTS = Layout("burst_reports", pick(RAW, *SITE, "sr_number", "created_date"), month_of="created_date")
-RUNS = Layout(
-    "report_runs",
-    {
-        **pick(RAW, "sr_type", "latitude", "longitude"),
-        "first_created": "timestamp_ntz",
-        "last_created": "timestamp_ntz",
-        "request_count": "bigint",
-    },
-    month_of="first_created",
-)
-BURSTS = replace(RUNS, name="report_bursts")
+from streetledger.sources.scratch import Keep, workspace
+from streetledger.sources.warehouse import Layout, Table, Warehouse, months_of
+from streetledger.streaming.running import append_once, first_arrivals, start_stream
 
+_REPORT = pick(RAW, *SITE, "sr_number", "created_date")
+_RUN = {
+    **pick(RAW, "sr_type", "latitude", "longitude"),
+    "first_created": "timestamp_ntz",
+    "last_created": "timestamp_ntz",
+    "request_count": "bigint",
+}
 
-def _runs_worth_storing(reports: DataFrame) -> DataFrame:
-    """All runs but lone reports. These are the great majority, and the stored reports show them as well."""
-    return report_runs(reports).where((F.col("request_count") > 1) | (F.col("first_created") < F.col("last_created")))
+REPORTS = Layout("burst_reports", {**_REPORT, "site_day": "bigint"}, month_of="created_date", order=("site_day",))
+RUNS = Layout("report_runs", signed({**_RUN, "site": "bigint"}), order=("site",), fold=net)
+BURSTS = Layout("report_bursts", signed(_RUN), month_of="first_created", fold=net)
 
 
-def _affected_stretches(new_reports: DataFrame, stored_runs: DataFrame) -> DataFrame:
-    """Per site with new reports: from ``since`` to ``until``, these and everything that they may join."""
-    new = new_reports.groupBy(SITE).agg(
-        (F.min("created_date") - LONGEST_GAP).alias("since"), (F.max("created_date") + LONGEST_GAP).alias("until")
-    )
-    overlaps = (F.col("last_created") >= F.col("since")) & (F.col("first_created") <= F.col("until"))
-    joined = join_spread(stored_runs, new, SITE, by="first_created").where(overlaps)
-    both = new.union(joined.select(*SITE, "first_created", "last_created"))
-    return both.groupBy(SITE).agg(F.min("since").alias("since"), F.max("until").alias("until"))
+def _runs_worth_storing(reports: DataFrame) -> DataFrame:
+    """All runs but lone reports. These are the great majority, and the stored reports show them as well."""
+    runs = report_runs(reports).where((F.col("request_count") > 1) | (F.col("first_created") < F.col("last_created")))
+    return runs.withColumn("site", F.xxhash64(*SITE))
 
 
-def _with_is_affected(rows: DataFrame, moment: str, stretches: DataFrame) -> DataFrame:
-    is_affected = F.col(moment).between(F.col("since"), F.col("until")).eqNullSafe(True)
-    joined = join_spread(rows, stretches, SITE, by=moment, how="left")
-    return joined.select(*rows.columns, is_affected.alias("is_affected"))
+def _per_day(rows: DataFrame, since: Column, until: Column) -> DataFrame:
+    """Repeat each row for every ``day`` of a stretch of time, with the hash of its ``site_day``."""
+    daily = rows.withColumn("day", F.explode(F.sequence(since.cast("date"), until.cast("date"))))
+    return daily.withColumn("site_day", F.xxhash64(*SITE, "day"))
 
 
-def _months_covered(stretches: DataFrame) -> set[date]:
-    months = F.sequence(month_start("since"), month_start("until"), F.expr("INTERVAL 1 MONTH"))
-    return {row[0] for row in stretches.select(F.explode(months)).distinct().collect()}
+def _run_changes(runs: Table, reports: Table, keep: Keep) -> DataFrame:
+    """What the reports that were added last change in the stored runs."""
+    new, created = reports.read_added(), F.col("created_date")
+    if not runs.exists():
+        return insertions(_runs_worth_storing(new))
+    around = _per_day(new, created - LONGEST_GAP, created + LONGEST_GAP)
+    affected = keep(around.select(F.xxhash64(*SITE).alias("site"), "day", "site_day").distinct())
+    on_affected_days, span = among(affected, "site_day"), (F.col("first_created"), F.col("last_created"))
 
+    def touching(some_runs: DataFrame) -> DataFrame:
+        return on_affected_days(_per_day(some_runs, *span)).select(some_runs.columns).distinct()
 
-def _update_runs(runs: Table, reports: Table, batch_id: int) -> None:
-    if not runs.exists():
-        runs.replace(_runs_worth_storing(reports.read()), batch_id=batch_id)
-    elif runs.note("batch_id") != batch_id:
-        with materialized(_affected_stretches(reports.read_added(), runs.read())) as stretches:
-            months = _months_covered(stretches)
-            affected = _with_is_affected(reports.read(months), "created_date", stretches).where("is_affected")
-            kept = _with_is_affected(runs.read(months), "first_created", stretches).where("NOT is_affected")
-            rebuilt = kept.drop("is_affected").unionByName(_runs_worth_storing(affected))
-            runs.replace_months(months, rebuilt, batch_id=batch_id)
+    old = keep(touching(runs.read(narrow=among(affected, "site"))))
+    needed = keep(affected.union(_per_day(old, *span).select(affected.columns)))
+    rebuilt = _runs_worth_storing(reports.read(months_of(needed, "day"), among(needed, "site_day")))
+    return changes_between(old, touching(keep(rebuilt)))
 
 
 def watch_for_bursts(
@@ -73,13 +64,20 @@ def watch_for_bursts(
 ) -> StreamingQuery:
     """Keep the runs of reports that have ``min_requests`` (two or more) requests, even if still going on.
 
-    Smaller runs are stored too, since a late report can extend one or join two. A batch rebuilds only
-    the stretch of time around its own reports at each site.
+    Smaller runs are stored too, since a late report can extend one or join two.
     """
+    reports, runs = warehouse[REPORTS], warehouse[RUNS]
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        _update_runs(warehouse[RUNS], append_once(warehouse[REPORTS], batch, batch_id), batch_id)
-        warehouse[BURSTS].follow(warehouse[RUNS], lambda runs: runs.where(F.col("request_count") >= min_requests))
+        append_once(reports, _per_day(batch, F.col("created_date"), F.col("created_date")), batch_id)
+        with workspace() as keep:
+            append_once(runs, _run_changes(runs, reports, keep), batch_id)
+        append_once(warehouse[BURSTS], runs.read_added().where(F.col("request_count") >= min_requests), batch_id)
+
+    located = raw.select(*_REPORT).dropna(subset=SITE)
+    return start_stream(first_arrivals(located), warehouse, "report_bursts", store_batch, interval)
+
 
-    located = raw.select(*REPORTS.schema).dropna(subset=SITE)
-    return start_stream(located, warehouse, "report_bursts", store_batch, interval)
+def read_bursts(warehouse: Warehouse) -> DataFrame:
+    """The bursts that stand after the last batch."""
+    return warehouse[BURSTS].read().drop(SIGN)

@@ -8,58 +8,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streetledger import schemas
 from streetledger.operators.cleaning import stage
-from streetledger.operators.issues import issues_of, outside_issues, within_issues
-from streetledger.operators.joins import join_nulls_equal
-from streetledger.operators.processing import collapse, open_days
-from streetledger.operators.skew import of_same_requests, over_all_cores
+from streetledger.operators.processing import keep_slowest, with_open_days
 from streetledger.sources import tables
-from streetledger.sources.pages import page_requests, unreadable_pages
-from streetledger.sources.scratch import materialized
-from streetledger.sources.warehouse import Layout, Warehouse, months_of
-from streetledger.streaming.running import append_once, start_stream
+from streetledger.sources.pages import page_requests, parse_pages, unreadable_pages
+from streetledger.sources.warehouse import Layout, Warehouse
+from streetledger.streaming.running import append_once, first_arrivals, start_stream
 
 LIVE_RAW = Layout("live_requests_raw", schemas.RAW, month_of="created_date")
 LIVE_REJECTED_PAGES = replace(tables.REJECTED_PAGES, name="live_rejected_pages")
-LIVE_PROCESSED = Layout("live_requests_processed", schemas.PROCESSED, month_of="created_date")
+LIVE_PROCESSED = Layout("live_requests_processed", schemas.AGELESS, month_of="created_date", fold=keep_slowest)
 
 
 def ingest_pages(
     warehouse: Warehouse, pages: DataFrame, start_date: date, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the records of arriving pages to the raw table, each once however often it is fetched.
+    """Append the records of arriving pages to the raw table, each once however often it is fetched."""
 
-    A batch is compared only with the stored rows of its own months and requests.
-    """
-    raw = warehouse[LIVE_RAW]
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = over_all_cores(batch, "page_id")
-        append_once(warehouse[LIVE_REJECTED_PAGES], unreadable_pages(batch), batch_id)
-        with materialized(page_requests(batch, start_date).distinct()) as records:
-            stored = of_same_requests(raw.read(months_of(records)), records)
-            append_once(raw, join_nulls_equal(records, stored, records.columns, "left_anti"), batch_id)
+    def store_batch(parsed: DataFrame, batch_id: int) -> None:
+        append_once(warehouse[LIVE_REJECTED_PAGES], unreadable_pages(parsed), batch_id)
+        append_once(warehouse[LIVE_RAW], page_requests(parsed), batch_id)
 
-    return start_stream(pages, warehouse, "ingest_pages", store_batch, interval)
+    new_rows = first_arrivals(parse_pages(pages, start_date))
+    return start_stream(new_rows, warehouse, "ingest_pages", store_batch, interval)
 
 
 def process_requests(
-    warehouse: Warehouse, raw: DataFrame, categories: DataFrame, run_date: date, interval: str | None = None
+    warehouse: Warehouse, raw: DataFrame, categories: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each group's best request so far, rewriting only the months that a batch has rows for.
+    """Append the best request so far of each group that a batch has rows for.
 
-    The best of the stored row and the new rows is the best of all rows ever seen, so order and repeats
-    don't matter. The other rows of these months are copied without a shuffle.
+    The best of a group's appended rows is the best of all rows ever seen, so order and repeats don't matter.
     """
-    processed = warehouse[LIVE_PROCESSED]
 
-    def store_batch(staged: DataFrame, batch_id: int) -> None:
-        if not processed.exists():
-            processed.replace(collapse(staged, run_date))
-            return
-        months = months_of(staged)
-        stored = processed.read(months).withColumn("open_days", open_days(run_date))
-        with materialized(issues_of(staged)) as issues:
-            contenders = within_issues(stored, issues).select(staged.columns).union(staged)
-            processed.copy_months(months, outside_issues(stored, issues).union(collapse(contenders, run_date)))
+    def store_batch(best: DataFrame, batch_id: int) -> None:
+        append_once(warehouse[LIVE_PROCESSED], best, batch_id)
+
+    return start_stream(keep_slowest(stage(raw, categories)), warehouse, "process_requests", store_batch, interval)
+
 
-    return start_stream(stage(raw, categories), warehouse, "process_requests", store_batch, interval)
+def read_processed(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """The rows that ``process_requests`` has kept, with all open ones aged to the run date."""
+    return with_open_days(warehouse[LIVE_PROCESSED].read(), run_date)

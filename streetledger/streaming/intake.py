@@ -4,20 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetledger.operators.changes import net_requests
 from streetledger.operators.cleaning import stage
-from streetledger.operators.counting import distinct_requests
 from streetledger.operators.joins import with_side
 from streetledger.sources.warehouse import Layout, Warehouse
-from streetledger.streaming.running import add_distinct_counts_once, append_once, start_stream
+from streetledger.streaming.running import append_once, first_arrivals, start_stream
 
-_SERIES = {"side": "string", "sr_category": "string"}
+_CELL = {"created_day": "date", "side": "string", "sr_category": "string"}
 
-ARRIVALS = Layout("intake_arrivals", {"created_date": "date", **_SERIES, "sr_number": "string"}, "created_date")
-DAILY_INTAKE = Layout("daily_intake", {"created_day": "date", **_SERIES, "request_count": "bigint"})
-
-
-def _daily_counts(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(F.col("created_date").alias("created_day"), *_SERIES).agg(distinct_requests())
+DAILY_INTAKE = Layout("daily_intake", {**_CELL, "request_count": "bigint"}, fold=net_requests)
 
 
 def count_daily_intake(
@@ -25,8 +20,10 @@ def count_daily_intake(
 ) -> StreamingQuery:
     """Keep the exact number of distinct requests per creation day, side and category."""
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals = append_once(warehouse[ARRIVALS], batch, batch_id)
-        add_distinct_counts_once(warehouse[DAILY_INTAKE], _daily_counts, arrivals, batch_id)
+    def store_batch(new_requests: DataFrame, batch_id: int) -> None:
+        increases = new_requests.groupBy(*_CELL).agg(F.count("*").alias("request_count"))
+        append_once(warehouse[DAILY_INTAKE], increases, batch_id)
 
-    return start_stream(with_side(stage(raw, categories), population), warehouse, "daily_intake", store_batch, interval)
+    staged = with_side(stage(raw, categories), population).withColumnRenamed("created_date", "created_day")
+    new_requests = first_arrivals(staged.select(*_CELL, "sr_number"))
+    return start_stream(new_requests, warehouse, "daily_intake", store_batch, interval)

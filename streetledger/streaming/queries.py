@@ -29,8 +29,8 @@ def stream_process_requests(
 ) -> DataFrame:
     """Keep the processed table current, replacing a group's request when a better one arrives."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    ingest.process_requests(warehouse, inputs.stream(RAW), inputs.categories, run_date).awaitTermination()
-    return warehouse[ingest.LIVE_PROCESSED].read()
+    ingest.process_requests(warehouse, inputs.stream(RAW), inputs.categories).awaitTermination()
+    return ingest.read_processed(warehouse, run_date)
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def stream_daily_intake(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_status_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the count of requests per department and current status while changes flow in."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    status_board.keep_status_board(warehouse, inputs.raw, inputs.stream(UPDATES)).awaitTermination()
+    status_board.keep_status_board(warehouse, inputs.stream(RAW), inputs.stream(UPDATES)).awaitTermination()
     return warehouse[status_board.BOARD].read()
 
 
@@ -51,7 +51,7 @@ def stream_report_bursts(spark: SparkSession, data_dir: str, output_dir: str | N
     """Spot three or more people reporting the same issue at one place in quick succession."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     bursts.watch_for_bursts(warehouse, inputs.stream(RAW)).awaitTermination()
-    return warehouse[bursts.BURSTS].read()
+    return bursts.read_bursts(warehouse)
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,5 +64,5 @@ def stream_surge_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_reopened_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect requests that are reopened after completion, and match each with its next completion."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    reopenings.watch_for_reopenings(warehouse, inputs.raw, inputs.stream(UPDATES)).awaitTermination()
-    return warehouse[reopenings.REOPENINGS].read()
+    reopenings.watch_for_reopenings(warehouse, inputs.stream(RAW), inputs.stream(UPDATES)).awaitTermination()
+    return reopenings.read_reopenings(warehouse)

@@ -1,51 +1,66 @@
-"""Requests that are opened again after they were completed."""
+"""Requests that are opened again after they were completed.
+
+Only a request that was open later than it was first completed can have a reopening, and the state store tells that
+from two times. The stored statuses are looked up for those few requests alone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetledger.operators.changes import SIGN, changes_between, net, signed
 from streetledger.operators.cleaning import is_open_or_completed
 from streetledger.operators.periods import reopenings
-from streetledger.operators.skew import join_spread
-from streetledger.schemas import RAW, pick
-from streetledger.sources.scratch import materialized
+from streetledger.operators.skew import among
+from streetledger.schemas import OPEN, RAW, pick
+from streetledger.sources.scratch import workspace
 from streetledger.sources.warehouse import Layout, Warehouse
-from streetledger.streaming.running import STARTING_STATE, append_once, start_stream
+from streetledger.streaming.running import append_once, is_first_arrival, start_stream, with_batch_time
+
+_REOPENING = {
+    "sr_number": "string",
+    "reopened_at": "timestamp_ntz",
+    "completed_at": "timestamp_ntz",
+    "completed_again_at": "timestamp_ntz",
+}
 
-STATUSES = Layout("request_statuses", pick(RAW, "sr_number", "last_modified_date", "status"))
-REOPENINGS = Layout(
-    "reopenings",
-    {
-        "sr_number": "string",
-        "reopened_at": "timestamp_ntz",
-        "completed_at": "timestamp_ntz",
-        "completed_again_at": "timestamp_ntz",
-    },
-)
+STATUSES = Layout("request_statuses", pick(RAW, "sr_number", "last_modified_date", "status"), order=("sr_number",))
+REOPENINGS = Layout("reopenings", signed(_REOPENING), order=("sr_number",), fold=net)
 
 
-def _statuses(versions: DataFrame) -> DataFrame:
-    return versions.where(is_open_or_completed() & F.isnotnull("last_modified_date")).select(*STATUSES.schema)
+def _statuses_and_requests(versions: DataFrame) -> DataFrame:
+    """A row per ``sighting`` of a status, and a row without one per request. A stream can aggregate only once."""
+    modified, is_open = F.col("last_modified_date"), F.col("status") == OPEN
+    timed = with_batch_time(versions.where(is_open_or_completed() & modified.isNotNull()))
+    twice = timed.withColumn("sighting", F.explode(F.array(F.struct(modified, "status"), F.lit(None))))
+    return twice.groupBy("sr_number", "sighting").agg(
+        is_first_arrival().alias("is_new"),
+        (F.min(F.when(~is_open, modified)) < F.max(F.when(is_open, modified))).alias("may_have_reopened"),
+    )
 
 
 def watch_for_reopenings(
     warehouse: Warehouse, raw: DataFrame, updates: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Start from the loaded batch ``raw``, and correct the stored reopenings as ``updates`` stream in.
+    """Keep the reopenings among the versions of the streams ``raw`` and ``updates``.
 
-    The reopenings of every request in a batch are derived anew from all its statuses, so a late version
-    can add, change or withdraw one.
+    Those of a request in a batch are derived anew from all its statuses, so a late version can add, change or
+    withdraw one.
     """
     statuses, stored = warehouse[STATUSES], warehouse[REOPENINGS]
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = append_once(statuses, batch, batch_id).read_added()
-        with materialized(arrived.select("sr_number").distinct()) as changed:
-            unaffected = join_spread(stored.read(), changed, ["sr_number"], by="reopened_at", how="left_anti")
-            affected = join_spread(statuses.read(), changed, ["sr_number"], by="last_modified_date", how="left_semi")
-            with materialized(affected) as versions:
-                stored.replace(unaffected.union(reopenings(versions)))
-
-    if not stored.exists():
-        stored.replace(reopenings(append_once(statuses, _statuses(raw), STARTING_STATE).read()))
-    return start_stream(_statuses(updates), warehouse, "reopenings", store_batch, interval)
+        new_sightings = batch.where(F.col("is_new") & F.isnotnull("sighting"))
+        append_once(statuses, new_sightings.select("sr_number", "sighting.*"), batch_id)
+        with workspace() as keep:
+            of_suspects = among(keep(batch.where("may_have_reopened").select("sr_number")), "sr_number")
+            found = reopenings(keep(statuses.read(narrow=of_suspects)))
+            append_once(stored, changes_between(stored.read(narrow=of_suspects), found), batch_id)
+
+    versions = raw.select(*STATUSES.schema).union(updates.select(*STATUSES.schema))
+    return start_stream(_statuses_and_requests(versions), warehouse, "reopenings", store_batch, interval)
+
+
+def read_reopenings(warehouse: Warehouse) -> DataFrame:
+    """The reopenings that stand after the last batch."""
+    return warehouse[REOPENINGS].read().drop(SIGN)

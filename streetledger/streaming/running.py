@@ -1,24 +1,30 @@
 """What all streams share: how they start, and how a batch takes effect exactly once.
 
-No row is too late, so there is no watermark and nothing could ever leave Spark's state store. A stream
-keeps its memory in tables instead, and a batch shuffles only the stored rows that it has a bearing on.
-The checkpoint lies in the warehouse beside these tables; they belong together and are kept or dropped as one.
+A batch costs what it changes. What a stream must remember by key lives in Spark's state store, where a batch
+looks up only its own keys. Its tables are only appended to, and their layouts fold the changes in on reading. No
+row is too late, so there is no watermark, and the state is kept on disk by RocksDB.
+
+The checkpoint lies in the warehouse beside the tables; they belong together and are kept or dropped as one.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streetledger.operators.skew import of_same_requests
-from streetledger.sources.warehouse import Table, Warehouse, months_of
+from streetledger.sources.scratch import materialized
+from streetledger.sources.warehouse import Table, Warehouse
 
-# The batch id under which a stream stores the state that it starts from.
-STARTING_STATE = -1
+# The appends of more batches than this are compacted.
+MOST_APPENDS = 16
 
-# A table is compacted after this many batches have each added their files to it.
-MOST_APPENDS = 200
+# Used unless the session has made its own choice.
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(
@@ -28,43 +34,47 @@ def start_stream(
     store_batch: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Start a stream, or resume it where it stopped.
+    """Start a stream, or resume it where it stopped. ``store_batch`` gets the rows that a batch adds or updates.
 
     With an ``interval`` such as "5 minutes" it keeps running. Without one it ends when it has read all
     that has landed. After a crash, Spark hands ``store_batch`` the last batch again under the same id.
     """
+    conf = rows.sparkSession.conf
+    for setting, value in _STATE_SETTINGS.items():
+        key = f"spark.sql.streaming.stateStore.{setting}"
+        conf.set(key, conf.get(key, value))
+
+    def compute_and_store(batch: DataFrame, batch_id: int) -> None:
+        # Computing a batch commits its state, so that must happen exactly once.
+        with materialized(batch) as computed:
+            store_batch(computed, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(store_batch).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(compute_and_store).trigger(**trigger)
     return writer.start(checkpointLocation=f"{warehouse.path}/checkpoints/{name}")
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> Table:
-    """Append a batch's rows, unless an earlier attempt at the same batch already has."""
-    if table.note("batch_id") == batch_id:
-        return table
-    return table.compact(MOST_APPENDS).append(rows, batch_id=batch_id)
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add ``batch_time``, which tells a stream's batches apart and stays the same when one is repeated."""
+    return rows.withColumn("batch_time", F.current_timestamp())
 
 
-def add_counts_once(table: Table, changes: DataFrame, batch_id: int) -> Table:
-    """Add a batch's ``request_count`` values to the stored ones. Counts that reach 0 disappear."""
-    if table.note("batch_id") == batch_id:
-        return table
-    keys = [name for name in table.layout.schema if name != "request_count"]
-    both = table.read().unionByName(changes.select(*table.layout.schema))
-    totals = both.groupBy(keys).agg(F.sum("request_count").alias("request_count"))
-    return table.replace(totals.where(F.col("request_count") != 0), batch_id=batch_id)
+def is_first_arrival() -> Column:
+    """Aggregate: whether no earlier batch has brought a row of the group."""
+    return F.min("batch_time") == F.max("batch_time")
 
 
-def add_distinct_counts_once(
-    table: Table, count: Callable[[DataFrame], DataFrame], arrivals: Table, batch_id: int
-) -> Table:
-    """Update counts of distinct requests for the batch that was just appended to ``arrivals``.
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it.
 
-    The batch's requests are counted with and without its rows, and the difference is added. No group of
-    ``count`` may span more than a day of creation times.
+    Unlike ``dropDuplicates``, an aggregate merges the copies of a row before they are shuffled to one task.
     """
-    new, day = arrivals.read_added(), F.col("created_date").cast("date")
-    months = months_of(new.withColumn("nearby", F.explode(F.array(day - 1, day + 1))), "nearby")
-    earlier = of_same_requests(arrivals.read_kept(months), new)
-    counted_already = count(earlier).withColumn("request_count", -F.col("request_count"))
-    return add_counts_once(table, count(earlier.unionByName(new)).union(counted_already), batch_id)
+    seen = with_batch_time(rows).groupBy(rows.columns).agg(is_first_arrival().alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> Table:
+    """Append a batch's rows, unless an earlier attempt at the same batch already has."""
+    if table.note("batch_id") == batch_id:
+        return table
+    return table.compact(MOST_APPENDS).append(rows, batch_id=batch_id)

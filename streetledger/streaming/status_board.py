@@ -1,79 +1,111 @@
 """A live count of requests per department and current status.
 
-When a version becomes a request's current one, a move of +1 is logged for it and a move of -1 for the
-version that it replaces. Daily tallies add up the moves, and the board adds up the tallies.
+When a version becomes a request's current one, the request moves: -1 for the cell of the version that it replaces
+and +1 for its own. The board adds up a batch's moves. Earlier moves are read again only when a cell loses its
+oldest request, and then only those of the day on which its next oldest was created.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import or_
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streetledger.functions.ordering import hash_first
+from streetledger.functions.dates import midnight
+from streetledger.operators.changes import net_requests
 from streetledger.operators.joins import broadcast_if_small, join_nulls_equal
-from streetledger.operators.skew import of_same_requests
-from streetledger.operators.versions import as_first_delivery, latest_versions, newest_first
+from streetledger.operators.versions import as_first_delivery, newest_first, recency_and_rest
 from streetledger.schemas import RAW, UPDATES, pick
+from streetledger.sources.scratch import materialized
 from streetledger.sources.warehouse import Layout, Warehouse
-from streetledger.streaming.running import STARTING_STATE, add_counts_once, append_once, start_stream
+from streetledger.streaming.running import append_once, start_stream, with_batch_time
 
 _CELL = pick(RAW, "owner_department", "status")
 
 # The board's columns, and all that come before them when versions are compared.
 _VERSION = pick(UPDATES, *list(RAW)[: list(RAW).index("closed_date")], "fetched_at")
 
-MOVES = Layout("status_moves", {**_VERSION, "request_count": "int"})
-TALLIES = Layout("status_tallies", {**_CELL, "created_day": "date", "request_count": "bigint"})
+MOVES = Layout(
+    "status_moves",
+    {**_CELL, "created_date": "timestamp_ntz", "request_count": "bigint"},
+    month_of="created_date",
+    order=("created_date",),
+    fold=net_requests,
+)
+TALLIES = Layout("status_tallies", {**_CELL, "created_date": "date", "request_count": "bigint"}, fold=net_requests)
 BOARD = Layout("status_board", {**_CELL, "request_count": "bigint", "oldest_created": "timestamp_ntz"})
 
 
-def _with_created_day(moves: DataFrame) -> DataFrame:
-    return moves.withColumn("created_day", F.col("created_date").cast("date"))
+def _thinned(versions: DataFrame) -> DataFrame:
+    """Drop the versions that one near them in the same task supersedes. A stream can't be sorted or ranked."""
+    recency, rest = recency_and_rest(versions.columns)
+    order = [*((name, "descending") for name in recency), *((name, "ascending") for name in rest)]
 
+    def latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = batch.sort_by(order)
+            requests = ranked["sr_number"].dictionary_encode(null_encoding="encode").indices
+            yield ranked.take(np.unique(requests, return_index=True)[1])
 
-def _moves(earlier_moves: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The moves that new versions cause; none for those that are outdated or repeated."""
-    ever_current = of_same_requests(earlier_moves.where(F.col("request_count") > 0), arrived)
-    version = newest_first(_VERSION)
-    requests = (
-        ever_current.unionByName(arrived, allowMissingColumns=True)
-        .groupBy(hash_first("sr_number"))
-        .agg(F.min(F.when(F.isnotnull("request_count"), version)).alias("before"), F.min(version).alias("after"))
-        .where(~F.col("before").eqNullSafe(F.col("after")))
-    )
-    steps = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after")).alias("request_count", "version")
-    return requests.select("sr_number", steps).dropna().select("sr_number", "version.*", "request_count")
+    return versions.mapInArrow(latest, versions.schema)
 
 
-def _board(tallies: DataFrame, moves: DataFrame) -> DataFrame:
-    """The tallies give each cell's oldest day, so only that day's moves are added up for the exact time."""
-    cells = tallies.groupBy(*_CELL).agg(
-        F.sum("request_count").alias("total"), F.min("created_day").alias("created_day")
-    )
-    return (
-        join_nulls_equal(_with_created_day(moves), broadcast_if_small(cells), [*_CELL, "created_day"])
-        .groupBy(*_CELL, "total", "created_date")
-        .agg(F.sum("request_count").alias("present"))
-        .where(F.col("present") > 0)
-        .groupBy(*_CELL, F.col("total").alias("request_count"))
-        .agg(F.min("created_date").alias("oldest_created"))
+def _moves(versions: DataFrame) -> DataFrame:
+    """The moves that a stream of versions causes. A request's state is its best version from each batch."""
+    contenders = with_batch_time(_thinned(_thinned(versions).repartition("sr_number")))
+    seen = F.collect_set(F.struct(newest_first(_VERSION).alias("version"), "batch_time")).alias("seen")
+    requests = with_batch_time(contenders.groupBy("sr_number").agg(seen))
+    earlier = F.filter("seen", lambda each: each.batch_time != F.col("batch_time"))
+    steps = F.create_map(F.lit(-1), F.array_min(earlier.version), F.lit(1), F.array_min("seen.version"))
+    moves = requests.select(F.explode(steps).alias("request_count", "version")).dropna()
+    return moves.select("version.*", "request_count").select(*MOVES.schema)
+
+
+def _with_next_oldest(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Look up ``oldest_created`` for some cells. The tallies give its day, and that day's moves the time."""
+
+    def of_cells(rows: DataFrame) -> DataFrame:
+        return join_nulls_equal(rows, broadcast_if_small(cells.select(*_CELL)), list(_CELL), "left_semi")
+
+    first_days = warehouse[TALLIES].read(narrow=of_cells).groupBy(*_CELL).agg(F.min("created_date").alias("day"))
+    days = [day for (day,) in first_days.select("day").distinct().collect()]
+    created, one_day = F.col("created_date"), F.expr("INTERVAL 1 DAY")
+    on_days = reduce(or_, (created.between(midnight(day), midnight(day) + one_day) for day in days), F.lit(False))
+    moves = warehouse[MOVES].read({day.replace(day=1) for day in days}, lambda rows: of_cells(rows.where(on_days)))
+    oldest = moves.groupBy(*_CELL).agg(F.min(created).alias("oldest_created"))
+    return join_nulls_equal(cells.drop("oldest_created"), oldest, list(_CELL))
+
+
+def _update_board(warehouse: Warehouse, moves: DataFrame, batch_id: int) -> None:
+    board, has_come, created = warehouse[BOARD], F.col("request_count") > 0, F.col("created_date")
+    ages = {"oldest_created": F.when(has_come, created), "oldest_gone": F.when(~has_come, created)}
+    both = board.read().unionByName(moves.withColumns(ages), allowMissingColumns=True)
+    totals = both.groupBy(*_CELL).agg(
+        F.sum("request_count").alias("request_count"),
+        F.min("oldest_created").alias("oldest_created"),
+        F.min("oldest_created").eqNullSafe(F.min("oldest_gone")).alias("lost_oldest"),
     )
+    with materialized(totals.where(has_come)) as cells:
+        if not (bereft := cells.where("lost_oldest")).isEmpty():
+            cells = cells.where("NOT lost_oldest").unionByName(_with_next_oldest(bereft, warehouse))
+        board.replace(cells, batch_id=batch_id)
 
 
 def keep_status_board(
     warehouse: Warehouse, raw: DataFrame, updates: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Start the board from the loaded batch ``raw``, and move requests on it as ``updates`` stream in."""
-    moves, tallies, board = warehouse[MOVES], warehouse[TALLIES], warehouse[BOARD]
-
-    def store_moves(new_moves: DataFrame, batch_id: int) -> None:
-        append_once(moves, new_moves, batch_id)
-        add_counts_once(tallies, _with_created_day(moves.read_added()), batch_id)
-        board.replace(_board(tallies.read(), moves.read()))
+    """Put the requests of the stream ``raw`` on the board, and move them as ``updates`` stream in."""
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        store_moves(_moves(moves.read(), batch), batch_id)
-
-    if not board.exists():
-        starting_state = latest_versions(as_first_delivery(raw).select(*_VERSION))
-        store_moves(starting_state.withColumn("request_count", F.lit(1)), STARTING_STATE)
-    return start_stream(updates.select(*_VERSION), warehouse, "status_board", store_batch, interval)
+        moves = append_once(warehouse[MOVES], net_requests(batch), batch_id).read_added()
+        by_day = moves.withColumn("created_date", F.col("created_date").cast("date"))
+        append_once(warehouse[TALLIES], net_requests(by_day), batch_id)
+        if warehouse[BOARD].note("batch_id") != batch_id:
+            _update_board(warehouse, moves, batch_id)
+
+    versions = as_first_delivery(raw).select(*_VERSION).union(updates.select(*_VERSION))
+    return start_stream(_moves(versions), warehouse, "status_board", store_batch, interval)

@@ -2,25 +2,29 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streetledger.functions.ordering import hash_first
+from streetledger.operators.changes import net_requests
 from streetledger.operators.counting import distinct_requests
 from streetledger.operators.dimensions import creation_span
 from streetledger.operators.joins import broadcast_if_small, with_side
-from streetledger.sources.warehouse import Layout, Warehouse
-from streetledger.streaming.running import add_distinct_counts_once, append_once, start_stream
+from streetledger.sources.warehouse import Layout, Warehouse, months_of
+from streetledger.streaming.running import append_once, first_arrivals, start_stream
 
 _SERIES = {"side": "string", "sr_type": "string"}
+_WINDOW = {**_SERIES, "window_start": "timestamp_ntz"}
+
+
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    """A window's count only grows, so its greatest is its latest."""
+    return alerts.groupBy(*_WINDOW, "usual_per_day").agg(F.max("request_count").alias("request_count"))
+
 
 USUAL_RATES = Layout("usual_rates", {**_SERIES, "past_requests": "bigint", "past_days": "bigint"})
-ARRIVALS = Layout(
-    "surge_arrivals", {**_SERIES, "sr_number": "string", "created_date": "timestamp_ntz"}, month_of="created_date"
-)
-WINDOWS = Layout("surge_windows", {**_SERIES, "window_start": "timestamp_ntz", "request_count": "bigint"})
-ALERTS = Layout("surge_alerts", {**WINDOWS.schema, "usual_per_day": "double"})
+WINDOWS = Layout("surge_windows", {**_WINDOW, "request_count": "bigint"}, month_of="window_start", fold=net_requests)
+ALERTS = Layout("surge_alerts", {**WINDOWS.schema, "usual_per_day": "double"}, fold=_latest_alerts)
 
 
 @dataclass(frozen=True)
@@ -38,23 +42,6 @@ def usual_rates(history: DataFrame, population: DataFrame) -> DataFrame:
     return counts.withColumn("past_days", days)
 
 
-def window_counts(arrivals: DataFrame) -> DataFrame:
-    """Distinct requests per side, type and window of 24 hours, of which one starts every six.
-
-    A request counts at its first six-hour step in a window. So counts are repeated for the four windows
-    that hold a step, and requests are not.
-    """
-    steps = arrivals.select(*_SERIES, "sr_number", F.window("created_date", "6 hours").start.alias("step")).distinct()
-    step_before = F.lag("step").over(Window.partitionBy(hash_first(*_SERIES, "sr_number")).orderBy("step"))
-    counts = steps.withColumn("step_before", step_before).groupBy(*_SERIES, "step", "step_before").count()
-    return (
-        counts.withColumn("window_start", F.window("step", "24 hours", "6 hours").start)
-        .where(F.isnull("step_before") | (F.col("step_before") < F.col("window_start")))
-        .groupBy(*_SERIES, "window_start")
-        .agg(F.sum("count").alias("request_count"))
-    )
-
-
 def surges(windows: DataFrame, rates: DataFrame, threshold: Threshold) -> DataFrame:
     """The windows in which a side and type passes the threshold."""
     requests = F.col("request_count")
@@ -83,10 +70,15 @@ def watch_for_surges(
     if not rates.exists():
         rates.replace(usual_rates(history, population))
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals = append_once(warehouse[ARRIVALS], batch, batch_id)
-        windows = add_distinct_counts_once(warehouse[WINDOWS], window_counts, arrivals, batch_id)
-        warehouse[ALERTS].replace(surges(windows.read(), rates.read(), threshold))
-
-    located = with_side(raw, population, "inner", area="community_area").select(*ARRIVALS.schema)
-    return start_stream(located, warehouse, "surge_alerts", store_batch, interval)
+    def store_batch(new_requests: DataFrame, batch_id: int) -> None:
+        increases = new_requests.groupBy(*_WINDOW).agg(F.count("*").alias("request_count"))
+        grown = append_once(warehouse[WINDOWS], increases, batch_id).read_added()
+        windows = warehouse[WINDOWS].read(
+            months_of(grown, "window_start"), lambda rows: rows.join(broadcast_if_small(grown), list(_WINDOW), "semi")
+        )
+        append_once(warehouse[ALERTS], surges(windows, rates.read(), threshold), batch_id)
+
+    located = with_side(raw, population, "inner", area="community_area")
+    windowed = located.withColumn("window_start", F.window("created_date", "24 hours", "6 hours").start)
+    new_requests = first_arrivals(windowed.select(*_WINDOW, "sr_number"))
+    return start_stream(new_requests, warehouse, "surge_alerts", store_batch, interval)

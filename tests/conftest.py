@@ -50,19 +50,31 @@ def frame(spark) -> Callable[..., DataFrame]:
     return lambda schema, *records: spark.createDataFrame(arrow_table(schema, records), ddl(schema))
 
 
+@pytest.fixture
+def ask(spark, tmp_path_factory) -> Callable[..., DataFrame]:
+    """Run a named query over tables given as records. All others are empty."""
+    return lambda query, **tables: query(spark, land_all(tmp_path_factory.mktemp("tables"), **tables))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -80,6 +92,7 @@ def as_if_large(monkeypatch, configure) -> None:
     """Send small tables down the paths of huge ones: no broadcasts, many busy keys and several tasks."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(skew, "MOST_LOOKUPS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

@@ -45,3 +45,19 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, lookup_r
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     joined = spark.range(10**9).join(joins.broadcast_if_small(spark.range(lookup_rows)), "id")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize("most_lookups", [0, 10])
+def test_rows_are_narrowed_alike_by_a_filter_and_by_a_join(spark, lopsided, as_if_large, monkeypatch, most_lookups):
+    monkeypatch.setattr(skew, "MOST_LOOKUPS", most_lookups)
+    narrowed = skew.among(spark.range(3).toDF("key"), "key")(lopsided)
+    assert ("Join" in physical_plan(narrowed)) == (most_lookups == 0)
+    assert_same_rows(narrowed.select("id", "key"), lopsided.where("key < 3"))
+
+
+def test_a_file_is_dealt_out_only_if_that_gives_it_more_tasks(spark, configure, tmp_path):
+    cores, file = spark.sparkContext.defaultParallelism, tmp_path / "lines.txt"
+    file.write_text("a line\n" * 100 * cores)
+    assert skew.over_all_cores(spark.read.text(str(file)), "value").rdd.getNumPartitions() == cores
+    configure("spark.sql.files.maxPartitionBytes", "100")
+    assert skew.over_all_cores(spark.read.text(str(file)), "value").rdd.getNumPartitions() == 7 * cores

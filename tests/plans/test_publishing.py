@@ -1,10 +1,11 @@
 from datetime import date
 
 from streetledger.plans import publishing, queries, upkeep
-from streetledger.schemas import POPULATION, PROCESSED
+from streetledger.schemas import POPULATION, PROCESSED, RAW
 from streetledger.sources import tables
+from streetledger.sources.snapshots import Snapshots
 from tests.support.comparing import assert_as_specified, assert_same_rows
-from tests.support.rows import fact, land_all
+from tests.support.rows import LOOKUP_LINES, fact, file_lines, land_all, request
 
 
 def test_the_star_is_stored_under_display_names_with_every_day_in_its_calendar(spark, warehouse, tmp_path):
@@ -16,6 +17,41 @@ def test_the_star_is_stored_under_display_names_with_every_day_in_its_calendar(s
     assert_same_rows(days, [(date(2024, 2, 28),), (date(2024, 2, 29),), (date(2024, 3, 1),)])
 
 
+def test_a_refresh_republishes_only_its_months_and_never_shows_a_fact_without_its_day(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def line(**columns) -> str:
+        record = request(**columns, last_modified_date=None)
+        return ",".join(str(record.get(name) or "") for name in RAW)
+
+    batch = [line(created_date="2025-03-04T10:00:00"), line(created_date="2025-03-06T10:00:00", status="Canceled")]
+    data_dir = land_all(
+        tmp_path / "data",
+        request_csv_lines=file_lines("batch.csv", ",".join(RAW), *batch),
+        lookup_csv_lines=LOOKUP_LINES,
+        area_population=[{"area_number": 1, "side": "East", "population": 5}],
+        request_history=[fact("old", created_date="2025-02-28"), fact("gone", created_date="2025-04-01")],
+    )
+    facts, days = warehouse[publishing.STAR_FACTS], warehouse[publishing.STAR_DATES]
+    publish, published = Snapshots.publish, []
+
+    def publish_and_look(snapshots: Snapshots, *args, **kwargs) -> None:
+        publish(snapshots, *args, **kwargs)
+        if "/star_" in snapshots.paths([""])[0]:
+            assert facts.read().select("Created Date").subtract(days.read().select("Date")).isEmpty()
+            published.append(facts.paths())
+
+    monkeypatch.setattr(Snapshots, "publish", publish_and_look)
+    queries.refresh_dashboard_tables(spark, data_dir, warehouse.path, run_date=None)
+    monkeypatch.undo()
+    view = queries.refresh_dashboard_tables(spark, data_dir, warehouse.path, run_date=None)
+    expected = [("old", None, "Elm Park"), ("SR1", (date.today() - date(2025, 3, 4)).days, "Elm Park")]
+    assert_same_rows(view.select("sr_number", "open_days", "community_area"), expected)
+    assert facts.paths()[0] == next(filter(None, published))[0]
+    assert days.read().count() == warehouse[tables.DATE_DIMENSION].read().count() == 7
+    assert_same_rows(warehouse[tables.BACKUP].read().select("sr_number"), [("old",), ("gone",)])
+
+
 def test_the_summary_keeps_earlier_months_untouched_and_drops_emptied_ones(warehouse, frame):
     population = frame(POPULATION)
     upkeep.adopt_history(warehouse, frame(PROCESSED, *(fact(created_date=date(2025, month, 5)) for month in (1, 2, 3))))

@@ -6,9 +6,10 @@ import pytest
 
 from streetledger.plans import current_state, incremental, queries
 from streetledger.schemas import CATEGORIES, RAW, UPDATES
+from streetledger.sources.tables import PROCESSED
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_as_specified, assert_same_rows
-from tests.support.rows import BRANCH, land_all, listing, request
+from tests.support.rows import BRANCH, fact, land_all, listing, request
 
 FIRST, SECOND = "2025-11-09 19:00:00", "2025-11-16 19:00:00"
 
@@ -32,11 +33,34 @@ def test_the_next_best_request_takes_the_place_of_one_that_left(warehouse, frame
     categories, run_date = frame(CATEGORIES, listing(), listing(BRANCH)), date(2025, 3, 14)
     alone, untouched = request("alone", latitude=44.8), request("untouched", created_date="2025-02-28 10:00")
     raw = frame(RAW, request("SR1"), request("SR2"), alone, untouched)
-    incremental.start(warehouse, raw, categories, date(2025, 3, 9))
+    incremental.start(warehouse, raw, categories)
     canceled = alone | {"status": "Canceled", "fetched_at": FIRST}
     updates = frame(UPDATES, request("SR1", sr_type=BRANCH, fetched_at=FIRST), canceled)
-    processed = incremental.merge_updates(warehouse, updates, categories, run_date).read()
+    incremental.merge_updates(warehouse, updates, categories)
+    processed = incremental.read(warehouse, run_date)
     assert_same_rows(processed.select("sr_number", "open_days"), [("SR1", 10), ("SR2", 10), ("untouched", 14)])
+    written = warehouse[incremental.PROCESSED].read_added().select("sr_number", "sign")
+    assert_same_rows(written, [("alone", -1), ("SR1", -1), ("SR1", 1), ("SR2", 1)])
+
+
+@pytest.mark.parametrize("job", [queries.upsert_request_updates, queries.merge_updates_into_processed])
+def test_a_split_delivery_and_a_new_batch_end_like_a_fresh_warehouse(spark, tmp_path, warehouse, job):
+    def check_after_landing(**tables) -> None:
+        data_dir = land_all(tmp_path / "data", **tables)
+        assert_as_specified(job(spark, data_dir, warehouse.path), job.__name__, data_dir)
+
+    elsewhere = [request(number, latitude=44.0 + n, fetched_at=FIRST) for n, number in enumerate(["SR8", "SR9"])]
+    check_after_landing(requests_raw=[request("SR1")], sr_categories=[listing()], request_updates=elsewhere[:1])
+    check_after_landing(request_updates=elsewhere[1:])
+    canceled = request("SR1", status="Canceled", fetched_at=SECOND)
+    check_after_landing(requests_raw=[request("SR2")], request_updates=[canceled])
+
+
+def test_merged_rows_can_replace_the_tail_of_history(spark, tmp_path, warehouse):
+    history = [fact("old"), fact("gone", created_date="2025-03-05")]
+    data_dir = land_all(tmp_path, requests_raw=[request("new")], sr_categories=[listing()], request_history=history)
+    queries.merge_updates_into_processed(spark, data_dir, warehouse.path, into_history=True)
+    assert_same_rows(warehouse[PROCESSED].read().select("sr_number"), [("old",), ("new",)])
 
 
 @pytest.mark.parametrize("job", [queries.upsert_request_updates, queries.merge_updates_into_processed])

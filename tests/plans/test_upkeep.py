@@ -58,6 +58,13 @@ def test_repeating_a_merge_keeps_the_backup_from_before_it(warehouse, history, f
     assert_same_rows(upkeep.restore(warehouse).read(), history)
 
 
+def test_another_job_between_a_run_and_its_repetition_does_not_spoil_the_backup(warehouse, history, facts):
+    weekly.merge_batch(warehouse, facts(new="2025-02-10"), RUN_DATE)
+    upkeep.refresh_open_days(warehouse, RUN_DATE)
+    weekly.merge_batch(warehouse, facts(new="2025-02-10"), RUN_DATE)
+    assert_same_rows(upkeep.restore(warehouse).read(), history)
+
+
 def test_the_next_backup_copies_only_the_months_that_changed(warehouse, history, facts):
     processed = weekly.merge_batch(warehouse, facts(new="2025-02-10"), RUN_DATE)
     backup = upkeep.back_up(warehouse)

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -46,12 +47,18 @@ def test_a_run_that_crashes_after_every_write_ends_like_an_unbroken_one(spark, w
 def test_the_processed_table_changes_only_in_the_last_step(spark, warehouse, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     before = upkeep.adopt_history(warehouse, inputs.history).paths()
-    run = weekly.from_pages(warehouse, inputs.pages, inputs.lookup_lines, inputs.population, START_DATE, RUN_DATE)
+    run = weekly.from_pages(warehouse, inputs, inputs.pages, START_DATE, RUN_DATE)
     assert run.run(until="process").paths() == before
     assert run.pending() == ["replace_tail"]
     assert run.run().paths() != before
 
 
+def test_a_run_can_refuse_an_incomplete_extract_before_it_changes_any_table(spark, warehouse, awkward_dir):
+    with pytest.raises(weekly.IncompleteExtractError):
+        queries.weekly_refresh(spark, awkward_dir, warehouse.path, require_complete=True)
+    assert not Path(warehouse.path).exists()
+
+
 def test_a_stopped_run_resumes_and_a_complete_one_starts_over(lettered_run, done):
     lettered_run().run(until="b")
     lettered_run().run()

@@ -1,14 +1,18 @@
 """Each estimate against the exact figure and the error that it is allowed."""
 
 import math
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from streetledger.plans import upkeep
 from streetledger.reports import estimates, queries
+from streetledger.schemas import PROCESSED
 from streetledger.sources.inputs import Inputs
 from streetledger.specifications import specification
 from tests.support.comparing import run_sql, tuples
+from tests.support.rows import fact, land
 
 FACTS = f"({specification('history_with_sides')})"
 
@@ -30,6 +34,35 @@ def test_unique_requests_are_close_even_if_every_sketch_is_merged_twice(spark, d
     assert not found
 
 
+def by_month(found) -> dict[int, int]:
+    return {row.month_start.month: row.request_estimate for row in found.where("grain = 'month'").collect()}
+
+
+def test_a_new_tail_renews_only_the_sketches_of_its_own_months(spark, tmp_path, warehouse, frame):
+    data_dir, sketches = land(tmp_path / "data", area_population=[]), warehouse[estimates.DAILY_SKETCHES]
+    upkeep.adopt_history(warehouse, frame(PROCESSED, *(fact(created_date=date(2025, month, 5)) for month in (1, 2, 3))))
+    assert by_month(queries.approx_unique_requests(spark, data_dir, warehouse.path)) == {1: 1, 2: 1, 3: 1}
+    january = sketches.paths()[0]
+    upkeep.replace_tail(warehouse, frame(PROCESSED, fact("SR2", created_date="2025-02-20")))
+    assert by_month(queries.approx_unique_requests(spark, data_dir, warehouse.path)) == {1: 1, 2: 2}
+    assert sketches.paths()[0] == january
+
+    land(tmp_path / "data", area_population=[{"area_number": 1, "side": "East"}])
+    found = queries.approx_unique_requests(spark, data_dir, warehouse.path)
+    assert tuples(found.where("grain = 'side'").select("side", "request_estimate")) == [("East", 2)]
+
+
+def test_stored_sketches_answer_while_plain_history_is_unchanged_or_absent(spark, tmp_path, warehouse):
+    sketches = warehouse[estimates.DAILY_SKETCHES]
+    for count in 1, 2:
+        data_dir = land(tmp_path / "data", area_population=[], request_history=[fact(f"SR{count}")])
+        assert by_month(queries.approx_unique_requests(spark, data_dir, warehouse.path)) == {3: count}
+    stored = sketches.paths()
+    for folder in data_dir, str(tmp_path / "nothing"):
+        assert by_month(queries.approx_unique_requests(spark, folder, warehouse.path)) == {3: 2}
+        assert sketches.paths() == stored
+
+
 def test_quantiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
     exact = run_sql(
         data_dir,

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from streetledger.schemas import PAGES
-from streetledger.sources.pages import page_requests, unreadable_pages
+from streetledger.sources.pages import page_requests, parse_pages, unreadable_pages
 from tests.support.comparing import assert_same_rows
 from tests.support.rows import page
 
@@ -15,11 +15,11 @@ RECORD = f"{{{CREATED}}}"
 
 
 @pytest.fixture
-def pages(frame):
-    return lambda *bodies: frame(PAGES, *(page(number, body) for number, body in enumerate(bodies)))
+def parsed(frame):
+    return lambda *bodies: parse_pages(frame(PAGES, *(page(number, body) for number, body in enumerate(bodies))), START)
 
 
-def test_anything_but_one_complete_array_of_objects_is_set_aside(pages):
+def test_anything_but_one_complete_array_of_objects_is_set_aside(parsed):
     damaged = [
         "",
         "null",
@@ -36,13 +36,13 @@ def test_anything_but_one_complete_array_of_objects_is_set_aside(pages):
         f'[{{{CREATED},"latitude":NaN}}]',
         "[{'created_date':'2025-01-01T00:00:00'}]",
     ]
-    landed = pages(None, " [ ] ", "[{}]", *damaged)
-    assert page_requests(landed, START).isEmpty()
+    landed = parsed(None, " [ ] ", "[{}]", *damaged)
+    assert page_requests(landed).isEmpty()
     reasons = [(None, "timeout"), *((body, "unreadable") for body in damaged)]
     assert_same_rows(unreadable_pages(landed).select("body", "reason"), reasons)
 
 
-def test_numbers_may_be_quoted_or_bare_and_unreadable_ones_become_null(pages):
+def test_numbers_may_be_quoted_or_bare_and_unreadable_ones_become_null(parsed):
     fields = [
         '"latitude":"44.5","community_area":"7"',
         '"latitude" : 0.0001,"community_area":7',
@@ -51,16 +51,16 @@ def test_numbers_may_be_quoted_or_bare_and_unreadable_ones_become_null(pages):
         '"location":{"latitude":1,"community_area":2},"latitude":null',
     ]
     body = "[" + ",".join(f"{{{CREATED},{field}}}" for field in fields) + "]"
-    read = page_requests(pages(body), START).select("latitude", "community_area")
+    read = page_requests(parsed(body)).select("latitude", "community_area")
     assert_same_rows(read, [(44.5, 7), (0.0001, 7), *[(None, None)] * 3])
 
 
-def test_text_is_kept_as_written(pages):
+def test_text_is_kept_as_written(parsed):
     body = rf'[{{{CREATED},"street_address":" Élm \"latitude\": 5\\ ","origin":""}}]'
-    read = page_requests(pages(body), START).select("street_address", "origin")
+    read = page_requests(parsed(body)).select("street_address", "origin")
     assert_same_rows(read, [(' Élm "latitude": 5\\ ', None)])
 
 
-def test_records_from_the_start_date_on_are_kept_as_often_as_they_were_fetched(pages):
+def test_records_from_the_start_date_on_are_kept_as_often_as_they_were_fetched(parsed):
     body = f'[{RECORD},{{"created_date":"2024-12-31T23:59:59.999"}},{{"created_date":"soon"}}]'
-    assert page_requests(pages(body, body), START).count() == 2
+    assert page_requests(parsed(body, body)).count() == 2

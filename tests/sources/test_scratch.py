@@ -30,3 +30,15 @@ def test_materialized_rows_are_fixed_and_leave_no_files_behind(spark):
         files = [Path(urlparse(file).path) for file in rows.inputFiles()]
         assert files and all(file.exists() for file in files)
     assert not any(file.parent.exists() for file in files)
+
+
+def test_a_chain_keeps_only_the_input_of_the_running_step(spark):
+    inputs: list[Path] = []
+
+    def add_one(rows):
+        inputs.extend(Path(urlparse(file).path) for file in rows.inputFiles()[:1])
+        assert [file for file in inputs if file.exists()] == inputs[-1:]
+        return rows.select((F.col("id") + 1).alias("id"))
+
+    assert scratch.chain_stored(spark.range(1), [add_one] * 3).first().id == 3
+    assert len(inputs) == 2 and not any(file.exists() for file in inputs)

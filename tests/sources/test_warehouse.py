@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from streetledger.operators.changes import changes_between, insertions, net, signed
 from streetledger.sources.files import ConcurrentWriteError
 from streetledger.sources.warehouse import Layout, Warehouse
 from tests.support.comparing import tuples
@@ -102,3 +103,21 @@ def test_the_slower_of_two_writers_is_refused(warehouse):
     with pytest.raises(ConcurrentWriteError):
         warehouse.snapshots("shared").publish(overtaken)
     assert warehouse.snapshots("shared").current().notes == {"writer": "faster"}
+
+
+def test_stray_files_among_the_records_change_nothing(spark, warehouse, notes):
+    warehouse[LAYOUT].replace(notes(a=JANUARY))
+    for name in ("note.txt", "00000009.json.bak"):
+        Path(warehouse.path, LAYOUT.name, "log", name).touch()
+    assert texts(Warehouse(spark, warehouse.path)[LAYOUT].append(notes(b=MARCH)).read()) == ["a", "b"]
+
+
+def test_changes_are_folded_on_reading_and_compaction_leaves_a_large_write_alone(spark, warehouse):
+    table = warehouse[Layout("numbers", signed({"id": "bigint"}), fold=net)]
+    [large] = table.append(insertions(spark.range(100_000))).paths()
+    table.append(changes_between(spark.range(2), spark.range(-1, 0)))
+    assert len(table.compact(most_writes=1).paths()) == 2
+    table.append(changes_between(spark.range(-1, 0), spark.range(1)))
+    assert table.compact(most_writes=1).paths()[:-1] == [large]
+    assert tuples(table.read_added()) == [(1, -1)]
+    assert sorted(tuples(table.read(narrow=lambda rows: rows.where("id < 3")))) == [(0, 1), (2, 1)]

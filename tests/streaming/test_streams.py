@@ -1,6 +1,8 @@
-from datetime import datetime
+import json
+from datetime import date, datetime
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from streetledger.sources.inputs import Inputs
@@ -8,7 +10,7 @@ from streetledger.sources.tables import RAW
 from streetledger.streaming import bursts, ingest, queries, running
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_as_specified, assert_same_rows
-from tests.support.rows import land, land_all, page, request
+from tests.support.rows import land, land_all, listing, page, request
 
 STREAMED_TABLE = {
     queries.stream_ingest_pages: "request_pages",
@@ -33,7 +35,7 @@ def feed(spark, tmp_path, warehouse):
 
 
 @pytest.mark.parametrize("stream", STREAMED_TABLE)
-def test_arrival_order_batch_boundaries_compaction_and_crashes_change_nothing(
+def test_order_batches_compaction_and_crashes_change_nothing_and_a_small_late_batch_writes_little(
     spark, tmp_path, warehouse, despite_crashes, monkeypatch, stream
 ):
     monkeypatch.setattr(running, "MOST_APPENDS", 1)
@@ -49,8 +51,32 @@ def test_arrival_order_batch_boundaries_compaction_and_crashes_change_nothing(
     despite_crashes(catch_up)
     land(tmp_path / "data", **{name: rows[half:-10]})
     despite_crashes(catch_up)
-    land(tmp_path / "data", **{name: rows[-10:] + rows[:3]})
+    monkeypatch.undo()
+
+    def stored_files() -> set:
+        return set((tmp_path / "warehouse").glob("*/data-*/**/*.parquet"))
+
+    earlier, late = stored_files(), rows[-10:] + rows[:3]
+    land(tmp_path / "data", **{name: late})
     assert_as_specified(catch_up(), stream.__name__, data_dir)
+    # A page holds ten records, and any other row changes fewer stored ones than that.
+    assert sum(pq.read_metadata(file).num_rows for file in stored_files() - earlier) <= 10 * len(late)
+
+
+def test_all_open_requests_age_to_the_run_date_of_the_last_call(spark, tmp_path, warehouse):
+    land_all(tmp_path, sr_categories=[listing()])
+    for created, run_date in (date(2025, 2, 28), date(2025, 3, 2)), (date(2025, 3, 8), date(2025, 3, 9)):
+        data_dir = land(tmp_path, requests_raw=[request(created_date=f"{created} 10:00")])
+        processed = queries.stream_process_requests(spark, data_dir, warehouse.path, run_date)
+    assert_same_rows(processed.select("open_days"), [(9,), (1,)])
+
+
+def test_landed_json_pages_are_streamed_and_a_missing_input_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="request_pages"):
+        queries.stream_ingest_pages(spark, str(tmp_path))
+    (tmp_path / "landed/pages").mkdir(parents=True)
+    (tmp_path / "landed/pages/1-0-10-1.json").write_text(json.dumps([request(created_date="2025-03-04T10:00:00")] * 2))
+    assert_same_rows(queries.stream_ingest_pages(spark, str(tmp_path)).select("sr_number"), [("SR1",)])
 
 
 def test_unreadable_pages_are_quarantined_once(feed, warehouse):
@@ -65,12 +91,12 @@ def test_a_running_stream_joins_two_runs_over_the_end_of_a_month_when_a_report_c
     watching = bursts.watch_for_bursts(warehouse, Inputs(spark, data_dir).stream(RAW), interval="100 milliseconds")
     try:
         watching.processAllAvailable()
-        assert warehouse[bursts.BURSTS].read().isEmpty()
+        assert bursts.read_bursts(warehouse).isEmpty()
         land(tmp_path, requests_raw=[request("SR3", created_date=between)])
         watching.processAllAvailable()
     finally:
         watching.stop()
-    found = warehouse[bursts.BURSTS].read().select("first_created", "last_created", "request_count")
+    found = bursts.read_bursts(warehouse).select("first_created", "last_created", "request_count")
     assert_same_rows(found, [(first, last, 3)])
 
 

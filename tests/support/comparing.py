@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from streetledger.specifications import specification
-from tests.support.rows import TABLE_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -16,10 +15,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Execute a statement in DuckDB over the input tables of a folder; fetch the rows from the result."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection.execute(statement)
 
 

@@ -21,6 +21,7 @@ TABLE_SCHEMAS = {
     "request_updates": schemas.UPDATES,
     "request_history": schemas.PROCESSED,
     "request_pages": schemas.PAGES,
+    "weekly_pages": schemas.WEEKLY_PAGES,
     "request_csv_lines": schemas.LINES,
     "lookup_csv_lines": schemas.LINES,
     "sr_categories": schemas.CATEGORIES,
@@ -89,6 +90,12 @@ def file_lines(file_name: str, *lines: str) -> list[Record]:
     return [{"file_name": file_name, "line_no": number, "line": line} for number, line in enumerate(lines, 1)]
 
 
+LOOKUP_LINES = [
+    *file_lines("categories.csv", "Category,Sub-Category,Type", f"Roads,Lamps,{LAMP}"),
+    *file_lines("areas.csv", "AREA_NUMBE,COMMUNITY", "1,OAK PARK", "1,ELM PARK"),
+]
+
+
 def arrow_table(schema: schemas.Schema, records: Iterable[Record]) -> pa.Table:
     """Records under a schema. Missing columns are null, and dates and times may be given as ISO text."""
     records = list(records)

@@ -43,6 +43,20 @@ def test_latest_stands_for_a_past_sunday():
     assert cli.day("2025-11-02") == date(2025, 11, 2)
 
 
+def test_commands_run_for_now_unless_told_otherwise(spark, monkeypatch):
+    seen = []
+
+    def weekly(spark, run_date: date = date.min, publish: bool = False) -> list:
+        """A stand-in for a job."""
+        seen.append((run_date, publish))
+        return []
+
+    monkeypatch.setattr(cli, "get_session", lambda: spark)
+    for options in [], ["--run-date", "today", "--publish"]:
+        cli.run("test", [weekly], ["weekly", *options])
+    assert seen == [(cli.day("latest"), False), (date.today(), True)]
+
+
 def test_two_weeks_from_landed_files_and_the_undoing_of_the_second(run, tmp_path):
     data, stored = tmp_path / "data", tmp_path / "warehouse"
     for folder in ("pages", "lookups"):

@@ -10,6 +10,7 @@ from tests.support.comparing import assert_as_specified
     "name",
     [
         "audit_update_deliveries",
+        "build_category_bridge",
         "build_request_version_history",
         "find_recurring_requests",
         "grow_hotspot_regions",
@@ -17,6 +18,7 @@ from tests.support.comparing import assert_as_specified
         "merge_updates_into_processed",
         "side_scorecard",
         "stream_reopened_requests",
+        "trace_request_fates",
     ],
 )
 def test_salting_and_shuffling_instead_of_broadcasting_change_nothing(spark, awkward_dir, as_if_large, name):

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from streetledger.catalog import named_queries
 from streetledger.specifications import has_specification
@@ -14,9 +15,14 @@ SPECIFIED = [name for name in QUERIES if has_specification(name)]
 STEPS_THAT_DO_NOT_SCALE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
+def assert_scales(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+
+
 def check(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in physical_plan(result)]
+    assert_scales(result)
     if name in SPECIFIED:
         assert_as_specified(result, name, data_dir)
     else:
@@ -24,7 +30,21 @@ def check(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+def written_plans_are_checked() -> Iterator[None]:
+    """A job's real work is in the frames that it writes, so their plans are checked like that of its result."""
+    start_write = DataFrameWriter.__init__
+
+    def check_and_start_write(writer: DataFrameWriter, rows: DataFrame) -> None:
+        assert_scales(rows)
+        start_write(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_and_start_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request, written_plans_are_checked) -> Iterator[dict[tuple[str, str], Future]]:
     """The checks of all selected tests, run side by side because each leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=5) as pool:
@@ -45,5 +65,5 @@ def test_query_returns_what_its_statement_says(checks, name, tables):
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SPECIFIED))
-def test_models_and_estimates_give_no_rows_without_input(checks, name, tables):
+def test_the_other_queries_give_no_rows_without_input(checks, name, tables):
     checks[name, tables].result()
