@@ -88,7 +88,6 @@ class PrefixTree:
     def _encode(self, turn: Turn) -> tuple[list[int], list[bool]]:
         """Ids and loss mask. The three parts are tokenized apart, so no token straddles an edge of the mask."""
         tokenizer = self._encoder.tokenizer
-        tokenizer.encode_special_tokens = True
         header, body, footer = (tokenizer.encode(part, add_special_tokens=False).ids for part in format_turn(*turn))
         mask = [False] * len(header) + [turn[0] == LOSS_ROLE] * len(body) + [False] * len(footer)
         return header + body + footer, mask
@@ -163,7 +162,7 @@ def build_trees(
     A tree holds at most ``tree_tokens`` tokens and as many conversations, and the next repeats the shared turns.
     A longer conversation is not truncated but gets a tree of its own. Other columns are ignored.
     """
-    encoder = Encoder(tokenizer)
+    encoder = Encoder(tokenizer, specials_as_text=True)
 
     def grow(conversations: Iterable[dict]) -> Iterator[dict]:
         tree = PrefixTree(encoder, tree_tokens)

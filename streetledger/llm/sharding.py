@@ -1,7 +1,7 @@
 """Cutting documents into shards of equal bytes by histogram sort, in DataFrame operations alone.
 
-Each round counts the exact bytes below a set of probe keys across all partitions. A splitter is settled once a
-probe lies within the tolerance of its target; for the others, the next round probes more finely between the
+Each pass counts the exact bytes below a set of probe keys across all partitions. A splitter is settled once a
+probe lies within the tolerance of its target; for the others, the next pass probes more finely between the
 two probes around the target. Only keys and sizes are read for this. The rows themselves are exchanged once, at
 the end (Solomonik and Kalé, "Highly Scalable Parallel Sorting", 2010).
 
@@ -23,7 +23,7 @@ from streetledger.sources.scratch import materialized
 TOLERANCE = 0.001
 
 # A shard is sorted in several lanes, so that few shards still keep many tasks busy. The number of lanes bounds
-# the histogram that a round collects.
+# the histogram that a pass collects.
 MOST_LANES = 16_384
 _LANE_TOLERANCE = 0.2
 
@@ -83,7 +83,7 @@ def _bin_totals() -> list[Column]:
 
 
 def _refine(sizes: DataFrame, bins: Collection[_Bin], shift: int) -> dict[_Bin, list[_Bin]]:
-    """One round: cut bins, whose keys agree above ``shift`` bits, at evenly spaced probes."""
+    """One pass: cut bins, whose keys agree above ``shift`` bits, at evenly spaced probes."""
     parents = {parent.lowest >> shift: parent for parent in bins}
     inside = sizes.where(f"shiftright(key, {shift}) IN ({', '.join(map(str, parents))})")
     histogram = sorted(inside.groupBy(F.shiftright("key", shift - _PROBE_BITS)).agg(*_bin_totals()).collect())

@@ -63,10 +63,14 @@ def _encode_by_words(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
 
 
 class Encoder:
-    """A ``tokenizers`` file, read where the job is started and loaded in each task that uses it."""
+    """A ``tokenizers`` file, read where the job is started and loaded in each task that uses it.
 
-    def __init__(self, name: str):
+    With ``specials_as_text``, the string of a special token inside a text is ordinary text.
+    """
+
+    def __init__(self, name: str, specials_as_text: bool = False):
         self._definition = tokenizer_file(name).read_text("utf-8")
+        self._specials_as_text = specials_as_text
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -74,6 +78,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._specials_as_text
         return tokenizer
 
     @cached_property

@@ -70,7 +70,7 @@ def test_odd_rows_and_the_end_of_a_long_text_count(documents):
     long_text = f"{prose(1, 5_000, ALPHABETS['aa'])} {prose(2, 30_000, 'ijkl')}"
     docs = documents([*labelled_rows(30), *ODD_ROWS, (1, None, "cc"), (2, "", "aa"), (3, "12 34!"), (4, long_text)])
     identifier = language.train_identifier(docs)
-    predicted = {text: tuple(each.values()) for text, each in tuples(docs.select("text", identifier.predict(docs.text)))}
+    predicted = {text: tuple(each) for text, each in docs.select("text", identifier.predict(docs.text)).collect()}
     assert {text for text, each in predicted.items() if each == ("und", 0)} == {None, "", ODD_ROWS[2][1], "12 34!"}
     assert predicted[long_text] != identifier._predict([long_text[:20_000].encode()])[0]
     assert all(name in ("aa", "bb", "und") and 0 <= score <= 1 for name, score in predicted.values())
