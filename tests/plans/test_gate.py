@@ -5,7 +5,8 @@ import pytest
 
 from streetledger.plans import gate, queries
 from streetledger.sources import tables
-from tests.support.comparing import assert_same_rows
+from streetledger.specifications import specification
+from tests.support.comparing import assert_same_rows, run_sql
 from tests.support.rows import LOOKUP_LINES, Record, fact, land, land_all, page, request
 
 
@@ -39,3 +40,20 @@ def test_an_incomplete_run_waits_for_its_last_page_and_a_published_one_is_not_re
     stored = warehouse[tables.PROCESSED].paths()
     assert_same_rows(queries.gate_weekly_runs(spark, data_dir, warehouse.path), [first, published])
     assert warehouse[tables.PROCESSED].paths() == stored
+
+
+def test_the_sample_runs_end_as_the_statements_of_their_steps_say(spark, sample_dir, warehouse):
+    database = run_sql(sample_dir, "CREATE TABLE processed AS FROM request_history")
+    database.execute("CREATE OR REPLACE VIEW request_history AS FROM processed")
+    expected = []
+    for (day,) in database.execute("SELECT DISTINCT run_date FROM weekly_pages ORDER BY 1").fetchall():
+        database.execute(f"CREATE OR REPLACE VIEW request_pages AS FROM weekly_pages WHERE run_date = '{day}'")
+        incomplete = len(database.sql(specification("audit_page_extracts")).filter("NOT is_complete").fetchall())
+        if not incomplete:
+            run = specification("weekly_refresh").replace("2025-11-02", str(day))
+            database.execute(f"CREATE OR REPLACE TABLE processed AS {run}")
+        expected.append((day, incomplete, len(database.table("processed"))))
+    assert {incomplete > 0 for _, incomplete, _ in expected} == {True, False}
+    ledger = queries.gate_weekly_runs(spark, sample_dir, warehouse.path)
+    assert_same_rows(ledger.select("run_date", "incomplete_extracts", "processed_rows"), expected)
+    assert_same_rows(warehouse[tables.PROCESSED].read(), database.table("processed").fetchall())
