@@ -25,6 +25,12 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings on which the session has not made a choice of its own."""
+    for key, value in settings.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     """Run independent jobs at once, so that small ones fill idle cores. An error is raised when all have ended."""
     with ThreadPoolExecutor(len(jobs)) as pool:

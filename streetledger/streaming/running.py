@@ -13,17 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetledger.session import prefer
 from streetledger.sources.scratch import materialized
 from streetledger.sources.warehouse import Table, Warehouse
 
 # The appends of more batches than this are compacted.
 MOST_APPENDS = 16
 
-# Used unless the session has made its own choice.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
-    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "rocksdb.changelogCheckpointing.enabled": "true",
-    "rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,10 +40,7 @@ def start_stream(
     With an ``interval`` such as "5 minutes" it keeps running. Without one it ends when it has read all
     that has landed. After a crash, Spark hands ``store_batch`` the last batch again under the same id.
     """
-    conf = rows.sparkSession.conf
-    for setting, value in _STATE_SETTINGS.items():
-        key = f"spark.sql.streaming.stateStore.{setting}"
-        conf.set(key, conf.get(key, value))
+    prefer(rows.sparkSession, _STATE_SETTINGS)
 
     def compute_and_store(batch: DataFrame, batch_id: int) -> None:
         # Computing a batch commits its state, so that must happen exactly once.
