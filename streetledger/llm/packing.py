@@ -19,12 +19,16 @@ from pyspark.sql.types import StructType
 from streetledger.llm.frames import unwrap_row, whole_row
 from streetledger.llm.texts import map_texts
 from streetledger.llm.tokens import ID_BYTES, SLICE_BYTES, Encoder, pack_ids
+from streetledger.session import prefer
 
 TOKENIZER = "word_bpe_49k.json"
 WINDOW = 2048
 END_ID = 1
 POOL_DOCUMENTS = 16_384
 
+# Token ids are larger than their text, and a batch on its way to or from Python is held several times off the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+
 
 class OpenWindows:
     """The windows of one pool, found through a segment tree over their free room.
@@ -76,6 +80,7 @@ def cut_documents(
     A null or empty text gives one piece of just the end id. Every row counts as a document, also one with a
     null or repeated id. Other columns are ignored.
     """
+    prefer(documents.sparkSession, _SMALL_BATCHES)
     ids = map_texts(Encoder(tokenizer).encode, F.col("text"), "binary", SLICE_BYTES)
     encoded = documents.select("doc_id", F.concat(ids, F.lit(pack_ids([end_id]))).alias("ids"))
     counted = encoded.withColumn("doc_tokens", (F.length("ids") / ID_BYTES).cast("bigint"))
@@ -110,6 +115,7 @@ def place_pieces(pieces: DataFrame, pools: int, window: int = WINDOW) -> DataFra
                 offsets.append(offset)
             yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
 
+    prefer(pieces.sparkSession, _SMALL_BATCHES)
     pool = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(pools)).alias("pool")
     pooled = pieces.select(whole_row(), pool, "length").repartition("pool")
     decreasing = pooled.sortWithinPartitions("pool", F.desc("length"), "row.doc_id", "row.start")

@@ -35,6 +35,8 @@ def map_texts(
         order = np.argsort(-sizes, kind="stable")
         parts = (batch.take(order[part]).to_pylist() for part in slices(sizes[order] + ROW_BYTES, slice_bytes))
         results = pa.chunked_array([pa.array(function(texts), arrow_type) for texts in parts], arrow_type)
+        # A worker outlives its task, and Arrow's allocator would keep what the slices have freed.
+        pa.default_memory_pool().release_unused()
         return results.combine_chunks().take(np.argsort(order))
 
     return F.arrow_udf(over_texts, result_type)(utf8(text))

@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from streetledger.llm.arrays import ranges
+
 ID_BYTES = 4
 
 # Large slices of text pay, because their common words are encoded once.
@@ -57,9 +59,9 @@ def _encode_by_words(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
         else:
             ids.extend(_encode_whole(tokenizer, word))
         ends.append(len(ids))
-    of_words = pa.LargeListArray.from_arrays(np.array(ends), np.array(ids, np.uint32)).take(words.indices)
-    edges = of_words.offsets.to_numpy()[split.offsets.to_numpy()]
-    return [part.tobytes() for part in np.split(of_words.flatten().to_numpy().astype("<u4", copy=False), edges[1:-1])]
+    of_words, starts, lengths = np.array(ids, "<u4"), np.array(ends), np.diff(ends)
+    of_texts = np.split(words.indices.to_numpy(), split.offsets.to_numpy()[1:-1])
+    return [of_words[ranges(starts[own], lengths[own])].tobytes() for own in of_texts]
 
 
 class Encoder:
