@@ -1,35 +1,44 @@
 """Formatting chats as prefix trees, so that turns shared by several conversations are stored once.
 
-Sorting conversations by their turns is a depth-first walk of their prefix tree. Spark sorts them by ranges, which
-also cuts a very common opening into even parts. A task then streams through its range, and each conversation adds
-only the turns in which it differs from the one before.
+Sorting conversations by their turns is a depth-first walk of their prefix tree. That order is found from hashes
+of the turns alone. Spark then sorts the turns into it by ranges, which also cuts a very common opening into even
+parts. A task streams through its range, and each conversation adds only the turns in which it differs from the
+one before.
 
 A token's position id counts the tokens on the way from the root. It may attend to the earlier tokens of its own
 turn and to the intervals of that turn's ancestors, and so sees just what it would see in its conversation alone.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, compress, takewhile
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby, takewhile
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from streetledger.llm.arrays import lengths_of, offsets_of
 from streetledger.llm.chat_template import format_turn, parse_turns, unescape
-from streetledger.llm.tokens import Encoder
+from streetledger.llm.tokens import Encoder, RankEncoder, plain_text_encoder
 from streetledger.operators.skew import join_spread
-from streetledger.sources.scratch import materialize
+from streetledger.sources.scratch import materialize, workspace
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 TREE_TOKENS = 16_384
 PART_TURNS = 4_096
 LOSS_ROLE = "assistant"
 
-_BATCH_ROWS = 32
+_TURNS_AT_ONCE = 1_024
+_BATCH_ROWS = 64
+
+# The bounds between ranges hold at most this much of a text.
+_BOUND_CHARS = 64
+
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
-_KEY = {"conv_id": pa.int64(), "part": pa.list_(pa.int64())}
+_KEY = {"conv_id": pa.int64(), "part": pa.int64()}
 _NODE = pa.struct([*_INTERVAL, ("ancestors", pa.list_(pa.struct(_INTERVAL))), ("n_conversations", pa.int32())])
 _TREES = pa.schema(
     {
@@ -52,6 +61,22 @@ _READ_BACK = pa.schema(
 Turn = tuple[str, str]
 
 
+class Conversation(NamedTuple):
+    """The role and text of each turn of a conversation, or of one part of an overlong one."""
+
+    conv_id: int | None
+    part: int | None
+    turns: list[Turn]
+
+
+class _Tokens(NamedTuple):
+    """A turn's entries in the columns that have one per token."""
+
+    token_ids: np.ndarray
+    position_ids: np.ndarray
+    loss_mask: np.ndarray
+
+
 class _Step(NamedTuple):
     """A turn on the way from the root to the latest conversation."""
 
@@ -62,49 +87,57 @@ class _Step(NamedTuple):
 class PrefixTree:
     """A tree that grows depth-first, from conversations that come in sorted order."""
 
-    def __init__(self, encoder: Encoder, most_tokens: int):
+    def __init__(self, encoder: Encoder | RankEncoder, most_tokens: int):
         self._encoder, self._most_tokens = encoder, most_tokens
         self._path: list[_Step] = []
-        self.columns: dict[str, list] = {name: [] for name in _TREES.names}
+        self._tokens: list[_Tokens] = []
+        self.nodes: list[dict] = []
+        self.conversations: list[tuple] = []
+
+    def __len__(self) -> int:
+        return self.nodes[-1]["end"] if self.nodes else 0
 
-    def add(self, conversation: dict) -> bool:
+    def add(self, conversation: Conversation) -> bool:
         """Take a conversation, unless it has another first turn or would overfill the tree. The first always fits."""
-        turns = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
+        conv_id, part, turns = conversation
         shared = sum(1 for _ in takewhile(lambda pair: pair[0].turn == pair[1], zip(self._path, turns)))
         if self._path and not shared:
             return False
         encoded = [self._encode(turn) for turn in turns[shared:]]
-        tokens = len(self.columns["token_ids"]) + sum(len(ids) for ids, _ in encoded)
-        if self._path and max(tokens, len(self.columns["conversations"]) + 1) > self._most_tokens:
+        tokens = len(self) + sum(len(ids) for ids, _ in encoded)
+        if self._path and max(tokens, len(self.conversations) + 1) > self._most_tokens:
             return False
         del self._path[shared:]
         for turn, (ids, mask) in zip(turns[shared:], encoded):
             self._descend(turn, ids, mask)
         for step in self._path:
-            self.columns["nodes"][step.node]["n_conversations"] += 1
-        self.columns["conversations"].append(_key_of(conversation) | {"last_node": self._path[-1].node})
+            self.nodes[step.node]["n_conversations"] += 1
+        self.conversations.append((conv_id, part, self._path[-1].node))
         return True
 
-    def _encode(self, turn: Turn) -> tuple[list[int], list[bool]]:
+    def _encode(self, turn: Turn) -> tuple[np.ndarray, np.ndarray]:
         """Ids and loss mask. The three parts are tokenized apart, so no token straddles an edge of the mask."""
-        tokenizer = self._encoder.tokenizer
-        header, body, footer = (tokenizer.encode(part, add_special_tokens=False).ids for part in format_turn(*turn))
-        mask = [False] * len(header) + [turn[0] == LOSS_ROLE] * len(body) + [False] * len(footer)
-        return header + body + footer, mask
-
-    def _descend(self, turn: Turn, ids: list[int], mask: list[bool]) -> None:
-        nodes, start = self.columns["nodes"], len(self.columns["token_ids"])
-        ancestors = _visible(nodes[self._path[-1].node]) if self._path else []
-        depth = sum(interval["end"] - interval["start"] for interval in ancestors)
-        self._path.append(_Step(turn, len(nodes)))
-        nodes.append({"start": start, "end": start + len(ids), "ancestors": ancestors, "n_conversations": 0})
-        self.columns["token_ids"] += ids
-        self.columns["position_ids"] += range(depth, depth + len(ids))
-        self.columns["loss_mask"] += mask
-
-
-def _key_of(conversation: dict) -> dict:
-    return {name: conversation[name] for name in _KEY}
+        header, body, footer = map(self._encoder.ids_of, format_turn(*turn))
+        ids = np.array(header + body + footer, np.int32)
+        mask = np.zeros(len(ids), bool)
+        mask[len(header) : len(header) + len(body)] = turn[0] == LOSS_ROLE
+        return ids, mask
+
+    def _descend(self, turn: Turn, ids: np.ndarray, mask: np.ndarray) -> None:
+        ancestors = _visible(self.nodes[self._path[-1].node]) if self._path else []
+        start, depth = len(self), sum(interval["end"] - interval["start"] for interval in ancestors)
+        self._path.append(_Step(turn, len(self.nodes)))
+        self._tokens.append(_Tokens(ids, np.arange(depth, depth + len(ids), dtype=np.int32), mask))
+        self.nodes.append({"start": start, "end": start + len(ids), "ancestors": ancestors, "n_conversations": 0})
+
+    @staticmethod
+    def to_batch(trees: Sequence["PrefixTree"]) -> pa.RecordBatch:
+        """One row for each of some trees."""
+        offsets = offsets_of(lengths_of(trees))
+        by_column = zip(*(of_turn for tree in trees for of_turn in tree._tokens))
+        per_token = [pa.ListArray.from_arrays(offsets, np.concatenate(column)) for column in by_column]
+        nodes, conversations = [tree.nodes for tree in trees], [tree.conversations for tree in trees]
+        return pa.record_batch([*per_token, nodes, conversations], _TREES)
 
 
 def _visible(node: dict) -> list[dict]:
@@ -115,44 +148,59 @@ def _visible(node: dict) -> list[dict]:
     return [*earlier, last, {"start": node["start"], "end": node["end"]}]
 
 
-def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), _BATCH_ROWS):
-            yield from batch.slice(start, _BATCH_ROWS).to_pylist()
+def _walk_order(rows: DataFrame, part_turns: int) -> DataFrame:
+    """The conversations that need a special place: by a depth-first ``rank``, or because one ``is_overlong``.
 
-
-def _batches_of(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, _BATCH_ROWS))
-
-
-def gather_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """One row per ``conv_id``, with the ``role`` and ``text`` of its ``turns`` in order.
+    Only those that share their first turn with another are ranked. Any other is a tree of its own anywhere.
+    """
+    step = F.struct("place", F.xxhash64("place.role", "text").alias("digest")).alias("step")
+    with workspace() as keep:
+        steps = keep(rows.select("conversation", step))
+        sized = steps.groupBy("conversation").agg((F.count("*") > part_turns).alias("is_overlong"))
+        overlong = keep(sized.where("is_overlong"))
+        bounded = join_spread(steps, overlong, ["conversation"], "step", "left_anti").groupBy("conversation")
+        path = F.sort_array(F.collect_list("step"))["digest"].alias("path")
+        paths = keep(bounded.agg(path).withColumn("opening", F.col("path")[0]))
+        shared = keep(paths.groupBy("opening").count().where(F.col("count") > 1))
+        sharing = join_spread(paths, shared, ["opening"], "conversation", "left_semi").orderBy("path", "conversation")
+        ranked = sharing.select("conversation", F.monotonically_increasing_id().alias("rank"))
+        return materialize(ranked.unionByName(overlong, allowMissingColumns=True))
+
+
+def sort_turns(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """``conv_id``, ``role`` and ``text`` of every turn, conversation by conversation in depth-first order.
 
     Every row is a turn, repeated ones too. A null role or text is empty. Null turn numbers come last, and equal
     ones are ordered by role and text. Rows without a ``conv_id`` make one conversation.
 
-    A conversation of more than ``part_turns`` turns, which no model could read at once, is spread over the tasks
-    and gives several rows of at most that many. Their ``part`` puts them in order; for all others it is null.
+    A conversation lies in one partition, unless it has more than ``part_turns`` turns. Its rows then have
+    ascending numbers as ``part``, which is null for all others.
+
+    The texts are shuffled once, and once more if too many conversations share an opening to broadcast their ranks.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    place = F.struct(F.isnull("turn"), "turn", F.struct(role, text).alias("content")).alias("place")
-    rows = turns.select(F.struct("conv_id").alias("conversation"), place)
-    overlong = materialize(rows.groupBy("conversation").count().where(F.col("count") > part_turns))
-    stretch = F.coalesce(F.expr(f"place.turn div {part_turns}"), F.lit(2**63 - 1))
-    marked = join_spread(rows, overlong, ["conversation"], by="place", how="left")
-    stretches = marked.withColumn("stretch", F.when(F.isnotnull("count"), stretch))
-    # Numbering a stretch's rows bounds a part even where turn numbers repeat.
-    number = F.row_number().over(Window.partitionBy("conversation", "stretch").orderBy("place")) - 1
-    part = F.when(F.isnotnull("stretch"), F.array("stretch", F.floor(number / part_turns)))
-    parts = stretches.withColumn("part", part).groupBy("conversation", "stretch", "part")
-    gathered = parts.agg(F.sort_array(F.collect_list("place"))["content"].alias("turns"))
-    return gathered.select("conversation.conv_id", "part", "turns")
+    place = F.struct(F.isnull("turn").alias("lacks_number"), "turn", role).alias("place")
+    rows = turns.select(F.struct("conv_id").alias("conversation"), place, text)
+    ranked = join_spread(rows, _walk_order(rows, part_turns), ["conversation"], F.struct("place", "text"), "left")
+    within = F.when(F.col("is_overlong"), F.struct("place", F.substring("text", 1, _BOUND_CHARS)))
+    whole = "rank", "conversation.conv_id"
+    in_order = ranked.repartitionByRange(*whole, within).sortWithinPartitions(*whole, "place", "text")
+    part = F.when(F.col("is_overlong"), F.monotonically_increasing_id()).alias("part")
+    return in_order.select("conversation.conv_id", part, "place.role", "text")
+
+
+def _conversations(batches: Iterable[pa.RecordBatch], part_turns: int) -> Iterator[Conversation]:
+    """Gather sorted turns, at most ``part_turns`` at a time."""
+    few = (batch.slice(start, _TURNS_AT_ONCE) for batch in batches for start in range(0, len(batch), _TURNS_AT_ONCE))
+    for conv_id, rows in groupby((row for some in few for row in some.to_pylist()), itemgetter("conv_id")):
+        for part in batched(rows, part_turns):
+            yield Conversation(conv_id, part[0]["part"], [(row["role"], row["text"]) for row in part])
 
 
 def build_trees(
     turns: DataFrame, tokenizer: str = TOKENIZER, tree_tokens: int = TREE_TOKENS, part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """One row per tree of the conversations that ``gather_conversations`` finds; none for an empty table.
+    """One row per tree of the conversations as ``sort_turns`` orders them; none for an empty table.
 
     ``token_ids``, ``position_ids`` and ``loss_mask`` have an entry per token, and the mask covers the assistant's
     texts. ``nodes`` has each turn's ``start`` and ``end``, the intervals of its ``ancestors``, and the
@@ -160,23 +208,35 @@ def build_trees(
     ``part`` with its ``last_node``.
 
     A tree holds at most ``tree_tokens`` tokens and as many conversations, and the next repeats the shared turns.
-    A longer conversation is not truncated but gets a tree of its own. Other columns are ignored.
+    A longer conversation is not truncated but gets a tree of its own. One of more than ``part_turns`` turns, which
+    no model could read at once, is cut into parts of at most that many, which ``part`` puts in order. Other columns
+    are ignored.
     """
-    encoder = Encoder(tokenizer, specials_as_text=True)
+    encoder = plain_text_encoder(tokenizer)
 
-    def grow(conversations: Iterable[dict]) -> Iterator[dict]:
+    def grow(conversations: Iterable[Conversation]) -> Iterator[PrefixTree]:
         tree = PrefixTree(encoder, tree_tokens)
         for conversation in conversations:
             while not tree.add(conversation):
-                yield tree.columns
+                yield tree
                 tree = PrefixTree(encoder, tree_tokens)
-        if tree.columns["nodes"]:
-            yield tree.columns
+        if tree.nodes:
+            yield tree
+
+    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(PrefixTree.to_batch, batched(grow(_conversations(batches, part_turns)), _BATCH_ROWS))
+
+    return sort_turns(turns, part_turns).mapInArrow(build, from_arrow_schema(_TREES))
 
-    path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    paths = gather_conversations(turns, part_turns).withColumn("path", path)
-    depth_first = paths.repartitionByRange("path", *_KEY).sortWithinPartitions("path", *_KEY).drop("path")
-    return depth_first.mapInArrow(lambda rows: _batches_of(grow(_rows_of(rows)), _TREES), from_arrow_schema(_TREES))
+
+def _attended(trees: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    """Each conversation of some trees, with the ids and the loss mask of what its last token may attend to."""
+    for tree_ids, tree_mask, nodes, conversations in zip(*trees.columns):
+        ids, mask, nodes = np.asarray(tree_ids.values), np.asarray(tree_mask.values), nodes.as_py()
+        for conversation in conversations.as_py():
+            intervals = _visible(nodes[conversation.pop("last_node")])
+            places = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in intervals])
+            yield conversation, ids[places], mask[places]
 
 
 def read_trees(trees: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
@@ -184,23 +244,15 @@ def read_trees(trees: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
 
     The result has ``conv_id``, ``part``, the ``formatted`` text, its parsed ``turns``, and the unescaped ``loss_text``.
     """
-    encoder = Encoder(tokenizer)
-
-    def read(rows: Iterable[dict]) -> Iterator[dict]:
-        for tree in rows:
-            for conversation in tree["conversations"]:
-                ids, mask = [], []
-                for interval in _visible(tree["nodes"][conversation["last_node"]]):
-                    ids += tree["token_ids"][interval["start"] : interval["end"]]
-                    mask += tree["loss_mask"][interval["start"] : interval["end"]]
-                formatted = encoder.tokenizer.decode(ids, skip_special_tokens=False)
-                under_mask = encoder.tokenizer.decode(list(compress(ids, mask)), skip_special_tokens=False)
-                yield {
-                    **_key_of(conversation),
-                    "formatted": formatted,
-                    "turns": parse_turns(formatted),
-                    "loss_text": unescape(under_mask),
-                }
+    encoder = plain_text_encoder(tokenizer)
+
+    def decoded(conversation: dict, ids: np.ndarray, mask: np.ndarray) -> dict:
+        formatted, loss_text = encoder.text_of(ids.tolist()), unescape(encoder.text_of(ids[mask].tolist()))
+        return conversation | {"formatted": formatted, "turns": parse_turns(formatted), "loss_text": loss_text}
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (decoded(*attended) for batch in batches for attended in _attended(batch))
+        return (pa.RecordBatch.from_pylist(list(some), _READ_BACK) for some in batched(rows, _BATCH_ROWS))
 
     needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
-    return needed.mapInArrow(lambda rows: _batches_of(read(_rows_of(rows)), _READ_BACK), from_arrow_schema(_READ_BACK))
+    return needed.mapInArrow(read, from_arrow_schema(_READ_BACK))

@@ -1,15 +1,19 @@
 """Tokenizers that travel to the tasks. Token ids are kept as little-endian unsigned 32-bit numbers in bytes."""
 
 import os
+import re
 import struct
 from array import array
+from base64 import b64decode
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from streetledger.llm.arrays import ranges
@@ -19,6 +23,12 @@ ID_BYTES = 4
 # Large slices of text pay, because their common words are encoded once.
 SLICE_BYTES = 2**23
 
+# How byte-level BPE splits a text before it merges. A rank file doesn't say so itself.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# Up to 4,096 characters that end the text, or else end a word if they can.
+_STRETCH = re.compile(r".{1,4096}+\Z|.{0,4095}\S(?=[ \t\n])|.{4096}", re.DOTALL)
+
 # The letters of Latin-1.
 _PLAIN_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
 _PROBE = "  The QUICK fox's den,\tIn 2024: naïve Ωμέγα!\n\nWhy? So; it (ends)... Unbelievably x-ray.\r\nEnd "
@@ -98,3 +108,40 @@ class Encoder:
         if self._goes_by_words:
             return _encode_by_words(self.tokenizer, decoded)
         return [pack_ids(_encode_whole(self.tokenizer, text)) for text in decoded]
+
+    def ids_of(self, text: str) -> list[int]:
+        """The ids of one text, without special tokens around them."""
+        return _encode_whole(self.tokenizer, text)
+
+    def text_of(self, ids: list[int]) -> str:
+        """What some ids spell."""
+        return self.tokenizer.decode(ids, skip_special_tokens=False)
+
+
+class RankEncoder:
+    """Byte-level BPE from a ``tiktoken`` rank file. It is lossless, has no special tokens, and is the faster kind."""
+
+    def __init__(self, name: str, pattern: str = SPLIT_PATTERN):
+        self._definition, self._pattern = tokenizer_file(name).read_bytes(), pattern
+
+    @cached_property
+    def _encoding(self) -> Encoding:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, self._definition.splitlines())}
+        return Encoding("ranks", pat_str=self._pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def ids_of(self, text: str) -> list[int]:
+        """The ids of one text.
+
+        It is encoded in stretches, as an endless run of letters or blanks would stall or crash the library. That
+        changes ids only where no word ends in a whole stretch, and they still spell the text.
+        """
+        return list(chain.from_iterable(map(self._encoding.encode_ordinary, _STRETCH.findall(text))))
+
+    def text_of(self, ids: list[int]) -> str:
+        """What some ids spell."""
+        return self._encoding.decode(ids)
+
+
+def plain_text_encoder(name: str) -> Encoder | RankEncoder:
+    """The encoder for a ``.tiktoken`` or ``tokenizers`` file, for which no text can pose as a special token."""
+    return RankEncoder(name) if name.endswith(".tiktoken") else Encoder(name, specials_as_text=True)

@@ -1,17 +1,21 @@
 """All conversations here are made up."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from streetledger.llm import chat, chat_template
 from streetledger.llm.tables import CONVERSATIONS
-from tests.llm.samples import ODD_ROWS
+from streetledger.llm.tokens import Encoder, RankEncoder
+from tests.llm.samples import ODD_ROWS, prose
 from tests.support.comparing import tuples
 
+SAME_VOCABULARY = "byte_bpe_50k.json"
+
 hostile = st.lists(st.sampled_from(["<turn>", "</turn>", "<text>", "\\", "<", "turn>", "/", "\n", "a"])).map("".join)
 
 
@@ -37,13 +41,27 @@ def test_no_content_can_pose_as_a_marker(conversation):
     assert {formatted.count(marker) for marker in ("<turn>", "<text>", "</turn>")} == {len(conversation)}
 
 
-def test_odd_rows_are_read_back_in_the_stated_order(turns):
+def test_encoding_in_stretches_gives_the_ids_of_the_whole_text():
+    in_stretches, whole = RankEncoder(chat.TOKENIZER), Encoder(SAME_VOCABULARY, specials_as_text=True)
+    spaced = "".join(word + Random(word).choice([" ", "  ", "\n\n", " \t", "'s "]) for word in prose(1, 30_000).split())
+    for text in [spaced, *(text or "" for _, text in ODD_ROWS)]:
+        assert in_stretches.ids_of(text) == whole.ids_of(text)
+
+
+@pytest.mark.parametrize("run", ["a", " ", "😀"])
+def test_an_endless_run_is_encoded_without_loss(run):
+    encoder, text = RankEncoder(chat.TOKENIZER), f"x{run * 100_000}y"
+    assert encoder.text_of(encoder.ids_of(text)) == text
+
+
+@pytest.mark.parametrize("tokenizer", [chat.TOKENIZER, SAME_VOCABULARY])
+def test_odd_rows_are_read_back_in_the_stated_order(turns, tokenizer):
     rows = [(doc_id, 0, "assistant", text) for doc_id, text in ODD_ROWS]
     rows += [(1, None, "user", "last"), (1, 2, None, "\\</turn>"), (1, 1, "user", "b"), (1, 1, "assistant", "a\\")]
     expected = defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2] or "", row[3] or "")):
         expected[conv_id].append({"role": role or "", "text": text or ""})
-    read = tuples(chat.read_trees(chat.build_trees(turns(rows))))
+    read = tuples(chat.read_trees(chat.build_trees(turns(rows), tokenizer), tokenizer))
     assert len(read) == len(expected)
     for conv_id, *_, own_turns, loss_text in read:
         assert own_turns == expected[conv_id]
@@ -60,7 +78,7 @@ def test_shared_turns_are_stored_once_and_each_sees_only_its_own_past(turns):
     assert len(tree.nodes) == len(prefixes) and tree.nodes[0].n_conversations == 60
     assert [node.start for node in tree.nodes] == [0, *(node.end for node in tree.nodes[:-1])]
 
-    tokenizer, previous, seen = chat.Encoder(chat.TOKENIZER).tokenizer, (), set()
+    tokenizer, previous, seen = Encoder(SAME_VOCABULARY).tokenizer, (), set()
     for node in tree.nodes:
         visible = [place for interval in [*node.ancestors, node] for place in range(interval.start, interval.end)]
         assert [tree.position_ids[place] for place in visible] == list(range(len(visible)))
@@ -92,5 +110,12 @@ def test_an_endless_conversation_is_cut_into_bounded_parts_that_lose_no_turn(tur
     assert max(len(part.turns) for part in read) == 4
 
 
+def test_an_endless_conversation_is_spread_over_tasks_even_without_turn_numbers(turns, as_if_large):
+    rows = [(1, None, "user", f"{place:03}") for place in range(300)]
+    by_task = chat.sort_turns(turns(rows), part_turns=4).select("text", F.spark_partition_id().alias("task")).collect()
+    assert [row.text for row in by_task] == [text for *_, text in rows]
+    assert max(Counter(row.task for row in by_task).values()) < 150
+
+
 def test_no_turns_give_no_trees(turns):
     assert chat.read_trees(chat.build_trees(turns([]))).collect() == []
