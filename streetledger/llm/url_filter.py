@@ -27,7 +27,7 @@ from streetledger.llm.arrays import ranges
 from streetledger.llm.frames import unwrap_row, whole_row
 from streetledger.llm.texts import map_texts
 from streetledger.sources.files import Folder
-from streetledger.sources.scratch import materialized, scratch_path
+from streetledger.sources.scratch import scratch_path, workspace
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -133,11 +133,15 @@ def compile_rules(rules: DataFrame) -> RuleIndex:
     """
     spark = rules.sparkSession
     folder = Folder(spark, scratch_path(spark))
-    with materialized(_entries(rules)) as entries:
+    with workspace() as keep:
+        entries = keep(_entries(rules))
         size, longest = entries.agg(F.sum(F.length("key") + _ENTRY_BYTES), F.max(F.length("key"))).first()
         files = [f"url-rules-{uuid4().hex}.arrow" for _ in range((size or 0) // SEGMENT_BYTES + 1)]
+        # Stored by file, so that the scan for one file skips the entries of all others.
+        numbered = entries.withColumn("file", F.pmod("digest", F.lit(len(files))).cast("int"))
+        by_file = keep(numbered.repartitionById(len(files), "file"))
         for number, name in enumerate(files):
-            segment = entries.where(F.pmod("digest", F.lit(len(files))) == number)
+            segment = by_file.where(F.col("file") == number).drop("file")
             folder.write(name, _file_content(segment.toArrow().sort_by("digest")))
             spark.sparkContext.addFile(f"{folder.path}/{name}")
     return RuleIndex(files, longest or 0)
