@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.llm.arrays import lengths_of, offsets_of, scramble
+from streetledger.llm.edit_distance import may_be_within, parity_sketch, within_edits
 from streetledger.llm.texts import code_points, map_texts
 from streetledger.operators.components import with_component
-from streetledger.operators.skew import join_spread
+from streetledger.operators.joins import broadcast_if_small
+from streetledger.operators.skew import join_spread, over_all_cores
 from streetledger.sources.scratch import Keep, materialize, workspace
 
 WALKS = 8
@@ -126,18 +128,41 @@ def likeness(fingerprint: Column, other: Column) -> Column:
 
 def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
     """The pairs of ``source`` and ``target`` whose texts are at most so many edits apart."""
-    pairs = keep(pairs.where(F.abs(F.col("source.chars") - F.col("target.chars")) <= max_edits).distinct())
-    pairs = pairs.select(F.col("source.node").alias("source"), F.col("target.node").alias("target"))
+    pairs = pairs.where(F.abs(F.col("source.chars") - F.col("target.chars")) <= max_edits)
+    pairs = keep(pairs.select(F.col("source.node").alias("source"), F.col("target.node").alias("target")).distinct())
+    ends = keep(pairs.select(F.explode(F.array("source", "target")).alias("node")).distinct())
+    needed = keep(texts.select("node", "text").join(broadcast_if_small(ends), "node", "semi"))
+    pairs = over_all_cores(pairs, "source", "target")
     for end, other_end in ("source", "target"), ("target", "source"):
-        pairs = join_spread(pairs, texts.select("node", "text").toDF(end, f"{end}_text"), [end], other_end)
-    return keep(pairs.where(F.levenshtein("source_text", "target_text", max_edits) >= 0).select("source", "target"))
+        pairs = join_spread(pairs, needed.toDF(end, f"{end}_text"), [end], other_end)
+    is_close = within_edits(F.col("source_text"), F.col("target_text"), max_edits)
+    return keep(pairs.where(is_close).select("source", "target"))
+
+
+def _stray_candidates(mixed: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs of a text outside its bucket's largest class and one of another class there that may be close to it.
+
+    Texts meet only if their lengths are near, and a pair leaves the join only if its sketches allow a link.
+    """
+    member, width = F.struct("node", "chars", "sketch"), 2 * max_edits + 1
+    shortest, own, longest = (F.floor((F.col("chars") + change) / width) for change in (-max_edits, 0, max_edits))
+    strays = mixed.where("component != largest").select(
+        "bucket",
+        F.explode(F.sequence(shortest, longest)).alias("length_class"),
+        F.col("component").alias("own"),
+        member.alias("target"),
+    )
+    met = join_spread(mixed.withColumn("length_class", own), strays, ["bucket", "length_class"], "node")
+    is_plausible = may_be_within(F.col("sketch"), F.col("target.sketch"), max_edits)
+    unlinked = met.where("component = largest OR component < own")
+    return unlinked.where(is_plausible).select(member.alias("source"), "target")
 
 
 def _links(texts: DataFrame, max_edits: int, band_samples: int, keep: Keep) -> DataFrame:
     """Verified edges that connect what all verified pairs within buckets would.
 
     Each text is first compared with one leader of its bucket, which joins a crowd of copies at one comparison
-    each. Only texts outside their bucket's largest class are then compared with the other classes there.
+    each. Only texts outside their bucket's largest class then look for partners among the other classes there.
     """
     bands = [F.substring("fingerprint", start + 1, band_samples) for start in range(0, SAMPLES, band_samples)]
     buckets = F.array([F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)])
@@ -152,10 +177,9 @@ def _links(texts: DataFrame, max_edits: int, band_samples: int, keep: Keep) -> D
     by_bucket = classed.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
     unsettled = keep(by_bucket.agg(largest, F.count("*").alias("classes")).where("classes > 1"))
-    mixed = keep(join_spread(classed, unsettled, ["bucket"], "node"))
-    strays = mixed.where("component != largest").select("bucket", "component", member).toDF("bucket", "own", "target")
-    met = join_spread(mixed, strays, ["bucket"], "node").where("component = largest OR component < own")
-    return first_links.union(_verified(met.select(member.alias("source"), "target"), texts, max_edits, keep))
+    mixed = join_spread(classed, unsettled, ["bucket"], "node")
+    sketched = keep(mixed.join(broadcast_if_small(texts.select("node", "sketch")), "node"))
+    return first_links.union(_verified(_stray_candidates(sketched, max_edits), texts, max_edits, keep))
 
 
 def edited_copy_classes(
@@ -177,6 +201,7 @@ def edited_copy_classes(
         "node": F.monotonically_increasing_id(),
         "chars": F.length("text"),
         "fingerprint": edit_fingerprint(F.col("text"), seed),
+        "sketch": parity_sketch(F.col("text")),
     }
     with workspace() as keep:
         texts = keep(distinct.withColumns(described))

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import numpy as np
+
 # Names that the operators give to results or working columns, and names that need quoting.
 CLASHING = [
     *"row key lane shard slot pool start length offset size label score fingerprint first identity".split(),
@@ -27,6 +29,16 @@ def edited(text: str, edits: int, random: Random, letters: str = "xyz") -> str:
     return text
 
 
+def edit_distance(a: str, b: str) -> int:
+    """The Levenshtein distance, from the whole table of prefixes."""
+    steps, other = np.arange(len(b) + 1), np.array(list(map(ord, b)), int)
+    costs = steps
+    for row, point in enumerate(map(ord, a), 1):
+        reached = np.append(row, np.minimum(costs[1:] + 1, costs[:-1] + (other != point)))
+        costs = np.minimum.accumulate(reached - steps) + steps
+    return int(costs[-1])
+
+
 ODD_ROWS: list[Row] = [
     (9001, None),
     (9002, ""),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from streetledger.llm import fingerprints
 from streetledger.llm.fingerprints import SAMPLES, EditEmbedding, edit_fingerprint, likeness
 from streetledger.llm.texts import code_points
-from tests.llm.samples import ODD_ROWS, edited, prose
+from tests.llm.samples import ODD_ROWS, edit_distance, edited, prose
 from tests.support.comparing import tuples
 from tests.support.graphs import connected_sets
 
@@ -17,15 +17,6 @@ def samples(*texts: str) -> np.ndarray:
     return np.array([list(each) for each in EMBEDDING.fingerprints([text.encode() for text in texts])])
 
 
-def edit_distance(a: str, b: str) -> int:
-    steps, other = np.arange(len(b) + 1), code_points(b)
-    costs = steps
-    for row, point in enumerate(code_points(a), 1):
-        reached = np.append(row, np.minimum(costs[1:] + 1, costs[:-1] + (other != point)))
-        costs = np.minimum.accumulate(reached - steps) + steps
-    return costs[-1]
-
-
 def test_walks_that_are_at_the_same_character_and_step_stay_equally_long():
     texts = [prose(seed, 60 - seed, "ab") for seed in range(20)]
     texts.sort(key=len, reverse=True)
@@ -95,5 +86,20 @@ def test_classes_are_those_of_all_verified_pairs_that_share_a_band(documents):
     assert {(9002, 9001), (None, 9001), (None, None), (9011, 9011)} <= set(classes)
 
 
+def test_texts_that_share_only_boilerplate_are_not_paired_and_their_copies_still_found(documents, monkeypatch):
+    boilerplate, candidates, find = prose(0, 400), [], fingerprints._stray_candidates
+
+    def counting(*arguments):
+        found = find(*arguments)
+        candidates.append(found.select("source.node", "target.node").distinct().count())
+        return found
+
+    monkeypatch.setattr(fingerprints, "_stray_candidates", counting)
+    texts = [f"{boilerplate} {prose(seed, 40)[:100]}{ending}" for seed in range(1, 101) for ending in ("", "!" * 8)]
+    classes = dict(tuples(fingerprints.edited_copy_classes(documents(enumerate(texts)))))
+    assert classes == {doc_id: doc_id - doc_id % 2 for doc_id in range(len(texts))}
+    assert 0 < sum(candidates) <= len(texts)
+
+
 def test_no_documents_give_no_classes(documents):
     assert fingerprints.edited_copy_classes(documents([])).collect() == []
