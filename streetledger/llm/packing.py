@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streetledger.llm.frames import unwrap_row, whole_row
+from streetledger.llm.frames import shuffle_partitions, unwrap_row, whole_row
 from streetledger.llm.texts import map_texts
 from streetledger.llm.tokens import ID_BYTES, SLICE_BYTES, Encoder, pack_ids
 from streetledger.session import prefer
@@ -26,6 +26,9 @@ WINDOW = 2048
 END_ID = 1
 POOL_DOCUMENTS = 16_384
 
+# Every pool gets a task of its own, up to this many or the session's shuffle partitions. Further ones go round again.
+MOST_TASKS = 10_000
+
 # Token ids are larger than their text, and a batch on its way to or from Python is held several times off the heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
@@ -117,7 +120,8 @@ def place_pieces(pieces: DataFrame, pools: int, window: int = WINDOW) -> DataFra
 
     prefer(pieces.sparkSession, _SMALL_BATCHES)
     pool = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(pools)).alias("pool")
-    pooled = pieces.select(whole_row(), pool, "length").repartition("pool")
+    tasks = min(pools, max(shuffle_partitions(pieces), MOST_TASKS))
+    pooled = pieces.select(whole_row(), pool, "length").repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
     decreasing = pooled.sortWithinPartitions("pool", F.desc("length"), "row.doc_id", "row.start")
     schema = StructType([pooled.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     placed = decreasing.mapInArrow(best_fit, schema)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streetledger.llm import packing, queries
@@ -62,6 +63,14 @@ def test_every_token_of_odd_rows_lies_in_one_piece_also_with_several_pools(docum
     assert max(fills(pieces)) <= 64
 
 
+@pytest.mark.parametrize(("most_tasks", "pools_per_task"), [(100, 1), (4, 3)])
+def test_pools_are_dealt_evenly_to_the_tasks(documents, monkeypatch, most_tasks, pools_per_task):
+    monkeypatch.setattr(packing, "MOST_TASKS", most_tasks)
+    placed = packing.place_pieces(packing.cut_documents(documents((n, "a") for n in range(300))), pools=12)
+    dealt = set(tuples(placed.select(F.spark_partition_id(), F.col("sequence_id") % 12)))
+    assert len(dealt) == 12 and set(Counter(task for task, _ in dealt).values()) == {pools_per_task}
+
+
 def test_the_sample_corpus_is_packed_with_hardly_any_padding(spark, sample_dir, corpus):
     pieces = tuples(queries.pack_documents(spark, sample_dir))
     rows = tuples(corpus.documents.select("doc_id", "text"))
