@@ -9,7 +9,8 @@ A token's position id counts the tokens on the way from the root. It may attend
 turn and to the intervals of that turn's ancestors, and so sees just what it would see in its conversation alone.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import batched, groupby, takewhile
 from operator import itemgetter
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from streetledger.llm.arrays import lengths_of, offsets_of
 from streetledger.llm.chat_template import format_turn, parse_turns, unescape
-from streetledger.llm.tokens import Encoder, RankEncoder, plain_text_encoder
+from streetledger.llm.tokens import Encoder, RankEncoder, pack_ids, plain_text_encoder
 from streetledger.operators.skew import join_spread
 from streetledger.sources.scratch import materialize, workspace
 
@@ -59,6 +60,7 @@ _READ_BACK = pa.schema(
 )
 
 Turn = tuple[str, str]
+EncodeTurn = Callable[[Turn], tuple[np.ndarray, np.ndarray]]
 
 
 class Conversation(NamedTuple):
@@ -84,11 +86,30 @@ class _Step(NamedTuple):
     node: int
 
 
+def _turn_encoder(encoder: Encoder | RankEncoder) -> EncodeTurn:
+    """A function that gives a turn's ids and loss mask.
+
+    Header, body and footer are tokenized apart, so no token straddles an edge of the mask, and the few usual
+    headers are tokenized only once.
+    """
+    ids_of_markup = lru_cache(encoder.ids_of)
+
+    def encode(turn: Turn) -> tuple[np.ndarray, np.ndarray]:
+        header, body, footer = format_turn(*turn)
+        before, within, after = ids_of_markup(header), encoder.ids_of(body), ids_of_markup(footer)
+        ids = np.frombuffer(pack_ids(before + within + after), "<i4")
+        mask = np.zeros(len(ids), bool)
+        mask[len(before) : len(before) + len(within)] = turn[0] == LOSS_ROLE
+        return ids, mask
+
+    return encode
+
+
 class PrefixTree:
     """A tree that grows depth-first, from conversations that come in sorted order."""
 
-    def __init__(self, encoder: Encoder | RankEncoder, most_tokens: int):
-        self._encoder, self._most_tokens = encoder, most_tokens
+    def __init__(self, encode: EncodeTurn, most_tokens: int):
+        self._encode, self._most_tokens = encode, most_tokens
         self._path: list[_Step] = []
         self._tokens: list[_Tokens] = []
         self.nodes: list[dict] = []
@@ -115,14 +136,6 @@ class PrefixTree:
         self.conversations.append((conv_id, part, self._path[-1].node))
         return True
 
-    def _encode(self, turn: Turn) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and loss mask. The three parts are tokenized apart, so no token straddles an edge of the mask."""
-        header, body, footer = map(self._encoder.ids_of, format_turn(*turn))
-        ids = np.array(header + body + footer, np.int32)
-        mask = np.zeros(len(ids), bool)
-        mask[len(header) : len(header) + len(body)] = turn[0] == LOSS_ROLE
-        return ids, mask
-
     def _descend(self, turn: Turn, ids: np.ndarray, mask: np.ndarray) -> None:
         ancestors = _visible(self.nodes[self._path[-1].node]) if self._path else []
         start, depth = len(self), sum(interval["end"] - interval["start"] for interval in ancestors)
@@ -215,11 +228,12 @@ def build_trees(
     encoder = plain_text_encoder(tokenizer)
 
     def grow(conversations: Iterable[Conversation]) -> Iterator[PrefixTree]:
-        tree = PrefixTree(encoder, tree_tokens)
+        encode = _turn_encoder(encoder)
+        tree = PrefixTree(encode, tree_tokens)
         for conversation in conversations:
             while not tree.add(conversation):
                 yield tree
-                tree = PrefixTree(encoder, tree_tokens)
+                tree = PrefixTree(encode, tree_tokens)
         if tree.nodes:
             yield tree
 
@@ -232,9 +246,9 @@ def build_trees(
 def _attended(trees: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     """Each conversation of some trees, with the ids and the loss mask of what its last token may attend to."""
     for tree_ids, tree_mask, nodes, conversations in zip(*trees.columns):
-        ids, mask, nodes = np.asarray(tree_ids.values), np.asarray(tree_mask.values), nodes.as_py()
+        ids, mask = np.asarray(tree_ids.values), np.asarray(tree_mask.values)
         for conversation in conversations.as_py():
-            intervals = _visible(nodes[conversation.pop("last_node")])
+            intervals = _visible(nodes[conversation.pop("last_node")].as_py())
             places = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in intervals])
             yield conversation, ids[places], mask[places]
 
@@ -247,7 +261,7 @@ def read_trees(trees: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
     encoder = plain_text_encoder(tokenizer)
 
     def decoded(conversation: dict, ids: np.ndarray, mask: np.ndarray) -> dict:
-        formatted, loss_text = encoder.text_of(ids.tolist()), unescape(encoder.text_of(ids[mask].tolist()))
+        formatted, loss_text = encoder.text_of(ids), unescape(encoder.text_of(ids[mask]))
         return conversation | {"formatted": formatted, "turns": parse_turns(formatted), "loss_text": loss_text}
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,6 @@ from array import array
 from base64 import b64decode
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -113,9 +112,9 @@ class Encoder:
         """The ids of one text, without special tokens around them."""
         return _encode_whole(self.tokenizer, text)
 
-    def text_of(self, ids: list[int]) -> str:
+    def text_of(self, ids: Sequence[int] | np.ndarray) -> str:
         """What some ids spell."""
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return self.tokenizer.decode(np.asarray(ids).tolist(), skip_special_tokens=False)
 
 
 class RankEncoder:
@@ -124,22 +123,35 @@ class RankEncoder:
     def __init__(self, name: str, pattern: str = SPLIT_PATTERN):
         self._definition, self._pattern = tokenizer_file(name).read_bytes(), pattern
 
+    @cached_property
+    def _tokens(self) -> dict[int, bytes]:
+        return {int(rank): b64decode(token) for token, rank in map(bytes.split, self._definition.splitlines())}
+
     @cached_property
     def _encoding(self) -> Encoding:
-        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, self._definition.splitlines())}
+        ranks = {token: rank for rank, token in self._tokens.items()}
         return Encoding("ranks", pat_str=self._pattern, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        return pa.array(map(self._tokens.get, range(max(self._tokens) + 1)), pa.large_binary())
+
     def ids_of(self, text: str) -> list[int]:
         """The ids of one text.
 
         It is encoded in stretches, as an endless run of letters or blanks would stall or crash the library. That
         changes ids only where no word ends in a whole stretch, and they still spell the text.
         """
-        return list(chain.from_iterable(map(self._encoding.encode_ordinary, _STRETCH.findall(text))))
-
-    def text_of(self, ids: list[int]) -> str:
-        """What some ids spell."""
-        return self._encoding.decode(ids)
+        ids: list[int] = []
+        for stretch in _STRETCH.findall(text):
+            ids += self._encoding.encode_ordinary(stretch)
+        return ids
+
+    def text_of(self, ids: Sequence[int] | np.ndarray) -> str:
+        """What some ids spell. Arrow lays their bytes end to end, without a Python object for each."""
+        spelled = self._spellings.take(np.asarray(ids, np.int32))
+        *_, content = spelled.buffers()
+        return content[: spelled.total_values_length].to_pybytes().decode(errors="replace")
 
 
 def plain_text_encoder(name: str) -> Encoder | RankEncoder:

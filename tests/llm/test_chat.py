@@ -48,6 +48,13 @@ def test_encoding_in_stretches_gives_the_ids_of_the_whole_text():
         assert in_stretches.ids_of(text) == whole.ids_of(text)
 
 
+def test_any_ids_are_spelled_as_the_other_library_spells_them():
+    by_table, by_library = RankEncoder(chat.TOKENIZER), Encoder(SAME_VOCABULARY)
+    every_id = list(range(50_256))
+    for ids in [[], [0], every_id, Random(0).choices(every_id[:256], k=5_000)]:
+        assert by_table.text_of(ids) == by_library.text_of(ids)
+
+
 @pytest.mark.parametrize("run", ["a", " ", "😀"])
 def test_an_endless_run_is_encoded_without_loss(run):
     encoder, text = RankEncoder(chat.TOKENIZER), f"x{run * 100_000}y"
