@@ -1,6 +1,7 @@
-"""Telling whether two texts are within a few edits: a cheap test that never misses, and the exact one."""
+"""Telling whether two texts are within some edits: cheap tests for small and large budgets, and the exact one."""
 
 from functools import reduce
+from math import isqrt
 from operator import add
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from streetledger.llm.arrays import scramble, window_hashes
+from streetledger.llm.arrays import run_offsets, scramble, window_hashes
 from streetledger.llm.texts import code_points, map_texts, utf8
 
 _SKETCH_WORDS = 4
@@ -17,6 +18,14 @@ _SKETCH_BITS = 64 * _SKETCH_WORDS
 # An edit removes at most two pairs of neighbouring characters, and adds at most two.
 _BITS_PER_EDIT = 4
 
+_GRAM_CHARS = 5
+_GRAM_WORDS = 8
+_GRAM_BITS = 64 * _GRAM_WORDS
+_DEVIATIONS = 5
+_NO_HASH = np.uint64(2**64 - 1)
+
+_BLOCK_CHARS = 256
+
 
 def sketch_of(text: bytes) -> list[int]:
     """One bit for each class of neighbouring characters: whether the text has an odd number of such pairs."""
@@ -29,10 +38,51 @@ def parity_sketch(text: Column) -> Column:
     return map_texts(lambda texts: list(map(sketch_of, texts)), text, "array<bigint>")
 
 
-def may_be_within(sketch: Column, other: Column, max_edits: int) -> Column:
+def _differing_bits(sketch: Column, other: Column, words: int) -> Column:
+    return reduce(add, (F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in range(words)))
+
+
+def may_be_within(sketch: Column, other: Column, max_edits: Column | int) -> Column:
     """False only if the texts of two sketches are certainly more than ``max_edits`` edits apart."""
-    differing = (F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in range(_SKETCH_WORDS))
-    return reduce(add, differing) <= _BITS_PER_EDIT * max_edits
+    return _differing_bits(sketch, other, _SKETCH_WORDS) <= _BITS_PER_EDIT * max_edits
+
+
+def _least_by_class(hashes: np.ndarray, classes: int) -> np.ndarray:
+    least = np.full(classes, _NO_HASH)
+    np.minimum.at(least, (hashes % classes).astype(np.intp), hashes)
+    return least
+
+
+def sampled_passages(points: np.ndarray, width: int, count: int) -> np.ndarray:
+    """The hashes of up to ``count`` passages from all over a text, picked by their content and not by their place."""
+    least = _least_by_class(scramble(window_hashes(points, width)), count)
+    return least[least != _NO_HASH].view(np.int64)
+
+
+def gram_sketch_of(text: bytes) -> list[int]:
+    """One bit of the least hash in each class of a text's grams. Every repeat of a gram counts as another gram."""
+    grams = np.sort(scramble(window_hashes(code_points(text.decode(errors="replace")), _GRAM_CHARS)))
+    runs = run_offsets(grams)
+    repeats = np.arange(len(grams)) - np.repeat(runs[:-1], np.diff(runs))
+    least = _least_by_class(scramble(grams + repeats.astype(np.uint64)), _GRAM_BITS)
+    return np.packbits(least // _GRAM_BITS & 1).view(np.int64).tolist()
+
+
+def gram_sketch(text: Column) -> Column:
+    """``gram_sketch_of`` as an array of bigints. Null counts as empty."""
+    return map_texts(lambda texts: list(map(gram_sketch_of, texts)), text, "array<bigint>")
+
+
+def grams_allow(sketch: Column, other: Column, total_chars: Column, max_edits: Column) -> Column:
+    """False if two gram sketches differ by five standard deviations more than ``max_edits`` edits cause at worst.
+
+    They measure a share of the texts, so they still tell texts apart at budgets that could flip every parity.
+    """
+    changed = 2.0 * _GRAM_CHARS * max_edits
+    grams = F.greatest((total_chars + changed) / 2 - _GRAM_CHARS + 1, changed, F.lit(1))
+    chance = changed / grams * -F.expm1(-grams / _GRAM_BITS) / 2
+    most = _GRAM_BITS * chance + _DEVIATIONS * F.sqrt(_GRAM_BITS * chance * (1 - chance))
+    return _differing_bits(sketch, other, _GRAM_WORDS) <= most
 
 
 def _end_of_match(text: str, other: str, place: int, shift: int) -> int:
@@ -46,11 +96,10 @@ def _end_of_match(text: str, other: str, place: int, shift: int) -> int:
     return place
 
 
-def are_within(text: str, other: str, max_edits: int) -> bool:
-    """Whether at most ``max_edits`` insertions, deletions and substitutions turn one text into the other.
+def _within_by_diagonals(text: str, other: str, max_edits: int) -> bool:
+    """Follow each diagonal as far as each number of edits reaches, in time that grows with the square of the edits.
 
-    It follows each diagonal as far as each number of edits reaches, so equal stretches cost one comparison of
-    memory (Ukkonen, "Algorithms for Approximate String Matching", 1985).
+    Equal stretches cost one comparison of memory (Ukkonen, "Algorithms for Approximate String Matching", 1985).
     """
     goal, reach = len(other) - len(text), {0: -1}
     for edits in range(max_edits + 1):
@@ -65,7 +114,54 @@ def are_within(text: str, other: str, max_edits: int) -> bool:
     return False
 
 
-def within_edits(text: Column, other: Column, max_edits: int) -> Column:
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    """By how much the cost grows over the first rows of a column."""
+    first = (1 << rows) - 1
+    return (rises & first).bit_count() - (falls & first).bit_count()
+
+
+def _within_by_columns(shorter: str, longer: str, max_edits: int) -> bool:
+    """Fill the band of the table that the budget can reach, with a column held as the bits of two numbers.
+
+    They mark the rows at which the cost rises and falls (Myers, "A Fast Bit-Vector Algorithm for Approximate String
+    Matching Based on Dynamic Programming", 1999).
+    """
+    points, goal = code_points(longer), len(longer) - len(shorter)
+    top = top_cost = rows = rises = falls = 0
+    for start in range(0, len(shorter), _BLOCK_CHARS):
+        block, passed = shorter[start : start + _BLOCK_CHARS], max(start - max_edits, 0) - top
+        top, top_cost, end = top + passed, top_cost + _climb(rises, falls, passed) + len(block), start + len(block)
+        band = points[top : end + max_edits]
+        known, rows = rows >> passed, (1 << len(band)) - 1
+        rises, falls = rises >> passed | (rows ^ known), falls >> passed
+        matches = {character: _as_bits(band == ord(character)) for character in set(block)}
+        for character in block:
+            free = matches[character] | falls
+            level = (((free & rises) + rises) ^ rises) | free
+            grows, shrinks = (falls | (rows ^ (level | rises))) << 1 | 1, (level & rises) << 1
+            rises, falls = (shrinks | (rows ^ (level | grows))) & rows, level & grows & rows
+        # Costs never fall along the diagonal that leads to the last cell.
+        if top_cost + _climb(rises, falls, end + goal - top) > max_edits:
+            return False
+    return True
+
+
+def are_within(text: str, other: str, max_edits: int) -> bool:
+    """Whether at most ``max_edits`` insertions, deletions and substitutions turn one text into the other."""
+    shorter, longer = sorted((text, other), key=len)
+    if len(longer) - len(shorter) > max_edits:
+        return False
+    few = min(max_edits, isqrt(len(longer)) // 2)
+    if _within_by_diagonals(text, other, few):
+        return True
+    return few < max_edits and _within_by_columns(shorter, longer, max_edits)
+
+
+def within_edits(text: Column, other: Column, max_edits: Column | int) -> Column:
     """``are_within`` as a column. Null counts as empty.
 
     Spark's own ``levenshtein`` takes time in the square of the length, even when it is given a threshold.
@@ -74,7 +170,8 @@ def within_edits(text: Column, other: Column, max_edits: int) -> Column:
     def decoded(text: pa.Scalar) -> str:
         return text.as_py().decode(errors="replace")
 
-    def compare(texts: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array((are_within(decoded(a), decoded(b), max_edits) for a, b in zip(texts, others)), pa.bool_())
+    def compare(texts: pa.Array, others: pa.Array, budgets: pa.Array) -> pa.Array:
+        pairs = zip(texts, others, budgets.to_pylist())
+        return pa.array((are_within(decoded(a), decoded(b), budget) for a, b, budget in pairs), pa.bool_())
 
-    return F.arrow_udf(compare, "boolean")(utf8(text), utf8(other))
+    return F.arrow_udf(compare, "boolean")(utf8(text), utf8(other), F.lit(max_edits))

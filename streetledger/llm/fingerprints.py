@@ -10,8 +10,13 @@ A fingerprint samples eight bits at each of some steps of several walks. Every s
 first in its own random order of all steps, so samples cover a whole text evenly, and texts of similar length
 sample the same steps. Texts that agree on a band of samples are candidates, and their edit distance decides
 (Zhang and Zhang, "EmbedJoin", 2017).
+
+Walks that are shifted by ``d`` characters take about ``d * d`` steps to meet again, so their bands miss copies with
+many edits or a new sentence. Texts are therefore also candidates if they share one of some short passages, picked
+by least hash. The chance of that depends on the share of a text that is edited, whatever its length.
 """
 
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
@@ -20,7 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.llm.arrays import lengths_of, offsets_of, scramble
-from streetledger.llm.edit_distance import may_be_within, parity_sketch, within_edits
+from streetledger.llm.edit_distance import (
+    gram_sketch,
+    grams_allow,
+    may_be_within,
+    parity_sketch,
+    sampled_passages,
+    within_edits,
+)
 from streetledger.llm.texts import code_points, map_texts
 from streetledger.operators.components import with_component
 from streetledger.operators.joins import broadcast_if_small
@@ -31,6 +43,8 @@ WALKS = 8
 SAMPLES_PER_WALK = 32
 BAND_SAMPLES = 8
 MAX_EDITS = 8
+EDIT_SHARE = 0.08
+PASSAGES = 64
 
 SAMPLES = WALKS * SAMPLES_PER_WALK
 
@@ -42,6 +56,12 @@ _FEW_TEXTS = 3
 _TAPE = 2**16
 _RECORDS = 80
 
+# A passage is so long that the whole budget puts this many edits into it on average, and a fifth of them stay intact.
+_PASSAGE_EDITS = 1.6
+
+# A text no longer than this many passages may well have all of them edited, so it also gets ones of half the length.
+_FEW_PASSAGES = 16
+
 
 class EditEmbedding:
     """The coins and the sampled steps that all texts share. Each task derives them from the seed."""
@@ -126,39 +146,89 @@ def likeness(fingerprint: Column, other: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SAMPLES)), F.lit(0), count_equal) / SAMPLES
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
-    """The pairs of ``source`` and ``target`` whose texts are at most so many edits apart."""
-    pairs = pairs.where(F.abs(F.col("source.chars") - F.col("target.chars")) <= max_edits)
+@dataclass(frozen=True)
+class _Budget:
+    """The edits that two texts may be apart: a ``share`` of the longer one's length, and at least ``edits``."""
+
+    edits: int
+    share: float
+
+    def between(self, chars: Column, other_chars: Column) -> Column:
+        return F.greatest(F.lit(self.edits), F.floor(F.greatest(chars, other_chars) * self.share))
+
+    def length_class(self, chars: Column) -> Column:
+        """Classes are about twice as wide as the budget of their texts."""
+        even = F.greatest(chars, F.lit(0)) / (2 * self.edits + 1)
+        return F.floor(F.log1p(even * 2 * self.share) / (2 * self.share) if self.share else even)
+
+    def classes_in_reach(self, chars: Column) -> Column:
+        shortest = chars - self.between(chars, chars)
+        longest = F.greatest(chars + self.edits, F.ceil(chars / (1 - self.share)))
+        return F.sequence(self.length_class(shortest), self.length_class(longest))
+
+    def passages(self, text: bytes) -> list[int]:
+        """Hashes of which a copy within the share very likely has one too."""
+        if not self.share:
+            return []
+        points, width = code_points(text.decode(errors="replace")), round(_PASSAGE_EDITS / self.share)
+        widths = [width] if len(points) > _FEW_PASSAGES * width else [width, width // 2]
+        return np.concatenate([sampled_passages(points, each, PASSAGES) for each in widths]).tolist()
+
+
+def _lengths_allow(budget: _Budget) -> Column:
+    lengths = F.col("source.chars"), F.col("target.chars")
+    return F.abs(lengths[0] - lengths[1]) <= budget.between(*lengths)
+
+
+def _sketches_allow(budget: _Budget) -> Column:
+    source, target = F.col("source"), F.col("target")
+    edits = budget.between(source.chars, target.chars)
+    by_grams = grams_allow(source.grams, target.grams, source.chars + target.chars, edits)
+    return by_grams & may_be_within(source.sketch, target.sketch, edits)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, budget: _Budget, keep: Keep) -> DataFrame:
+    """The pairs of ``source`` and ``target`` whose texts are within the budget."""
     pairs = keep(pairs.select(F.col("source.node").alias("source"), F.col("target.node").alias("target")).distinct())
     ends = keep(pairs.select(F.explode(F.array("source", "target")).alias("node")).distinct())
     needed = keep(texts.select("node", "text").join(broadcast_if_small(ends), "node", "semi"))
     pairs = over_all_cores(pairs, "source", "target")
     for end, other_end in ("source", "target"), ("target", "source"):
         pairs = join_spread(pairs, needed.toDF(end, f"{end}_text"), [end], other_end)
-    is_close = within_edits(F.col("source_text"), F.col("target_text"), max_edits)
+    both = F.col("source_text"), F.col("target_text")
+    is_close = within_edits(*both, budget.between(*map(F.length, both)))
     return keep(pairs.where(is_close).select("source", "target"))
 
 
-def _stray_candidates(mixed: DataFrame, max_edits: int) -> DataFrame:
+def _leader_candidates(members: DataFrame, texts: DataFrame, budget: _Budget, keep: Keep) -> DataFrame:
+    """Pairs of a text and a leader of one of its buckets that may be close to it."""
+    pairs = members.where("node != target.node").select(F.struct("node", "chars").alias("source"), "target")
+    nodes = pairs.where(_lengths_allow(budget)).select("source.node", "target.node").toDF("source_node", "target_node")
+    pairs, sketched = keep(nodes.distinct()), texts.select("node", F.struct("node", "chars", "sketch", "grams"))
+    for end, other_end in ("source", "target"), ("target", "source"):
+        pairs = join_spread(pairs, sketched.toDF(f"{end}_node", end), [f"{end}_node"], f"{other_end}_node")
+    return pairs.where(_sketches_allow(budget))
+
+
+def _stray_candidates(mixed: DataFrame, budget: _Budget) -> DataFrame:
     """Pairs of a text outside its bucket's largest class and one of another class there that may be close to it.
 
     Texts meet only if their lengths are near, and a pair leaves the join only if its sketches allow a link.
     """
-    member, width = F.struct("node", "chars", "sketch"), 2 * max_edits + 1
-    shortest, own, longest = (F.floor((F.col("chars") + change) / width) for change in (-max_edits, 0, max_edits))
+    member, chars = F.struct("node", "chars", "sketch", "grams"), F.col("chars")
     strays = mixed.where("component != largest").select(
         "bucket",
-        F.explode(F.sequence(shortest, longest)).alias("length_class"),
+        F.explode(budget.classes_in_reach(chars)).alias("length_class"),
         F.col("component").alias("own"),
         member.alias("target"),
     )
-    met = join_spread(mixed.withColumn("length_class", own), strays, ["bucket", "length_class"], "node")
-    is_plausible = may_be_within(F.col("sketch"), F.col("target.sketch"), max_edits)
-    unlinked = met.where("component = largest OR component < own")
-    return unlinked.where(is_plausible).select(member.alias("source"), "target")
+    by_length = mixed.withColumn("length_class", budget.length_class(chars))
+    met = join_spread(by_length, strays, ["bucket", "length_class"], "node")
+    unlinked = met.where("component = largest OR component < own").select(member.alias("source"), "target")
+    return unlinked.where(_lengths_allow(budget) & _sketches_allow(budget))
 
 
-def _links(texts: DataFrame, max_edits: int, band_samples: int, keep: Keep) -> DataFrame:
+def _links(texts: DataFrame, budget: _Budget, band_samples: int, keep: Keep) -> DataFrame:
     """Verified edges that connect what all verified pairs within buckets would.
 
     Each text is first compared with one leader of its bucket, which joins a crowd of copies at one comparison
@@ -166,34 +236,40 @@ def _links(texts: DataFrame, max_edits: int, band_samples: int, keep: Keep) -> D
     """
     bands = [F.substring("fingerprint", start + 1, band_samples) for start in range(0, SAMPLES, band_samples)]
     buckets = F.array([F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)])
-    banded = texts.select("node", "chars", F.explode(buckets).alias("bucket"))
+    banded = texts.select("node", "chars", F.explode(F.concat(buckets, "passages")).alias("bucket"))
     member = F.struct("node", "chars")
     shared = banded.groupBy("bucket").agg(F.min(member).alias("target"), F.count("*").alias("size")).where("size > 1")
     members = keep(join_spread(banded, keep(shared), ["bucket"], "node"))
-    to_leaders = members.where("node != target.node").select(member.alias("source"), "target")
-    first_links = _verified(to_leaders, texts, max_edits, keep)
+    first_links = _verified(_leader_candidates(members, texts, budget, keep), texts, budget, keep)
 
     classed = keep(with_component(members.select("bucket", "node", "chars"), "node", first_links, keep))
     by_bucket = classed.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
     unsettled = keep(by_bucket.agg(largest, F.count("*").alias("classes")).where("classes > 1"))
     mixed = join_spread(classed, unsettled, ["bucket"], "node")
-    sketched = keep(mixed.join(broadcast_if_small(texts.select("node", "sketch")), "node"))
-    return first_links.union(_verified(_stray_candidates(sketched, max_edits), texts, max_edits, keep))
+    sketched = keep(mixed.join(broadcast_if_small(texts.select("node", "sketch", "grams")), "node"))
+    return first_links.union(_verified(_stray_candidates(sketched, budget), texts, budget, keep))
 
 
 def edited_copy_classes(
-    documents: DataFrame, max_edits: int = MAX_EDITS, band_samples: int = BAND_SAMPLES, seed: int = 0
+    documents: DataFrame,
+    max_edits: int = MAX_EDITS,
+    band_samples: int = BAND_SAMPLES,
+    seed: int = 0,
+    edit_share: float = EDIT_SHARE,
 ) -> DataFrame:
     """Per row: ``doc_id``, and as ``class_id`` the smallest id that a chain of lightly edited copies leads to.
 
-    Two texts link if their fingerprints share a band and they are at most ``max_edits`` edits apart. So no link is
-    false, but one can be missed, most easily between short texts. Longer bands suit a larger corpus.
+    Two texts link if they share a band or a sampled passage, and their edit distance is at most ``edit_share`` of the
+    longer one's length or at most ``max_edits``. So no link is false, but one can be missed, most easily between
+    short texts or where edits come at short, regular intervals. Longer bands suit a larger corpus.
 
     Equal texts always share a class, and null counts as empty. Repeated rows are repeated, a class without any id
     has a null name, other columns are ignored, and no documents give no rows.
     """
-    text = F.coalesce("text", F.lit(""))
+    if not 0 <= edit_share < 1:
+        raise ValueError("The share of edits must be at least 0 and below 1.")
+    budget, text = _Budget(max_edits, edit_share), F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.unhex(F.md5(text)).alias("digest"), text.alias("text"))
     distinct = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.any_value("text").alias("text"))
     # The numbers of the nodes are fixed by being stored.
@@ -201,11 +277,13 @@ def edited_copy_classes(
         "node": F.monotonically_increasing_id(),
         "chars": F.length("text"),
         "fingerprint": edit_fingerprint(F.col("text"), seed),
+        "passages": map_texts(lambda texts: list(map(budget.passages, texts)), F.col("text"), "array<bigint>"),
         "sketch": parity_sketch(F.col("text")),
+        "grams": gram_sketch(F.col("text")),
     }
     with workspace() as keep:
         texts = keep(distinct.withColumns(described))
-        links = _links(texts, max_edits, band_samples, keep)
+        links = _links(texts, budget, band_samples, keep)
         classed = keep(with_component(texts.select("node", "digest", "first_id"), "node", links, keep))
         names = classed.groupBy("component").agg(F.min("first_id").alias("class_id"))
         classes = materialize(join_spread(classed, names, ["component"], "node").select("digest", "class_id"))

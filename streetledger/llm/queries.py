@@ -51,9 +51,14 @@ def format_conversations(
     return chat.build_trees(Corpus(spark, data_dir).conversations, tokenizer, tree_tokens)
 
 
-def group_edited_copies(spark: SparkSession, data_dir: str, max_edits: int = fingerprints.MAX_EDITS) -> DataFrame:
-    """Put documents that are a few character edits apart into one class, found by their fingerprints."""
-    return fingerprints.edited_copy_classes(Corpus(spark, data_dir).documents, max_edits)
+def group_edited_copies(
+    spark: SparkSession,
+    data_dir: str,
+    max_edits: int = fingerprints.MAX_EDITS,
+    edit_share: float = fingerprints.EDIT_SHARE,
+) -> DataFrame:
+    """Put documents that differ in a small share of their characters, or in just a few, into one class."""
+    return fingerprints.edited_copy_classes(Corpus(spark, data_dir).documents, max_edits, edit_share=edit_share)
 
 
 def scan_licenses(spark: SparkSession, data_dir: str, sample_size: int = licenses.SAMPLE_SIZE) -> DataFrame:

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from streetledger.llm.edit_distance import are_within, may_be_within, parity_sketch, within_edits
+from streetledger.llm.edit_distance import are_within, gram_sketch, grams_allow, may_be_within, parity_sketch, within_edits
 from tests.llm.samples import edit_distance, edited, prose
 from tests.support.comparing import tuples
 
@@ -24,6 +24,25 @@ def test_a_very_long_text_is_compared_exactly():
     assert are_within(text, other, 3) and not are_within(text, other, 2)
 
 
+def test_large_budgets_agree_with_the_whole_table():
+    random = Random(0)
+    for seed in range(60):
+        text = prose(seed, 50 + 5 * seed, "ab😀")
+        other = edited(text[random.randrange(80) :], random.randrange(90), random, "ab") + prose(seed, seed % 9)
+        distance = edit_distance(text, other)
+        assert [are_within(text, other, distance + spare) for spare in (-1, 0, 1)] == [False, True, True]
+
+
+def test_gram_sketches_rule_out_unrelated_texts_and_allow_edits_that_spoil_the_most_grams(table):
+    texts = [prose(seed, 40 + 20 * seed) for seed in range(100)]
+    spoiled = ["".join(each if place % 13 else "#" for place, each in enumerate(text, 1)) for text in texts]
+    rows = [(*pair, True) for pair in zip(texts, spoiled)] + [(*pair, False) for pair in zip(texts, texts[1:])]
+    pairs = table({"text": "string", "other": "string", "is_close": "boolean"}, rows)
+    sketches, chars = (gram_sketch(F.col(name)) for name in ("text", "other")), F.length("text")
+    verdict = grams_allow(*sketches, chars + F.length("other"), F.floor(chars / 13))
+    assert set(tuples(pairs.select("is_close", verdict))) == {(True, True), (False, False)}
+
+
 def test_sketches_rule_out_unrelated_texts_and_never_close_ones(table):
     random, texts = Random(0), [prose(seed, 20 + seed) for seed in range(200)]
     close = [(None, ""), (None, "abc"), ("é", "😀"), *((text, edited(text, 3, random)) for text in texts)]

@@ -1,10 +1,13 @@
+from collections import Counter, defaultdict
+from itertools import chain, combinations
 from random import Random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from streetledger.llm import fingerprints
+from streetledger.llm import fingerprints, queries
 from streetledger.llm.fingerprints import SAMPLES, EditEmbedding, edit_fingerprint, likeness
+from streetledger.llm.tables import Corpus
 from streetledger.llm.texts import code_points
 from tests.llm.samples import ODD_ROWS, edit_distance, edited, prose
 from tests.support.comparing import tuples
@@ -79,7 +82,7 @@ def test_classes_are_those_of_all_verified_pairs_that_share_a_band(documents):
     assert len(links) >= 0.9 * len(close)
 
     rows = [*enumerate(texts), *ODD_ROWS]
-    classes = tuples(fingerprints.edited_copy_classes(documents(rows), max_edits=3))
+    classes = tuples(fingerprints.edited_copy_classes(documents(rows), max_edits=3, edit_share=0))
     expected = {member: min(group) for group in connected_sets(links) for member in group}
     assert len(classes) == len(rows)
     assert all(dict(classes)[doc_id] == expected.get(doc_id, doc_id) for doc_id in range(len(texts)))
@@ -96,10 +99,47 @@ def test_texts_that_share_only_boilerplate_are_not_paired_and_their_copies_still
 
     monkeypatch.setattr(fingerprints, "_stray_candidates", counting)
     texts = [f"{boilerplate} {prose(seed, 40)[:100]}{ending}" for seed in range(1, 101) for ending in ("", "!" * 8)]
-    classes = dict(tuples(fingerprints.edited_copy_classes(documents(enumerate(texts)))))
+    classes = dict(tuples(fingerprints.edited_copy_classes(documents(enumerate(texts)), edit_share=0)))
     assert classes == {doc_id: doc_id - doc_id % 2 for doc_id in range(len(texts))}
     assert 0 < sum(candidates) <= len(texts)
 
 
+def test_the_budget_grows_with_the_text_and_ends_exactly_at_its_share(documents):
+    # The copies are corrupted on purpose, made up for this test.
+    random, texts, expected = Random(0), [], []
+    for seed, chars in enumerate([230, 920, 4_600, 23_000] * 3):
+        text, other, added = prose(seed, chars)[:chars], prose(100 + seed, chars)[:chars], chars * 2 // 23
+        expected += [len(texts)] * 2 + [len(texts) + 2] + [len(texts) + 3] * 2
+        texts += [text, "#" * added + text, text + "!" * (added + 1), other, edited(other, chars * 7 // 100, random)]
+    assert dict(tuples(fingerprints.edited_copy_classes(documents(enumerate(texts))))) == dict(enumerate(expected))
+
+
+def test_boilerplate_does_not_link_texts_whose_own_words_exceed_the_share(documents):
+    texts = [f"{prose(0, 400)} {prose(seed, 80)}{ending}" for seed in range(1, 21) for ending in ("", "!" * 99)]
+    classes = dict(tuples(fingerprints.edited_copy_classes(documents(enumerate(texts)))))
+    assert classes == {doc_id: doc_id - doc_id % 2 for doc_id in range(len(texts))}
+
+
+def near_copies(texts: list[str]) -> list[tuple[str, str]]:
+    """All pairs that share four fifths of their runs of five words, and so one of the rarest fifth of each."""
+    runs = [set(map(hash, zip(*(words[skipped:] for skipped in range(5))))) for words in map(str.split, texts)]
+    counts, holders = Counter(chain.from_iterable(runs)), defaultdict(list)
+    for number, own in enumerate(runs):
+        for run in sorted(sorted(own), key=counts.get)[: len(own) // 5 + 1]:
+            if counts[run] > 1:
+                holders[run].append(number)
+    pairs = {pair for numbers in holders.values() for pair in combinations(numbers, 2)}
+    return [(texts[a], texts[b]) for a, b in pairs if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b])]
+
+
+def test_all_near_copies_among_the_sample_documents_that_are_within_the_budget_are_found(spark, large_sample_dir):
+    ids = dict(tuples(Corpus(spark, large_sample_dir).documents.select("text", "doc_id").dropna()))
+    classes, pairs = dict(tuples(queries.group_edited_copies(spark, large_sample_dir))), near_copies(list(ids))
+    assert len(pairs) >= 40
+    for pair in pairs:
+        if classes[ids[pair[0]]] != classes[ids[pair[1]]]:
+            assert edit_distance(*pair) > 0.08 * max(map(len, pair))
+
+
 def test_no_documents_give_no_classes(documents):
     assert fingerprints.edited_copy_classes(documents([])).collect() == []
