@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,6 +38,9 @@ _BATCH_ROWS = 64
 # The bounds between ranges hold at most this much of a text.
 _BOUND_CHARS = 64
 
+# Spark's increasing ids count the rows of a partition in this many low bits.
+_ROW_BITS = 33
+
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
 _KEY = {"conv_id": pa.int64(), "part": pa.int64()}
 _NODE = pa.struct([*_INTERVAL, ("ancestors", pa.list_(pa.struct(_INTERVAL))), ("n_conversations", pa.int32())])
@@ -64,11 +67,12 @@ EncodeTurn = Callable[[Turn], tuple[np.ndarray, np.ndarray]]
 
 
 class Conversation(NamedTuple):
-    """The role and text of each turn of a conversation, or of one part of an overlong one."""
+    """The role and text of each turn of a conversation, or of the part of one after ``token_offset`` tokens."""
 
     conv_id: int | None
     part: int | None
     turns: list[Turn]
+    token_offset: int = 0
 
 
 class _Tokens(NamedTuple):
@@ -110,6 +114,7 @@ class PrefixTree:
 
     def __init__(self, encode: EncodeTurn, most_tokens: int):
         self._encode, self._most_tokens = encode, most_tokens
+        self._holds_part = False
         self._path: list[_Step] = []
         self._tokens: list[_Tokens] = []
         self.nodes: list[dict] = []
@@ -119,8 +124,14 @@ class PrefixTree:
         return self.nodes[-1]["end"] if self.nodes else 0
 
     def add(self, conversation: Conversation) -> bool:
-        """Take a conversation, unless it has another first turn or would overfill the tree. The first always fits."""
-        conv_id, part, turns = conversation
+        """Take a conversation, unless it has another first turn or would overfill the tree. The first always fits.
+
+        A part of a conversation shares no tree, as equal turns after different pasts are not the same nodes.
+        """
+        conv_id, part, turns, token_offset = conversation
+        if self._path and (self._holds_part or part is not None):
+            return False
+        self._holds_part = part is not None
         shared = sum(1 for _ in takewhile(lambda pair: pair[0].turn == pair[1], zip(self._path, turns)))
         if self._path and not shared:
             return False
@@ -130,14 +141,15 @@ class PrefixTree:
             return False
         del self._path[shared:]
         for turn, (ids, mask) in zip(turns[shared:], encoded):
-            self._descend(turn, ids, mask)
+            self._descend(turn, ids, mask, token_offset)
         for step in self._path:
             self.nodes[step.node]["n_conversations"] += 1
         self.conversations.append((conv_id, part, self._path[-1].node))
         return True
 
-    def _descend(self, turn: Turn, ids: np.ndarray, mask: np.ndarray) -> None:
-        ancestors = _visible(self.nodes[self._path[-1].node]) if self._path else []
+    def _descend(self, turn: Turn, ids: np.ndarray, mask: np.ndarray, token_offset: int) -> None:
+        earlier_parts = [{"start": -token_offset, "end": 0}] if token_offset else []
+        ancestors = _visible(self.nodes[self._path[-1].node]) if self._path else earlier_parts
         start, depth = len(self), sum(interval["end"] - interval["start"] for interval in ancestors)
         self._path.append(_Step(turn, len(self.nodes)))
         self._tokens.append(_Tokens(ids, np.arange(depth, depth + len(ids), dtype=np.int32), mask))
@@ -180,34 +192,70 @@ def _walk_order(rows: DataFrame, part_turns: int) -> DataFrame:
         return materialize(ranked.unionByName(overlong, allowMissingColumns=True))
 
 
-def sort_turns(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def _token_count(role: Column, text: Column, tokenizer: str) -> Column:
+    encoder = plain_text_encoder(tokenizer)
+
+    def count(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        encode = _turn_encoder(encoder)
+        return pa.array((len(encode((a.as_py(), b.as_py()))[0]) for a, b in zip(roles, texts)), pa.int64())
+
+    return F.arrow_udf(count, "bigint")(role, text)
+
+
+def _with_sum_before(rows: DataFrame, group: str, size: Column, name: str) -> DataFrame:
+    """Add the total size of the conversation's earlier groups. The window sees one row per group."""
+    sizes = rows.groupBy("conversation", group).agg(F.sum(size).alias("size"))
+    before = F.sum("size").over(Window.partitionBy("conversation").orderBy(group)) - F.col("size")
+    sums = materialize(sizes.select("conversation", group, before.alias(name)))
+    return join_spread(rows, sums, ["conversation", group], "id")
+
+
+def _in_parts(rows: DataFrame, part_turns: int, tokenizer: str) -> DataFrame:
+    """Add each turn's ``part``, by its ordinal in the conversation, and the ``token_offset`` of that part."""
+    by_range = rows.repartitionByRange("conversation", "place", F.substring("text", 1, _BOUND_CHARS))
+    in_order = by_range.sortWithinPartitions("conversation", "place", "text")
+    tokens = _token_count(F.col("place.role"), F.col("text"), tokenizer)
+    # The ids are fixed by being stored.
+    numbered = materialize(in_order.withColumns({"id": F.monotonically_increasing_id(), "tokens": tokens}))
+    ranged = _with_sum_before(numbered.withColumn("range", F.shiftright("id", _ROW_BITS)), "range", F.lit(1), "earlier")
+    part = F.floor((F.col("earlier") + F.col("id") % 2**_ROW_BITS) / part_turns)
+    parts = _with_sum_before(ranged.withColumn("part", part), "part", F.col("tokens"), "token_offset")
+    return parts.select(*rows.columns, "part", "token_offset")
+
+
+def sort_turns(turns: DataFrame, part_turns: int = PART_TURNS, tokenizer: str = TOKENIZER) -> DataFrame:
     """``conv_id``, ``role`` and ``text`` of every turn, conversation by conversation in depth-first order.
 
     Every row is a turn, repeated ones too. A null role or text is empty. Null turn numbers come last, and equal
     ones are ordered by role and text. Rows without a ``conv_id`` make one conversation.
 
-    A conversation lies in one partition, unless it has more than ``part_turns`` turns. Its rows then have
-    ascending numbers as ``part``, which is null for all others.
+    A conversation lies in one partition, unless it has more than ``part_turns`` turns. It is then cut after every
+    so many, however the rows are partitioned. ``part`` counts the parts from 0, and ``token_offset`` the tokens of all
+    earlier ones. Both are null for other conversations.
 
     The texts are shuffled once, and once more if too many conversations share an opening to broadcast their ranks.
+    Those of overlong conversations are also sorted, tokenized and stored beforehand.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     place = F.struct(F.isnull("turn").alias("lacks_number"), "turn", role).alias("place")
     rows = turns.select(F.struct("conv_id").alias("conversation"), place, text)
-    ranked = join_spread(rows, _walk_order(rows, part_turns), ["conversation"], F.struct("place", "text"), "left")
-    within = F.when(F.col("is_overlong"), F.struct("place", F.substring("text", 1, _BOUND_CHARS)))
-    whole = "rank", "conversation.conv_id"
-    in_order = ranked.repartitionByRange(*whole, within).sortWithinPartitions(*whole, "place", "text")
-    part = F.when(F.col("is_overlong"), F.monotonically_increasing_id()).alias("part")
-    return in_order.select("conversation.conv_id", part, "place.role", "text")
-
-
-def _conversations(batches: Iterable[pa.RecordBatch], part_turns: int) -> Iterator[Conversation]:
-    """Gather sorted turns, at most ``part_turns`` at a time."""
+    order, by = _walk_order(rows, part_turns), F.struct("place", "text")
+    ranked = join_spread(rows, order, ["conversation"], by, "left").where(F.isnull("is_overlong"))
+    placed = ranked.withColumns(dict.fromkeys(["part", "token_offset"], F.lit(None).cast("bigint")))
+    if not (overlong := order.where("is_overlong")).isEmpty():
+        own = join_spread(rows, materialize(overlong), ["conversation"], by, "left_semi")
+        placed = placed.unionByName(_in_parts(own, part_turns, tokenizer), allowMissingColumns=True)
+    whole = "rank", "conversation.conv_id", "part"
+    in_order = placed.repartitionByRange(*whole).sortWithinPartitions(*whole, "place", "text")
+    return in_order.select("conversation.conv_id", "part", "token_offset", "place.role", "text")
+
+
+def _conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[Conversation]:
+    """Gather sorted turns, one conversation or part at a time."""
     few = (batch.slice(start, _TURNS_AT_ONCE) for batch in batches for start in range(0, len(batch), _TURNS_AT_ONCE))
-    for conv_id, rows in groupby((row for some in few for row in some.to_pylist()), itemgetter("conv_id")):
-        for part in batched(rows, part_turns):
-            yield Conversation(conv_id, part[0]["part"], [(row["role"], row["text"]) for row in part])
+    rows = (row for some in few for row in some.to_pylist())
+    for (conv_id, part, token_offset), own in groupby(rows, itemgetter("conv_id", "part", "token_offset")):
+        yield Conversation(conv_id, part, [(row["role"], row["text"]) for row in own], token_offset or 0)
 
 
 def build_trees(
@@ -222,8 +270,9 @@ def build_trees(
 
     A tree holds at most ``tree_tokens`` tokens and as many conversations, and the next repeats the shared turns.
     A longer conversation is not truncated but gets a tree of its own. One of more than ``part_turns`` turns, which
-    no model could read at once, is cut into parts of at most that many, which ``part`` puts in order. Other columns
-    are ignored.
+    no model could read at once, is cut after every so many, into trees that ``part`` puts in order. Position ids carry
+    on from part to part, and ancestors reach back below 0: those places count from the end of the earlier parts'
+    tokens, laid end to end. Other columns are ignored.
     """
     encoder = plain_text_encoder(tokenizer)
 
@@ -238,18 +287,18 @@ def build_trees(
             yield tree
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(PrefixTree.to_batch, batched(grow(_conversations(batches, part_turns)), _BATCH_ROWS))
+        return map(PrefixTree.to_batch, batched(grow(_conversations(batches)), _BATCH_ROWS))
 
-    return sort_turns(turns, part_turns).mapInArrow(build, from_arrow_schema(_TREES))
+    return sort_turns(turns, part_turns, tokenizer).mapInArrow(build, from_arrow_schema(_TREES))
 
 
 def _attended(trees: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-    """Each conversation of some trees, with the ids and the loss mask of what its last token may attend to."""
+    """Each conversation of some trees, with the ids and the loss mask of what its last token may attend to there."""
     for tree_ids, tree_mask, nodes, conversations in zip(*trees.columns):
         ids, mask = np.asarray(tree_ids.values), np.asarray(tree_mask.values)
         for conversation in conversations.as_py():
             intervals = _visible(nodes[conversation.pop("last_node")].as_py())
-            places = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in intervals])
+            places = np.concatenate([np.arange(max(interval["start"], 0), interval["end"]) for interval in intervals])
             yield conversation, ids[places], mask[places]
 
 
@@ -257,6 +306,7 @@ def read_trees(trees: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
     """Decode what the last token of each conversation may attend to; it takes a lossless tokenizer.
 
     The result has ``conv_id``, ``part``, the ``formatted`` text, its parsed ``turns``, and the unescaped ``loss_text``.
+    A part gives its own turns, as the earlier ones are in the rows of the earlier parts.
     """
     encoder = plain_text_encoder(tokenizer)
 

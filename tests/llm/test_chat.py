@@ -124,5 +124,22 @@ def test_an_endless_conversation_is_spread_over_tasks_even_without_turn_numbers(
     assert max(Counter(row.task for row in by_task).values()) < 150
 
 
+@pytest.mark.parametrize("partitions", ["2", "7"])
+def test_parts_end_at_fixed_turns_and_carry_on_positions_and_ancestors(turns, configure, partitions):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", partitions)
+    rows = turns([(1, 3 * n, *[("user", "Go on."), ("assistant", "And so on")][n % 2]) for n in range(22)])
+    [whole] = chat.build_trees(rows).collect()
+    parts = sorted(chat.build_trees(rows, part_turns=5).collect(), key=lambda tree: tree.conversations[0].part)
+    assert [(tree.conversations[0].part, len(tree.nodes)) for tree in parts] == list(enumerate([5, 5, 5, 5, 2]))
+    for column in "token_ids", "position_ids", "loss_mask":
+        assert [value for tree in parts for value in tree[column]] == whole[column]
+    assert [
+        [(start + tree.position_ids[0], end + tree.position_ids[0]) for start, end in node.ancestors]
+        for tree in parts
+        for node in tree.nodes
+    ] == [node.ancestors for node in whole.nodes]
+
+
 def test_no_turns_give_no_trees(turns):
     assert chat.read_trees(chat.build_trees(turns([]))).collect() == []
