@@ -59,9 +59,10 @@ def select_documents(documents: DataFrame, identities: DataFrame, how: str) -> D
 def training_sample(rows: DataFrame, size: int) -> list[tuple[str, bytes]]:
     """At most ``size`` distinct pairs of ``label`` and ``text``, shared out evenly among the labels.
 
-    Texts are picked and ordered by their hash, so the sample doesn't depend on how the rows are partitioned.
+    Texts are picked and ordered by their hash, so the sample doesn't depend on how the rows are partitioned,
+    nor on how often a text is repeated.
     """
-    counts = dict(rows.groupBy("label").count().limit(MOST_LABELS + 1).collect())
+    counts = dict(rows.groupBy("label").agg(F.count_distinct(F.xxhash64("text"))).limit(MOST_LABELS + 1).collect())
     if len(counts) > MOST_LABELS:
         raise ValueError(f"A classifier takes at most {MOST_LABELS} labels.")
     if not counts:

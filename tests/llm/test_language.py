@@ -57,6 +57,15 @@ def test_the_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(docume
     assert sample == training_sample(labelled.repartition(5), 100)
 
 
+def test_a_crowd_of_copies_does_not_shrink_the_sample_of_its_label(documents):
+    def sample(rows: list[tuple]) -> list[tuple]:
+        return training_sample(documents(rows).select("text", F.col("lang").alias("label")), 100)
+
+    rows = [(n, f"{name} {n}", name) for name in "ab" for n in range(200)]
+    crowded = sample(rows + rows[:1] * 10_000)
+    assert Counter(label for label, _ in crowded)["a"] > 35 and crowded == sample(rows)
+
+
 def test_held_out_documents_are_identified_with_honest_scores(spark, sample_dir, corpus):
     truth = dict(tuples(corpus.documents.select("doc_id", "lang")))
     rows = tuples(queries.identify_languages(spark, sample_dir))
