@@ -8,8 +8,11 @@ Length", 2006).
 
 The index of the benchmark goes to the tasks, so documents are scanned and never shuffled. A benchmark too large
 for one index is cut into blocks, with one scan for each.
+
+Items too short for a passage are looked up exactly, as phrases of whole words.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -139,6 +142,36 @@ class BenchmarkIndex:
         return found
 
 
+class PhraseIndex:
+    """Some benchmark items as phrases between two blanks, by their length and hash."""
+
+    def __init__(self, items: Sequence[tuple[int | None, bytes]]):
+        points, offsets = fold([text for _, text in items], np.strings.isalnum)
+        ids, hashes = defaultdict(set), defaultdict(list)
+        for (item_id, _), phrase in zip(items, np.split(points, offsets[1:-1])):
+            ids[phrase.tobytes()].add(item_id)
+            hashes[len(phrase)].append(window_hashes(phrase, len(phrase))[0])
+        self._ids, self._by_width = dict(ids), {width: KeySet(np.unique(own)) for width, own in hashes.items()}
+
+    def quotes(self, texts: list[bytes]) -> list[list[int | None]]:
+        """For each text, the ids of the items that it has word for word."""
+        points, offsets = fold(texts, np.strings.isalnum)
+        found: list[set] = [set() for _ in texts]
+        for width, hashes in self._by_width.items():
+            places, _ = hashes.find(window_hashes(points, width))
+            for row, place in zip(np.searchsorted(offsets, places, "right") - 1, places):
+                found[row].update(self._ids.get(points[place : place + width].tobytes(), ()))
+        return list(map(list, found))
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes]]]:
+    """The ids and texts of the distinct items, as many at a time as fit one index."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), utf8(F.col("text")).alias("text"))
+    blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // BLOCK_BYTES + 1
+    for block in range(blocks):
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -150,42 +183,64 @@ def find_leaks(
 
     Texts are compared in lower case, with one blank for each run of anything but letters and digits. A passage is
     any ``passage_chars`` characters of an item, and may occur with ``max_edits`` edits. A shorter item is one
-    passage with fewer edits in proportion. Items below ``shortest_item`` characters, null ones included, are
-    ignored, as clean text holds such phrases by chance.
+    passage with fewer edits in proportion. Items below ``shortest_item`` characters are left to
+    ``find_short_quotes``, as clean text holds such phrases by chance.
 
     The columns are ``doc_id``, ``text_digest``, ``item_id``, the fewest ``edits`` of a passage, and the
     ``matched_chars`` that passages cover of the ``item_chars``. Null texts match nothing, null ids stay null,
     repeated documents are repeated, repeated items count once, and other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), utf8(F.col("text")).alias("text"))
-    blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // BLOCK_BYTES + 1
 
-    def scan(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
-        index = BenchmarkIndex(own.collect(), passage_chars, max_edits, shortest_item)
+    def scan(items: list[tuple[int | None, bytes]]) -> DataFrame:
+        index = BenchmarkIndex(items, passage_chars, max_edits, shortest_item)
         return materialize(documents.select(*identity(), F.inline(map_texts(index.leaks, F.col("text"), _LEAKS))))
 
-    return reduce(DataFrame.union, map(scan, range(blocks)))
+    return reduce(DataFrame.union, map(scan, _blocks(benchmark)))
+
 
+def find_short_quotes(documents: DataFrame, benchmark: DataFrame, shortest_item: int = SHORTEST_ITEM) -> DataFrame:
+    """``doc_id``, ``text_digest`` and ``item_id`` for each item below ``shortest_item`` characters that a document has.
 
-def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
+    Texts and odd rows are treated as in ``find_leaks``, but an item must occur unedited and as whole words. One without
+    a letter or digit has no words and matches nothing. Without short items, the documents are not read.
+    """
+    found = documents.select(*identity(), F.lit(None).cast("bigint").alias("item_id")).limit(0)
+    for items in filter(None, _blocks(benchmark)):
+        lengths = np.diff(fold([text for _, text in items], np.strings.isalnum)[1]) - 2
+        if short := [item for item, length in zip(items, lengths) if 0 < length < shortest_item]:
+            item_id = F.explode(map_texts(PhraseIndex(short).quotes, F.col("text"), "array<bigint>")).alias("item_id")
+            found = found.union(materialize(documents.select(*identity(), item_id)))
+    return found
+
+
+def contamination_report(documents: DataFrame, leaks: DataFrame, short_quotes: DataFrame | None = None) -> DataFrame:
     """Per row: ``doc_id``, whether it is ``contaminated``, its ``n_items``, and the item most of which it has.
 
     That item is given by ``item_id``, ``edits`` and ``matched_share``; a tie goes to the smallest id.
+
+    ``short_quotes`` add two columns of their own, as they may be chance: ``n_short_items``, and the smallest id among
+    them as ``short_item_id``.
     """
     share = (F.col("matched_chars") / F.col("item_chars")).alias("matched_share")
     worst = F.min_by(F.struct("item_id", "edits", share), F.struct(-share, "item_id", "edits")).alias("worst")
     by_document = leaks.distinct().groupBy(F.struct("doc_id", "text_digest").alias("identity"))
     summary = materialize(by_document.agg(F.count("*").alias("n_items"), worst))
     rows = documents.select(F.struct(identity()).alias("identity"))
+    of_quotes = []
+    if short_quotes is not None:
+        by_document = short_quotes.distinct().groupBy(F.struct("doc_id", "text_digest").alias("identity"))
+        quoted = materialize(by_document.agg(F.count("*").alias("quotes"), F.min("item_id").alias("short_item_id")))
+        rows = rows.join(broadcast_if_small(quoted), "identity", "left")
+        of_quotes = [F.coalesce("quotes", F.lit(0)).alias("n_short_items"), "short_item_id"]
     return rows.join(broadcast_if_small(summary), "identity", "left").select(
         "identity.doc_id",
         F.isnotnull("worst").alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "worst.*",
+        *of_quotes,
     )
 
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows, with all their columns, for which ``find_leaks`` found nothing."""
+    """The rows, with all their columns, that a result of ``find_leaks`` or ``find_short_quotes`` does not list."""
     return select_documents(documents, leaks, "anti")

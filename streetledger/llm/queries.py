@@ -73,10 +73,11 @@ def find_contamination(
     passage_chars: int = decontamination.PASSAGE_CHARS,
     max_edits: int = decontamination.MAX_EDITS,
 ) -> DataFrame:
-    """Tell for every document whether it has a passage of the benchmark, and of which item the most."""
+    """Tell for every document whether it has a passage of the benchmark, of which item the most, and any short items."""
     corpus = Corpus(spark, data_dir)
     leaks = decontamination.find_leaks(corpus.documents, corpus.benchmark, passage_chars, max_edits)
-    return decontamination.contamination_report(corpus.documents, leaks)
+    short_quotes = decontamination.find_short_quotes(corpus.documents, corpus.benchmark)
+    return decontamination.contamination_report(corpus.documents, leaks, short_quotes)
 
 
 def identify_languages(spark: SparkSession, data_dir: str, sample_size: int = language.SAMPLE_SIZE) -> DataFrame:

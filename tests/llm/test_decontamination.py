@@ -87,6 +87,19 @@ def test_the_sample_documents_that_quote_ten_words_of_an_item_are_the_ones_found
     assert_same_rows(report, [(doc_id, bool(runs(text) & quoted)) for doc_id, text in rows])
 
 
+def test_short_items_are_reported_where_they_are_quoted_as_whole_words(spark, documents, table, tmp_path):
+    items = [(1, "Who wrote Élan?"), (1, "Who wrote Élan?"), (2, "42"), (3, None), (4, "?!"), (5, "a" * 29)]
+    quoting = [(1, "So: WHO wrote\nélan"), *[(2, "42, who wrote Élan? 42")] * 2, (3, "a" * 29)]
+    clean = [(4, "who wrote élans in 1942"), (5, "who wrote"), (6, "élan ?!"), (7, None)]
+    documents([*quoting, *clean, (8, "b" * 30)]).write.parquet(str(tmp_path / "documents.parquet"))
+    table(BENCHMARK.schema, [*items, (6, "b" * 30)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    report = queries.find_contamination(spark, str(tmp_path))
+    assert_same_rows(
+        report.select("doc_id", "n_items", "n_short_items", "short_item_id"),
+        [(1, 0, 1, 1), *[(2, 0, 2, 1)] * 2, (3, 0, 1, 5), (8, 1, 0, None), *((n, 0, 0, None) for n, _ in clean)],
+    )
+
+
 def test_empty_tables_give_no_leaks(documents, table):
     some, none = [(1, prose(1, 30))], []
     for docs, items in (some, none), (none, some):
