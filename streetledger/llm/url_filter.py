@@ -9,11 +9,10 @@ A key is a host, or a host and a path. The entry of a host lists the lengths of
 probed once per domain level, and then only with those prefixes of its path that could be a rule.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import repeat
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from streetledger.sources.scratch import scratch_path, workspace
 
 ALLOW, BLOCK = "allow", "block"
 
-# Rules are compiled one file of about this size at a time.
+# Each task compiles one file of about this size.
 SEGMENT_BYTES = 64 * 2**20
 
 _ENTRY_BYTES = 32
@@ -66,21 +65,23 @@ def probe_segment(segment: pa.RecordBatch, keys: pa.Array, digests: np.ndarray)
 
 @dataclass
 class RuleIndex:
-    """Compiled rules, for the Spark application that compiled them."""
+    """Compiled rules, for the Spark application that compiled them. A segment without entries has no file."""
 
-    files: list[str]
+    files: dict[int, str]
+    n_segments: int
     longest_key: int
 
     @cached_property
-    def _segments(self) -> list[pa.RecordBatch]:
-        return [pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0) for name in self.files]
+    def _segments(self) -> dict[int, pa.RecordBatch]:
+        maps = {number: pa.memory_map(SparkFiles.get(name)) for number, name in self.files.items()}
+        return {number: pa.ipc.open_stream(mapped).read_next_batch() for number, mapped in maps.items()}
 
     def _look_up(self, keys: Sequence[bytes], column: str) -> list[tuple[int, object]]:
         """The place of each key whose entry has a value in a column, with that value."""
         hashed = np.fromiter(map(xxh64_intdigest, keys, repeat(_SPARK_HASH_SEED)), np.uint64, len(keys))
         digests, probes, found = hashed.view(np.int64), pa.array(keys, pa.binary()), []
-        for number, segment in enumerate(self._segments):
-            own = np.flatnonzero(digests % len(self.files) == number)
+        for number, segment in self._segments.items():
+            own = np.flatnonzero(digests % self.n_segments == number)
             places, rows = probe_segment(segment, probes.take(own), digests[own])
             found += zip(own[places].tolist(), segment[column].take(rows).to_pylist())
         return [(place, value) for place, value in found if value]
@@ -117,11 +118,13 @@ def _entries(rules: DataFrame) -> DataFrame:
     return entries.withColumns({"digest": F.xxhash64("key"), "key": F.col("key").cast("binary")})
 
 
-def _file_content(segment: pa.Table) -> bytes:
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, segment.schema) as writer:
-        writer.write_batch(pa.record_batch([column.combine_chunks() for column in segment.columns], segment.schema))
-    return content.getvalue().to_pybytes()
+def _segment_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number and the content of the file that holds a task's sorted entries, if it has any."""
+    if filled := [batch for batch in batches if len(batch)]:
+        segment, content = pa.Table.from_batches(filled).drop_columns("file"), pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, segment.schema) as writer:
+            writer.write_batch(pa.record_batch([column.combine_chunks() for column in segment.columns], segment.schema))
+        yield pa.record_batch({"file": filled[0]["file"][:1], "content": [content.getvalue().to_pybytes()]})
 
 
 def compile_rules(rules: DataFrame) -> RuleIndex:
@@ -136,15 +139,20 @@ def compile_rules(rules: DataFrame) -> RuleIndex:
     with workspace() as keep:
         entries = keep(_entries(rules))
         size, longest = entries.agg(F.sum(F.length("key") + _ENTRY_BYTES), F.max(F.length("key"))).first()
-        files = [f"url-rules-{uuid4().hex}.arrow" for _ in range((size or 0) // SEGMENT_BYTES + 1)]
-        # Stored by file, so that the scan for one file skips the entries of all others.
-        numbered = entries.withColumn("file", F.pmod("digest", F.lit(len(files))).cast("int"))
-        by_file = keep(numbered.repartitionById(len(files), "file"))
-        for number, name in enumerate(files):
-            segment = by_file.where(F.col("file") == number).drop("file")
-            folder.write(name, _file_content(segment.toArrow().sort_by("digest")))
-            spark.sparkContext.addFile(f"{folder.path}/{name}")
-    return RuleIndex(files, longest or 0)
+        n_segments = (size or 0) // SEGMENT_BYTES + 1
+        numbered = entries.withColumn("file", F.pmod("digest", F.lit(n_segments)).cast("int"))
+        by_file = numbered.repartitionById(n_segments, "file").sortWithinPartitions("digest")
+        contents = by_file.mapInArrow(_segment_file, "file int, content binary")
+        # The text writer stores bytes as they are, on any file system. Its line break follows the end of the stream.
+        writer = contents.select("file", F.col("content").cast("string")).write.partitionBy("file")
+        writer.text(f"{folder.path}/segments", compression="none")
+    files = {}
+    for number in range(n_segments):
+        for name in folder.names_in(f"segments/file={number}"):
+            if name.startswith("part-"):
+                files[number] = name
+                spark.sparkContext.addFile(f"{folder.path}/segments/file={number}/{name}")
+    return RuleIndex(files, n_segments, longest or 0)
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataFrame:

@@ -71,6 +71,18 @@ def test_many_rules_in_several_files_decide_like_a_search_of_all(judge, monkeypa
     assert_same_rows(judged.select("url", "rule", "verdict"), expected)
 
 
+def test_tasks_write_the_rule_files_even_if_some_segments_stay_empty(spark, judge, monkeypatch):
+    def refuse(*arguments):
+        raise AssertionError("Rules were handled outside a task.")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(url_filter, "SEGMENT_BYTES", 16)
+        patch.setattr(type(spark.range(0)), "toArrow", refuse)
+        patch.setattr(url_filter.Folder, "write", refuse)
+        judged = judge([("a", "/x", "block"), ("b", "/", "block")], ["http://a/x", "http://a/y", "http://b/"])
+    assert_same_rows(judged.select("rule", "verdict"), [("a/x", "block"), (None, "allow"), ("b/", "block")])
+
+
 def test_keys_that_only_share_a_digest_are_told_apart():
     segment = pa.record_batch({"digest": [1, 7, 7], "key": [b"a", b"b", b"c"]})
     places, rows = url_filter.probe_segment(segment, pa.array([b"c", b"d", b"b", b"e"]), np.array([7, 7, 7, 9]))
