@@ -1,16 +1,28 @@
 """Telling whether two texts are within some edits: cheap tests for small and large budgets, and the exact one."""
 
+from bisect import bisect_left
+from collections.abc import Sequence
 from functools import reduce
-from math import isqrt
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from streetledger.llm.arrays import run_offsets, scramble, window_hashes
-from streetledger.llm.texts import code_points, map_texts, utf8
+from streetledger.llm.arrays import (
+    MIX_FIRST,
+    KeySet,
+    lengths_of,
+    offsets_of,
+    run_offsets,
+    scramble,
+    slices,
+    window_hashes,
+)
+from streetledger.llm.texts import ROW_BYTES, code_points, map_texts, utf8
 
 _SKETCH_WORDS = 4
 _SKETCH_BITS = 64 * _SKETCH_WORDS
@@ -18,13 +30,29 @@ _SKETCH_BITS = 64 * _SKETCH_WORDS
 # An edit removes at most two pairs of neighbouring characters, and adds at most two.
 _BITS_PER_EDIT = 4
 
+# Long texts of one language share many short grams by chance, so grams get wider above each of these lengths.
+_GRAM_LENGTHS = 300, 1_200, 8_000
+_GRAM_WIDTHS = 3, 4, 6, 8
+
 _GRAM_CHARS = 5
-_GRAM_WORDS = 8
+_GRAM_WORDS = 32
 _GRAM_BITS = 64 * _GRAM_WORDS
 _DEVIATIONS = 5
 _NO_HASH = np.uint64(2**64 - 1)
 
-_BLOCK_CHARS = 256
+# A band moves down after each block of columns, which is about a third of its width.
+_LEAST_BLOCK, _MOST_BLOCK = 16, 128
+
+# The bands that are filled side by side have this many rows in all, and come from this much text.
+_COLUMN_BITS = 2**15
+_PAIR_BYTES = 2**23
+
+# Setting bands up costs about as much as following the diagonals of one pair for this many edits.
+_EDITS_PER_CALL = 16
+
+# From this budget on, grams are counted before a band is filled. They are so wide that it can spoil this share of them.
+_MANY_EDITS = 800
+_SPOILED_SHARE = 0.8
 
 
 def sketch_of(text: bytes) -> list[int]:
@@ -38,18 +66,21 @@ def parity_sketch(text: Column) -> Column:
     return map_texts(lambda texts: list(map(sketch_of, texts)), text, "array<bigint>")
 
 
-def _differing_bits(sketch: Column, other: Column, words: int) -> Column:
-    return reduce(add, (F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in range(words)))
+def parities_can_tell(max_edits: int) -> bool:
+    """Whether a budget is too small to flip every bit of a parity sketch."""
+    return _BITS_PER_EDIT * max_edits < _SKETCH_BITS
 
 
 def may_be_within(sketch: Column, other: Column, max_edits: Column | int) -> Column:
     """False only if the texts of two sketches are certainly more than ``max_edits`` edits apart."""
-    return _differing_bits(sketch, other, _SKETCH_WORDS) <= _BITS_PER_EDIT * max_edits
+    differing = reduce(add, (F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in range(_SKETCH_WORDS)))
+    return differing <= _BITS_PER_EDIT * max_edits
 
 
 def _least_by_class(hashes: np.ndarray, classes: int) -> np.ndarray:
     least = np.full(classes, _NO_HASH)
-    np.minimum.at(least, (hashes % classes).astype(np.intp), hashes)
+    # NumPy divides by a constant much faster than it takes the remainder.
+    np.minimum.at(least, (hashes - hashes // classes * classes).view(np.int64), hashes)
     return least
 
 
@@ -59,30 +90,65 @@ def sampled_passages(points: np.ndarray, width: int, count: int) -> np.ndarray:
     return least[least != _NO_HASH].view(np.int64)
 
 
-def gram_sketch_of(text: bytes) -> list[int]:
+def gram_widths(shortest: int, longest: int) -> tuple[int, ...]:
+    """The widths of grams that best tell texts of some lengths apart, the shortest text's first."""
+    return _GRAM_WIDTHS[bisect_left(_GRAM_LENGTHS, shortest) : bisect_left(_GRAM_LENGTHS, longest) + 1]
+
+
+def gram_sketch_of(text: bytes, width: int = _GRAM_CHARS) -> list[int]:
     """One bit of the least hash in each class of a text's grams. Every repeat of a gram counts as another gram."""
-    grams = np.sort(scramble(window_hashes(code_points(text.decode(errors="replace")), _GRAM_CHARS)))
-    runs = run_offsets(grams)
-    repeats = np.arange(len(grams)) - np.repeat(runs[:-1], np.diff(runs))
-    least = _least_by_class(scramble(grams + repeats.astype(np.uint64)), _GRAM_BITS)
-    return np.packbits(least // _GRAM_BITS & 1).view(np.int64).tolist()
+    grams = np.sort(window_hashes(code_points(text.decode(errors="replace")), width))
+    repeats = np.flatnonzero(grams[1:] == grams[:-1])
+    runs = run_offsets(grams[repeats])
+    numbers = np.arange(1, len(repeats) + 1) - np.repeat(runs[:-1], np.diff(runs))
+    grams[repeats] += numbers.view(np.uint64) * MIX_FIRST
+    least = _least_by_class(scramble(grams), _GRAM_BITS)
+    return np.packbits((least & _GRAM_BITS) != 0).view(np.int64).tolist()
 
 
-def gram_sketch(text: Column) -> Column:
+def gram_sketch(text: Column, width: int = _GRAM_CHARS) -> Column:
     """``gram_sketch_of`` as an array of bigints. Null counts as empty."""
-    return map_texts(lambda texts: list(map(gram_sketch_of, texts)), text, "array<bigint>")
+    return map_texts(lambda texts: [gram_sketch_of(each, width) for each in texts], text, "array<bigint>")
+
+
+def sketch_words(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Sketches of one kind as a matrix, with a column for each."""
+    return pc.list_flatten(sketches).to_numpy().reshape(len(sketches), -1).T.astype(np.uint64, order="C")
+
+
+def _differing_bits(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return sum((np.bitwise_count(word ^ other) for word, other in zip(sketches, others)), np.int16(0))
+
+
+def which_parities_allow(sketches: np.ndarray, others: np.ndarray, max_edits: np.ndarray) -> np.ndarray:
+    """``may_be_within`` for ``sketch_words``."""
+    return _differing_bits(sketches, others) <= _BITS_PER_EDIT * max_edits
+
+
+def which_grams_allow(
+    sketches: np.ndarray, others: np.ndarray, total_chars: np.ndarray, max_edits: np.ndarray, width: np.ndarray | int
+) -> np.ndarray:
+    """``grams_allow`` for ``sketch_words``."""
+    changed = 2.0 * width * max_edits
+    grams = np.maximum((total_chars + changed) / 2 - width + 1, np.maximum(changed, 1))
+    chance = changed / grams * -np.expm1(-grams / _GRAM_BITS) / 2
+    most = _GRAM_BITS * chance + _DEVIATIONS * np.sqrt(_GRAM_BITS * chance * (1 - chance))
+    return _differing_bits(sketches, others) <= most
 
 
-def grams_allow(sketch: Column, other: Column, total_chars: Column, max_edits: Column) -> Column:
+def grams_allow(
+    sketch: Column, other: Column, total_chars: Column, max_edits: Column, width: Column | int = _GRAM_CHARS
+) -> Column:
     """False if two gram sketches differ by five standard deviations more than ``max_edits`` edits cause at worst.
 
     They measure a share of the texts, so they still tell texts apart at budgets that could flip every parity.
     """
-    changed = 2.0 * _GRAM_CHARS * max_edits
-    grams = F.greatest((total_chars + changed) / 2 - _GRAM_CHARS + 1, changed, F.lit(1))
-    chance = changed / grams * -F.expm1(-grams / _GRAM_BITS) / 2
-    most = _GRAM_BITS * chance + _DEVIATIONS * F.sqrt(_GRAM_BITS * chance * (1 - chance))
-    return _differing_bits(sketch, other, _GRAM_WORDS) <= most
+
+    def compare(sketches: pa.Array, others: pa.Array, chars: pa.Array, edits: pa.Array, widths: pa.Array) -> pa.Array:
+        numbers = (each.to_numpy() for each in (chars, edits, widths))
+        return pa.array(which_grams_allow(sketch_words(sketches), sketch_words(others), *numbers))
+
+    return F.arrow_udf(compare, "boolean")(sketch, other, total_chars, max_edits, F.lit(width))
 
 
 def _end_of_match(text: str, other: str, place: int, shift: int) -> int:
@@ -114,51 +180,122 @@ def _within_by_diagonals(text: str, other: str, max_edits: int) -> bool:
     return False
 
 
-def _as_bits(flags: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+def _share_enough_grams(shorter: str, longer: str, max_edits: int) -> bool:
+    """False only if more grams of the longer text are missing from the shorter than the budget can spoil."""
+    width = max(1, int(_SPOILED_SHARE * len(longer) / max_edits))
+    known, grams = (window_hashes(code_points(text), width) for text in (shorter, longer))
+    known = np.sort(known)
+    shared, _ = KeySet(known[run_offsets(known)[:-1]]).find(grams)
+    return len(grams) - len(shared) <= width * max_edits
+
+
+def _as_number(bits: np.ndarray) -> int:
+    return int.from_bytes(bits.tobytes(), "little")
 
 
-def _climb(rises: int, falls: int, rows: int) -> int:
-    """By how much the cost grows over the first rows of a column."""
-    first = (1 << rows) - 1
-    return (rises & first).bit_count() - (falls & first).bit_count()
+def _first_rows(counts: np.ndarray, height: int) -> np.ndarray:
+    """For each band, the bits of so many rows from its top."""
+    return np.packbits(np.arange(height) < counts[:, None], axis=1, bitorder="little")
 
 
-def _within_by_columns(shorter: str, longer: str, max_edits: int) -> bool:
-    """Fill the band of the table that the budget can reach, with a column held as the bits of two numbers.
+def _climb(rises: np.ndarray, falls: np.ndarray) -> np.ndarray:
+    """By how much the cost grows over the rows of each band."""
+    return (np.bitwise_count(rises) - np.bitwise_count(falls)).view(np.int8).sum(axis=1)
 
-    They mark the rows at which the cost rises and falls (Myers, "A Fast Bit-Vector Algorithm for Approximate String
-    Matching Based on Dynamic Programming", 1999).
+
+def _advance(rises: np.ndarray, falls: np.ndarray, matches: np.ndarray) -> list[np.ndarray]:
+    """Take the bits that mark where the cost rises and falls down a column through a block of columns.
+
+    All bands lie end to end in one number, and the last bit of each stops its carries (Myers, "A Fast Bit-Vector
+    Algorithm for Approximate String Matching Based on Dynamic Programming", 1999).
     """
-    points, goal = code_points(longer), len(longer) - len(shorter)
-    top = top_cost = rows = rises = falls = 0
-    for start in range(0, len(shorter), _BLOCK_CHARS):
-        block, passed = shorter[start : start + _BLOCK_CHARS], max(start - max_edits, 0) - top
-        top, top_cost, end = top + passed, top_cost + _climb(rises, falls, passed) + len(block), start + len(block)
-        band = points[top : end + max_edits]
-        known, rows = rows >> passed, (1 << len(band)) - 1
-        rises, falls = rises >> passed | (rows ^ known), falls >> passed
-        matches = {character: _as_bits(band == ord(character)) for character in set(block)}
-        for character in block:
-            free = matches[character] | falls
-            level = (((free & rises) + rises) ^ rises) | free
-            grows, shrinks = (falls | (rows ^ (level | rises))) << 1 | 1, (level & rises) << 1
-            rises, falls = (shrinks | (rows ^ (level | grows))) & rows, level & grows & rows
+    bands, size = rises.shape
+    tops = int.from_bytes((1).to_bytes(size, "little") * bands, "little")
+    rows, rises, falls = (tops << 8 * size - 1) - tops, _as_number(rises), _as_number(falls)
+    for column in matches:
+        free = _as_number(column) | falls
+        level = (((free & rises) + rises) ^ rises) | free
+        grows, shrinks = (falls | (rows ^ (level | rises))) << 1 | tops, (level & rises) << 1
+        rises, falls = (shrinks | (rows ^ (level | grows))) & rows, level & grows
+    both = (each.to_bytes(bands * size, "little") for each in (rises, falls & rows))
+    return [np.frombuffer(each, np.uint8).reshape(bands, size) for each in both]
+
+
+def _fill_bands(pairs: np.ndarray, budgets: np.ndarray, slacks: np.ndarray, block: int) -> np.ndarray:
+    """``_within_bands`` for pairs that are filled side by side. Each leaves as soon as it is decided."""
+    # An ending that both texts share changes no distance, and lets the shorter one end with a block.
+    texts = [text + " " * (-len(shorter) % block) for shorter, longer in pairs.tolist() for text in (shorter, longer)]
+    lengths = lengths_of(texts)
+    columns, goals = lengths[::2], lengths[1::2] - lengths[::2]
+    height = int((goals + 2 * slacks).max() + block) // 8 * 8 + 8
+    points = code_points("".join([" " * height, *texts, " " * height]))
+    is_used = np.bincount(points) > 0
+    symbols = np.cumsum(is_used).astype(np.min_scalar_type(is_used.sum())).take(points)
+    blocks, bands = sliding_window_view(symbols, block), sliding_window_view(symbols, height)
+    starts = offsets_of(lengths)[:-1] + height
+    lefts, tops, step = starts[::2], starts[1::2] - slacks, block // 8
+
+    verdicts, left = np.ones(len(pairs), bool), np.flatnonzero(columns)
+    [rows, known] = _first_rows(np.array([height - 1, height - 1 - block]), height)
+    to_goal = _first_rows((slacks + block + goals)[left], height)
+    # A band starts above its table, where the cost falls to zero. No path from there is cheaper than a real one.
+    top_costs, falls = slacks[left], _first_rows(slacks[left], height)
+    rises, done = rows ^ falls, 0
+    while len(left):
+        matches = blocks[lefts[left] + done].T.copy()[:, :, None] == bands[tops[left] + done]
+        rises, falls = _advance(rises, falls, np.packbits(matches.reshape(block, -1), axis=1, bitorder="little"))
+        done, top_costs = done + block, top_costs + block
         # Costs never fall along the diagonal that leads to the last cell.
-        if top_cost + _climb(rises, falls, end + goal - top) > max_edits:
-            return False
-    return True
+        verdicts[left] = top_costs + _climb(rises & to_goal, falls & to_goal) <= budgets[left]
+        top_costs += _climb(rises[:, :step], falls[:, :step])
+        below = np.zeros((len(left), step), np.uint8)
+        rises, falls = np.hstack([rises[:, step:], below]) | (rows ^ known), np.hstack([falls[:, step:], below])
+        if not (is_open := verdicts[left] & (columns[left] > done)).all():
+            left, top_costs, to_goal = left[is_open], top_costs[is_open], to_goal[is_open]
+            rises, falls = rises[is_open], falls[is_open]
+    return verdicts
+
+
+def _within_bands(pairs: np.ndarray, budgets: np.ndarray, slacks: np.ndarray) -> np.ndarray:
+    """Whether the table of each shorter and longer text has a path within the budget that keeps to a band.
+
+    The band holds the diagonals from the first cell's to the last cell's, and ``slacks`` more on either side.
+    """
+    widths = lengths_of(pairs[:, 1]) - lengths_of(pairs[:, 0]) + 2 * slacks
+    kinds, verdicts = np.log2(widths + _LEAST_BLOCK).astype(int), np.zeros(len(pairs), bool)
+    order = np.argsort(widths)
+    for kind in np.unique(kinds):
+        alike, block = order[kinds[order] == kind], int(np.clip(2**kind // 2, _LEAST_BLOCK, _MOST_BLOCK))
+        for part in slices(widths[alike] + block, _COLUMN_BITS):
+            some = alike[part]
+            verdicts[some] = _fill_bands(pairs[some], budgets[some], slacks[some], block)
+    return verdicts
+
+
+def which_within(texts: Sequence[str], others: Sequence[str], max_edits: Sequence[int]) -> np.ndarray:
+    """``are_within`` for many pairs, which share the steps of the work.
+
+    Most copies are proved by a few edits or by a narrow band. The rest get the whole band that their budget can reach.
+    """
+    pairs = np.array([sorted(pair, key=len) for pair in zip(texts, others)], object).reshape(-1, 2)
+    budgets, chars = np.asarray(max_edits, np.int64), lengths_of(pairs[:, 1])
+    slacks, drifts = (budgets - chars + lengths_of(pairs[:, 0])) // 2, np.sqrt(chars).astype(np.int64) // 2
+    few = np.minimum(budgets, np.maximum(drifts // 8, _EDITS_PER_CALL // max(len(pairs), 1)))
+    verdicts, is_open = budgets >= chars, slacks >= 0
+    for row in np.flatnonzero(~verdicts & is_open & (budgets >= _MANY_EDITS)):
+        is_open[row] = _share_enough_grams(*pairs[row], int(budgets[row]))
+    for row in np.flatnonzero(~verdicts & is_open & (few > 0)):
+        verdicts[row] = _within_by_diagonals(*pairs[row], int(few[row]))
+        is_open[row] = few[row] < budgets[row]
+    for is_tried, reach in (is_open & (slacks > 3 * drifts), drifts), (is_open, slacks):
+        some = np.flatnonzero(~verdicts & is_tried)
+        verdicts[some] = _within_bands(pairs[some], budgets[some], reach[some])
+    return verdicts
 
 
 def are_within(text: str, other: str, max_edits: int) -> bool:
     """Whether at most ``max_edits`` insertions, deletions and substitutions turn one text into the other."""
-    shorter, longer = sorted((text, other), key=len)
-    if len(longer) - len(shorter) > max_edits:
-        return False
-    few = min(max_edits, isqrt(len(longer)) // 2)
-    if _within_by_diagonals(text, other, few):
-        return True
-    return few < max_edits and _within_by_columns(shorter, longer, max_edits)
+    return bool(which_within([text], [other], [max_edits])[0])
 
 
 def within_edits(text: Column, other: Column, max_edits: Column | int) -> Column:
@@ -167,11 +304,15 @@ def within_edits(text: Column, other: Column, max_edits: Column | int) -> Column
     Spark's own ``levenshtein`` takes time in the square of the length, even when it is given a threshold.
     """
 
-    def decoded(text: pa.Scalar) -> str:
-        return text.as_py().decode(errors="replace")
+    def decoded(texts: pa.Array) -> list[str]:
+        return [text.decode(errors="replace") for text in texts.to_pylist()]
 
     def compare(texts: pa.Array, others: pa.Array, budgets: pa.Array) -> pa.Array:
-        pairs = zip(texts, others, budgets.to_pylist())
-        return pa.array((are_within(decoded(a), decoded(b), budget) for a, b, budget in pairs), pa.bool_())
+        sizes = sum(pc.binary_length(each).to_numpy().astype(np.int64) + ROW_BYTES for each in (texts, others))
+        order, edits, verdicts = np.argsort(sizes), budgets.to_numpy(), np.zeros(len(texts), bool)
+        for part in slices(sizes[order], _PAIR_BYTES):
+            some = order[part]
+            verdicts[some] = which_within(decoded(texts.take(some)), decoded(others.take(some)), edits[some])
+        return pa.array(verdicts)
 
     return F.arrow_udf(compare, "boolean")(utf8(text), utf8(other), F.lit(max_edits))

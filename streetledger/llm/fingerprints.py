@@ -19,23 +19,31 @@ by least hash. The chance of that depends on the share of a text that is edited,
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
+from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.llm.arrays import lengths_of, offsets_of, scramble
 from streetledger.llm.edit_distance import (
-    gram_sketch,
+    gram_sketch_of,
+    gram_widths,
     grams_allow,
     may_be_within,
-    parity_sketch,
+    parities_can_tell,
     sampled_passages,
+    sketch_of,
+    sketch_words,
+    which_grams_allow,
+    which_parities_allow,
     within_edits,
 )
+from streetledger.llm.frames import shuffle_partitions
 from streetledger.llm.texts import code_points, map_texts
 from streetledger.operators.components import with_component
-from streetledger.operators.joins import broadcast_if_small
+from streetledger.operators.joins import broadcast_if_small, sift
 from streetledger.operators.skew import join_spread, over_all_cores
 from streetledger.sources.scratch import Keep, materialize, workspace
 
@@ -62,6 +70,14 @@ _PASSAGE_EDITS = 1.6
 # A text no longer than this many passages may well have all of them edited, so it also gets ones of half the length.
 _FEW_PASSAGES = 16
 
+# Up to this many texts outside a bucket's largest class, its pairs are listed. Beyond that they meet in tiles of
+# two blocks of texts, and a task compares a few rows of a tile at a time.
+_FEW_STRAYS = 32
+_BLOCK_TEXTS = 4_096
+_TILE_ROWS = 64
+
+_DESCRIPTION = "struct<chars: int, passages: array<bigint>, sketch: array<bigint>, grams: map<int, array<bigint>>>"
+
 
 class EditEmbedding:
     """The coins and the sampled steps that all texts share. Each task derives them from the seed."""
@@ -162,9 +178,9 @@ class _Budget:
         return F.floor(F.log1p(even * 2 * self.share) / (2 * self.share) if self.share else even)
 
     def classes_in_reach(self, chars: Column) -> Column:
-        shortest = chars - self.between(chars, chars)
+        """The class of a text, and those of the longer texts that can be close to it."""
         longest = F.greatest(chars + self.edits, F.ceil(chars / (1 - self.share)))
-        return F.sequence(self.length_class(shortest), self.length_class(longest))
+        return F.sequence(self.length_class(chars), self.length_class(longest))
 
     def passages(self, text: bytes) -> list[int]:
         """Hashes of which a copy within the share very likely has one too."""
@@ -174,58 +190,129 @@ class _Budget:
         widths = [width] if len(points) > _FEW_PASSAGES * width else [width, width // 2]
         return np.concatenate([sampled_passages(points, each, PASSAGES) for each in widths]).tolist()
 
+    def describe(self, text: bytes) -> dict:
+        """The length, passages and sketches of a text. A pair is compared by the grams that suit its longer text."""
+        chars = len(text.decode(errors="replace"))
+        widths = gram_widths(chars, max(chars + self.edits, ceil(chars / (1 - self.share))))
+        return {
+            "chars": chars,
+            "passages": self.passages(text),
+            "sketch": sketch_of(text if parities_can_tell(max(self.edits, int(chars * self.share))) else b""),
+            "grams": [(width, gram_sketch_of(text, width)) for width in widths],
+        }
+
+
+def _own_width(grams: Column) -> Column:
+    return F.array_min(F.map_keys(grams))
+
 
 def _lengths_allow(budget: _Budget) -> Column:
     lengths = F.col("source.chars"), F.col("target.chars")
     return F.abs(lengths[0] - lengths[1]) <= budget.between(*lengths)
 
 
-def _sketches_allow(budget: _Budget) -> Column:
-    source, target = F.col("source"), F.col("target")
-    edits = budget.between(source.chars, target.chars)
-    by_grams = grams_allow(source.grams, target.grams, source.chars + target.chars, edits)
-    return by_grams & may_be_within(source.sketch, target.sketch, edits)
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, budget: _Budget, keep: Keep) -> DataFrame:
     """The pairs of ``source`` and ``target`` whose texts are within the budget."""
     pairs = keep(pairs.select(F.col("source.node").alias("source"), F.col("target.node").alias("target")).distinct())
     ends = keep(pairs.select(F.explode(F.array("source", "target")).alias("node")).distinct())
     needed = keep(texts.select("node", "text").join(broadcast_if_small(ends), "node", "semi"))
     pairs = over_all_cores(pairs, "source", "target")
-    for end, other_end in ("source", "target"), ("target", "source"):
+    # Many pairs share a target, so the sources deal the work out more evenly.
+    for end, other_end in ("target", "source"), ("source", "target"):
         pairs = join_spread(pairs, needed.toDF(end, f"{end}_text"), [end], other_end)
     both = F.col("source_text"), F.col("target_text")
     is_close = within_edits(*both, budget.between(*map(F.length, both)))
     return keep(pairs.where(is_close).select("source", "target"))
 
 
-def _leader_candidates(members: DataFrame, texts: DataFrame, budget: _Budget, keep: Keep) -> DataFrame:
-    """Pairs of a text and a leader of one of its buckets that may be close to it."""
-    pairs = members.where("node != target.node").select(F.struct("node", "chars").alias("source"), "target")
+def _allowed(pairs: DataFrame, texts: DataFrame, budget: _Budget, keep: Keep) -> DataFrame:
+    """The pairs of ``source`` and ``target`` whose lengths and sketches allow a link, each compared once."""
     nodes = pairs.where(_lengths_allow(budget)).select("source.node", "target.node").toDF("source_node", "target_node")
     pairs, sketched = keep(nodes.distinct()), texts.select("node", F.struct("node", "chars", "sketch", "grams"))
-    for end, other_end in ("source", "target"), ("target", "source"):
+    for end, other_end in ("target", "source"), ("source", "target"):
         pairs = join_spread(pairs, sketched.toDF(f"{end}_node", end), [f"{end}_node"], f"{other_end}_node")
-    return pairs.where(_sketches_allow(budget))
+    source, target = F.col("source"), F.col("target")
+    edits = budget.between(source.chars, target.chars)
+    width = F.greatest(_own_width(source.grams), _own_width(target.grams))
+    by_grams = grams_allow(source.grams[width], target.grams[width], source.chars + target.chars, edits, width)
+    allowed = pairs.where(may_be_within(source.sketch, target.sketch, edits) & by_grams)
+    return allowed.select(F.struct("source.node").alias("source"), F.struct("target.node").alias("target"))
 
 
-def _stray_candidates(mixed: DataFrame, budget: _Budget) -> DataFrame:
-    """Pairs of a text outside its bucket's largest class and one of another class there that may be close to it.
+def _leader_candidates(members: DataFrame, texts: DataFrame, budget: _Budget, keep: Keep) -> DataFrame:
+    """Pairs of a text and a leader of one of its buckets that may be close to it."""
+    pairs = members.where("node != target.node").select(F.struct("node", "chars").alias("source"), "target")
+    return _allowed(pairs, texts, budget, keep)
+
+
+def _tiles(crowded: DataFrame, texts: DataFrame, budget: _Budget, keep: Keep) -> DataFrame:
+    """Deal the texts of buckets to tiles of bounded size, so that each stray meets every text of a near length.
 
-    Texts meet only if their lengths are near, and a pair leaves the join only if its sketches allow a link.
+    A bucket that exceeds a block is split by length class, where shorter texts visit the classes in their reach. The
+    strays fill the first blocks of such a cell, and the largest class the others, which never meet one another.
     """
-    member, chars = F.struct("node", "chars", "sketch", "grams"), F.col("chars")
-    strays = mixed.where("component != largest").select(
-        "bucket",
-        F.explode(budget.classes_in_reach(chars)).alias("length_class"),
-        F.col("component").alias("own"),
-        member.alias("target"),
+    classes = F.when(F.col("size") > _BLOCK_TEXTS, budget.classes_in_reach(F.col("chars"))).otherwise(F.array(F.lit(0)))
+    placed = crowded.select("bucket", "node", "component", "is_stray", F.posexplode(classes).alias("visit", "cell"))
+    strays, others, is_stray = F.col("stray_blocks"), F.col("other_blocks"), F.col("is_stray")
+    cells = placed.groupBy("bucket", "cell").agg(
+        F.ceil(F.count_if(is_stray) / _BLOCK_TEXTS).alias("stray_blocks"),
+        F.ceil(F.count_if(~is_stray) / _BLOCK_TEXTS).alias("other_blocks"),
     )
-    by_length = mixed.withColumn("length_class", budget.length_class(chars))
-    met = join_spread(by_length, strays, ["bucket", "length_class"], "node")
-    unlinked = met.where("component = largest OR component < own").select(member.alias("source"), "target")
-    return unlinked.where(_lengths_allow(budget) & _sketches_allow(budget))
+    placed = join_spread(placed, keep(cells.where(strays > 0)), ["bucket", "cell"], "node")
+    sketched = placed.join(broadcast_if_small(texts.select("node", "chars", "sketch", "grams")), "node")
+    block = F.when(is_stray, F.pmod(F.xxhash64("node"), strays)).otherwise(strays + F.pmod(F.xxhash64("node"), others))
+    partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
+    met = sketched.withColumn("block", block).withColumn("partner", F.explode(partners))
+    return met.select("*", F.explode("grams").alias("width", "words")).select(
+        *("bucket", "cell", "width", "block", "node", "component", "chars", "sketch", "words"),
+        F.least("block", "partner").alias("low"),
+        F.greatest("block", "partner").alias("high"),
+        ((F.col("visit") == 0) & (F.col("width") == _own_width(F.col("grams")))).alias("is_home"),
+    )
+
+
+def _allowed_in_tiles(tiles: DataFrame, budget: _Budget) -> DataFrame:
+    """The pairs from different classes whose lengths and sketches allow a link. No other pair leaves its task."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("chars", "ascending"), ("node", "ascending")])
+        nodes, classes, blocks, chars = (tile[name].to_numpy() for name in ("node", "component", "block", "chars"))
+        width, low, high = (tile[name][0].as_py() for name in ("width", "low", "high"))
+        parities, grams = sketch_words(tile["sketch"]), sketch_words(tile["words"])
+        edits = np.maximum(budget.edits, np.floor(chars * budget.share))
+        firsts, homes = np.searchsorted(chars, chars - edits), np.flatnonzero(tile["is_home"].to_numpy())
+        found = [np.empty((2, 0), np.int64)]
+        for start in range(0, len(homes), _TILE_ROWS):
+            longer = homes[start : start + _TILE_ROWS, None]
+            shorter = np.arange(firsts[longer].min(), longer.max())[None]
+            allowed = (firsts[longer] <= shorter) & (shorter < longer) & (classes[longer] != classes[shorter])
+            allowed &= blocks[longer] + blocks[shorter] == low + high
+            allowed &= which_parities_allow(parities[:, longer], parities[:, shorter], edits[longer])
+            if allowed.any():
+                both = grams.take(longer, axis=1), grams.take(shorter, axis=1)
+                allowed &= which_grams_allow(*both, chars[longer] + chars[shorter], edits[longer], width)
+                rows, columns = np.nonzero(allowed)
+                found.append(nodes[[longer[rows, 0], shorter[0, columns]]])
+        return pa.table([pa.StructArray.from_arrays([end], ["node"]) for end in np.hstack(found)], ["source", "target"])
+
+    # The work follows the pairs and not the bytes, so the tasks must not be merged by their size.
+    keys = "bucket", "cell", "width", "low", "high"
+    by_tile = tiles.repartition(shuffle_partitions(tiles), *keys).groupBy(*keys)
+    return by_tile.applyInArrow(compare, "source struct<node: bigint>, target struct<node: bigint>")
+
+
+def _stray_candidates(mixed: DataFrame, texts: DataFrame, budget: _Budget, keep: Keep) -> DataFrame:
+    """Pairs of a text outside its bucket's largest class and one of another class there that may be close to it.
+
+    The longer text is the ``source``, so a pair is the same in whichever bucket it is found.
+    """
+    is_crowded, member = F.col("strays") > _FEW_STRAYS, F.struct("chars", "node")
+    calm = mixed.where(~is_crowded)
+    strays = calm.where("is_stray").select("bucket", F.col("component").alias("own"), member.alias("stray"))
+    met = join_spread(calm, strays, ["bucket"], "node").where("NOT is_stray OR component < own")
+    listed = met.select(F.greatest(member, "stray").alias("source"), F.least(member, "stray").alias("target"))
+    tiles = _tiles(mixed.where(is_crowded), texts, budget, keep)
+    return _allowed(listed, texts, budget, keep).union(_allowed_in_tiles(tiles, budget))
 
 
 def _links(texts: DataFrame, budget: _Budget, band_samples: int, keep: Keep) -> DataFrame:
@@ -237,7 +324,9 @@ def _links(texts: DataFrame, budget: _Budget, band_samples: int, keep: Keep) ->
     bands = [F.substring("fingerprint", start + 1, band_samples) for start in range(0, SAMPLES, band_samples)]
     buckets = F.array([F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)])
     banded = texts.select("node", "chars", F.explode(F.concat(buckets, "passages")).alias("bucket"))
-    member = F.struct("node", "chars")
+    # Most buckets hold one text, and only their hashes need a shuffle.
+    repeated = banded.groupBy(F.xxhash64("bucket").alias("key_hash")).count().where("count > 1")
+    banded, member = keep(sift(banded, ["bucket"], repeated)[0]), F.struct("node", "chars")
     shared = banded.groupBy("bucket").agg(F.min(member).alias("target"), F.count("*").alias("size")).where("size > 1")
     members = keep(join_spread(banded, keep(shared), ["bucket"], "node"))
     first_links = _verified(_leader_candidates(members, texts, budget, keep), texts, budget, keep)
@@ -245,10 +334,11 @@ def _links(texts: DataFrame, budget: _Budget, band_samples: int, keep: Keep) ->
     classed = keep(with_component(members.select("bucket", "node", "chars"), "node", first_links, keep))
     by_bucket = classed.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-    unsettled = keep(by_bucket.agg(largest, F.count("*").alias("classes")).where("classes > 1"))
-    mixed = join_spread(classed, unsettled, ["bucket"], "node")
-    sketched = keep(mixed.join(broadcast_if_small(texts.select("node", "sketch", "grams")), "node"))
-    return first_links.union(_verified(_stray_candidates(sketched, budget), texts, budget, keep))
+    sizes = F.sum("count").alias("size"), (F.sum("count") - F.max("count")).alias("strays")
+    unsettled = keep(by_bucket.agg(largest, *sizes).where("strays > 0"))
+    mixed = join_spread(classed, unsettled, ["bucket"], "node").withColumn("is_stray", F.expr("component != largest"))
+    candidates = _stray_candidates(keep(mixed.drop("largest")), texts, budget, keep)
+    return first_links.union(_verified(candidates, texts, budget, keep))
 
 
 def edited_copy_classes(
@@ -275,14 +365,11 @@ def edited_copy_classes(
     # The numbers of the nodes are fixed by being stored.
     described = {
         "node": F.monotonically_increasing_id(),
-        "chars": F.length("text"),
         "fingerprint": edit_fingerprint(F.col("text"), seed),
-        "passages": map_texts(lambda texts: list(map(budget.passages, texts)), F.col("text"), "array<bigint>"),
-        "sketch": parity_sketch(F.col("text")),
-        "grams": gram_sketch(F.col("text")),
+        "description": map_texts(lambda texts: list(map(budget.describe, texts)), F.col("text"), _DESCRIPTION),
     }
     with workspace() as keep:
-        texts = keep(distinct.withColumns(described))
+        texts = keep(distinct.withColumns(described).select("*", "description.*").drop("description"))
         links = _links(texts, budget, band_samples, keep)
         classed = keep(with_component(texts.select("node", "digest", "first_id"), "node", links, keep))
         names = classed.groupBy("component").agg(F.min("first_id").alias("class_id"))

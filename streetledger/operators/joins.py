@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 10 * 2**20
 
+# A sieve has at most this many words of 64 bits, and a key sets three bits of one word.
+SIEVE_WORDS = 2**20
+
 
 def is_small(lookup: DataFrame) -> bool:
     """Whether the files behind a lookup are small enough for a broadcast. An unknown size counts as large."""
@@ -22,6 +25,26 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def _word_and_bits(key_hash: Column) -> tuple[Column, Column]:
+    places = (F.shiftrightunsigned(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return F.pmod(key_hash, F.lit(SIEVE_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+
+
+def sift(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose keys may be listed by their ``xxhash64`` as a ``key_hash``, and the others.
+
+    The list is broadcast as a Bloom filter of bounded size. No listed key is missed, and the rows of a key stay
+    together. Of the other keys, about one in twenty passes at ten million hashes, and more beyond that.
+    """
+    word, bits = _word_and_bits(F.col("key_hash"))
+    sieve = hashes.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    word, bits = _word_and_bits(F.xxhash64(*keys))
+    tested = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
+    passes = F.coalesce("sieve_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return tested.where(passes).drop(*sieve.columns), tested.where(~passes).drop(*sieve.columns)
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, a null matching a null. The left side's keys are returned."""
     twins = {key: f"other_{key}" for key in keys}

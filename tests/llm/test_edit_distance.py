@@ -1,10 +1,24 @@
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from streetledger.llm.edit_distance import are_within, gram_sketch, grams_allow, may_be_within, parity_sketch, within_edits
+from streetledger.llm.edit_distance import (
+    are_within,
+    gram_sketch,
+    gram_sketch_of,
+    gram_widths,
+    grams_allow,
+    may_be_within,
+    parity_sketch,
+    sketch_words,
+    which_grams_allow,
+    which_within,
+    within_edits,
+)
 from tests.llm.samples import edit_distance, edited, prose
 from tests.support.comparing import tuples
 
@@ -33,6 +47,36 @@ def test_large_budgets_agree_with_the_whole_table():
         assert [are_within(text, other, distance + spare) for spare in (-1, 0, 1)] == [False, True, True]
 
 
+def test_pairs_that_are_compared_side_by_side_agree_with_the_whole_table():
+    # The copies are corrupted on purpose, made up for this test.
+    random, cases = Random(0), []
+    for seed in range(120):
+        text = prose(seed, random.choice([12, 40, 200]), random.choice(["ab😀", "".join(map(chr, range(256, 900)))]))
+        other = edited(text, random.randrange(30), random, "ab")[random.choice([0, 0, 70, 9_999]) :]
+        other += prose(seed, random.choice([0, 0, 12]))
+        distance = edit_distance(text, other)
+        cases += [(text, other, distance + spare) for spare in (-1, 0, 150)]
+    assert which_within(*zip(*cases)).tolist() == [False, True, True] * 120
+
+
+def test_a_long_copy_that_spoils_the_most_grams_ends_exactly_at_its_budget():
+    # The copy is corrupted on purpose, made up for this test.
+    text, unrelated = (prose(seed, 3_000)[:13_000] for seed in range(2))
+    spoiled = "".join(each if place % 13 != 9 else "#" for place, each in enumerate(text))
+    verdicts = which_within([text] * 3, [spoiled, spoiled, unrelated], [1_000, 999, 1_000])
+    assert verdicts.tolist() == [True, False, False]
+
+
+def test_grams_of_every_width_allow_edits_that_spoil_the_most_of_them():
+    # The copies are corrupted on purpose, made up for this test.
+    texts = [prose(seed, 3 + seed**2, "abcd") for seed in range(60)]
+    spoiled = ["".join(each if place % 13 else "#" for place, each in enumerate(text, 1)) for text in texts]
+    chars = np.array(list(map(len, texts)))
+    for width in gram_widths(0, chars.max()):
+        sketches = (pa.array([gram_sketch_of(text.encode(), width) for text in each]) for each in (texts, spoiled))
+        assert which_grams_allow(*map(sketch_words, sketches), 2 * chars, chars // 13, width).all()
+
+
 def test_gram_sketches_rule_out_unrelated_texts_and_allow_edits_that_spoil_the_most_grams(table):
     texts = [prose(seed, 40 + 20 * seed) for seed in range(100)]
     spoiled = ["".join(each if place % 13 else "#" for place, each in enumerate(text, 1)) for text in texts]

@@ -3,12 +3,14 @@ from itertools import chain, combinations
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from streetledger.llm import fingerprints, queries
 from streetledger.llm.fingerprints import SAMPLES, EditEmbedding, edit_fingerprint, likeness
 from streetledger.llm.tables import Corpus
 from streetledger.llm.texts import code_points
+from streetledger.sources.scratch import materialize
 from tests.llm.samples import ODD_ROWS, edit_distance, edited, prose
 from tests.support.comparing import tuples
 from tests.support.graphs import connected_sets
@@ -120,6 +122,53 @@ def test_boilerplate_does_not_link_texts_whose_own_words_exceed_the_share(docume
     assert classes == {doc_id: doc_id - doc_id % 2 for doc_id in range(len(texts))}
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[set[frozenset[int]]]:
+    """For each verification in turn, the pairs of ids whose whole texts it compares."""
+    batches, verify = [], fingerprints._verified
+
+    def recording(pairs, texts, budget, keep):
+        ids, pairs = dict(tuples(texts.select("node", "first_id"))), keep(pairs)
+        batches.append({frozenset(map(ids.get, pair)) for pair in tuples(pairs.select("source.node", "target.node"))})
+        return verify(pairs, texts, budget, keep)
+
+    monkeypatch.setattr(fingerprints, "_verified", recording)
+    return batches
+
+
+def test_texts_that_share_only_a_vocabulary_and_a_line_are_not_compared_in_full(documents, compared):
+    random, words, line = Random(0), prose(0, 1_000).split(), prose(1, 40)
+    texts = [f"{line}\n{' '.join(random.choices(words, k=1_500))}" for _ in range(50)]
+    texts += [text + "!" * 40 for text in texts[:10]]
+    classes = dict(tuples(fingerprints.edited_copy_classes(documents(enumerate(texts)))))
+    assert classes == {doc_id: doc_id % 50 for doc_id in range(len(texts))}
+    assert sum(map(len, compared)) <= len(texts)
+
+
+def test_tiles_allow_the_same_pairs_as_listing_all_of_a_bucket(spark, monkeypatch):
+    budget, text = fingerprints._Budget(8, 0.08), prose(0, 300)
+    lengths = [*range(0, 30, 3), *range(250, 350, 4), *range(1_100, 1_300, 15)]
+    described = [(node, budget.describe(text[:chars].encode())) for node, chars in enumerate(lengths)]
+    texts = spark.createDataFrame(
+        [(node, each["chars"], each["sketch"], dict(each["grams"])) for node, each in described],
+        "node bigint, chars int, sketch array<bigint>, grams map<int, array<bigint>>",
+    )
+    members = [(0, node, chars, node % 3, node % 3 > 0, len(lengths), 32) for node, chars in enumerate(lengths)]
+    mixed = spark.createDataFrame(members, ["bucket", "node", "chars", "component", "is_stray", "size", "strays"])
+    texts, mixed = materialize(texts.coalesce(1)), materialize(mixed.coalesce(1))
+    expected = [
+        (longer, shorter)
+        for shorter, longer in combinations(range(len(lengths)), 2)
+        if (longer - shorter) % 3 and lengths[longer] - lengths[shorter] <= max(8, 0.08 * lengths[longer])
+    ]
+    monkeypatch.setattr(fingerprints, "_TILE_ROWS", 4)
+    for few_strays, block_texts in (100, 100), (0, 100), (0, 3):
+        monkeypatch.setattr(fingerprints, "_FEW_STRAYS", few_strays)
+        monkeypatch.setattr(fingerprints, "_BLOCK_TEXTS", block_texts)
+        found = fingerprints._stray_candidates(mixed, texts, budget, materialize)
+        assert sorted(tuples(found.select("source.node", "target.node"))) == sorted(expected)
+
+
 def near_copies(texts: list[str]) -> list[tuple[str, str]]:
     """All pairs that share four fifths of their runs of five words, and so one of the rarest fifth of each."""
     runs = [set(map(hash, zip(*(words[skipped:] for skipped in range(5))))) for words in map(str.split, texts)]

@@ -55,6 +55,17 @@ def test_rows_are_narrowed_alike_by_a_filter_and_by_a_join(spark, lopsided, as_i
     assert_same_rows(narrowed.select("id", "key"), lopsided.where("key < 3"))
 
 
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_a_sieve_passes_every_listed_key_and_keeps_the_rows_of_a_key_together(lopsided, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    listed = lopsided.where("key < 30 OR key IS NULL")
+    passed, held = joins.sift(lopsided, ["key"], listed.select(F.xxhash64("key").alias("key_hash")))
+    assert_same_rows(passed.union(held), lopsided)
+    listed, passed, held = ({row.key for row in rows.collect()} for rows in (listed, passed, held))
+    assert listed <= passed and passed.isdisjoint(held)
+    assert (listed == passed) == (words > 1)
+
+
 def test_a_file_is_dealt_out_only_if_that_gives_it_more_tasks(spark, configure, tmp_path):
     cores, file = spark.sparkContext.defaultParallelism, tmp_path / "lines.txt"
     file.write_text("a line\n" * 100 * cores)
