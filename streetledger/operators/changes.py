@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions.ordering import nulls_last
+from streetledger.operators.joins import sift
 from streetledger.schemas import Schema
 
 SIGN = "sign"
@@ -23,6 +24,13 @@ def net(rows: DataFrame, amount: str = SIGN) -> DataFrame:
     return totals.where(F.col(amount) != 0)
 
 
+def net_in_place(rows: DataFrame) -> DataFrame:
+    """``net`` for a table that never holds a row twice. Most requests that lost no row are spared the shuffle."""
+    removed = rows.where(F.col(SIGN) < 0).select(F.xxhash64("sr_number").alias("key_hash"))
+    changed, unchanged = sift(rows, ["sr_number"], removed)
+    return unchanged.unionByName(net(changed))
+
+
 def net_requests(rows: DataFrame) -> DataFrame:
     """``net`` for changes of ``request_count``."""
     return net(rows, "request_count")

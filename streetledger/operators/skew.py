@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetledger.operators.joins import is_small
+from streetledger.operators.joins import is_small, sift
 
 # A key is busy above this many rows, and gets one salt for every so many, up to a limit.
 ROWS_PER_SALT = 10_000
@@ -63,9 +63,14 @@ class Salting:
 def join_spread(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a lookup with one row per key: by broadcast if that is small, or else under a salt."""
+    """Join rows to a lookup with one row per key: by broadcast if that is small, or else under a salt.
+
+    A semi join drops most rows without a match before it shuffles any.
+    """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if how == "left_semi":
+        rows, _ = sift(rows, keys, lookup.select(F.xxhash64(*keys).alias("key_hash")))
     salting = Salting(rows, keys)
     return salting.spread(rows, by).join(salting.repeat(lookup), ["salt", *keys], how).drop("salt")
 

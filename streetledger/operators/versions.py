@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streetledger.functions.dates import midnight
 from streetledger.functions.ordering import hash_first, nulls_last
+from streetledger.operators.joins import sift
 from streetledger.schemas import RAW
 
 # A later value in the first of these columns, and then in the second, makes a newer version.
@@ -53,6 +54,13 @@ def latest_versions(requests: DataFrame, through: str | None = None) -> DataFram
     return requests.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == 1).drop("rank")
 
 
+def latest_versions_in_place(requests: DataFrame) -> DataFrame:
+    """``latest_versions`` for wide rows: all hashes of the numbers are shuffled, but few rows without a rival."""
+    repeated = requests.groupBy(F.xxhash64("sr_number").alias("key_hash")).count().where("count > 1")
+    contested, alone = sift(requests, ["sr_number"], repeated)
+    return alone.unionByName(latest_versions(contested))
+
+
 def latest_versions_with_counts(raw: DataFrame) -> DataFrame:
     """The rows of ``latest_versions``, with each request's number of rows and of distinct rows."""
     versions = raw.groupBy(*RAW).agg(F.count("*").alias("copies"))

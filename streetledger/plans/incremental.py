@@ -6,34 +6,42 @@ merge appends only the rows that come and go, and a reader counts the open days.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streetledger import schemas
-from streetledger.operators.changes import SIGN, changes_between, digest_of, insertions, net, signed
+from streetledger.operators.changes import SIGN, changes_between, digest_of, insertions, net, net_in_place, signed
 from streetledger.operators.cleaning import stage
 from streetledger.operators.issues import issues_of, within_issues
 from streetledger.operators.processing import keep_slowest, with_open_days
 from streetledger.operators.skew import among
-from streetledger.operators.versions import as_first_delivery, latest_versions
+from streetledger.operators.versions import as_first_delivery, latest_versions, latest_versions_in_place
 from streetledger.plans.current_state import of_deliveries, pending_deliveries
 from streetledger.sources.scratch import workspace
-from streetledger.sources.warehouse import Layout, Warehouse, months_of
+from streetledger.sources.warehouse import Layout, Warehouse
 
-REQUESTS = Layout("merged_requests", signed(schemas.UPDATES), month_of="created_date", fold=net)
-PROCESSED = Layout("merged_processed", signed(schemas.AGELESS), month_of="created_date", fold=net)
+# A delivery touches requests of any age, so a split by month would not repay its shuffle and sort.
+REQUESTS = Layout("merged_requests", signed(schemas.UPDATES), fold=net)
+PROCESSED = Layout("merged_processed", signed(schemas.AGELESS), fold=net_in_place)
 
 # The changes of more merges than this are compacted.
 _MOST_APPENDS = 8
 
+# These columns decide between the versions of a request, but have no bearing on its processed rows.
+_DETAILS = [name for name in schemas.UPDATES if name not in (*schemas.STAGED, "community_area")]
+
+
+def _without_details(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({name: F.lit(None).cast(schemas.UPDATES[name]) for name in _DETAILS})
+
 
 def start(warehouse: Warehouse, raw: DataFrame, categories: DataFrame) -> None:
     """Build both tables from the batch alone, unless they stem from this very batch and catalogue."""
     requests, processed = warehouse[REQUESTS], warehouse[PROCESSED]
     batch = f"{digest_of(raw)} {digest_of(categories)}"
     if not batch == requests.note("batch") == processed.note("batch"):
-        requests.replace(insertions(latest_versions(as_first_delivery(raw))), batch=batch, deliveries={})
+        requests.replace(insertions(latest_versions_in_place(as_first_delivery(raw))), batch=batch, deliveries={})
         processed.replace(insertions(keep_slowest(stage(requests.read(), categories))), batch=batch)
 
 
@@ -54,10 +62,11 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame, categories: DataFram
         before = keep(requests.read(narrow=among(numbers, "sr_number")).drop(SIGN))
         touched = before.unionByName(arrived)
         moves, issues = keep(changes_between(before, latest_versions(touched))), keep(issues_of(touched))
-        months, of_issues = months_of(touched), partial(within_issues, issues=issues)
-        rivals = net(requests.read(months, of_issues).unionByName(moves))
+        stored = requests.read(narrow=lambda rows: _without_details(within_issues(rows, issues)))
+        rivals = net(stored.unionByName(_without_details(moves)))
         decided = keep_slowest(stage(rivals, categories))
-        processed.append(changes_between(processed.read(months, of_issues), decided), batch=batch)
+        outdated = processed.read(narrow=lambda rows: keep(within_issues(rows, issues)))
+        processed.append(changes_between(outdated, decided), batch=batch)
         requests.append(moves, batch=batch, deliveries=applied | pending)
 
 

@@ -4,6 +4,7 @@ from operator import itemgetter
 
 import pytest
 
+from streetledger.operators import skew, versions
 from streetledger.plans import current_state, incremental, queries
 from streetledger.schemas import CATEGORIES, RAW, UPDATES
 from streetledger.sources.tables import PROCESSED
@@ -43,6 +44,27 @@ def test_the_next_best_request_takes_the_place_of_one_that_left(warehouse, frame
     assert_same_rows(written, [("alone", -1), ("SR1", -1), ("SR1", 1), ("SR2", 1)])
 
 
+def test_requests_without_a_second_version_or_a_change_are_neither_ranked_nor_joined(
+    warehouse, frame, as_if_large, monkeypatch
+):
+    shuffled, rank, spread = set(), versions.latest_versions, skew.Salting.spread
+
+    def noted(rows):
+        shuffled.update(number for (number,) in rows.select("sr_number").collect())
+        return rows
+
+    for module in versions, incremental:
+        monkeypatch.setattr(module, "latest_versions", lambda rows: rank(noted(rows)))
+    monkeypatch.setattr(skew.Salting, "spread", lambda salting, rows, by: spread(salting, noted(rows), by))
+    quiet = [request(f"quiet{n}", latitude=40.0 + n / 100) for n in range(50)]
+    categories = frame(CATEGORIES, listing())
+    incremental.start(warehouse, frame(RAW, request("SR1"), request("SR1"), request("SR2"), *quiet), categories)
+    incremental.merge_updates(warehouse, frame(UPDATES, request("SR1", status="Closed", fetched_at=FIRST)), categories)
+    kept = incremental.read(warehouse, date(2025, 3, 14)).select("sr_number")
+    assert_same_rows(kept, [("SR2",), *((each["sr_number"],) for each in quiet)])
+    assert shuffled == {"SR1", "SR2"}
+
+
 @pytest.mark.parametrize("job", [queries.upsert_request_updates, queries.merge_updates_into_processed])
 def test_a_split_delivery_and_a_new_batch_end_like_a_fresh_warehouse(spark, tmp_path, warehouse, job):
     def check_after_landing(**tables) -> None:
